@@ -1,0 +1,31 @@
+"""Event-time windows in Spark's own state store, for consumers that want each day once and can do without stragglers."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plumecast.domain import SERVICE_DAY_END_HOUR, SITE_SERIES, STATION_SERIES
+
+
+def settled_service_days(readings: DataFrame, wait_hours: int = 24) -> DataFrame:
+    """A stream with each site's service-day mean, emitted once the feed has moved ``wait_hours`` past the day's end.
+
+    Until then, corrections replace the readings they correct. After that, the day's state is released and its
+    stragglers are ignored, so the state never outgrows a few days of readings.
+    """
+    # Watermarks need an instant. Counting from the epoch reads the clock time as UTC in any session time zone.
+    instant = F.expr("timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', measured_at))")
+    service_day = F.window("instant", "1 day", "1 day", f"{SERVICE_DAY_END_HOUR} hours")
+    return (
+        readings.withColumn("instant", instant)
+        .withWatermark("instant", f"{wait_hours} hours")
+        .groupBy(service_day, *STATION_SERIES, "measured_at")
+        .agg(F.max_by("concentration", "reading_id").alias("concentration"))
+        .groupBy("window", *SITE_SERIES)
+        .agg(F.count("concentration").alias("n_values"), F.avg("concentration").alias("mean_value"))
+        .selectExpr(
+            *SITE_SERIES,
+            "date_from_unix_date(floor(unix_seconds(window.end) / 86400)) AS obs_date",
+            "n_values",
+            "mean_value",
+        )
+    )
