@@ -1,5 +1,6 @@
 """A forecaster is an estimator with the features it reads and the scalers it was trained with."""
 
+import json
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -93,3 +94,23 @@ def holdout_pairs(examples: DataFrame, models: Sequence[Forecaster]) -> DataFram
     """Forecast unscaled examples, and pair each horizon's ``predicted`` value with the ``actual`` one."""
     inputs = examples.selectExpr(*SITE_SERIES, "obs_date", "features", "targets AS actuals")
     return pairs_by_horizon(forecast(inputs, models))
+
+
+def inputs_by_feature(inputs: DataFrame, models: Sequence[Forecaster]) -> DataFrame:
+    """The ``features`` of models with shared scalers, one row per feature, both raw and as the model sees them."""
+    columns = {
+        model.spec.pollutant: [
+            {"feature": name, "mean": mean, "scale": scale}
+            for name, mean, scale in zip(model.spec.features, *model.scalers[:2], strict=True)
+        ]
+        for model in models
+    }
+    schema = "map<string, array<struct<feature: string, mean: double, scale: double>>>"
+    column = F.from_json(F.lit(json.dumps(columns)), schema)[F.col("pollutant")][F.col("at")]
+    return inputs.select(*SITE_SERIES, F.posexplode_outer("features").alias("at", "raw_value")).select(
+        *SITE_SERIES,
+        (F.col("at") + 1).alias("feature_no"),
+        column["feature"].alias("feature"),
+        "raw_value",
+        ((F.col("raw_value") - column["mean"]) / column["scale"]).alias("scaled_value"),
+    )

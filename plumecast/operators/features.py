@@ -1,40 +1,54 @@
-"""Model inputs and targets. Training and serving take them from the same definitions, so the two cannot drift apart."""
+"""Model inputs and targets. Training and serving take them from the same definitions, so the two cannot drift apart.
+
+Offsets are calendar days: a feature whose day is absent is missing, and no neighbouring day stands in. Everything here
+is partitioned by site, so a whole feature table costs one shuffle of the narrow daily rows.
+"""
 
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumecast.domain import DAYS_AHEAD, DAYS_PER_YEAR, MEASURES, POLLUTANTS, SITE, SITE_DAY
+from plumecast.domain import DAYS_AHEAD, DAYS_PER_YEAR, MEASURES, POLLUTANT_MEASURES, POLLUTANTS, SITE, SITE_DAY
 from plumecast.functions import named
 from plumecast.functions.calendar import CYCLICAL_FIELDS, cyclical_fields
-from plumecast.operators.filters import all_present
 from plumecast.operators.revisions import keep_last
-from plumecast.operators.series import so_far
+from plumecast.operators.series import in_date_order, so_far
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
-# The measures whose recent days each pollutant's model sees, in input order.
+# The measures whose recent days each pollutant's model sees, and those it sees from last year, in input order.
 _SHARED_MEASURES = ("no2", "o3", "wind_speed", "mean_temp", "global_radiation", "minimum_visibility", "humidity")
 LAGGED_MEASURES = {"NO2": (*_SHARED_MEASURES, "precipitation", "pressure"), "O3": _SHARED_MEASURES}
-_LAST_YEAR_MEASURES = ("o3", "no2")
-_LAST_YEAR_DAYS_AFTER = 3
+LAST_YEAR_MEASURES = ("o3", "no2")
+
+# Last year's features reach this many days past the same day last year. Leap years get no special treatment.
+_DAYS_AFTER = 3
+_NEAREST_LAST_YEAR_DAY = DAYS_PER_YEAR - _DAYS_AFTER
+
+_BY_DAY = "PARTITION BY site_id ORDER BY obs_date"
 
 
-def _days(first: int, last: int) -> str:
-    return f"(PARTITION BY site_id ORDER BY obs_date RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING)"
+class _Term(NamedTuple):
+    """A column of ``_padded_calendar`` as it was some days ago, or will be if ``days_back`` is negative."""
 
+    source: str
+    days_back: int
 
-def _on_day(measure: str, offset: int) -> str:
-    """The measure ``offset`` calendar days from the row's day. A range frame finds no row for an absent day."""
-    return f"max({measure}) OVER {_days(offset, offset)}"
+    @classmethod
+    def last_year(cls, measure: str, days_back: int) -> "_Term":
+        return cls(f"{measure}_year_ago", days_back - _NEAREST_LAST_YEAR_DAY)
 
+    @property
+    def name(self) -> str:
+        return f"`{self.source}@{self.days_back}`" if self.days_back else self.source
 
-def _trailing_mean(measure: str, size: int) -> str:
-    frame = _days(1 - size, 0)
-    return f"if(count({measure}) OVER {frame} = {size}, avg({measure}) OVER {frame}, NULL)"
+    @property
+    def sql(self) -> str:
+        return f"lag({self.source}, {self.days_back}) OVER ({_BY_DAY})" if self.days_back else self.source
 
 
 @dataclass(frozen=True)
@@ -55,18 +69,18 @@ class FeatureSpec:
     def __post_init__(self) -> None:
         if self.pollutant not in POLLUTANTS:
             raise ValueError(f"cannot forecast {self.pollutant!r}; choose from {', '.join(POLLUTANTS)}")
-        if unknown := set(self.inputs or ()) - set(self._feature_sql()):
+        if unknown := set(self.inputs or ()) - set(self._catalog()):
             raise ValueError(f"unknown {self.pollutant} features: {', '.join(sorted(unknown))}")
 
     @property
     def features(self) -> tuple[str, ...]:
         """The names of the inputs, in order."""
-        return tuple(self.inputs or self._feature_sql())
+        return tuple(self.inputs or self._catalog())
 
     @property
     def targets(self) -> tuple[str, ...]:
         """The names of the outputs, one per horizon."""
-        return tuple(self._target_sql())
+        return tuple(f"{self.pollutant.lower()}_plus_{days}_day" for days in range(1, self.days_ahead + 1))
 
     @property
     def recent_reach(self) -> range:
@@ -77,26 +91,27 @@ class FeatureSpec:
     def last_year_reach(self) -> dict[str, int]:
         """How many days before a forecast last year's pollution rows lie, by the suffix of their features."""
         before = {f"last_year_{days}_days_before": DAYS_PER_YEAR + days for days in range(1, self.lag_days + 1)}
-        after = {f"last_year_{_LAST_YEAR_DAYS_AFTER}_days_after": DAYS_PER_YEAR - _LAST_YEAR_DAYS_AFTER}
-        return {"last_year": DAYS_PER_YEAR, **before, **after}
+        return {"last_year": DAYS_PER_YEAR, **before, f"last_year_{_DAYS_AFTER}_days_after": _NEAREST_LAST_YEAR_DAY}
 
-    def definitions(self, with_targets: bool) -> dict[str, str]:
-        """A SQL expression for every feature and, if asked, every target."""
-        sql = self._feature_sql()
-        return {name: sql[name] for name in self.features} | (self._target_sql() if with_targets else {})
+    def vectors(self, with_targets: bool) -> dict[str, list[list[_Term]]]:
+        """The elements of the ``features`` array and, if asked, of ``targets``. Each is the mean of its terms."""
+        catalog = self._catalog()
+        features = [catalog[name] for name in self.features]
+        targets = [[_Term(self.pollutant.lower(), -days)] for days in range(1, self.days_ahead + 1)]
+        return {"features": features, "targets": targets} if with_targets else {"features": features}
 
-    def _feature_sql(self) -> dict[str, str]:
-        lagged = LAGGED_MEASURES[self.pollutant]
-        sql = {name: name for name in (*MEASURES, *CYCLICAL_FIELDS)}
-        sql |= {f"{name}_lag_{k}": _on_day(name, -k) for name in lagged for k in range(1, self.lag_days + 1)}
-        sql |= {f"{name}_sma_{self.sma_days}": _trailing_mean(name, self.sma_days) for name in lagged}
-        for suffix, days_back in self.last_year_reach.items():
-            sql |= {f"{name}_{suffix}": _on_day(name, -days_back) for name in _LAST_YEAR_MEASURES}
-        return sql
+    def terms(self, with_targets: bool) -> set[_Term]:
+        """Everything that ``vectors`` reads."""
+        return {term for vector in self.vectors(with_targets).values() for element in vector for term in element}
 
-    def _target_sql(self) -> dict[str, str]:
-        measure = self.pollutant.lower()
-        return {f"{measure}_plus_{days}_day": _on_day(measure, days) for days in range(1, self.days_ahead + 1)}
+    def _catalog(self) -> dict[str, list[_Term]]:
+        lagged = LAGGED_MEASURES[self.pollutant]
+        catalog = {name: [_Term(name, 0)] for name in (*MEASURES, *CYCLICAL_FIELDS)}
+        catalog |= {f"{name}_lag_{k}": [_Term(name, k)] for name in lagged for k in range(1, self.lag_days + 1)}
+        catalog |= {f"{name}_sma_{self.sma_days}": [_Term(name, k) for k in range(self.sma_days)] for name in lagged}
+        for suffix, days in self.last_year_reach.items():
+            catalog |= {f"{name}_{suffix}": [_Term.last_year(name, days)] for name in LAST_YEAR_MEASURES}
+        return catalog
 
 
 def days_needed(specs: Iterable[FeatureSpec], as_of: date) -> list[date]:
@@ -105,16 +120,77 @@ def days_needed(specs: Iterable[FeatureSpec], as_of: date) -> list[date]:
     return sorted(as_of - timedelta(days) for days in reach)
 
 
-def feature_table(daily: DataFrame, specs: Sequence[FeatureSpec], *, with_targets: bool = False) -> DataFrame:
-    """One double column for each feature of any of the specs, null where a day it needs is absent or missing.
+def _padded_calendar(daily: DataFrame, terms: Iterable[_Term]) -> DataFrame:
+    """The daily rows, arranged so that every term is a plain row offset.
 
-    All columns share one partitioning and order, so the table costs one shuffle, one sort and one window pass.
+    Empty rows fill the gap before each stored row, but only as far back as the terms reach, so a long gap costs no
+    more than a short one. Last year's pollution is looked up by date once per row, as ``<measure>_year_ago``.
     """
-    definitions = {name: sql for spec in specs for name, sql in spec.definitions(with_targets).items()}
+    reach = max(abs(term.days_back) for term in terms)
+    gap = F.datediff("obs_date", F.lag("obs_date").over(in_date_order())) - 1
+    values = [f"if(back = 0, {name}, NULL) AS {name}" for name in daily.columns if name not in SITE_DAY]
+    year_ago = f"({_BY_DAY} RANGE BETWEEN {_NEAREST_LAST_YEAR_DAY} PRECEDING AND {_NEAREST_LAST_YEAR_DAY} PRECEDING)"
+    return (
+        daily.withColumn("padding", F.least(gap, F.lit(reach)))
+        .selectExpr("*", "explode(sequence(padding, 0, -1)) AS back")
+        .selectExpr("site_id", "date_sub(obs_date, back) AS obs_date", "back = 0 AS is_stored", *values)
+        .selectExpr("*", *[f"max({name}) OVER {year_ago} AS {name}_year_ago" for name in LAST_YEAR_MEASURES])
+    )
+
+
+def _with_completeness(daily: DataFrame, specs: Sequence[FeatureSpec], with_targets: bool) -> DataFrame:
+    """The padded calendar with a ``complete_<pollutant>`` flag per spec, found without building any feature."""
+
+    def is_complete(terms: set[_Term]) -> str:
+        sources: dict[int, list[str]] = {}
+        for term in sorted(terms):
+            sources.setdefault(term.days_back, []).append(term.source)
+        # A sum is null if any of its parts is.
+        sums = [_Term(" + ".join(names), days_back).sql for days_back, names in sources.items()]
+        return f"is_stored AND {' + '.join(sums)} IS NOT NULL"
+
+    terms = {spec.pollutant: spec.terms(with_targets) for spec in specs}
     measures = daily.selectExpr(*SITE_DAY, *[f"double({name}) AS {name}" for name in MEASURES])
-    return measures.withColumns(cyclical_fields("obs_date")).selectExpr(
-        *SITE_DAY, *[f"{sql} AS {name}" for name, sql in definitions.items()]
+    calendar = _padded_calendar(measures, set().union(*terms.values())).withColumns(cyclical_fields("obs_date"))
+    return calendar.selectExpr("*", *[f"{is_complete(own)} AS complete_{label}" for label, own in terms.items()])
+
+
+def _as_vectors(
+    calendar: DataFrame, specs: Sequence[FeatureSpec], with_targets: bool, labels: Sequence[str]
+) -> DataFrame:
+    """One row of vectors per calendar row and spec for which that spec's SQL expression in ``labels`` is not null."""
+
+    def array(vector: list[list[_Term]]) -> str:
+        sums = [" + ".join(term.name for term in terms) for terms in vector]
+        means = [total if len(terms) == 1 else f"({total}) / {len(terms)}" for total, terms in zip(sums, vector)]
+        return f"array({', '.join(means)})"
+
+    terms = sorted(set().union(*(spec.terms(with_targets) for spec in specs)))
+    vectors = {spec.pollutant: spec.vectors(with_targets) for spec in specs}
+    shifted = calendar.selectExpr(
+        *SITE_DAY,
+        *[f"{sql} AS label_{pollutant}" for sql, pollutant in zip(labels, vectors, strict=True)],
+        *[f"{term.sql} AS {term.name}" if term.days_back else term.name for term in terms],
+    )
+    # The lambda also keeps this projection out of whole-stage code generation, which would build the long arrays in one
+    # method too large for the JVM to compile.
+    candidates = ", ".join(f"struct('{pollutant}' AS pollutant, label_{pollutant} AS label)" for pollutant in vectors)
+    packed = shifted.selectExpr(
+        *SITE_DAY,
+        f"filter(array({candidates}), candidate -> candidate.label IS NOT NULL) AS wanted",
+        *[f"{array(vector)} AS {name}_{label}" for label, own in vectors.items() for name, vector in own.items()],
     )
+    own_vectors = [
+        "CASE pollutant " + " ".join(f"WHEN '{label}' THEN {name}_{label}" for label in vectors) + f" END AS {name}"
+        for name in specs[0].vectors(with_targets)
+    ]
+    return packed.selectExpr("*", "inline(wanted)").selectExpr(*SITE_DAY, "pollutant", "label", *own_vectors)
+
+
+def model_inputs(daily: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
+    """One row per site, day and pollutant whose ``features`` are all present, with those features as an array."""
+    labels = [f"if(complete_{spec.pollutant}, true, NULL)" for spec in specs]
+    return _as_vectors(_with_completeness(daily, specs, with_targets=False), specs, False, labels).drop("label")
 
 
 def chronological_split(usable: Column, validation_rows: int, test_rows: int, keys: Sequence[str] = SITE) -> Column:
@@ -122,43 +198,26 @@ def chronological_split(usable: Column, validation_rows: int, test_rows: int, ke
 
     The label is null for other rows, and for all rows of a series that would have nothing left to train on.
     """
-    total = F.count_if(usable).over(so_far(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole_series = in_date_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.count_if(usable).over(whole_series)
     later = total - F.count_if(usable).over(so_far(keys))
     label = F.when(later < test_rows, TEST).when(later < test_rows + validation_rows, VALIDATION).otherwise(TRAIN)
     return F.when(usable & (total > test_rows + validation_rows), label)
 
 
 def _with_splits(daily: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
-    complete = {f"complete_{spec.pollutant}": all_present([*spec.features, *spec.targets]) for spec in specs}
     splits = {
-        f"split_{spec.pollutant}": chronological_split(F.col(flag), spec.validation_rows, spec.test_rows)
-        for spec, flag in zip(specs, complete, strict=True)
+        f"split_{s.pollutant}": chronological_split(F.col(f"complete_{s.pollutant}"), s.validation_rows, s.test_rows)
+        for s in specs
     }
-    return feature_table(daily, specs, with_targets=True).withColumns(complete).withColumns(splits)
-
-
-def _array(names: Sequence[str]) -> str:
-    return f"array({', '.join(names)})"
+    return _with_completeness(daily, specs, with_targets=True).withColumns(splits)
 
 
 def examples(daily: DataFrame, specs: Sequence[FeatureSpec], splits: Collection[str] = SPLITS) -> DataFrame:
     """The complete rows of the chosen splits, per pollutant, with ``features`` and ``targets`` as arrays."""
     chosen = ", ".join(f"'{split}'" for split in splits)
-    rows = [f"'{s.pollutant}', split_{s.pollutant}, {_array(s.features)}, {_array(s.targets)}" for s in specs]
-    return (
-        _with_splits(daily, specs)
-        .where(" OR ".join(f"split_{spec.pollutant} IN ({chosen})" for spec in specs))
-        .selectExpr(*SITE_DAY, f"stack({len(specs)}, {', '.join(rows)}) AS (pollutant, split, features, targets)")
-        .where(f"split IN ({chosen})")
-    )
-
-
-def model_inputs(features: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
-    """From ``feature_table``, one row per day and pollutant whose ``features`` are all present, as an array."""
-    complete = features.withColumns({f"complete_{spec.pollutant}": all_present(spec.features) for spec in specs})
-    rows = [f"'{spec.pollutant}', complete_{spec.pollutant}, {_array(spec.features)}" for spec in specs]
-    stacked = complete.selectExpr(*SITE_DAY, f"stack({len(specs)}, {', '.join(rows)}) AS (pollutant, ok, features)")
-    return stacked.where("ok").drop("ok")
+    labels = [f"if(split_{spec.pollutant} IN ({chosen}), split_{spec.pollutant}, NULL)" for spec in specs]
+    return _as_vectors(_with_splits(daily, specs), specs, True, labels).withColumnRenamed("label", "split")
 
 
 def split_summary(daily: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
@@ -178,7 +237,8 @@ def split_summary(daily: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
         return F.struct(*named(figures | starts))
 
     summaries = F.array(*[summary(spec.pollutant) for spec in specs]).alias("summaries")
-    return _with_splits(daily, specs).groupBy("site_id").agg(summaries).select("site_id", F.inline_outer("summaries"))
+    sites = _with_splits(daily, specs).where("is_stored").groupBy("site_id").agg(summaries)
+    return sites.select("site_id", F.inline_outer("summaries"))
 
 
 def around_last_year(live: DataFrame, history: DataFrame, days_before: int = 7) -> DataFrame:
@@ -187,22 +247,20 @@ def around_last_year(live: DataFrame, history: DataFrame, days_before: int = 7)
     A day that the feed holds is taken from there, even if its value is missing; other days come from ``history``, of
     which only the stretch within reach of the feed is read.
     """
-    offsets = {"last_year": DAYS_PER_YEAR}
-    offsets |= {f"before_{days}": DAYS_PER_YEAR + days for days in range(1, days_before + 1)}
-    offsets[f"after_{_LAST_YEAR_DAYS_AFTER}"] = DAYS_PER_YEAR - _LAST_YEAR_DAYS_AFTER
-
-    earliest = live.agg(F.date_sub(F.min("obs_date"), max(offsets.values()))).scalar()
-    older = history.where(F.col("obs_date") >= earliest).select(*live.columns, F.lit(False).alias("is_live"))
-    both = live.withColumn("is_live", F.lit(True)).unionByName(older).repartition("site_id")
-    lookups = [
-        f"named_struct('pollutant', '{label}', 'obs_date', obs_date, "
-        + ", ".join(f"'{name}', {_on_day(label.lower(), -days)}" for name, days in offsets.items())
-        + ")"
-        for label in POLLUTANTS
-    ]
+    reach = {"last_year": DAYS_PER_YEAR}
+    reach |= {f"before_{days}": DAYS_PER_YEAR + days for days in range(1, days_before + 1)}
+    reach[f"after_{_DAYS_AFTER}"] = _NEAREST_LAST_YEAR_DAY
+    terms = {label: [_Term.last_year(label.lower(), days) for days in reach.values()] for label in POLLUTANTS}
+    all_terms = [term for own in terms.values() for term in own]
+
+    columns = [*SITE_DAY, *POLLUTANT_MEASURES]
+    earliest = live.agg(F.date_sub(F.min("obs_date"), max(reach.values()))).scalar()
+    older = history.where(F.col("obs_date") >= earliest).selectExpr(*columns, "false AS is_live")
+    both = live.selectExpr(*columns, "true AS is_live").unionByName(older).repartition("site_id")
+    rows = [", ".join([f"'{label}'", "obs_date", *(term.name for term in own)]) for label, own in terms.items()]
     return (
-        keep_last(both, SITE_DAY, ["is_live"])
-        .selectExpr("site_id", "is_live", f"{_array(lookups)} AS lookups")
+        _padded_calendar(keep_last(both, SITE_DAY, ["is_live"]), all_terms)
+        .selectExpr(*SITE_DAY, "is_live", *[f"{term.sql} AS {term.name}" for term in all_terms])
         .where("is_live")
-        .select("site_id", F.inline_outer("lookups"))
+        .selectExpr("site_id", f"stack({len(rows)}, {', '.join(rows)}) AS (pollutant, obs_date, {', '.join(reach)})")
     )

@@ -11,7 +11,7 @@ from plumecast.functions.calendar import weekday_name
 from plumecast.operators.combine import combine_archive
 from plumecast.operators.readings import site_days, station_days
 from plumecast.operators.revisions import merge_with_origin
-from plumecast.runtime import cached, concurrently, output_folder
+from plumecast.runtime import cached, concurrently, output_folder, spread
 from plumecast.sources import layouts, station_files
 from plumecast.sources.exports import read_csv, write_csv, write_parquet, write_report
 from plumecast.sources.station_files import FIRST_YEAR
@@ -22,7 +22,7 @@ from plumecast.sources.weather_archive import STUDY_END, STUDY_START, clean_weat
 
 def _delivered_files(spark: SparkSession, data_dir: str, files_dir: str | None) -> DataFrame:
     if files_dir is None:
-        return read_table(spark, data_dir, "station_files")
+        return spread(read_table(spark, data_dir, "station_files"))
     return station_files.read_station_folder(spark, files_dir)
 
 
@@ -76,7 +76,7 @@ def merge_archive_into_history(
 ) -> DataFrame:
     """Load a delivery into the stored history and return it, with each row's ``origin``: kept, replaced or added.
 
-    The store starts as a copy of ``daily_history``. Later deliveries rewrite only the quarters that they touch.
+    The store starts as a copy of ``daily_history``. Later deliveries rewrite only the years that they touch.
     """
     path = f"{output_folder(spark, output_dir)}/history"
     history = StoredTable(spark, path, layouts.HISTORY, seed=read_table(spark, data_dir, "daily_history"))

@@ -10,16 +10,13 @@ from plumecast.operators.filters import latest_rows, trailing_days
 from plumecast.operators.forecasts import at_horizons, issued_on
 from plumecast.operators.revisions import current_rows
 from plumecast.plans import REPORT_DAY
+from plumecast.plans.feeds import stored_feeds
 from plumecast.sources.tables import read_table
 
 
-def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [current_rows(read_table(spark, data_dir, name)) for name in ("feed_weather", "feed_pollution")]
-
-
 def recent_week_table(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
     """The last eight days of weather and pollution in training units: the data behind the day's forecast."""
-    return recent_days(*_feeds(spark, data_dir), as_of)
+    return recent_days(*stored_feeds(spark, data_dir), as_of)
 
 
 def current_conditions(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
@@ -51,5 +48,5 @@ def forecast_timeline(spark: SparkSession, data_dir: str, *, as_of: date = REPOR
 def input_completeness_report(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
     """Whether each site's last eight days of input are complete, and which measures and dates are not."""
     sites = read_table(spark, data_dir, "stations").select("site_id").distinct()
-    weather, pollution = (trailing_days(feed, as_of) for feed in _feeds(spark, data_dir))
+    weather, pollution = (trailing_days(feed, as_of) for feed in stored_feeds(spark, data_dir))
     return dashboard.completeness(sites, combine_feeds(weather, pollution), as_of)

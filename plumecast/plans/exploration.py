@@ -8,6 +8,7 @@ from plumecast.operators.columns import by_pollutant
 from plumecast.operators.filters import latest_year
 from plumecast.operators.scaling import minmax_scaled
 from plumecast.operators.series import change_since_previous, gap_free
+from plumecast.runtime import spread
 from plumecast.sources.tables import read_table
 
 
@@ -26,7 +27,7 @@ def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the pollutants and weather measures correlate with one another at every site."""
-    return statistics.correlations(_history(spark, data_dir))
+    return statistics.correlations(spread(_history(spark, data_dir)))
 
 
 def history_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,18 @@ from plumecast.operators import fetching
 from plumecast.operators.combine import last_year_days, last_year_span
 from plumecast.operators.revisions import current_rows
 from plumecast.plans import REFRESH_DAY
-from plumecast.runtime import cached, concurrently, output_folder
+from plumecast.runtime import cached, concurrently, output_folder, spread
 from plumecast.sources import layouts, measurement_responses, weather_responses
 from plumecast.sources.exports import write_report
 from plumecast.sources.stored_table import Layout, StoredTable
 from plumecast.sources.tables import has_table, read_table
 
 
+def stored_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The weather and the pollution feed tables, each reduced to one row per site and day."""
+    return [current_rows(read_table(spark, data_dir, name)) for name in ("feed_weather", "feed_pollution")]
+
+
 def fetch_ranges(spark: SparkSession, data_dir: str, *, as_of: date = REFRESH_DAY) -> DataFrame:
     """The dates that each site must load next for current and last-year weather and pollution."""
     sites = read_table(spark, data_dir, "stations").select("site_id").distinct()
@@ -36,29 +41,36 @@ def request_grid(spark: SparkSession, data_dir: str, *, as_of: date = REFRESH_DA
     return fetching.station_requests(ranges, read_table(spark, data_dir, "measurement_responses"))
 
 
+def _weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_responses.parse_lines(read_table(spark, data_dir, "weather_responses"))
+
+
+def _measurement_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measurement_responses.parse_entries(spread(read_table(spark, data_dir, "measurement_responses")))
+
+
 def parse_weather_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The landed answers of the weather service as typed rows. Reports failed responses and unusable lines."""
-    lines = weather_responses.parse_lines(read_table(spark, data_dir, "weather_responses"))
+    lines = _weather_lines(spark, data_dir)
     write_report(weather_responses.problems(lines), output_folder(spark, output_dir), "weather_problems")
     return weather_responses.usable_lines(lines)
 
 
 def parse_measurement_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The landed answers of the station service as typed readings. Reports failed and malformed responses."""
-    entries = measurement_responses.parse_entries(read_table(spark, data_dir, "measurement_responses"))
+    entries = _measurement_entries(spark, data_dir)
     write_report(measurement_responses.problems(entries), output_folder(spark, output_dir), "measurement_problems")
     return measurement_responses.usable_entries(entries)
 
 
 def weather_response_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather responses and lines that cannot be used, and why."""
-    return weather_responses.problems(weather_responses.parse_lines(read_table(spark, data_dir, "weather_responses")))
+    return weather_responses.problems(_weather_lines(spark, data_dir))
 
 
 def measurement_response_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station responses that failed or are malformed, with the requests behind them."""
-    entries = measurement_responses.parse_entries(read_table(spark, data_dir, "measurement_responses"))
-    return measurement_responses.problems(entries)
+    return measurement_responses.problems(_measurement_entries(spark, data_dir))
 
 
 def harmonize_weather_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,16 +98,14 @@ class LiveStores:
 
     def refresh_weather(self) -> StoredTable:
         """Report unusable weather responses and upsert the days of the others."""
-        responses = read_table(self.spark, self.data_dir, "weather_responses")
-        with cached(weather_responses.parse_lines(responses)) as lines:
+        with cached(_weather_lines(self.spark, self.data_dir)) as lines:
             write_report(weather_responses.problems(lines), self.output_dir, "weather_problems")
             self.weather.upsert(weather_responses.daily_weather(lines))
         return self.weather
 
     def refresh_pollution(self) -> StoredTable:
         """Report unusable station responses and upsert the daily means of the others."""
-        responses = read_table(self.spark, self.data_dir, "measurement_responses")
-        with cached(measurement_responses.parse_entries(responses)) as entries:
+        with cached(_measurement_entries(self.spark, self.data_dir)) as entries:
             write_report(measurement_responses.problems(entries), self.output_dir, "measurement_problems")
             self.pollution.upsert(measurement_responses.daily_pollution(entries))
         return self.pollution

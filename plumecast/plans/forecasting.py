@@ -6,34 +6,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.domain import SITE_SERIES
-from plumecast.models.forecaster import Forecaster, forecast
+from plumecast.models.forecaster import Forecaster, forecast, inputs_by_feature
 from plumecast.operators.combine import combine_feeds
-from plumecast.operators.features import days_needed, feature_table, model_inputs
+from plumecast.operators.features import days_needed, model_inputs
 from plumecast.operators.forecasts import forecast_rows, not_yet_issued, replace_issues, series_left_out
 from plumecast.operators.revisions import current_rows
 from plumecast.plans import REFRESH_DAY, REPORT_DAY
-from plumecast.plans.feeds import LiveStores
+from plumecast.plans.feeds import LiveStores, stored_feeds
 from plumecast.plans.training import Workshop, least_squares
-from plumecast.runtime import cached, output_folder
+from plumecast.runtime import checkpointed, concurrently, output_folder
 from plumecast.sources import layouts
 from plumecast.sources.exports import write_report
-from plumecast.sources.model_store import published_forecasters
+from plumecast.sources.model_store import read_published
 from plumecast.sources.stored_table import StoredTable
-from plumecast.sources.tables import has_table, read_table
-
-
-def _published(spark: SparkSession, data_dir: str) -> list[Forecaster]:
-    return published_forecasters(read_table(spark, data_dir, "published_models"))
-
-
-def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [current_rows(read_table(spark, data_dir, name)) for name in ("feed_weather", "feed_pollution")]
+from plumecast.sources.tables import SCHEMAS, empty_table, has_table, read_table
 
 
 def _inputs(daily: DataFrame, models: Sequence[Forecaster]) -> DataFrame:
-    specs = [model.spec for model in models]
-    return model_inputs(feature_table(daily, specs), specs)
+    return model_inputs(daily, [model.spec for model in models])
 
 
 def _inputs_on(as_of: date, feeds: Sequence[DataFrame], models: Sequence[Forecaster]) -> DataFrame:
@@ -54,12 +44,13 @@ def _stored_history(spark: SparkSession, data_dir: str, output_dir: str) -> Stor
     return StoredTable(spark, f"{output_dir}/forecasts", layouts.FORECASTS, seed)
 
 
-def _issue(
-    as_of: date, issues: DataFrame, history: StoredTable, feeds: Sequence[DataFrame], output_dir: str
-) -> None:
-    with cached(issues):
-        _report_left_out(feeds, issues, output_dir, "sites_without_forecast")
-        history.rewrite(history.layout.periods_of_days([as_of]), lambda stored: replace_issues(stored, issues))
+def _issue(as_of: date, issues: DataFrame, history: StoredTable, feeds: Sequence[DataFrame], output_dir: str) -> None:
+    periods = history.layout.periods_of_days([as_of])
+    steps = [
+        lambda: history.rewrite(periods, lambda stored: replace_issues(stored, issues)),
+        lambda: _report_left_out(feeds, issues, output_dir, "sites_without_forecast"),
+    ]
+    concurrently(history.spark, steps)
 
 
 def daily_forecast_refresh(
@@ -71,19 +62,20 @@ def daily_forecast_refresh(
     be repeated, so a run that stopped anywhere is finished by running it again.
     """
     live = LiveStores(spark, data_dir, output_dir)
-    stores, models = live.refresh(), _published(spark, data_dir)
+    stores, models = live.refresh(), read_published(spark, data_dir)
     needed = days_needed([model.spec for model in models], as_of)
     inputs = _inputs_on(as_of, [store.read_days(needed) for store in stores], models)
     history = _stored_history(spark, data_dir, live.output_dir)
-    _issue(as_of, forecast_rows(forecast(inputs, models)), history, [store.read() for store in stores], live.output_dir)
+    issues = checkpointed(forecast_rows(forecast(inputs, models)))
+    _issue(as_of, issues, history, [store.read() for store in stores], live.output_dir)
     return history.read()
 
 
 def backfill_forecast_issues(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Issue the forecasts of every day that the feeds support and the history lacks, and return just those."""
-    history, models = _stored_history(spark, data_dir, output_folder(spark, output_dir)), _published(spark, data_dir)
-    due = not_yet_issued(_inputs(combine_feeds(*_feeds(spark, data_dir)), models), history.read())
-    added = forecast_rows(forecast(due, models)).checkpoint()
+    history, models = _stored_history(spark, data_dir, output_folder(spark, output_dir)), read_published(spark, data_dir)
+    due = not_yet_issued(_inputs(combine_feeds(*stored_feeds(spark, data_dir)), models), history.read())
+    added = checkpointed(forecast_rows(forecast(due, models)))
     history.rewrite(added, lambda stored: stored.unionByName(added))
     return added
 
@@ -94,8 +86,10 @@ def train_publish_forecast(
     """Train the linear models, publish them to the model store, and issue a forecast with what was published."""
     workshop = Workshop(spark, data_dir, output_dir)
     models = workshop.publish("linear", least_squares)
-    feeds = _feeds(spark, data_dir)
-    issues = forecast_rows(forecast(_inputs_on(as_of, feeds, models), models)).checkpoint()
+    if not models:
+        return empty_table(spark, SCHEMAS["forecast_history"])
+    feeds = stored_feeds(spark, data_dir)
+    issues = checkpointed(forecast_rows(forecast(_inputs_on(as_of, feeds, models), models)))
     _issue(as_of, issues, _stored_history(spark, data_dir, workshop.output_dir), feeds, workshop.output_dir)
     return issues
 
@@ -104,22 +98,13 @@ def serving_frame(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = REPORT_DAY
 ) -> DataFrame:
     """Every value, raw and scaled, that goes into the published models on one day. Reports incomplete sites."""
-    feeds, published = _feeds(spark, data_dir), read_table(spark, data_dir, "published_models")
-    output_dir = output_folder(spark, output_dir)
-    inputs = _inputs_on(as_of, feeds, published_forecasters(published)).checkpoint()
-    _report_left_out(feeds, inputs, output_dir, "sites_with_incomplete_input")
-    columns = published.selectExpr("pollutant", "posexplode(arrays_zip(features, feature_mean, feature_scale))")
-    values = inputs.select(*SITE_SERIES, F.posexplode("features").alias("pos", "raw_value"))
-    return values.join(columns, ["pollutant", "pos"]).selectExpr(
-        *SITE_SERIES,
-        "pos + 1 AS feature_no",
-        "col.features AS feature",
-        "raw_value",
-        "(raw_value - col.feature_mean) / col.feature_scale AS scaled_value",
-    )
+    feeds, models = stored_feeds(spark, data_dir), read_published(spark, data_dir)
+    inputs = checkpointed(_inputs_on(as_of, feeds, models))
+    _report_left_out(feeds, inputs, output_folder(spark, output_dir), "sites_with_incomplete_input")
+    return inputs_by_feature(inputs, models)
 
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts that the published models would have issued on every day of the history."""
-    models = _published(spark, data_dir)
+    models = read_published(spark, data_dir)
     return forecast_rows(forecast(_inputs(read_table(spark, data_dir, "daily_history"), models), models))

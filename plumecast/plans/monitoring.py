@@ -8,7 +8,7 @@ from plumecast.operators import accuracy
 from plumecast.operators.columns import by_pollutant
 from plumecast.operators.features import TEST, examples
 from plumecast.operators.revisions import current_rows
-from plumecast.sources.model_store import published_forecasters
+from plumecast.sources.model_store import read_published
 from plumecast.sources.tables import read_table
 
 
@@ -39,7 +39,7 @@ def forecast_band_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published models' forecasts for each site's test year, next to what happened."""
-    models = published_forecasters(read_table(spark, data_dir, "published_models"))
+    models = read_published(spark, data_dir)
     test = examples(read_table(spark, data_dir, "daily_history"), [model.spec for model in models], [TEST])
     return holdout_pairs(test, models)
 

@@ -15,7 +15,7 @@ from plumecast.operators.air_quality import with_status
 from plumecast.operators.columns import by_pollutant
 from plumecast.runtime import output_folder
 from plumecast.sources import layouts
-from plumecast.sources.model_store import published_forecasters
+from plumecast.sources.model_store import read_published
 from plumecast.sources.stored_table import AppendLog, Layout, StoredTable
 from plumecast.sources.tables import read_table, stream_table
 from plumecast.streaming import maintenance
@@ -143,6 +143,6 @@ def stream_forecast_refresh(
     job = _Job(spark, data_dir, output_dir, "forecasts", pace)
     stores = job.table("weather", layouts.WEATHER_ARRIVALS), job.table("pollution", layouts.POLLUTION_ARRIVALS)
     history = job.table("forecasts", layouts.FORECASTS)
-    models = published_forecasters(read_table(spark, data_dir, "published_models"))
+    models = read_published(spark, data_dir)
     job.run(keep_forecasts(job.stream("feed_weather"), job.stream("feed_pollution"), models, *stores, history))
     return history.read()

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from plumecast.models.forecaster import Forecaster
 from plumecast.operators.runs import PATIENCE, search_winners, with_stopping_point
 from plumecast.runtime import concurrently, output_folder
-from plumecast.sources.model_store import ModelStore, published_forecasters
+from plumecast.sources.model_store import ModelStore, read_published
 from plumecast.sources.run_log import RunLog, from_tracking_table
-from plumecast.sources.tables import empty_table, read_table
+from plumecast.sources.tables import read_table
 
 
 def model_store_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,10 +20,8 @@ def model_store_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
         store.save(model.spec.pollutant, model)
         return store.list_numbers(model.spec.pollutant)
 
-    models = published_forecasters(read_table(spark, data_dir, "published_models"))
-    listings = concurrently(spark, [partial(save_and_list, model) for model in models])
-    schema = "pollutant string, kind string, layer_no int, output_no int, input_no int, feature string, stored_value double"
-    return reduce(DataFrame.unionByName, listings, empty_table(spark, schema))
+    models = read_published(spark, data_dir)
+    return reduce(DataFrame.unionByName, concurrently(spark, [partial(save_and_list, model) for model in models]))
 
 
 def run_log_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

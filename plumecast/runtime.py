@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from plumecast.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_COALESCE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Feature tables have a little over 100 columns, the default limit for whole-stage code generation.
-    "spark.sql.codegen.maxFields": "200",
     # Recording a Python call site for every column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -88,13 +87,36 @@ def _python_sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, byt
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. The lineage stays, so lost partitions are recomputed."""
-    rows.persist()
+    settings = rows.sparkSession.conf
+    with _setup_lock:
+        # Without this, a small cached result keeps every one of its shuffle partitions, and each costs a task per use.
+        before = settings.get(_COALESCE_CACHE_SETTING)
+        settings.set(_COALESCE_CACHE_SETTING, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_COALESCE_CACHE_SETTING, before)
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few splits to occupy the cores, ahead of work that is heavy per row.
+
+    A large table has splits enough and is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 def concurrently[T](spark: SparkSession, steps: Iterable[Callable[[], T]], limit: int = 4) -> list[T]:
     """Submit the Spark jobs of independent steps side by side and return their results in order."""
     with ThreadPoolExecutor(limit) as pool:

@@ -4,19 +4,20 @@ from plumecast.domain import SITE_DAY, SITE_SERIES, STATION_SERIES
 from plumecast.sources.stored_table import Layout
 from plumecast.sources.tables import DAILY_FIELDS, POLLUTION_FIELDS, SCHEMAS, WEATHER_FIELDS
 
-_WEEK = 7
-_QUARTER = 91
+_WEEK, _FOUR_WEEKS, _QUARTER, _YEAR = 7, 28, 91, 364
 _STATION_FIELDS = "site_id bigint, station_code string, pollutant string"
 _DAILY_MEAN_FIELDS = "obs_date date, n_values bigint, mean_value double"
 
-HISTORY = Layout(f"{DAILY_FIELDS}, origin string", SITE_DAY, "obs_date", _QUARTER)
-WEATHER = Layout(WEATHER_FIELDS, SITE_DAY, "obs_date", _WEEK)
-POLLUTION = Layout(POLLUTION_FIELDS, SITE_DAY, "obs_date", _WEEK)
-FORECASTS = Layout(SCHEMAS["forecast_history"], (*SITE_SERIES, "date_predicted", "target_date"), "date_predicted", _WEEK)
+HISTORY = Layout(f"{DAILY_FIELDS}, origin string", SITE_DAY, "obs_date", _YEAR)
+WEATHER = Layout(WEATHER_FIELDS, SITE_DAY, "obs_date", _FOUR_WEEKS)
+POLLUTION = Layout(POLLUTION_FIELDS, SITE_DAY, "obs_date", _FOUR_WEEKS)
+FORECASTS = Layout(
+    SCHEMAS["forecast_history"], (*SITE_SERIES, "date_predicted", "target_date"), "date_predicted", _FOUR_WEEKS
+)
 
 # Streams keep each row's arrival id, so that a row that comes late cannot overwrite its own correction.
-WEATHER_ARRIVALS = Layout(SCHEMAS["feed_weather"], SITE_DAY, "obs_date", _WEEK)
-POLLUTION_ARRIVALS = Layout(SCHEMAS["feed_pollution"], SITE_DAY, "obs_date", _WEEK)
+WEATHER_ARRIVALS = Layout(SCHEMAS["feed_weather"], SITE_DAY, "obs_date", _FOUR_WEEKS)
+POLLUTION_ARRIVALS = Layout(SCHEMAS["feed_pollution"], SITE_DAY, "obs_date", _FOUR_WEEKS)
 STATUS_BOARD = Layout(
     "site_id bigint, pollutant string, obs_date date, arrival_id bigint, concentration double, status string, "
     "band string",

@@ -13,13 +13,16 @@ from plumecast.models.estimators import Dense, estimator_from_arrays, nest, unne
 from plumecast.models.forecaster import Forecaster, SharedScalers
 from plumecast.operators.features import FeatureSpec
 from plumecast.sources.snapshots import Snapshot
+from plumecast.sources.tables import read_table
 
 _PARAMETERS_SCHEMA = "name string, shape array<int>, numbers array<double>"
 
 
-def published_forecasters(published: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> list[Forecaster]:
-    """The served model of each of the pollutants that has one. The table holds at most one row per pollutant."""
-    rows = published.where(F.col("pollutant").isin(list(pollutants))).collect()
+def read_published(spark: SparkSession, data_dir: str, pollutants: Sequence[str] = POLLUTANTS) -> list[Forecaster]:
+    """The served model of each of the pollutants that has one. ``published_models`` has one row per pollutant."""
+    rows = read_table(spark, data_dir, "published_models").where(F.col("pollutant").isin(list(pollutants))).collect()
+    if not rows:
+        raise LookupError(f"no model is published for {' or '.join(pollutants)}")
     return [
         Forecaster(
             FeatureSpec(row.pollutant, days_ahead=len(row.target_mean), inputs=tuple(row.features)),

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from plumecast.domain import FEED_MEASURES, POLLUTANT_MEASURES, SITE_DAY
 from plumecast.models.forecaster import Forecaster, forecast
 from plumecast.operators.combine import combine_feeds
-from plumecast.operators.features import days_needed, feature_table, model_inputs
+from plumecast.operators.features import days_needed, model_inputs
 from plumecast.operators.forecasts import forecast_rows
 from plumecast.operators.revisions import replace_rows
 from plumecast.runtime import concurrently
@@ -42,8 +42,6 @@ def keep_forecasts(
             history.spark,
             [lambda: weather.merge(new_weather, ["arrival_id"]), lambda: pollution.merge(new_pollution, ["arrival_id"])],
         )
-        if not models:
-            return
 
         reach = F.when(F.col("is_weather"), F.lit(weather_reach)).otherwise(F.lit(pollution_reach))
         affected = rows.select(*SITE_DAY, F.explode(reach).alias("days"))
@@ -57,7 +55,7 @@ def keep_forecasts(
         needed = {day for issue_day in issue_days for day in days_needed(specs, issue_day)}
         sites = rows.select("site_id").distinct()
         stored = [store.read_days(needed).join(sites, "site_id", "left_semi") for store in (weather, pollution)]
-        inputs = model_inputs(feature_table(combine_feeds(*stored), specs), specs)
+        inputs = model_inputs(combine_feeds(*stored), specs)
         issues = forecast_rows(forecast(inputs.join(affected, list(SITE_DAY), "left_semi"), models))
         withdrawn = affected.withColumnRenamed("obs_date", "date_predicted")
         history.rewrite(
