@@ -29,4 +29,4 @@ def status(value: ColumnLike, limit: Column | float) -> Column:
 def severity_band(value: ColumnLike, limit: Column | float) -> Column:
     """``low`` below the limit, ``middle`` below twice the limit, else ``high``, by the unrounded value."""
     value = as_column(value)
-    return F.when(value < limit, "low").when(value < 2 * limit, "middle").when(value.isNotNull(), "high")
+    return F.when(value < limit, "low").when(value < 2 * limit, "middle").when(value >= 2 * limit, "high")

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from plumecast.domain import SITE_DAY
 from plumecast.runtime import ship_library
 
-MAX_BLOCK_ROWS = 32_768
 _FAN_IN = 16
 
 
@@ -106,11 +105,13 @@ class RandomBlocks:
 
 
 @contextmanager
-def random_blocks(rows: DataFrame, seed: int = 0, min_rows: int = 2048) -> Iterator[RandomBlocks]:
+def random_blocks(
+    rows: DataFrame, seed: int = 0, min_rows: int = 2048, max_rows: int = 32_768
+) -> Iterator[RandomBlocks]:
     """Deal rows of ``features``, ``targets`` and optionally ``fold`` into blocks, cached inside the ``with`` block.
 
     A row's block and position follow from a hash of its site and day. No site can overfill a block, and a block that
-    is lost with its executor comes back the same. There are enough blocks to keep each near ``MAX_BLOCK_ROWS`` at
+    is lost with its executor comes back the same. There are enough blocks to keep each near ``max_rows`` at
     most, and to occupy every core as long as each keeps about ``min_rows``.
     """
     rows = _with_fold(rows)
@@ -120,7 +121,7 @@ def random_blocks(rows: DataFrame, seed: int = 0, min_rows: int = 2048) -> Itera
     fold_sizes = {fold: count for fold, count, _, _ in folds}
     n_rows = sum(fold_sizes.values())
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(n_rows / MAX_BLOCK_ROWS), min(cores, n_rows // min_rows))
+    n_blocks = max(math.ceil(n_rows / max_rows), min(cores, n_rows // min_rows))
 
     draw = F.xxhash64(*SITE_DAY, F.lit(seed))
     blocks = _to_blocks(rows.repartition(n_blocks, draw).sortWithinPartitions(draw, *SITE_DAY), _pack_partition)

@@ -67,9 +67,9 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         if name in doubles:
             ours, theirs = (column.cast(pa.float64()).fill_null(0).to_numpy() for column in (ours, theirs))
             np.testing.assert_allclose(ours, theirs, rtol=tolerance, atol=tolerance, equal_nan=False, err_msg=name)
-        else:
-            differences = [pair for pair in zip(ours.to_pylist(), theirs.to_pylist(), strict=True) if pair[0] != pair[1]]
-            assert not differences, f"{name}: {differences[:5]}"
+        elif not ours.equals(theirs.cast(ours.type)):
+            pairs = zip(ours.to_pylist(), theirs.to_pylist(), strict=True)
+            raise AssertionError(f"{name}: {[pair for pair in pairs if pair[0] != pair[1]][:5]}")
 
 
 def _in_order(rows: pa.Table, doubles: list[str]) -> pa.Table:
