@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -37,8 +39,7 @@ def latest_rows(daily: DataFrame, count: int, keys: Sequence[str] = SITE) -> Dat
 
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
-    # One flat CASE: a chain of a hundred ANDs makes the optimizer derive and carry a constraint for each of them.
-    return F.expr(f"CASE {' '.join(f'WHEN `{name}` IS NULL THEN 0' for name in columns)} ELSE 1 END = 1")
+    return reduce(and_, [F.col(name).isNotNull() for name in columns])
 
 
 def drop_incomplete(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumecast.domain import DAYS_PER_YEAR, MEASURES, SITE_SERIES
 from plumecast.operators import air_quality, seasons, statistics
 from plumecast.operators.columns import by_pollutant
-from plumecast.operators.filters import latest_year
+from plumecast.operators.filters import drop_incomplete, latest_year
 from plumecast.operators.scaling import minmax_scaled
 from plumecast.operators.series import change_since_previous, gap_free
 from plumecast.runtime import spread
@@ -35,6 +35,11 @@ def history_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.missing_days(_history(spark, data_dir))
 
 
+def complete_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days of the history on which every measure has a value."""
+    return drop_incomplete(_history(spark, data_dir))
+
+
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history with every measure rescaled to 0..1 within its site."""
     return minmax_scaled(_history(spark, data_dir))

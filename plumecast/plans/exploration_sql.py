@@ -36,6 +36,8 @@ HISTORY_MISSING_REPORT = f"""
         max(obs_date) FILTER (value IS NULL) AS last_missing, max(gap) AS longest_gap
     FROM sized GROUP BY ALL"""
 
+COMPLETE_DAYS = f"SELECT * FROM {HISTORY} WHERE {each('{0} IS NOT NULL', MEASURES, ' AND ')}"
+
 MINMAX_SCALE = f"""
     SELECT site_id, obs_date,
         {each("({0} - min({0}) OVER w) / coalesce(nullif(max({0}) OVER w - min({0}) OVER w, 0), 1) AS {0}", MEASURES)}

@@ -7,6 +7,7 @@ from plumecast.models.forecaster import holdout_pairs
 from plumecast.operators import accuracy
 from plumecast.operators.columns import by_pollutant
 from plumecast.operators.features import TEST, examples
+from plumecast.operators.forecasts import at_horizons
 from plumecast.operators.revisions import current_rows
 from plumecast.sources.model_store import read_published
 from plumecast.sources.tables import read_table
@@ -27,6 +28,11 @@ def monitor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.mean_over_horizons(monitor_accuracy(spark, data_dir))
 
 
+def forecasts_at_horizon(spark: SparkSession, data_dir: str, *, horizon: int = 1) -> DataFrame:
+    """All forecasts that were issued exactly ``horizon`` days before the day they are for."""
+    return at_horizons(read_table(spark, data_dir, "forecast_history"), horizon, horizon)
+
+
 def forecasts_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observed day next to the forecasts made for it one, two and three days before."""
     return accuracy.horizons_side_by_side(_issued_pairs(spark, data_dir))

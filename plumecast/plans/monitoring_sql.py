@@ -29,6 +29,9 @@ MONITOR_TOTALS = f"""
     SELECT site_id, pollutant, count(*) AS n_horizons, avg(rmse) AS rmse, avg(smape_pct) AS smape_pct
     FROM ({MONITOR_ACCURACY}) GROUP BY ALL"""
 
+FORECASTS_AT_HORIZON = f"""
+    SELECT *, 1 AS horizon FROM {FORECASTS} WHERE target_date = date_predicted + 1 AND pollutant IN ('NO2', 'O3')"""
+
 FORECASTS_VS_ACTUALS = f"""
     SELECT site_id, pollutant, target_date, actual,
         {each("max(predicted) FILTER (horizon = {0}) AS forecast_{0}", (1, 2, 3))},
