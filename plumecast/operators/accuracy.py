@@ -9,6 +9,7 @@ from plumecast.domain import DAYS_AHEAD, SITE_SERIES
 from plumecast.functions.errors import mean_squared_error, rmse, smape
 from plumecast.functions.limits import limit_of, severity_band
 from plumecast.operators.forecasts import at_horizons
+from plumecast.operators.series import days_between, with_moving_average
 
 
 def match_actuals(history: DataFrame, observed: DataFrame) -> DataFrame:
@@ -30,13 +31,22 @@ def pairs_by_horizon(predictions: DataFrame, **more_arrays: str) -> DataFrame:
     )
 
 
+def trailing_mean_pairs(daily: DataFrame, days: int = 7, days_ahead: int = DAYS_AHEAD) -> DataFrame:
+    """Pairs for the forecast that any model has to beat: the mean of the last ``days`` days, at every horizon."""
+    actuals = [F.max("concentration").over(days_between(h, h, SITE_SERIES)) for h in range(1, days_ahead + 1)]
+    averaged = with_moving_average(daily, ["concentration"], days, SITE_SERIES, by_days=True)
+    outputs = F.array_repeat(f"concentration_sma_{days}", days_ahead)
+    return pairs_by_horizon(averaged.withColumns({"actuals": F.array(*actuals), "outputs": outputs}))
+
+
 def _scorable(pairs: DataFrame) -> DataFrame:
     return pairs.where("predicted IS NOT NULL AND actual IS NOT NULL")
 
 
 def scores(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the number of pairs with both values, their RMSE and their SMAPE as a fraction."""
-    return _scorable(pairs).groupBy(*keys).agg(F.count("*").alias("n_pairs"), rmse().alias("rmse"), smape().alias("smape"))
+    groups = _scorable(pairs).groupBy(*keys)
+    return groups.agg(F.count("*").alias("n_pairs"), rmse().alias("rmse"), smape().alias("smape"))
 
 
 def percent_scores(pairs: DataFrame, keys: Sequence[str] = (*SITE_SERIES, "horizon")) -> DataFrame:

@@ -145,7 +145,7 @@ def _with_completeness(daily: DataFrame, specs: Sequence[FeatureSpec], with_targ
         sources: dict[int, list[str]] = {}
         for term in sorted(terms):
             sources.setdefault(term.days_back, []).append(term.source)
-        # A sum is null if any of its parts is.
+        # A sum is null if any of its parts is, so one lag per day checks everything that is read from that day.
         sums = [_Term(" + ".join(names), days_back).sql for days_back, names in sources.items()]
         return f"is_stored AND {' + '.join(sums)} IS NOT NULL"
 

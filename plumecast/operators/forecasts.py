@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from plumecast.domain import DAYS_AHEAD, POLLUTANTS, SITE_SERIES
 from plumecast.operators.revisions import replace_rows
-from plumecast.operators.series import with_moving_average
 
 ISSUE_KEY = (*SITE_SERIES, "date_predicted")
 
@@ -22,13 +21,6 @@ def forecast_rows(predictions: DataFrame) -> DataFrame:
     )
 
 
-def trailing_mean_forecasts(daily: DataFrame, days: int = 7, days_ahead: int = DAYS_AHEAD) -> DataFrame:
-    """The forecast any model has to beat: the mean of the last ``days`` days, for every horizon."""
-    mean = F.col(f"concentration_sma_{days}")
-    averaged = with_moving_average(daily, ["concentration"], days, SITE_SERIES, by_days=True)
-    return forecast_rows(averaged.where(mean.isNotNull()).withColumn("outputs", F.array_repeat(mean, days_ahead)))
-
-
 def issued_on(history: DataFrame, day: date) -> DataFrame:
     """The forecasts issued on one day."""
     return history.where(F.col("date_predicted") == day)

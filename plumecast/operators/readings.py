@@ -70,13 +70,21 @@ def block_means(readings: DataFrame, block_size: int = 24) -> DataFrame:
     day_key = [*STATION_SERIES, "obs_date"]
     dated = readings.withColumn("obs_date", F.col("measured_at").cast("date"))
     earlier_days = Window.partitionBy(*STATION_SERIES).orderBy("obs_date").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = dated.groupBy(*day_key).count().select(*day_key, F.sum("count").over(earlier_days).alias("offset"))
+    # Both branches share one scan and first shuffle only if the optimizer prunes and filters them alike. Hence the count
+    # goes through the value, and the join, in which every row finds its day, is an outer one.
+    n_rows = F.count("concentration") + F.count_if(F.col("concentration").isNull())
+    days = dated.groupBy(*day_key).agg(n_rows.alias("n_rows"))
+    offsets = days.select(*day_key, F.sum("n_rows").over(earlier_days).alias("offset"))
     within_day = F.row_number().over(Window.partitionBy(*day_key).orderBy("measured_at"))
     return (
-        dated.join(offsets, day_key)
+        dated.join(offsets, day_key, "full")
         .withColumn("block_no", F.floor((F.coalesce("offset", F.lit(0)) + within_day - 1) / block_size))
         .groupBy(*STATION_SERIES, "block_no")
-        .agg(F.min("obs_date").alias("obs_date"), F.count("*").alias("n_rows"), _count_and_mean()[1])
+        .agg(
+            F.min("obs_date").alias("obs_date"),
+            F.count("*").alias("n_rows"),
+            F.avg("concentration").alias("mean_value"),
+        )
     )
 
 

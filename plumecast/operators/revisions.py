@@ -27,7 +27,7 @@ def current_rows(feed: DataFrame) -> DataFrame:
 def replace_rows(
     stored: DataFrame, incoming: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None
 ) -> DataFrame:
-    """Remove the stored rows whose ``keys`` occur in ``withdrawn`` (by default in ``incoming``), and add ``incoming``."""
+    """Add ``incoming``, and remove the stored rows whose ``keys`` occur in it or, if given, in ``withdrawn``."""
     outdated = (incoming if withdrawn is None else withdrawn).select(*keys)
     return stored.join(outdated, list(keys), "left_anti").unionByName(incoming).select(stored.columns)
 

@@ -20,6 +20,11 @@ def so_far(keys: Sequence[str] = SITE) -> WindowSpec:
     return in_date_order(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def days_between(first: int, last: int, keys: Sequence[str] = SITE) -> WindowSpec:
+    """A series' rows from ``first`` to ``last`` calendar days after the current one."""
+    return Window.partitionBy(*keys).orderBy(F.unix_date("obs_date")).rangeBetween(first, last)
+
+
 def last_day_covered(keys: Sequence[str] = SITE) -> Column:
     """The day before the series' next row, or the row's own day if it is the last."""
     return F.coalesce(F.date_sub(F.lead("obs_date").over(in_date_order(keys)), 1), "obs_date")
@@ -37,10 +42,7 @@ def with_moving_average(
     daily: DataFrame, columns: Sequence[str], size: int = 7, keys: Sequence[str] = SITE, *, by_days: bool = False
 ) -> DataFrame:
     """Add ``<column>_sma_<size>``: the mean of the last ``size`` rows, or days, and null unless all have a value."""
-    if by_days:
-        frame = Window.partitionBy(*keys).orderBy(F.unix_date("obs_date")).rangeBetween(1 - size, 0)
-    else:
-        frame = in_date_order(keys).rowsBetween(1 - size, 0)
+    frame = days_between(1 - size, 0, keys) if by_days else in_date_order(keys).rowsBetween(1 - size, 0)
     means = {
         f"{name}_sma_{size}": F.when(F.count(name).over(frame) == size, F.avg(name).over(frame)) for name in columns
     }

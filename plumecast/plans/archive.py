@@ -63,12 +63,13 @@ def ingest_archive(
         write_csv(combined, f"{output_dir}/combined")
         return read_csv(spark, f"{output_dir}/combined", combined.schema.toDDL())
 
-    steps = [
-        load,
-        lambda: _report_skips(station_files.audit_files(files, pollutants, first_year), output_dir),
-        lambda: write_report(station_files.header_mismatches(accepted, stations), output_dir, "station_columns"),
-    ]
-    return concurrently(spark, steps)[0]
+    def report() -> None:
+        with cached(station_files.audit_files(files, pollutants, first_year)) as audit:
+            _report_skips(audit, output_dir)
+            headers = audit.where(F.col("file_year") >= first_year)
+            write_report(station_files.header_mismatches(headers, stations), output_dir, "station_columns")
+
+    return concurrently(spark, [load, report])[0]
 
 
 def merge_archive_into_history(
@@ -84,7 +85,8 @@ def merge_archive_into_history(
     across_stations = site_days(_daily_by_station(accepted, read_table(spark, data_dir, "stations")))
     with cached(combine_archive(across_stations, clean_weather_archive(spark, data_dir)).drop("weekday")) as delivery:
         touched = history.rewrite(delivery, lambda stored: merge_with_origin(stored.drop("origin"), delivery, SITE_DAY))
-    return history.read().withColumn("origin", F.when(history.layout.within(touched), F.col("origin")).otherwise("kept"))
+    origin = F.when(history.layout.within(touched), F.col("origin")).otherwise("kept")
+    return history.read().withColumn("origin", origin)
 
 
 def scan_station_archive(
@@ -99,7 +101,7 @@ def scan_station_archive(
 
 def station_file_audit(spark: SparkSession, data_dir: str, *, files_dir: str | None = None) -> DataFrame:
     """Whether each delivered file can be loaded, with its period, line counts and time span."""
-    return station_files.audit_files(_delivered_files(spark, data_dir, files_dir))
+    return station_files.audit_files(_delivered_files(spark, data_dir, files_dir)).drop("file_name", "stations")
 
 
 def absent_station_columns(spark: SparkSession, data_dir: str, *, files_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,9 @@ _FILES = r"""(
             list_transform(regexp_extract_all(hex(file_bytes), '..'), lambda byte: chr(('0x' || byte)::INT)),
             'string_agg', ''), ''), '\r?\n') AS lines
     FROM (
-        SELECT *, regexp_extract(file_name, '^(\d{4})(?:_(\d\d))?_(NO2|O3)\.csv$', ['year', 'month', 'pollutant']) AS name
+        SELECT *,
+            regexp_extract(file_name, '^(\d{4})(?:_(\d\d))?_(NO2|O3)\.csv$', ['year', 'month', 'pollutant'])
+                AS name
         FROM station_files))"""
 
 _LINES = rf"""(

@@ -114,7 +114,8 @@ REFRESH_WEATHER_STORE = f"""
     WITH landed AS (
         SELECT * EXCLUDE (response_id, line_no) FROM ({PARSE_WEATHER_RESPONSES})
         QUALIFY row_number() OVER (PARTITION BY site_id, obs_date ORDER BY response_id DESC, line_no DESC) = 1)
-    FROM landed UNION ALL SELECT * EXCLUDE (arrival_id) FROM {LIVE_WEATHER} ANTI JOIN landed USING (site_id, obs_date)"""
+    FROM landed
+    UNION ALL SELECT * EXCLUDE (arrival_id) FROM {LIVE_WEATHER} ANTI JOIN landed USING (site_id, obs_date)"""
 
 REFRESH_POLLUTION_STORE = f"""
     WITH winners AS (

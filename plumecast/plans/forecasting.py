@@ -10,14 +10,13 @@ from plumecast.models.forecaster import Forecaster, forecast, inputs_by_feature
 from plumecast.operators.combine import combine_feeds
 from plumecast.operators.features import days_needed, model_inputs
 from plumecast.operators.forecasts import forecast_rows, not_yet_issued, replace_issues, series_left_out
-from plumecast.operators.revisions import current_rows
 from plumecast.plans import REFRESH_DAY, REPORT_DAY
 from plumecast.plans.feeds import LiveStores, stored_feeds
 from plumecast.plans.training import Workshop, least_squares
 from plumecast.runtime import checkpointed, concurrently, output_folder
 from plumecast.sources import layouts
 from plumecast.sources.exports import write_report
-from plumecast.sources.model_store import read_published
+from plumecast.sources.model_store import ServedModels, read_published
 from plumecast.sources.stored_table import StoredTable
 from plumecast.sources.tables import SCHEMAS, empty_table, has_table, read_table
 
@@ -54,15 +53,21 @@ def _issue(as_of: date, issues: DataFrame, history: StoredTable, feeds: Sequence
 
 
 def daily_forecast_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = REFRESH_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = REFRESH_DAY,
+    served: ServedModels = ServedModels(),
 ) -> DataFrame:
     """The daily run: refresh both stores, forecast from them, and return the history with the day's issue replaced.
 
     The stores are ``weather``, ``pollution`` and ``forecasts`` in ``output_dir``. Each step is all or nothing and can
     be repeated, so a run that stopped anywhere is finished by running it again.
     """
+    models = served.load(spark, data_dir)
     live = LiveStores(spark, data_dir, output_dir)
-    stores, models = live.refresh(), read_published(spark, data_dir)
+    stores = live.refresh()
     needed = days_needed([model.spec for model in models], as_of)
     inputs = _inputs_on(as_of, [store.read_days(needed) for store in stores], models)
     history = _stored_history(spark, data_dir, live.output_dir)
@@ -71,9 +76,12 @@ def daily_forecast_refresh(
     return history.read()
 
 
-def backfill_forecast_issues(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_forecast_issues(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, served: ServedModels = ServedModels()
+) -> DataFrame:
     """Issue the forecasts of every day that the feeds support and the history lacks, and return just those."""
-    history, models = _stored_history(spark, data_dir, output_folder(spark, output_dir)), read_published(spark, data_dir)
+    models = served.load(spark, data_dir)
+    history = _stored_history(spark, data_dir, output_folder(spark, output_dir))
     due = not_yet_issued(_inputs(combine_feeds(*stored_feeds(spark, data_dir)), models), history.read())
     added = checkpointed(forecast_rows(forecast(due, models)))
     history.rewrite(added, lambda stored: stored.unionByName(added))
@@ -104,7 +112,7 @@ def serving_frame(
     return inputs_by_feature(inputs, models)
 
 
-def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecasts that the published models would have issued on every day of the history."""
-    models = read_published(spark, data_dir)
+def score_history(spark: SparkSession, data_dir: str, *, served: ServedModels = ServedModels()) -> DataFrame:
+    """The forecasts that the served models would have issued on every day of the history."""
+    models = served.load(spark, data_dir)
     return forecast_rows(forecast(_inputs(read_table(spark, data_dir, "daily_history"), models), models))

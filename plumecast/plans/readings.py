@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from plumecast.domain import POLLUTANTS
 from plumecast.operators import readings
-from plumecast.operators.accuracy import match_actuals, percent_scores
-from plumecast.operators.forecasts import trailing_mean_forecasts
+from plumecast.operators.accuracy import percent_scores, trailing_mean_pairs
 from plumecast.sources.tables import read_table
 
 
@@ -52,5 +51,4 @@ def concentration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the seven-day mean forecasts the next three days: the score that a model has to beat."""
     daily = site_daily_mean(spark, data_dir).where(F.col("pollutant").isin(list(POLLUTANTS)))
-    observed = daily.withColumnRenamed("mean_value", "concentration")
-    return percent_scores(match_actuals(trailing_mean_forecasts(observed), observed))
+    return percent_scores(trailing_mean_pairs(daily.withColumnRenamed("mean_value", "concentration")))

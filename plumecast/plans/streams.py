@@ -15,7 +15,7 @@ from plumecast.operators.air_quality import with_status
 from plumecast.operators.columns import by_pollutant
 from plumecast.runtime import output_folder
 from plumecast.sources import layouts
-from plumecast.sources.model_store import read_published
+from plumecast.sources.model_store import ServedModels
 from plumecast.sources.stored_table import AppendLog, Layout, StoredTable
 from plumecast.sources.tables import read_table, stream_table
 from plumecast.streaming import maintenance
@@ -137,12 +137,17 @@ def stream_monitor_accuracy(
 
 
 def stream_forecast_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    served: ServedModels = ServedModels(),
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Issue, revise and withdraw forecasts as daily weather and pollution rows stream in."""
     job = _Job(spark, data_dir, output_dir, "forecasts", pace)
     stores = job.table("weather", layouts.WEATHER_ARRIVALS), job.table("pollution", layouts.POLLUTION_ARRIVALS)
     history = job.table("forecasts", layouts.FORECASTS)
-    models = read_published(spark, data_dir)
+    models = served.load(spark, data_dir)
     job.run(keep_forecasts(job.stream("feed_weather"), job.stream("feed_pollution"), models, *stores, history))
     return history.read()

@@ -28,7 +28,8 @@ _RUNS = f"""(
 
 RUN_METRICS = f"""
     WITH numbers AS (
-        {each("SELECT run_id, '{0}' AS metric, 0 AS epoch, {0} AS value FROM training_runs", ("rmse", "smape"), " UNION ALL ")}
+        SELECT run_id, 'rmse' AS metric, 0 AS epoch, rmse AS value FROM training_runs
+        UNION ALL SELECT run_id, 'smape', 0, smape FROM training_runs
         UNION ALL SELECT run_id, 'train_loss', generate_subscripts(train_loss, 1), unnest(train_loss) FROM training_runs
         UNION ALL SELECT run_id, 'val_loss', generate_subscripts(val_loss, 1), unnest(val_loss) FROM training_runs)
     SELECT run_id, metric, epoch, run_name, learning_rate, value AS metric_value

@@ -18,15 +18,14 @@ ANSWER_ORDER = ("response_id", "entry_no")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _entry_texts(body: Column) -> Column:
-    # from_json ignores text after the first value and may salvage the start of a cut-off body. Parsing the body as the
-    # first of two array items proves it whole: the marker that follows is reached only if nothing is amiss.
-    framed = F.concat(F.lit("["), body, F.lit(', {"end_of_body": true}]'))
-    items = F.from_json(framed, f"array<struct<{BODY_SCHEMA}, end_of_body boolean>>", _STRICT_JSON)
-    checked = F.transform(
-        F.array(items), lambda parsed: F.when((F.size(parsed) == 2) & F.get(parsed, 1)["end_of_body"], parsed[0]["data"])
-    )
-    return checked[0]
+def _framed(body: Column) -> Column:
+    """The body parsed as the first of two array items, the second being an end marker.
+
+    On its own, ``from_json`` ignores text after the first value and may salvage the start of a cut-off body. The marker
+    is reached only if the body is exactly one well-formed value.
+    """
+    text = F.concat(F.lit("["), body, F.lit(', {"end_of_body": true}]'))
+    return F.from_json(text, f"array<struct<{BODY_SCHEMA}, end_of_body boolean>>", _STRICT_JSON)
 
 
 def parse_entries(responses: DataFrame) -> DataFrame:
@@ -38,7 +37,8 @@ def parse_entries(responses: DataFrame) -> DataFrame:
     succeeded = F.col("http_status").eqNullSafe(200)
     about = ["response_id", *STATION_SERIES, "request_date", "http_status", "problem"]
     return (
-        responses.withColumn("texts", F.when(succeeded, _entry_texts(F.col("body"))))
+        responses.withColumn("items", F.when(succeeded, _framed(F.col("body"))))
+        .withColumn("texts", F.expr("if(size(items) = 2 AND get(items, 1).end_of_body, get(items, 0).data, NULL)"))
         .withColumn("problem", F.when(~succeeded, "failed").when(F.col("texts").isNull(), "malformed"))
         .select(*about, F.posexplode_outer("texts").alias("entry_index", "text"))
         .withColumn("entry", F.from_json("text", ENTRY_SCHEMA, _STRICT_JSON))

@@ -121,3 +121,22 @@ class ModelStore:
     def _spec(snapshot: Snapshot) -> FeatureSpec:
         fields = snapshot.content["spec"]
         return FeatureSpec(**fields | {"inputs": tuple(fields["inputs"])})
+
+
+@dataclass(frozen=True)
+class ServedModels:
+    """Which models to forecast with: the named ones from the store in ``models_dir``, or else the published ones."""
+
+    models_dir: str | None = None
+    model_names: Sequence[str] = ()
+
+    def load(self, spark: SparkSession, data_dir: str) -> list[Forecaster]:
+        """The chosen models, one per pollutant at most."""
+        if (self.models_dir is None) != (not self.model_names):
+            raise ValueError("models_dir and model_names go together")
+        if self.models_dir is None:
+            return read_published(spark, data_dir)
+        models = [ModelStore(spark, self.models_dir).load(name) for name in self.model_names]
+        if len({model.spec.pollutant for model in models}) < len(models):
+            raise ValueError("name only one model per pollutant")
+        return models

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.functions.numbers import nan_to_null
@@ -75,17 +75,19 @@ class RunLog:
 
     def metrics(self) -> DataFrame:
         """Every logged number: scores at epoch 0, and losses at their epoch, counted from 1."""
-        curves = F.expr(
-            "concat(transform(map_entries(scores), score -> struct(score.key, 0, array(score.value))),"
-            " array(struct('train_loss' AS key, 1, train_loss AS col3), struct('val_loss' AS key, 1, val_loss AS col3)))"
-        )
+
+        def curve(metric: Column, first_epoch: int, numbers: Column) -> Column:
+            return F.struct(metric.alias("metric"), F.lit(first_epoch).alias("first_epoch"), numbers.alias("numbers"))
+
+        scores = F.transform(F.map_entries("scores"), lambda score: curve(score["key"], 0, F.array(score["value"])))
+        losses = F.array(*[curve(F.lit(name), 1, F.col(name)) for name in ("train_loss", "val_loss")])
         return (
             self.runs()
             .select(
                 "run_id",
                 "run_name",
                 nan_to_null(F.col("params")["learning_rate"].try_cast("double")).alias("learning_rate"),
-                F.inline(curves).alias("metric", "first_epoch", "numbers"),
+                F.inline(F.concat(scores, losses)),
             )
             .select("*", F.posexplode("numbers").alias("at", "metric_value"))
             .where(nan_to_null("metric_value").isNotNull())

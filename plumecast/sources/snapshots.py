@@ -5,7 +5,6 @@ at them. Readers follow the highest number. A run that stops earlier leaves the
 """
 
 import json
-import re
 import uuid
 from dataclasses import dataclass
 from typing import Any
@@ -27,11 +26,11 @@ class Snapshot:
     @classmethod
     def latest(cls, spark: SparkSession, path: str) -> "Snapshot":
         """The newest published state."""
-        names = [name for name in Location(spark, f"{path}/snapshots").names() if re.fullmatch(r"\d+\.json", name)]
-        if not names:
+        name = Location(spark, f"{path}/snapshots").last_name(".json")
+        if name is None:
             return cls(spark, path, 0, {})
-        content = json.loads(Location(spark, f"{path}/snapshots/{names[-1]}").read())
-        return cls(spark, path, int(names[-1].removesuffix(".json")), content)
+        content = json.loads(Location(spark, f"{path}/snapshots/{name}").read())
+        return cls(spark, path, int(name.removesuffix(".json")), content)
 
     def new_folder(self) -> str:
         """An unused folder for the files of the next state, relative to ``path``."""

@@ -41,7 +41,12 @@ def read_station_folder(spark: SparkSession, folder: str, site_id: int | None =
     )
 
 
-def _with_name_fields(files: DataFrame, pollutants: Sequence[str]) -> DataFrame:
+def _lines(limit: int = -1) -> Column:
+    return F.split(F.decode("file_bytes", _ENCODING), r"\r?\n", limit)
+
+
+def _with_name_and_header(files: DataFrame, pollutants: Sequence[str]) -> DataFrame:
+    header = F.split(F.get(_lines(limit=2), 0), _SEPARATOR)
     year, month, pollutant = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (1, 2, 3))
     known = pollutant.isin(list(pollutants))
     return files.withColumns(
@@ -49,30 +54,21 @@ def _with_name_fields(files: DataFrame, pollutants: Sequence[str]) -> DataFrame:
             "pollutant": F.when(known, pollutant),
             "file_year": F.when(known, year.try_cast("int")),
             "file_month": F.when(known, month.try_cast("int")),
+            "stations": F.slice(header, _FIRST_STATION_CELL + 1, F.size(header)),
         }
     )
 
 
-def _lines(limit: int = -1) -> Column:
-    return F.split(F.decode("file_bytes", _ENCODING), r"\r?\n", limit)
-
-
-def _header_stations() -> Column:
-    cells = F.split(F.get(_lines(limit=2), 0), _SEPARATOR)
-    return F.slice(cells, _FIRST_STATION_CELL + 1, F.size(cells))
-
-
 def accepted_files(files: DataFrame, pollutants: Sequence[str] = POLLUTANTS, first_year: int = FIRST_YEAR) -> DataFrame:
-    """The files named ``YYYY_<pollutant>.csv`` or ``YYYY_MM_<pollutant>.csv`` from ``first_year`` on."""
-    return _with_name_fields(files, pollutants).where(F.col("file_year") >= first_year)
+    """The files named ``YYYY[_MM]_<pollutant>.csv`` from ``first_year`` on, with the ``stations`` in their header."""
+    return _with_name_and_header(files, pollutants).where(F.col("file_year") >= first_year)
 
 
 def hourly_cells(files: DataFrame) -> DataFrame:
     """One row per data line and station column of the accepted ``files``. A blank, junk or absent cell is null."""
     about = ["file_id", "site_id", "pollutant"]
     lines = (
-        files.withColumn("stations", _header_stations())
-        .select(*about, "stations", F.posexplode(_lines()).alias("line_index", "line"))
+        files.select(*about, "stations", F.posexplode(_lines()).alias("line_index", "line"))
         .where(F.col("line_index") > 0)
         .withColumn("cells", F.split("line", _SEPARATOR))
         .withColumn("local_time", parse_local_time(F.get("cells", _TIME_CELL)))
@@ -96,7 +92,7 @@ def of_wanted_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def audit_files(files: DataFrame, pollutants: Sequence[str] = POLLUTANTS, first_year: int = FIRST_YEAR) -> DataFrame:
-    """One row per file with a verdict, its line counts and the time span of its data. Needs no shuffle."""
+    """One row per file with a verdict, its line counts, the time span of its data and its stations."""
     time_cells = F.transform(
         F.slice("lines", 2, F.size("lines")), lambda line: F.get(F.split(line, _SEPARATOR, _TIME_CELL + 2), _TIME_CELL)
     )
@@ -112,7 +108,7 @@ def audit_files(files: DataFrame, pollutants: Sequence[str] = POLLUTANTS, first_
         "n_times": F.size(F.array_distinct("times")),
     }
     return (
-        _with_name_fields(files, pollutants)
+        _with_name_and_header(files, pollutants)
         .withColumn("lines", _lines())
         .withColumn("times", F.array_compact(F.transform(time_cells, parse_local_time)))
         .select(
@@ -125,6 +121,8 @@ def audit_files(files: DataFrame, pollutants: Sequence[str] = POLLUTANTS, first_
             *named({name: count.cast("bigint") for name, count in counts.items()}),
             F.array_min("times").alias("first_time"),
             F.array_max("times").alias("last_time"),
+            "file_name",
+            "stations",
         )
     )
 
@@ -142,7 +140,7 @@ def header_mismatches(files: DataFrame, stations: DataFrame) -> DataFrame:
     A delivery is all accepted ``files`` of one site and name: a large site's stations are spread over several files.
     """
     key = ["site_id", "file_name", "station_code"]
-    delivered = files.select(*key[:2], F.explode(F.array_remove(_header_stations(), "")).alias("station_code"))
+    delivered = files.select(*key[:2], F.explode(F.array_remove("stations", "")).alias("station_code"))
     wanted = files.select(*key[:2]).distinct().join(stations, "site_id").select(*key)
     sides = delivered.withColumn("wanted", F.lit(False)).unionByName(wanted.withColumn("wanted", F.lit(True)))
     return (

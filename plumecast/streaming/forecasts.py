@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,10 +39,8 @@ def keep_forecasts(
     def apply(rows: DataFrame, _: int) -> None:
         new_weather = rows.where("is_weather").drop("is_weather", *POLLUTANT_MEASURES)
         new_pollution = rows.where("NOT is_weather").drop("is_weather", *FEED_MEASURES)
-        concurrently(
-            history.spark,
-            [lambda: weather.merge(new_weather, ["arrival_id"]), lambda: pollution.merge(new_pollution, ["arrival_id"])],
-        )
+        updates = [(weather, new_weather), (pollution, new_pollution)]
+        concurrently(history.spark, [partial(store.merge, new, ["arrival_id"]) for store, new in updates])
 
         reach = F.when(F.col("is_weather"), F.lit(weather_reach)).otherwise(F.lit(pollution_reach))
         affected = rows.select(*SITE_DAY, F.explode(reach).alias("days"))

@@ -45,10 +45,11 @@ def _summarize_touched(
     """Log a batch, then compute again from the log just those rows of ``table`` that the batch bears on."""
     keys = list(table.layout.keys)
     log.append(rows)
-    periods = log.layout.periods_of_rows(rows)
-    touched = rows.select(*keys).distinct()
-    fresh = summarize(log.read(periods).join(touched, keys, "left_semi"))
-    table.rewrite(touched, lambda stored: replace_rows(stored, fresh, keys, withdrawn=touched))
+    with cached(rows.select(*keys).distinct()) as touched:
+        # Once cached, the size of the touched keys is known. If they are few, Spark broadcasts them and filters the log
+        # first; if not, it aggregates first. Either way, no raw rows are shuffled by a key that may be hot.
+        fresh = summarize(log.read(log.layout.periods_of_rows(touched))).join(touched, keys, "left_semi")
+        table.rewrite(touched, lambda stored: replace_rows(stored, fresh, keys, withdrawn=touched))
 
 
 def keep_service_days(

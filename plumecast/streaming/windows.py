@@ -1,4 +1,4 @@
-"""Event-time windows in Spark's own state store, for consumers that want each day once and can do without stragglers."""
+"""Event-time windows in Spark's own state store, for consumers that want each day exactly once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Awkward rows for every input table. All of them, the corrupted files and bodies included, are made up for the tests."""
+"""Awkward rows for every input table. All are made up for the tests, the corrupted files and bodies included."""
 
 import json
 from datetime import date, datetime, timedelta
@@ -35,7 +35,9 @@ def _response(number: int, body: str | None, status: int | None = 200, label: st
 
 
 _NINE = datetime(2025, 7, 1, 9)
-_WEATHER_BODY = 'place,datetime,temp\r\n"a, ""b""",2025-09-24,"7.5"\r\n\r\nx,2025-02-30,1\r\nx,2025-09-23\r\nx,2025-09-24,1e1'
+_WEATHER_BODY = "\r\n".join(
+    ["place,datetime,temp", '"a, ""b""",2025-09-24,"7.5"', "", "x,2025-02-30,1", "x,2025-09-23", "x,2025-09-24,1e1"]
+)
 
 ODD_ROWS = {
     "stations": [("Ä1", 1, None), ("ä1", 1, "lower case "), ("SILENT", 2, "no data at all")],

@@ -11,7 +11,7 @@ from tests.support import tuples
 
 def test_options_take_the_types_of_the_job_arguments():
     parse = cli.build_parser().parse_args
-    grid = parse(["tune_neural_net_grid", "data", "--layers", "8,4", "16", "--learning-rates", "1e-3", "--patience", "5"])
+    grid = parse("tune_neural_net_grid data --layers 8,4 16 --learning-rates 1e-3 --patience 5".split())
     assert (grid.layers, grid.learning_rates, grid.patience, grid.pollutant) == (["8,4", "16"], [0.001], 5, "O3")
     assert parse(["stream_window_mean", "data", "--files-per-batch", "3"]).files_per_batch == 3
     assert parse(["train_stacked_ensemble", "data", "--reuse-saved"]).reuse_saved is True

@@ -49,7 +49,8 @@ def test_utc_times_apply_their_offset_and_need_one(spark):
 
 
 def test_impossible_dates_do_not_roll_over(spark):
-    check(spark, "int", times.parse_compact_date, {20240229: date(2024, 2, 29), 20230229: None, 2024011: None, -1: None})
+    expected = {20240229: date(2024, 2, 29), 20230229: None, 2024011: None, -1: None}
+    check(spark, "int", times.parse_compact_date, expected)
 
 
 def test_a_service_day_includes_its_start_but_not_its_end(spark):
@@ -77,7 +78,8 @@ def test_status_judges_the_rounded_value_and_the_band_the_exact_one(spark):
 
 
 def test_a_pollutant_without_a_limit_gets_no_verdict(spark):
-    check(spark, "string", lambda label: limits.status(F.lit(1.0), limits.limit_of(label)), {"O3": "Good", "PM10": None})
+    statuses = {"O3": "Good", "PM10": None}
+    check(spark, "string", lambda label: limits.status(F.lit(1.0), limits.limit_of(label)), statuses)
     bands = {"O3": "low", "PM10": None}
     check(spark, "string", lambda label: limits.severity_band(F.lit(1.0), limits.limit_of(label)), bands)
 

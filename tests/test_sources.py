@@ -17,8 +17,8 @@ ONLY_SECOND = b";;;;;B\r\n;;;2024-02-01T00:00:00+01:00;;3\r\n"
 
 
 def test_values_stay_with_their_own_header(spark):
-    files = table(spark, "station_files", (1, 7, "2024_01_O3.csv", BOTH_STATIONS), (2, 7, "2024_02_O3.csv", ONLY_SECOND))
-    cells = station_files.hourly_cells(station_files.accepted_files(files))
+    files = [(1, 7, "2024_01_O3.csv", BOTH_STATIONS), (2, 7, "2024_02_O3.csv", ONLY_SECOND)]
+    cells = station_files.hourly_cells(station_files.accepted_files(table(spark, "station_files", *files)))
     assert tuples(cells, "line_no", "station_code", "local_time", "concentration") == [
         (2, "B", datetime(2024, 2, 1), 3.0),
         (3, "A", datetime(2024, 1, 1), 1.0),
@@ -101,6 +101,6 @@ def test_station_columns_melt_back_with_their_gaps(spark):
 
 
 def test_incomplete_rows_are_dropped_and_counted(spark):
-    counts = Observation()
-    assert drop_incomplete(table(spark, "a int, b string", (1, "x"), (1, None), ()), counts=counts).collect() == [(1, "x")]
+    rows, counts = table(spark, "a int, b string", (1, "x"), (1, None), ()), Observation()
+    assert drop_incomplete(rows, counts=counts).collect() == [(1, "x")]
     assert counts.get == {"n_rows": 3, "n_dropped": 2}

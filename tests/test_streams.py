@@ -38,7 +38,8 @@ def test_order_batching_and_a_crash_do_not_change_the_result(spark, odd_dir, tmp
     def deliver(third):
         for name in streamed:
             rows = pq.read_table(table_path(odd_dir, name))
-            write_table(data, name, rows.take(np.random.default_rng(0).permutation(len(rows))[third::3]), f"part{third}")
+            shuffled = np.random.default_rng(0).permutation(len(rows))
+            write_table(data, name, rows.take(shuffled[third::3]), f"part{third}")
 
     def crash_in_second_batch(snapshot, content, publish=Snapshot.publish_next):
         publish(snapshot, content)

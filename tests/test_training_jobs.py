@@ -9,9 +9,10 @@ import pytest
 from plumecast.domain import POLLUTANTS
 from plumecast.models.trees import PRESETS
 from plumecast.operators.features import FeatureSpec
+from plumecast.operators.forecasts import at_horizons
 from plumecast.plans import features_sql, forecasting, forecasting_sql, importance, training, tuning
 from plumecast.sources import layouts
-from plumecast.sources.model_store import ModelStore
+from plumecast.sources.model_store import ModelStore, ServedModels
 from plumecast.sources.run_log import RunLog
 from plumecast.sources.stored_table import StoredTable
 from tests.support import frame, run_sql
@@ -26,7 +27,8 @@ class Expected:
     def __init__(self, data_dir, pollutant):
         spec = FeatureSpec(pollutant)
         self.features, self.targets = list(spec.features), list(spec.targets)
-        self.rows = frame(run_sql(getattr(features_sql, f"TRAINING_FRAME_{pollutant}"), data_dir), "site_id", "obs_date")
+        sql = getattr(features_sql, f"TRAINING_FRAME_{pollutant}")
+        self.rows = frame(run_sql(sql, data_dir), "site_id", "obs_date")
         scalers = run_sql(features_sql.FIT_SCALERS, data_dir).to_pandas().query("pollutant == @pollutant")
         self.mean, self.scale = (
             scalers.pivot(index="site_id", columns="column_name", values=name) for name in ("mean_value", "scale_value")
@@ -128,6 +130,10 @@ def test_the_stack_is_built_from_the_models_that_the_other_jobs_saved(spark, sma
     forecasts = own.unscaled(test.site_id, stack.predict(test[own.features].to_numpy()))
     np.testing.assert_allclose(stacked[stacked.pollutant == "O3"].predicted, forecasts.ravel())
 
+    replayed = forecasting.score_history(spark, small_dir, served=ServedModels(f"{tmp_path}/models", ["stack_O3"]))
+    replayed = frame(at_horizons(replayed).withColumnRenamed("date_predicted", "obs_date"), *KEY)
+    np.testing.assert_allclose(replayed.merge(stacked, on=KEY).prediction_value, forecasts.ravel())
+
     runs = logged_runs(spark, tmp_path)
     assert set(runs) == {f"{kind}_{pollutant}" for kind in (*members, "stack") for pollutant in POLLUTANTS}
     assert json.loads(runs["svr_O3"].params["converged"]) and runs["svr_O3"].scores["objective_day_1"] > 0
@@ -152,7 +158,8 @@ def test_the_network_grid_publishes_its_winner(spark, small_dir, expected, tmp_p
 def test_tree_folds_are_contiguous_stretches_with_the_larger_first(spark, small_dir, expected, tmp_path):
     options = {"n_trees": [3, 6], "learning_rates": [0.05]}
     trials = frame(tuning.tune_trees_grid_cv(spark, small_dir, str(tmp_path), **options), "n_trees", "fold")
-    sizes = [[len(fold) for fold in np.array_split(range(n), 5)] for n in expected["NO2"].split("train").value_counts("site_id")]
+    site_sizes = expected["NO2"].split("train").value_counts("site_id")
+    sizes = [[len(fold) for fold in np.array_split(range(size), 5)] for size in site_sizes]
     assert list(trials.n_rows) == list(np.sum(sizes, axis=0)) * 2
     np.testing.assert_allclose(trials.mean_rmse, trials.groupby("n_trees").fold_rmse.transform("mean"))
     assert list(trials.is_best) == [False] * 5 + [True] * 5
