@@ -32,14 +32,14 @@ _NEAREST_LAST_YEAR_DAY = DAYS_PER_YEAR - _DAYS_AFTER
 _BY_DAY = "PARTITION BY site_id ORDER BY obs_date"
 
 
-class _Term(NamedTuple):
+class Term(NamedTuple):
     """A column of ``_padded_calendar`` as it was some days ago, or will be if ``days_back`` is negative."""
 
     source: str
     days_back: int
 
     @classmethod
-    def last_year(cls, measure: str, days_back: int) -> "_Term":
+    def last_year(cls, measure: str, days_back: int) -> "Term":
         return cls(f"{measure}_year_ago", days_back - _NEAREST_LAST_YEAR_DAY)
 
     @property
@@ -93,24 +93,24 @@ class FeatureSpec:
         before = {f"last_year_{days}_days_before": DAYS_PER_YEAR + days for days in range(1, self.lag_days + 1)}
         return {"last_year": DAYS_PER_YEAR, **before, f"last_year_{_DAYS_AFTER}_days_after": _NEAREST_LAST_YEAR_DAY}
 
-    def vectors(self, with_targets: bool) -> dict[str, list[list[_Term]]]:
+    def vectors(self, with_targets: bool) -> dict[str, list[list[Term]]]:
         """The elements of the ``features`` array and, if asked, of ``targets``. Each is the mean of its terms."""
         catalog = self._catalog()
         features = [catalog[name] for name in self.features]
-        targets = [[_Term(self.pollutant.lower(), -days)] for days in range(1, self.days_ahead + 1)]
+        targets = [[Term(self.pollutant.lower(), -days)] for days in range(1, self.days_ahead + 1)]
         return {"features": features, "targets": targets} if with_targets else {"features": features}
 
-    def terms(self, with_targets: bool) -> set[_Term]:
+    def terms(self, with_targets: bool) -> set[Term]:
         """Everything that ``vectors`` reads."""
         return {term for vector in self.vectors(with_targets).values() for element in vector for term in element}
 
-    def _catalog(self) -> dict[str, list[_Term]]:
+    def _catalog(self) -> dict[str, list[Term]]:
         lagged = LAGGED_MEASURES[self.pollutant]
-        catalog = {name: [_Term(name, 0)] for name in (*MEASURES, *CYCLICAL_FIELDS)}
-        catalog |= {f"{name}_lag_{k}": [_Term(name, k)] for name in lagged for k in range(1, self.lag_days + 1)}
-        catalog |= {f"{name}_sma_{self.sma_days}": [_Term(name, k) for k in range(self.sma_days)] for name in lagged}
+        catalog = {name: [Term(name, 0)] for name in (*MEASURES, *CYCLICAL_FIELDS)}
+        catalog |= {f"{name}_lag_{k}": [Term(name, k)] for name in lagged for k in range(1, self.lag_days + 1)}
+        catalog |= {f"{name}_sma_{self.sma_days}": [Term(name, k) for k in range(self.sma_days)] for name in lagged}
         for suffix, days in self.last_year_reach.items():
-            catalog |= {f"{name}_{suffix}": [_Term.last_year(name, days)] for name in LAST_YEAR_MEASURES}
+            catalog |= {f"{name}_{suffix}": [Term.last_year(name, days)] for name in LAST_YEAR_MEASURES}
         return catalog
 
 
@@ -120,7 +120,7 @@ def days_needed(specs: Iterable[FeatureSpec], as_of: date) -> list[date]:
     return sorted(as_of - timedelta(days) for days in reach)
 
 
-def _padded_calendar(daily: DataFrame, terms: Iterable[_Term]) -> DataFrame:
+def _padded_calendar(daily: DataFrame, terms: Iterable[Term]) -> DataFrame:
     """The daily rows, arranged so that every term is a plain row offset.
 
     Empty rows fill the gap before each stored row, but only as far back as the terms reach, so a long gap costs no
@@ -141,12 +141,12 @@ def _padded_calendar(daily: DataFrame, terms: Iterable[_Term]) -> DataFrame:
 def _with_completeness(daily: DataFrame, specs: Sequence[FeatureSpec], with_targets: bool) -> DataFrame:
     """The padded calendar with a ``complete_<pollutant>`` flag per spec, found without building any feature."""
 
-    def is_complete(terms: set[_Term]) -> str:
+    def is_complete(terms: set[Term]) -> str:
         sources: dict[int, list[str]] = {}
         for term in sorted(terms):
             sources.setdefault(term.days_back, []).append(term.source)
         # A sum is null if any of its parts is, so one lag per day checks everything that is read from that day.
-        sums = [_Term(" + ".join(names), days_back).sql for days_back, names in sources.items()]
+        sums = [Term(" + ".join(names), days_back).sql for days_back, names in sources.items()]
         return f"is_stored AND {' + '.join(sums)} IS NOT NULL"
 
     terms = {spec.pollutant: spec.terms(with_targets) for spec in specs}
@@ -160,7 +160,7 @@ def _as_vectors(
 ) -> DataFrame:
     """One row of vectors per calendar row and spec for which that spec's SQL expression in ``labels`` is not null."""
 
-    def array(vector: list[list[_Term]]) -> str:
+    def array(vector: list[list[Term]]) -> str:
         sums = [" + ".join(term.name for term in terms) for terms in vector]
         means = [total if len(terms) == 1 else f"({total}) / {len(terms)}" for total, terms in zip(sums, vector)]
         return f"array({', '.join(means)})"
@@ -250,7 +250,7 @@ def around_last_year(live: DataFrame, history: DataFrame, days_before: int = 7)
     reach = {"last_year": DAYS_PER_YEAR}
     reach |= {f"before_{days}": DAYS_PER_YEAR + days for days in range(1, days_before + 1)}
     reach[f"after_{_DAYS_AFTER}"] = _NEAREST_LAST_YEAR_DAY
-    terms = {label: [_Term.last_year(label.lower(), days) for days in reach.values()] for label in POLLUTANTS}
+    terms = {label: [Term.last_year(label.lower(), days) for days in reach.values()] for label in POLLUTANTS}
     all_terms = [term for own in terms.values() for term in own]
 
     columns = [*SITE_DAY, *POLLUTANT_MEASURES]

@@ -70,8 +70,8 @@ def block_means(readings: DataFrame, block_size: int = 24) -> DataFrame:
     day_key = [*STATION_SERIES, "obs_date"]
     dated = readings.withColumn("obs_date", F.col("measured_at").cast("date"))
     earlier_days = Window.partitionBy(*STATION_SERIES).orderBy("obs_date").rowsBetween(Window.unboundedPreceding, -1)
-    # Both branches share one scan and first shuffle only if the optimizer prunes and filters them alike. Hence the count
-    # goes through the value, and the join, in which every row finds its day, is an outer one.
+    # Both branches share one scan and first shuffle only if the optimizer prunes and filters them alike. Hence the
+    # count goes through the value, and the join, in which every row finds its day, is an outer one.
     n_rows = F.count("concentration") + F.count_if(F.col("concentration").isNull())
     days = dated.groupBy(*day_key).agg(n_rows.alias("n_rows"))
     offsets = days.select(*day_key, F.sum("n_rows").over(earlier_days).alias("offset"))

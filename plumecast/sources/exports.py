@@ -13,9 +13,9 @@ log = logging.getLogger(__name__)
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a folder of headed CSV files with ISO dates and empty cells for missing values."""
-    without_nan(rows).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    without_nan(rows).write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

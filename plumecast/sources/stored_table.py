@@ -38,7 +38,7 @@ class Layout:
         """Whether a row lies in one of the periods. The outer date bounds let a file scan skip row groups."""
         if not periods or self.dated_by is None:
             return F.lit(bool(periods))
-        last_day = max(periods) + timedelta(self.period_days - 1)
+        last_day = F.date_add(F.lit(max(periods)), self.period_days - 1)
         return F.expr(self.dated_by).between(min(periods), last_day) & self.period().isin(list(periods))
 
     def periods_of_days(self, days: Iterable[date]) -> set[date]:

@@ -11,6 +11,8 @@ from tests.support import sample_dir
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run hundreds of tiny queries once each, which the JVM's quick compiler alone serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with an odd offset and daylight saving, so that any dependence on the session's zone shows.

@@ -1,6 +1,5 @@
 """Features, splits and scalers."""
 
-import re
 from datetime import date, timedelta
 
 import numpy as np
@@ -96,7 +95,8 @@ def test_held_out_days_do_not_move_the_scalers(spark):
 
 def test_stored_scalers_restore_the_values_they_scaled(spark, small_dir, tmp_path):
     listed = fit_scalers(spark, small_dir, str(tmp_path))
-    assert all(re.fullmatch(r"\w+_plus_\d_day", name) for (name,) in tuples(listed.where("kind = 'target'"), "column_name"))
+    targets = {name for (name,) in tuples(listed.where("kind = 'target'"), "column_name")}
+    assert targets == {name for spec in SPECS for name in spec.targets}
     rows = examples(read_table(spark, small_dir, "daily_history"), SPECS[:1]).withColumn("raw", F.col("features"))
     scaled = scaling.scaled_examples(rows, spark.read.parquet(str(tmp_path / "scalers")))
     restored, raw = zip(*scaled.select(scaling.unstandardized("features", "feature"), "raw").collect(), strict=True)
