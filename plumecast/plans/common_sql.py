@@ -18,8 +18,8 @@ def each(template: str, names, separator: str = ", ") -> str:
 
 
 def present(value: str) -> str:
-    """NaN as null."""
-    return f"if(isnan({value}), NULL, {value})"
+    """NaN as null, judged by its text: over Parquet, whose statistics leave NaN out, ``isnan`` can miss it."""
+    return f"if({value}::VARCHAR LIKE '%nan', NULL, {value})"
 
 
 def number(text: str) -> str:
