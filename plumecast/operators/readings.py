@@ -9,6 +9,7 @@ from plumecast.domain import POLLUTANTS, SITE_SERIES, STATION_SERIES
 from plumecast.functions.errors import rmse
 from plumecast.functions.times import hour_number, service_date, service_day_end
 from plumecast.operators.revisions import keep_last
+from plumecast.operators.series import in_date_order
 
 READING_KEY = (*STATION_SERIES, "measured_at")
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -69,7 +70,7 @@ def block_means(readings: DataFrame, block_size: int = 24) -> DataFrame:
     """
     day_key = [*STATION_SERIES, "obs_date"]
     dated = readings.withColumn("obs_date", F.col("measured_at").cast("date"))
-    earlier_days = Window.partitionBy(*STATION_SERIES).orderBy("obs_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_days = in_date_order(STATION_SERIES).rowsBetween(Window.unboundedPreceding, -1)
     # Both branches share one scan and first shuffle only if the optimizer prunes and filters them alike. Hence the
     # count goes through the value, and the join, in which every row finds its day, is an outer one.
     n_rows = F.count("concentration") + F.count_if(F.col("concentration").isNull())
@@ -109,24 +110,40 @@ def definition_gap(readings: DataFrame) -> DataFrame:
     )
 
 
-def coverage(feed: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per listed station and pollutant, the share of the feed's hours with a value, and the longest run without one."""
-    hour = hour_number("measured_at")
-    span = feed.agg(F.struct(F.min(hour).alias("first"), F.max(hour).alias("last"))).scalar()
-    covered = (
-        current_readings(feed.where(F.col("pollutant").isin(list(POLLUTANTS))))
+def _covered_days(feed: DataFrame) -> DataFrame:
+    """Per station and day: how many hours have a value, the first and the last, and the longest gap between them."""
+    days = (
+        current_readings(feed)
         .where(F.col("concentration").isNotNull())
-        .select(*STATION_SERIES, hour.alias("hour"))
-        .distinct()
+        .groupBy(*STATION_SERIES, F.col("measured_at").cast("date").alias("obs_date"))
+        .agg(F.expr("bit_or(shiftleft(1, hour(measured_at))) AS hours"))
     )
-    previous_hour = F.lag("hour").over(Window.partitionBy(*STATION_SERIES).orderBy("hour"))
+    # One character per hour from midnight up to the last covered hour: "0011" means 02:00 and 03:00.
+    timeline, midnight = F.reverse(F.bin("hours")), hour_number(F.col("obs_date").cast("timestamp_ntz"))
+    gaps = F.slice(F.split(timeline, "1"), 2, 24)
+    return days.withColumns(
+        {
+            "n_covered": F.bit_count("hours"),
+            "first_hour": midnight + F.instr(timeline, "1") - 1,
+            "last_hour": midnight + F.length(timeline) - 1,
+            "outage": F.length(F.array_max(gaps)),
+        }
+    )
+
+
+def coverage(feed: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per listed station and pollutant, the share of the feed's hours with a value, and the longest run without one."""
+    first, last = (hour_number(extreme("measured_at")) for extreme in (F.min, F.max))
+    span = feed.agg(F.struct(first.alias("first"), last.alias("last"))).scalar()
+    since_previous_day = F.col("first_hour") - F.lag("last_hour").over(in_date_order(STATION_SERIES)) - 1
     reported = (
-        covered.withColumn("outage", F.col("hour") - previous_hour - 1)
+        _covered_days(feed.where(F.col("pollutant").isin(list(POLLUTANTS))))
+        .withColumn("outage", F.greatest("outage", since_previous_day))
         .groupBy(*STATION_SERIES)
         .agg(
-            F.count("*").alias("n_covered"),
-            F.min("hour").alias("first_hour"),
-            F.max("hour").alias("last_hour"),
+            F.sum("n_covered").alias("n_covered"),
+            F.min("first_hour").alias("first_hour"),
+            F.max("last_hour").alias("last_hour"),
             F.max("outage").alias("outage"),
         )
     )
