@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from plumecast.domain import DAYS_AHEAD, POLLUTANTS, SITE_SERIES
 from plumecast.operators.revisions import replace_rows
 
-ISSUE_KEY = (*SITE_SERIES, "date_predicted")
-
 
 def forecast_rows(predictions: DataFrame) -> DataFrame:
     """Spread each day's array of ``outputs`` into history rows for the days that follow it."""
