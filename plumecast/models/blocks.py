@@ -20,16 +20,26 @@ from pyspark.sql import functions as F
 from plumecast.domain import SITE_DAY
 from plumecast.runtime import ship_library
 
+BLOCK_ROWS = 32_768
+
 _FAN_IN = 16
 
 
+class NoRowsError(ValueError):
+    """There are no rows to put into blocks."""
+
+
 class Block(NamedTuple):
-    """Some rows as matrices of features ``x`` and targets ``y``. ``fold`` marks rows that a fit may hold out."""
+    """Some rows as matrices of features ``x`` and targets ``y``.
+
+    ``fold`` marks rows that a fit may hold out, and ``key`` is a hash of each row's site and day.
+    """
 
     index: int
     x: np.ndarray
     y: np.ndarray
     fold: np.ndarray
+    key: np.ndarray
 
 
 def as_matrix(arrays: pa.ListArray) -> np.ndarray:
@@ -61,7 +71,7 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
             x, y = as_matrix(batch["features"]), as_matrix(batch["targets"])
-            block = Block(TaskContext.get().partitionId(), x, y, batch["fold"].to_numpy())
+            block = Block(TaskContext.get().partitionId(), x, y, batch["fold"].to_numpy(), batch["key"].to_numpy())
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
@@ -72,7 +82,8 @@ def _pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _to_blocks(rows: DataFrame, pack: Callable) -> RDD[Block]:
     ship_library(rows.sparkSession)
-    packed = rows.select("features", "targets", "fold").mapInArrow(pack, "block binary")
+    key = F.xxhash64(*SITE_DAY).alias("key")
+    packed = rows.select("features", "targets", "fold", key).mapInArrow(pack, "block binary")
     return packed.rdd.map(lambda row: pickle.loads(row.block))
 
 
@@ -105,23 +116,19 @@ class RandomBlocks:
 
 
 @contextmanager
-def random_blocks(
-    rows: DataFrame, seed: int = 0, min_rows: int = 2048, max_rows: int = 32_768
-) -> Iterator[RandomBlocks]:
+def random_blocks(rows: DataFrame, seed: int = 0, max_rows: int = BLOCK_ROWS) -> Iterator[RandomBlocks]:
     """Deal rows of ``features``, ``targets`` and optionally ``fold`` into blocks, cached inside the ``with`` block.
 
     A row's block and position follow from a hash of its site and day. No site can overfill a block, and a block that
-    is lost with its executor comes back the same. There are enough blocks to keep each near ``max_rows`` at
-    most, and to occupy every core as long as each keeps about ``min_rows``.
+    is lost with its executor comes back the same. There are just enough blocks to keep each near ``max_rows`` at
+    most, so that the blocks, and what is fitted on them, are the same on any cluster.
     """
     rows = _with_fold(rows)
     folds = rows.groupBy("fold").agg(F.count("*"), F.first(F.size("features")), F.first(F.size("targets"))).collect()
     if not folds:
-        raise ValueError("there are no rows to put into blocks")
+        raise NoRowsError("there are no rows to put into blocks")
     fold_sizes = {fold: count for fold, count, _, _ in folds}
-    n_rows = sum(fold_sizes.values())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(n_rows / max_rows), min(cores, n_rows // min_rows))
+    n_blocks = math.ceil(sum(fold_sizes.values()) / max_rows)
 
     draw = F.xxhash64(*SITE_DAY, F.lit(seed))
     blocks = _to_blocks(rows.repartition(n_blocks, draw).sortWithinPartitions(draw, *SITE_DAY), _pack_partition)

@@ -1,8 +1,9 @@
 """Fitted models as plain arrays. Each maps a matrix of scaled features to one scaled output per horizon."""
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import count, takewhile
+from itertools import count, product, takewhile
 from typing import Self
 
 import numpy as np
@@ -50,16 +51,26 @@ class Dense:
 
 
 def find_leaves(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
-    """The leaf that each row reaches in one tree.
+    """The leaf that each row reaches in one tree, or in each of a stack of trees.
 
     Trees are complete: node ``i`` sends a row to ``2i + 2`` if its feature exceeds the threshold, else to ``2i + 1``.
     A node without a split has a threshold that nothing exceeds.
     """
     cells, row_starts = x.ravel(), np.arange(len(x)) * x.shape[1]
-    node = np.zeros(len(x), dtype=np.intp)
-    for _ in range(len(feature).bit_length()):
-        node = 2 * node + 1 + (cells[row_starts + feature[node]] > threshold[node])
-    return node - len(feature)
+    *stack, n_nodes = feature.shape
+    roots = n_nodes * np.arange(math.prod(stack)).reshape(*stack, 1)
+    node = roots.repeat(len(x), axis=-1)
+    for _ in range(n_nodes.bit_length()):
+        goes_right = cells.take(feature.take(node) + row_starts) > threshold.take(node)
+        node += node
+        node += 1 - roots
+        node += goes_right
+    return node - (roots + n_nodes)
+
+
+def _slices(length: int, size: int) -> list[slice]:
+    """Pieces that are small enough for the processor's cache."""
+    return [slice(first, first + size) for first in range(0, length, size)]
 
 
 @dataclass(frozen=True)
@@ -71,6 +82,11 @@ class Forest:
     threshold: np.ndarray
     value: np.ndarray
 
+    @property
+    def n_trees(self) -> int:
+        """The number of trees per output."""
+        return self.value.shape[1]
+
     def trees(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Every tree as ``(output, feature, threshold, value)``."""
         for output, tree in np.ndindex(self.value.shape[:2]):
@@ -78,11 +94,12 @@ class Forest:
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The outputs for each row of ``x``."""
-        x = np.ascontiguousarray(x)
-        outputs = np.repeat(self.base[:, None], len(x), axis=1)
-        for output, feature, threshold, value in self.trees():
-            outputs[output] += value[find_leaves(x, feature, threshold)]
-        return outputs.T
+        outputs = np.tile(self.base, (len(x), 1))
+        for rows, output, trees in product(_slices(len(x), 256), range(len(self.base)), _slices(self.n_trees, 32)):
+            leaves = find_leaves(x[rows], self.feature[output, trees], self.threshold[output, trees])
+            values = self.value[output, trees]
+            outputs[rows, output] += values.take(leaves + values.shape[1] * np.arange(len(values))[:, None]).sum(axis=0)
+        return outputs
 
     def to_arrays(self) -> Arrays:
         """The parameters by name."""
