@@ -82,18 +82,37 @@ def forecast(inputs: DataFrame, models: Sequence[Forecaster]) -> DataFrame:
     if shared:
         results.append(predict(inputs, {m.spec.pollutant: partial(m.scalers.forecast, m.estimator) for m in shared}))
     if per_site:
-        scalers = reduce(DataFrame.unionByName, [model.scalers for model in per_site])
-        scaled = inputs.join(scalers, list(SITE_SERIES)).withColumn("features", standardized("features", "feature"))
+        scalers = reduce(DataFrame.union, [model.scalers.select(*SITE_SERIES, *SCALER_COLUMNS) for model in per_site])
+        scaled = _with_scalers(inputs, scalers).withColumn("features", standardized("features", "feature"))
         predictors = {model.spec.pollutant: model.estimator.predict for model in per_site}
         predicted = predict(scaled.drop("feature_mean", "feature_scale"), predictors)
         results.append(predicted.withColumn("outputs", unstandardized("outputs", "target")).drop(*SCALER_COLUMNS))
     return reduce(DataFrame.unionByName, results)
 
 
-def holdout_pairs(examples: DataFrame, models: Sequence[Forecaster]) -> DataFrame:
+def _with_scalers(inputs: DataFrame, scalers: DataFrame) -> DataFrame:
+    """Joins by site alone: the inputs lie by site, and a join that named the pollutant too would shuffle them."""
+    by_pollutant = F.map_from_entries(F.collect_list(F.struct("pollutant", F.struct(*SCALER_COLUMNS))))
+    joined = inputs.join(scalers.groupBy("site_id").agg(by_pollutant.alias("scalers")), "site_id")
+    own = joined.withColumn("own", F.col("scalers")[F.col("pollutant")])
+    return own.where(F.col("own").isNotNull()).select(*inputs.columns, "own.*")
+
+
+def as_model_sees(examples: DataFrame, model: Forecaster) -> DataFrame:
+    """Unscaled examples with ``features`` and ``targets`` as z-scores by a model's own scalers."""
+    if isinstance(model.scalers, SharedScalers):
+        literals = {name: F.lit(json.dumps(array.tolist())) for name, array in model.scalers._asdict().items()}
+        rows = examples.withColumns({name: F.from_json(text, "array<double>") for name, text in literals.items()})
+    else:
+        rows = _with_scalers(examples, model.scalers)
+    scaled = {"features": standardized("features", "feature"), "targets": standardized("targets", "target")}
+    return rows.withColumns(scaled).drop(*SCALER_COLUMNS)
+
+
+def holdout_pairs(examples: DataFrame, models: Sequence[Forecaster], keep: Sequence[str] = ()) -> DataFrame:
     """Forecast unscaled examples, and pair each horizon's ``predicted`` value with the ``actual`` one."""
-    inputs = examples.selectExpr(*SITE_SERIES, "obs_date", "features", "targets AS actuals")
-    return pairs_by_horizon(forecast(inputs, models))
+    inputs = examples.selectExpr(*SITE_SERIES, "obs_date", "features", "targets AS actuals", *keep)
+    return pairs_by_horizon(forecast(inputs, models), keep)
 
 
 def inputs_by_feature(inputs: DataFrame, models: Sequence[Forecaster]) -> DataFrame:

@@ -1,13 +1,17 @@
 """Comparing forecasts with what was observed. *Pairs* are rows with a ``horizon``, ``predicted`` and ``actual``."""
 
+import math
 from collections.abc import Sequence
+from statistics import fmean
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from plumecast.domain import DAYS_AHEAD, SITE_SERIES
+from plumecast.functions import named
 from plumecast.functions.errors import mean_squared_error, rmse, smape
 from plumecast.functions.limits import limit_of, severity_band
+from plumecast.operators.features import TEST, VALIDATION
 from plumecast.operators.forecasts import at_horizons
 from plumecast.operators.series import days_between, with_moving_average
 
@@ -19,7 +23,7 @@ def match_actuals(history: DataFrame, observed: DataFrame) -> DataFrame:
     return forecasts.join(actuals, [*SITE_SERIES, "target_date"])
 
 
-def pairs_by_horizon(predictions: DataFrame, **more_arrays: str) -> DataFrame:
+def pairs_by_horizon(predictions: DataFrame, keep: Sequence[str] = (), **more_arrays: str) -> DataFrame:
     """Spread the arrays ``actuals`` and ``outputs``, and any others, into one pair per day and horizon."""
     arrays = {"predicted": "outputs", **more_arrays}
     return predictions.select("*", F.posexplode_outer("actuals").alias("at", "actual")).selectExpr(
@@ -28,6 +32,7 @@ def pairs_by_horizon(predictions: DataFrame, **more_arrays: str) -> DataFrame:
         "at + 1 AS horizon",
         "actual",
         *[f"{array}[at] AS {name}" for name, array in arrays.items()],
+        *keep,
     )
 
 
@@ -57,10 +62,64 @@ def percent_scores(pairs: DataFrame, keys: Sequence[str] = (*SITE_SERIES, "horiz
 def mean_over_horizons(horizon_scores: DataFrame, keys: Sequence[str] = SITE_SERIES) -> DataFrame:
     """The plain mean of ``percent_scores`` over the horizons, however many pairs each has."""
     return horizon_scores.groupBy(*keys).agg(
-        F.count("*").alias("n_horizons"), F.avg("rmse").alias("rmse"), F.avg("smape_pct").alias("smape_pct")
+        F.count("*").alias("n_horizons"),
+        F.sum("n_pairs").alias("n_pairs"),
+        F.avg("rmse").alias("rmse"),
+        F.avg("smape_pct").alias("smape_pct"),
     )
 
 
+def _pooled(split: str | None = None) -> dict[str, Column]:
+    """Aggregates that combine rows of ``scores``, of one split or all, into the scores of all their pairs."""
+    n_pairs = F.col("n_pairs") if split is None else F.when(F.col("split") == split, F.col("n_pairs"))
+    return {
+        "rmse": F.sqrt(F.sum(n_pairs * F.col("rmse") ** 2) / F.sum(n_pairs)),
+        "smape": F.sum(n_pairs * F.col("smape")) / F.sum(n_pairs),
+    }
+
+
+def pooled_scores(part_scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The RMSE and SMAPE of larger groups, from the ``scores`` of their parts."""
+    return part_scores.groupBy(*keys).agg(*named(_pooled()))
+
+
+def named_scores(horizons: Sequence[Row]) -> dict[str, float]:
+    """A run's scores by name, overall and per horizon, from one row per horizon with equally many pairs."""
+    return {
+        "rmse": math.sqrt(fmean(row.rmse**2 for row in horizons)),
+        "smape": fmean(row.smape for row in horizons),
+        **{f"{metric}_day_{row.horizon}": row[metric] for row in horizons for metric in ("rmse", "smape")},
+    }
+
+
+def holdout_summary(split_scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Validation and test scores side by side, from ``scores`` that are grouped by ``split`` among other things."""
+    validation, test = _pooled(VALIDATION), _pooled(TEST)
+    summary = {"val_rmse": validation["rmse"], "test_rmse": test["rmse"], "test_smape": test["smape"]}
+    return split_scores.groupBy(*keys).agg(*named(summary))
+
+
+def rank_models(split_scores: DataFrame) -> DataFrame:
+    """Per ``model_name`` and site: the held-out scores, and whether the model validates best there and over all sites.
+
+    Models compete within their pollutant, and the first name wins a tie.
+    """
+
+    def is_best(score: str, *among: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*among).orderBy(score, "model_name")) == 1
+
+    overall = (
+        split_scores.groupBy("model_name", "pollutant")
+        .agg(_pooled(VALIDATION)["rmse"].alias("overall_val_rmse"))
+        .select("model_name", "overall_val_rmse", is_best("overall_val_rmse", "pollutant").alias("is_chosen"))
+    )
+    per_site = holdout_summary(split_scores, ["model_name", *SITE_SERIES])
+    marked = per_site.withColumn("best_at_site", is_best("val_rmse", *SITE_SERIES))
+    # The broadcast side has one row per model.
+    joined = marked.join(F.broadcast(overall), "model_name")
+    return joined.select(*per_site.columns, "overall_val_rmse", "best_at_site", "is_chosen")
+
+
 def overall_scores(pairs: DataFrame) -> DataFrame:
     """One score per pollutant over all sites and horizons, from pairs that cover every horizon of every day.
 

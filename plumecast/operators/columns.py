@@ -46,13 +46,6 @@ def by_pollutant(daily: DataFrame, keep: Sequence[str] = SITE_DAY) -> DataFrame:
     return melted.select(keep[0], "pollutant", *keep[1:], "concentration")
 
 
-def stations_as_columns(station_days: DataFrame, station_codes: Sequence[str]) -> DataFrame:
-    """Daily station means side by side, one column for each of the given stations."""
-    chosen = station_days.where(F.col("station_code").isin(list(station_codes)))
-    days = chosen.groupBy("site_id", "pollutant", "obs_date")
-    return days.pivot("station_code", list(station_codes)).agg(F.max("mean_value"))
-
-
 def summarize_each(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], summary: Callable[[str], dict[str, Column]]
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Putting pollution and weather side by side, one row per site and day."""
+"""Joins between the tables of a site: pollution with weather, and a site's rows with its stations."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -6,12 +6,37 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.domain import DAYS_AHEAD, DAYS_PER_YEAR, MEASURES, POLLUTANTS, RECENT_DAYS, SITE_DAY
+from plumecast.domain import DAYS_AHEAD, DAYS_PER_YEAR, MEASURES, POLLUTANTS, RECENT_DAYS, SITE_DAY, SITE_SERIES
 from plumecast.functions import named
 from plumecast.functions.calendar import weekday_name
 from plumecast.functions.units import rounded_weather, truncated_weather
 from plumecast.operators.filters import between_dates, trailing_days
 
+_STATION_GROUPS = 1024
+
+
+def for_each_station(site_rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Repeat each row for every station of its site, with the ``station_code``.
+
+    The rows first go to hashed groups of the site's stations, so that many tasks share the work of a very large site.
+    """
+    group = F.pmod(F.hash("station_code"), F.lit(_STATION_GROUPS)).alias("_group")
+    grouped = stations.select("site_id", group, "station_code")
+    per_group = site_rows.join(grouped.drop("station_code").distinct(), "site_id")
+    return per_group.join(grouped, ["site_id", "_group"]).drop("_group")
+
+
+def stations_side_by_side(station_days: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per site, pollutant and day: all the site's ``station_codes`` in order, and their ``station_means`` or nulls."""
+    line, listed = [*SITE_SERIES, "obs_date"], stations.select("site_id", "station_code").distinct()
+    cells = for_each_station(station_days.select(line).distinct(), listed)
+    return (
+        cells.join(station_days, [*line, "station_code"], "left")
+        .groupBy(line)
+        .agg(F.sort_array(F.collect_list(F.struct("station_code", "mean_value"))).alias("cells"))
+        .selectExpr(*line, "cells.station_code AS station_codes", "cells.mean_value AS station_means")
+    )
+
 
 def combine_archive(site_means: DataFrame, weather: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
     """One column per pollutant next to the cleaned weather. A day that either side has is kept."""

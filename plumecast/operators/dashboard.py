@@ -10,6 +10,7 @@ from plumecast.functions import named
 from plumecast.functions.limits import limit_of, severity_band, status
 from plumecast.functions.numbers import round_half_even
 from plumecast.functions.units import DISPLAY_UNITS, display_weather, with_unit
+from plumecast.operators.accuracy import mean_over_horizons
 from plumecast.operators.columns import by_pollutant
 from plumecast.operators.filters import all_present, trailing_days
 from plumecast.operators.forecasts import issued_on
@@ -65,3 +66,25 @@ def completeness(sites: DataFrame, daily: DataFrame, as_of: date) -> DataFrame:
         F.array_compact(F.array(*measures)).alias("missing_measures"),
         F.sort_array(F.collect_list(incomplete_day)).alias("missing_dates"),
     )
+
+
+def daily_digest(
+    pollution: DataFrame, history: DataFrame, horizon_scores: DataFrame, fetch_ranges: DataFrame, as_of: date
+) -> DataFrame:
+    """Per site of ``fetch_ranges`` and pollutant: the day's value and forecasts, accuracy, and what to fetch next."""
+    series, horizon = list(SITE_SERIES), F.datediff("target_date", "date_predicted")
+    ahead = {f"forecast_{h}": F.max(F.when(horizon == h, F.col("prediction_value"))) for h in range(1, DAYS_AHEAD + 1)}
+    next_dates = {
+        f"next_{feed}_date": F.max(F.when(F.col("feed") == feed, F.col("start_date")))
+        for feed in ("weather", "pollution")
+    }
+    return (
+        fetch_ranges.groupBy("site_id")
+        .agg(*named(next_dates))
+        .withColumn("pollutant", F.explode(F.lit(list(POLLUTANTS))))
+        .join(by_pollutant(pollution.where(F.col("obs_date") == as_of)), series, "left")
+        .join(issued_on(history, as_of).groupBy(series).agg(*named(ahead)), series, "left")
+        .join(mean_over_horizons(horizon_scores), series, "left")
+        .fillna({"n_pairs": 0})
+        .select(*series, F.col("concentration").alias("observed"), *ahead, "n_pairs", "rmse", "smape_pct", *next_dates)
+    )

@@ -69,6 +69,8 @@ class FeatureSpec:
     def __post_init__(self) -> None:
         if self.pollutant not in POLLUTANTS:
             raise ValueError(f"cannot forecast {self.pollutant!r}; choose from {', '.join(POLLUTANTS)}")
+        if min(self.lag_days, self.sma_days, self.days_ahead) < 1:
+            raise ValueError("lag_days, sma_days and days_ahead must be at least 1")
         if unknown := set(self.inputs or ()) - set(self._catalog()):
             raise ValueError(f"unknown {self.pollutant} features: {', '.join(sorted(unknown))}")
 

@@ -64,11 +64,11 @@ def _policies(feed: str, as_of: date, last_year_days_back: int, always_due: bool
     ]
 
 
-def due_ranges(targets: DataFrame, stored: DataFrame, policies: Sequence[FetchPolicy]) -> DataFrame:
-    """For each row of ``targets`` (sites or stations) and each policy, the dates that its site must load next."""
+def due_ranges(sites: DataFrame, stored: DataFrame, policies: Sequence[FetchPolicy]) -> DataFrame:
+    """For each site and each policy, the dates that the site must load next."""
     marks = stored.groupBy("site_id").agg(*[policy.last_stored().alias(policy.feed) for policy in policies])
     ranges = F.array(*[policy.due(F.col(policy.feed)) for policy in policies])
-    return targets.join(marks, "site_id", "left").select(*targets.columns, F.inline(ranges))
+    return sites.join(marks, "site_id", "left").select(*sites.columns, F.inline(ranges))
 
 
 def station_requests(station_ranges: DataFrame, responses: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.domain import DAYS_AHEAD, POLLUTANTS, SITE_SERIES
-from plumecast.operators.revisions import replace_rows
 
 
 def forecast_rows(predictions: DataFrame) -> DataFrame:
@@ -30,11 +29,6 @@ def at_horizons(history: DataFrame, first: int = 1, last: int = DAYS_AHEAD) -> D
     return dated.where(F.col("horizon").between(first, last) & F.col("pollutant").isin(list(POLLUTANTS)))
 
 
-def replace_issues(history: DataFrame, issues: DataFrame) -> DataFrame:
-    """Add new issues. A site that issues anything on a day withdraws all it had issued on that day."""
-    return replace_rows(history, issues, ["site_id", "date_predicted"])
-
-
 def not_yet_issued(days: DataFrame, history: DataFrame) -> DataFrame:
     """The rows (site, pollutant, ``obs_date``) on which the history holds no issue, not even a partial one."""
     issued = history.select(*SITE_SERIES, F.col("date_predicted").alias("obs_date"))

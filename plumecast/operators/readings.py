@@ -37,12 +37,12 @@ def site_days(by_station: DataFrame) -> DataFrame:
     )
 
 
-def service_days(readings: DataFrame) -> DataFrame:
+def service_days(readings: DataFrame, keys: Sequence[str] = SITE_SERIES) -> DataFrame:
     """The mean of all of a site's readings from 09:00 to 09:00, so every reading weighs the same. Serving uses this."""
-    return readings.groupBy(*SITE_SERIES, service_date("measured_at").alias("obs_date")).agg(*_count_and_mean())
+    return readings.groupBy(*keys, service_date("measured_at").alias("obs_date")).agg(*_count_and_mean())
 
 
-def closed_service_days(feed: DataFrame, grace_hours: int = 24) -> DataFrame:
+def closed_service_days(feed: DataFrame, keys: Sequence[str] = SITE_SERIES, grace_hours: int = 24) -> DataFrame:
     """Service-day means that are final ``grace_hours`` after the day ends. Later rows are only counted, in ``n_late``.
 
     Lateness is judged by each row's ``received_at``, so the result does not depend on when the rows are processed.
@@ -57,11 +57,18 @@ def closed_service_days(feed: DataFrame, grace_hours: int = 24) -> DataFrame:
     )
     return (
         keep_last(marked, [*READING_KEY, "late_id"], ["reading_id"])
-        .groupBy(*SITE_SERIES, service_date("measured_at").alias("obs_date"))
+        .groupBy(*keys, service_date("measured_at").alias("obs_date"))
         .agg(*_count_and_mean(), F.count("late_id").alias("n_late"))
     )
 
 
+def pooled_means(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine rows of ``n_values`` and ``mean_value`` into the mean of all their values. Other counts are added up."""
+    counts = [F.sum(name).alias(name) for name in parts.columns if name.startswith("n_")]
+    mean = F.try_divide(F.sum(F.col("n_values") * F.col("mean_value")), F.sum("n_values"))
+    return parts.groupBy(*keys).agg(*counts, mean.alias("mean_value"))
+
+
 def block_means(readings: DataFrame, block_size: int = 24) -> DataFrame:
     """The mean of each run of ``block_size`` consecutive readings of a station, dated by the run's first reading.
 

@@ -24,14 +24,6 @@ def current_rows(feed: DataFrame) -> DataFrame:
     return keep_last(feed, SITE_DAY, ["arrival_id"]).drop("arrival_id")
 
 
-def replace_rows(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None
-) -> DataFrame:
-    """Add ``incoming``, and remove the stored rows whose ``keys`` occur in it or, if given, in ``withdrawn``."""
-    outdated = (incoming if withdrawn is None else withdrawn).select(*keys)
-    return stored.join(outdated, list(keys), "left_anti").unionByName(incoming).select(stored.columns)
-
-
 def merge_with_origin(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert, and label each row's ``origin`` as ``kept``, ``replaced`` or ``added``. Both sides hold each key once."""
     both = stored.withColumn("_is_new", F.lit(False)).unionByName(incoming.withColumn("_is_new", F.lit(True)))

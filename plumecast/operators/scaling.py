@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumecast.domain import MEASURES, SITE, SITE_SERIES
-from plumecast.operators.features import FeatureSpec
+from plumecast.operators.features import TRAIN, FeatureSpec
 
 SCALER_COLUMNS = ("feature_mean", "feature_scale", "target_mean", "target_scale")
 
@@ -25,31 +27,43 @@ def minmax_scaled(daily: DataFrame, columns: Sequence[str] = MEASURES, keys: Seq
     return daily.withColumns({name: scaled(name) for name in columns})
 
 
-def fit_scalers(train: DataFrame, keys: Sequence[str] = SITE_SERIES) -> DataFrame:
-    """Each series' mean and population standard deviation of every element of ``features`` and ``targets``.
+def _train_summary() -> Column:
+    """One aggregate over all features and targets at once, in which only train rows count."""
+    values = array_to_vector(F.concat("features", "targets"))
+    return Summarizer.metrics("mean", "variance", "count").summary(values, (F.col("split") == TRAIN).cast("double"))
 
-    The result has one row per series with the four ``SCALER_COLUMNS`` as arrays. A constant column gets scale 1.
-    """
-    values = train.select(
-        *keys, F.size("features").alias("n_features"), F.posexplode(F.concat("features", "targets")).alias("at", "x")
-    )
-    mean, spread = F.avg("x"), F.stddev_pop("x")
-    scale = F.when(spread > _CONSTANT_SPREAD * F.greatest(F.abs(mean), F.lit(1.0)), spread).otherwise(1.0)
+
+def _with_scaler_columns(summarized: DataFrame, n_features: Column) -> DataFrame:
+    """Turn ``summary`` into the ``SCALER_COLUMNS`` and ``n_train``. A constant column gets scale 1."""
+    n_train, means, scales = F.col("n_train"), F.col("_means"), F.col("_scales")
+
+    def scale(mean: Column, variance: Column) -> Column:
+        is_constant = variance <= _CONSTANT_SPREAD**2 * F.greatest(mean * mean, F.lit(1.0))
+        return F.when(is_constant, 1.0).otherwise(F.sqrt(variance * (n_train - 1) / n_train))
+
+    arrays = {"_means": vector_to_array(F.col("summary.mean")), "_scales": vector_to_array(F.col("summary.variance"))}
+    columns = {
+        f"{kind}_{name}": F.slice(values, *stretch)
+        for kind, stretch in {"feature": (F.lit(1), n_features), "target": (n_features + 1, F.size(means))}.items()
+        for name, values in {"mean": means, "scale": scales}.items()
+    }
     return (
-        values.groupBy(*keys, "n_features", "at")
-        .agg(mean.alias("mean"), scale.alias("scale"))
-        .groupBy(*keys, "n_features")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "mean", "scale"))).alias("columns"))
-        .selectExpr(
-            *keys,
-            "slice(columns.mean, 1, n_features) AS feature_mean",
-            "slice(columns.scale, 1, n_features) AS feature_scale",
-            "slice(columns.mean, n_features + 1, size(columns)) AS target_mean",
-            "slice(columns.scale, n_features + 1, size(columns)) AS target_scale",
-        )
+        summarized.withColumns(arrays | {"n_train": F.col("summary.count")})
+        .withColumn("_scales", F.zip_with(means, scales, scale))
+        .withColumns(columns)
+        .drop("summary", *arrays)
     )
 
 
+def fit_scalers(examples: DataFrame, keys: Sequence[str] = SITE_SERIES) -> DataFrame:
+    """Each series' mean and population standard deviation of every feature and target over its train rows.
+
+    The result has one row per series with the four ``SCALER_COLUMNS`` as arrays, and ``n_train``.
+    """
+    groups = examples.groupBy(*keys, F.size("features").alias("n_features"))
+    return _with_scaler_columns(groups.agg(_train_summary().alias("summary")), F.col("n_features")).drop("n_features")
+
+
 def standardized(values: str, kind: str) -> Column:
     """An array column as z-scores, using the row's scaler of that ``kind``: ``feature`` or ``target``."""
     return F.expr(f"transform({values}, (x, i) -> (x - {kind}_mean[i]) / {kind}_scale[i])")
@@ -60,9 +74,13 @@ def unstandardized(values: str, kind: str) -> Column:
     return F.expr(f"transform({values}, (z, i) -> z * {kind}_scale[i] + {kind}_mean[i])")
 
 
-def scaled_examples(examples: DataFrame, scalers: DataFrame) -> DataFrame:
-    """Standardize ``features`` and ``targets`` with each series' scalers. The targets stay unscaled in ``actuals``."""
-    return examples.join(scalers, list(SITE_SERIES)).withColumns(
+def scaled_examples(examples: DataFrame) -> DataFrame:
+    """Standardize one pollutant's examples by each site's train rows, and add the scalers and unscaled ``actuals``.
+
+    The scalers are a window over the site, where the examples already lie, so no feature array is shuffled.
+    """
+    summarized = examples.withColumn("summary", _train_summary().over(Window.partitionBy(*SITE)))
+    return _with_scaler_columns(summarized, F.size("features")).withColumns(
         {
             "features": standardized("features", "feature"),
             "targets": standardized("targets", "target"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plumecast.domain import DAYS_PER_YEAR, SITE_SERIES
 from plumecast.functions.calendar import WEEKDAY_NAMES, week_end
-from plumecast.operators.series import gap_free, in_date_order, so_far
+from plumecast.operators.series import gap_free, in_date_order
 from plumecast.runtime import ship_library
 
 
@@ -22,7 +22,7 @@ def decompose(daily: DataFrame, period: int = DAYS_PER_YEAR, keys: Sequence[str]
     """
     if period < 2:
         raise ValueError("period must be at least 2")
-    order, whole, reach = in_date_order(keys), Window.partitionBy(*keys), period // 2
+    order, whole, reach = in_date_order(keys), Window.partitionBy(*keys), (period - 1) // 2
     series = (
         gap_free(daily, ["concentration"], keys)
         .where(F.col("concentration").isNotNull())
@@ -31,18 +31,26 @@ def decompose(daily: DataFrame, period: int = DAYS_PER_YEAR, keys: Sequence[str]
             "obs_date",
             F.col("concentration").alias("observed"),
             (F.row_number().over(order) - 1).alias("position"),
-            F.sum("concentration").over(so_far(keys)).alias("total"),
             F.count("*").over(whole).alias("length"),
         )
         .where(F.col("length") >= 2 * period)
     )
-    # The difference of two running totals costs the same for any period; a sliding frame adds up a year per row.
-    total, observed = F.col("total"), F.col("observed")
-    upper, lower = (total, total - observed) if period % 2 else (total - observed / 2,) * 2
-    trend = (F.lead(upper, reach).over(order) - F.lag(lower, reach).over(order)) / period
+    # With the series cut into window-long stretches, a window is the tail of one plus the head of the next. That costs
+    # the same for any period, and unlike a difference of running totals it adds no value from outside the window.
+    observed, width = F.col("observed"), 2 * reach + 1
+    stretch = Window.partitionBy(*keys, F.floor(F.col("position") / width))
+    head = F.sum(observed).over(stretch.orderBy("position"))
+    parts = {
+        "tail": F.sum(observed).over(stretch.orderBy(F.desc("position"))),
+        "head": F.when(F.col("position") % width < width - 1, head).otherwise(0.0),
+    }
+    total = F.lag("tail", reach).over(order) + F.lead("head", reach).over(order)
+    if period % 2 == 0:
+        total += (F.lag(observed, reach + 1).over(order) + F.lead(observed, reach + 1).over(order)) / 2
     cycle_mean = F.avg(F.when(F.col("position") < period, F.col("phase_mean"))).over(whole)
     return (
-        series.withColumns({"trend": trend, "phase": F.col("position") % period})
+        series.withColumns(parts)
+        .withColumns({"trend": total / period, "phase": F.col("position") % period})
         .withColumn("phase_mean", F.avg(observed - F.col("trend")).over(Window.partitionBy(*keys, "phase")))
         .withColumn("seasonal", F.col("phase_mean") - cycle_mean)
         .selectExpr(*keys, "obs_date", "observed", "trend", "seasonal", "observed - trend - seasonal AS residual")

@@ -85,3 +85,30 @@ def missing_days(daily: DataFrame, columns: Sequence[str] = MEASURES, keys: Sequ
         }
 
     return summarize_each(spans, keys, columns, summary)
+
+
+def drift(live: DataFrame, history: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
+    """Per site of ``live`` and measure: how its few live days compare with the site's ``history``.
+
+    ``shift`` is the difference of the means in the history's standard deviations, and ``n_outside`` counts the live
+    values beyond the history's range.
+    """
+
+    def usual(name: str) -> dict[str, Column]:
+        value = F.col(name).cast("double")
+        moments = {"n_history": F.count(value), "history_mean": F.avg(value), "history_std": F.stddev_pop(value)}
+        return moments | {"lowest": F.min(value), "highest": F.max(value)}
+
+    def recent(name: str) -> dict[str, Column]:
+        return {"n_live": F.count(name), "live_mean": F.avg(name), "values": F.collect_list(F.col(name).cast("double"))}
+
+    lowest, highest = F.col("lowest"), F.col("highest")
+    shift = F.try_divide(F.col("live_mean") - F.col("history_mean"), "history_std")
+    n_outside = F.size(F.filter("values", lambda value: ~value.between(lowest, highest))).cast("bigint")
+    return (
+        summarize_each(live, SITE, columns, recent)
+        .join(summarize_each(history, SITE, columns, usual), [*SITE, "measure"], "left")
+        .fillna({"n_history": 0})
+        .withColumns({"shift": F.when(lowest < highest, shift), "n_outside": F.when(lowest.isNotNull(), n_outside)})
+        .select(*SITE, "measure", *"n_live n_history live_mean history_mean history_std shift n_outside".split())
+    )

@@ -6,14 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.domain import POLLUTANTS, SITE_DAY
+from plumecast.domain import POLLUTANTS, SITE_DAY, SITE_SERIES
 from plumecast.functions.calendar import weekday_name
-from plumecast.operators.combine import combine_archive
+from plumecast.operators.combine import combine_archive, stations_side_by_side
 from plumecast.operators.readings import site_days, station_days
 from plumecast.operators.revisions import merge_with_origin
 from plumecast.runtime import cached, concurrently, output_folder, spread
 from plumecast.sources import layouts, station_files
-from plumecast.sources.exports import read_csv, write_csv, write_parquet, write_report
+from plumecast.sources.exports import read_csv, write_csv, write_parquet, write_report, write_wide_csv
 from plumecast.sources.station_files import FIRST_YEAR
 from plumecast.sources.stored_table import StoredTable
 from plumecast.sources.tables import DAILY_FIELDS, read_table
@@ -95,8 +95,23 @@ def scan_station_archive(
     """All station files as one long table of hourly cells of the wanted stations. Reports what was skipped."""
     files = _delivered_files(spark, data_dir, files_dir)
     _report_skips(station_files.audit_files(files), output_folder(spark, output_dir))
-    cells = station_files.hourly_cells(station_files.accepted_files(files))
-    return station_files.of_wanted_stations(cells, read_table(spark, data_dir, "stations"))
+    return station_files.hourly_cells(station_files.accepted_files(files), read_table(spark, data_dir, "stations"))
+
+
+def export_by_station_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_dir: str | None = None
+) -> DataFrame:
+    """Export each site's daily means per pollutant as a CSV table with one column per station, and return the lines.
+
+    The tables go to ``station_tables/site_id=<site>/pollutant=<pollutant>``. Every listed station has a column, whether
+    or not it was delivered.
+    """
+    output_dir, stations = output_folder(spark, output_dir), read_table(spark, data_dir, "stations")
+    means = _daily_by_station(station_files.accepted_files(_delivered_files(spark, data_dir, files_dir)), stations)
+    with cached(means):
+        lines = write_parquet(stations_side_by_side(means, stations), f"{output_dir}/station_lines")
+    write_wide_csv(lines, f"{output_dir}/station_tables", SITE_SERIES, "obs_date", "station_codes", "station_means")
+    return lines
 
 
 def station_file_audit(spark: SparkSession, data_dir: str, *, files_dir: str | None = None) -> DataFrame:

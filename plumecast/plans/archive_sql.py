@@ -72,3 +72,11 @@ MERGE_ARCHIVE_INTO_HISTORY = f"""
     UNION ALL SELECT *, 'added' FROM delivered ANTI JOIN daily_history USING (site_id, obs_date)"""
 
 HISTORY_WITH_WEEKDAY = f"SELECT *, dayname(obs_date) AS weekday FROM {HISTORY}"
+
+EXPORT_BY_STATION_TABLES = f"""
+    WITH means AS ({ARCHIVE_STATION_DAYS})
+    SELECT site_id, pollutant, obs_date, list(station_code ORDER BY station_code) AS station_codes,
+        list(mean_value ORDER BY station_code) AS station_means
+    FROM (SELECT DISTINCT site_id, pollutant, obs_date FROM means)
+    JOIN (SELECT DISTINCT site_id, station_code FROM stations) USING (site_id)
+    LEFT JOIN means USING (site_id, pollutant, obs_date, station_code) GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""The tables shown to the public and to the operator."""
+"""The tables shown to the public and to the operator. ``stores_dir`` is the output folder of the daily run."""
 
 from datetime import date
 
@@ -8,45 +8,58 @@ from plumecast.operators import dashboard
 from plumecast.operators.combine import combine_feeds, recent_days
 from plumecast.operators.filters import latest_rows, trailing_days
 from plumecast.operators.forecasts import at_horizons, issued_on
-from plumecast.operators.revisions import current_rows
 from plumecast.plans import REPORT_DAY
-from plumecast.plans.feeds import stored_feeds
+from plumecast.sources.stores import Stores
 from plumecast.sources.tables import read_table
 
 
-def recent_week_table(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
+def recent_week_table(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY, stores_dir: str | None = None
+) -> DataFrame:
     """The last eight days of weather and pollution in training units: the data behind the day's forecast."""
-    return recent_days(*stored_feeds(spark, data_dir), as_of)
+    return recent_days(*Stores(spark, data_dir, stores_dir).feeds(), as_of)
 
 
-def current_conditions(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
+def current_conditions(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY, stores_dir: str | None = None
+) -> DataFrame:
     """Each site's latest weather in display units, and its pollution with status and change since the day before."""
-    return dashboard.headline_figures(recent_week_table(spark, data_dir, as_of=as_of))
+    return dashboard.headline_figures(recent_week_table(spark, data_dir, as_of=as_of, stores_dir=stores_dir))
 
 
-def current_condition_labels(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
+def current_condition_labels(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY, stores_dir: str | None = None
+) -> DataFrame:
     """Each site's current conditions as the texts on its dashboard tiles, units included."""
-    return dashboard.labelled_figures(current_conditions(spark, data_dir, as_of=as_of))
+    return dashboard.labelled_figures(current_conditions(spark, data_dir, as_of=as_of, stores_dir=stores_dir))
 
 
-def latest_pollution_rows(spark: SparkSession, data_dir: str, *, count: int = 2) -> DataFrame:
+def latest_pollution_rows(
+    spark: SparkSession, data_dir: str, *, count: int = 2, stores_dir: str | None = None
+) -> DataFrame:
     """Each site's most recent stored pollution days, however long ago its feed stopped."""
-    return latest_rows(current_rows(read_table(spark, data_dir, "feed_pollution")), count)
+    return latest_rows(Stores(spark, data_dir, stores_dir).read("pollution"), count)
 
 
-def forecasts_issued_on(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
+def forecasts_issued_on(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY, stores_dir: str | None = None
+) -> DataFrame:
     """The one-, two- and three-day forecasts that were issued on one day."""
-    return at_horizons(issued_on(read_table(spark, data_dir, "forecast_history"), as_of))
+    return at_horizons(issued_on(Stores(spark, data_dir, stores_dir).read("forecasts"), as_of))
 
 
-def forecast_timeline(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
+def forecast_timeline(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY, stores_dir: str | None = None
+) -> DataFrame:
     """The chart of each site and pollutant: eight observed days, then three forecast days, with severity bands."""
-    pollution = current_rows(read_table(spark, data_dir, "feed_pollution"))
-    return dashboard.timeline(pollution, read_table(spark, data_dir, "forecast_history"), as_of)
+    stores = Stores(spark, data_dir, stores_dir)
+    return dashboard.timeline(stores.read("pollution"), stores.read("forecasts"), as_of)
 
 
-def input_completeness_report(spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY) -> DataFrame:
+def input_completeness_report(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY, stores_dir: str | None = None
+) -> DataFrame:
     """Whether each site's last eight days of input are complete, and which measures and dates are not."""
     sites = read_table(spark, data_dir, "stations").select("site_id").distinct()
-    weather, pollution = (trailing_days(feed, as_of) for feed in stored_feeds(spark, data_dir))
+    weather, pollution = (trailing_days(feed, as_of) for feed in Stores(spark, data_dir, stores_dir).feeds())
     return dashboard.completeness(sites, combine_feeds(weather, pollution), as_of)

@@ -12,8 +12,7 @@ from plumecast.operators.revisions import current_rows
 from plumecast.runtime import output_folder
 from plumecast.sources.exports import write_parquet
 from plumecast.sources.tables import read_table
-
-SPECS = tuple(FeatureSpec(pollutant) for pollutant in POLLUTANTS)
+from plumecast.sources.training_input import TrainingInput
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,30 +51,31 @@ def last_year_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return around_last_year(current_rows(read_table(spark, data_dir, "feed_pollution")), _history(spark, data_dir))
 
 
-def training_split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_split_summary(spark: SparkSession, data_dir: str, *, source: TrainingInput = TrainingInput()) -> DataFrame:
     """Which sites have enough complete rows to train on, and where their splits begin."""
-    return split_summary(_history(spark, data_dir), SPECS)
+    return split_summary(source.history(spark, data_dir), [source.spec(pollutant) for pollutant in POLLUTANTS])
 
 
-def fit_scalers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_scalers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, source: TrainingInput = TrainingInput()
+) -> DataFrame:
     """Fit every site's scalers on its train rows, store them as ``scalers``, and list them column by column."""
-    scalers = scaling.fit_scalers(examples(_history(spark, data_dir), SPECS, [TRAIN]))
-    return scaling.scalers_by_column(write_parquet(scalers, f"{output_folder(spark, output_dir)}/scalers"), SPECS)
+    specs = [source.spec(pollutant) for pollutant in POLLUTANTS]
+    scalers = scaling.fit_scalers(examples(source.history(spark, data_dir), specs, [TRAIN]))
+    return scaling.scalers_by_column(write_parquet(scalers, f"{output_folder(spark, output_dir)}/scalers"), specs)
 
 
 def _training_frame(history: DataFrame, spec: FeatureSpec) -> DataFrame:
-    rows = examples(history, [spec])
-    scaled = scaling.scaled_examples(rows, scaling.fit_scalers(rows.where(f"split = '{TRAIN}'")))
     columns = [f"features[{at}] AS {name}" for at, name in enumerate(spec.features)]
     columns += [f"targets[{at}] AS {name}" for at, name in enumerate(spec.targets)]
-    return scaled.selectExpr(*SITE_DAY, "split", *columns)
+    return scaling.scaled_examples(examples(history, [spec])).selectExpr(*SITE_DAY, "split", *columns)
 
 
-def training_frame_no2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The NO2 models' supervised table: split, 103 features and three targets, scaled by each site's train rows."""
-    return _training_frame(_history(spark, data_dir), FeatureSpec("NO2"))
+def training_frame_no2(spark: SparkSession, data_dir: str, *, source: TrainingInput = TrainingInput()) -> DataFrame:
+    """The NO2 models' supervised table: split, features and targets, scaled by each site's train rows."""
+    return _training_frame(source.history(spark, data_dir), source.spec("NO2"))
 
 
-def training_frame_o3(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The O3 models' supervised table: split, 87 features and three targets, scaled by each site's train rows."""
-    return _training_frame(_history(spark, data_dir), FeatureSpec("O3"))
+def training_frame_o3(spark: SparkSession, data_dir: str, *, source: TrainingInput = TrainingInput()) -> DataFrame:
+    """The O3 models' supervised table: split, features and targets, scaled by each site's train rows."""
+    return _training_frame(source.history(spark, data_dir), source.spec("O3"))

@@ -9,36 +9,36 @@ from plumecast.domain import SITE_DAY
 from plumecast.functions import named
 from plumecast.functions.units import rounded_weather, truncated_weather
 from plumecast.operators import fetching
-from plumecast.operators.combine import last_year_days, last_year_span
+from plumecast.operators.combine import for_each_station, last_year_days, last_year_span
 from plumecast.operators.revisions import current_rows
 from plumecast.plans import REFRESH_DAY
-from plumecast.runtime import cached, concurrently, output_folder, spread
-from plumecast.sources import layouts, measurement_responses, weather_responses
+from plumecast.runtime import cached, checkpointed, concurrently, output_folder, spread
+from plumecast.sources import measurement_responses, weather_responses
 from plumecast.sources.exports import write_report
-from plumecast.sources.stored_table import Layout, StoredTable
-from plumecast.sources.tables import has_table, read_table
+from plumecast.sources.stored_table import StoredTable
+from plumecast.sources.stores import Stores
+from plumecast.sources.tables import read_table
 
 
-def stored_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The weather and the pollution feed tables, each reduced to one row per site and day."""
-    return [current_rows(read_table(spark, data_dir, name)) for name in ("feed_weather", "feed_pollution")]
-
-
-def fetch_ranges(spark: SparkSession, data_dir: str, *, as_of: date = REFRESH_DAY) -> DataFrame:
+def fetch_ranges(
+    spark: SparkSession, data_dir: str, *, as_of: date = REFRESH_DAY, stores_dir: str | None = None
+) -> DataFrame:
     """The dates that each site must load next for current and last-year weather and pollution."""
     sites = read_table(spark, data_dir, "stations").select("site_id").distinct()
-    weather, pollution = read_table(spark, data_dir, "feed_weather"), read_table(spark, data_dir, "feed_pollution")
+    weather, pollution = Stores(spark, data_dir, stores_dir).feeds()
     return fetching.due_ranges(sites, weather, fetching.weather_policies(as_of)).unionByName(
         fetching.due_ranges(sites, pollution, fetching.pollution_policies(as_of))
     )
 
 
-def request_grid(spark: SparkSession, data_dir: str, *, as_of: date = REFRESH_DAY) -> DataFrame:
+def request_grid(
+    spark: SparkSession, data_dir: str, *, as_of: date = REFRESH_DAY, stores_dir: str | None = None
+) -> DataFrame:
     """The station requests that bring pollution up to date, with those already answered marked so a load can resume."""
-    stations = read_table(spark, data_dir, "stations").select("site_id", "station_code")
-    stored = read_table(spark, data_dir, "feed_pollution")
-    ranges = fetching.due_ranges(stations, stored, fetching.pollution_policies(as_of))
-    return fetching.station_requests(ranges, read_table(spark, data_dir, "measurement_responses"))
+    stations, stored = read_table(spark, data_dir, "stations"), Stores(spark, data_dir, stores_dir).read("pollution")
+    ranges = fetching.due_ranges(stations.select("site_id").distinct(), stored, fetching.pollution_policies(as_of))
+    responses = read_table(spark, data_dir, "measurement_responses")
+    return fetching.station_requests(for_each_station(ranges, stations), responses)
 
 
 def _weather_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +51,14 @@ def _measurement_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_weather_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The landed answers of the weather service as typed rows. Reports failed responses and unusable lines."""
-    lines = _weather_lines(spark, data_dir)
+    lines = checkpointed(_weather_lines(spark, data_dir))
     write_report(weather_responses.problems(lines), output_folder(spark, output_dir), "weather_problems")
     return weather_responses.usable_lines(lines)
 
 
 def parse_measurement_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The landed answers of the station service as typed readings. Reports failed and malformed responses."""
-    entries = _measurement_entries(spark, data_dir)
+    entries = checkpointed(_measurement_entries(spark, data_dir))
     write_report(measurement_responses.problems(entries), output_folder(spark, output_dir), "measurement_problems")
     return measurement_responses.usable_entries(entries)
 
@@ -88,13 +88,7 @@ class LiveStores:
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
         self.spark, self.data_dir, self.output_dir = spark, data_dir, output_folder(spark, output_dir)
-        self.weather = self._open("weather", layouts.WEATHER)
-        self.pollution = self._open("pollution", layouts.POLLUTION)
-
-    def _open(self, name: str, layout: Layout) -> StoredTable:
-        source = (self.spark, self.data_dir, f"feed_{name}")
-        seed = current_rows(read_table(*source)) if has_table(*source) else None
-        return StoredTable(self.spark, f"{self.output_dir}/{name}", layout, seed)
+        self.weather, self.pollution = map(Stores(spark, data_dir, self.output_dir).open, ("weather", "pollution"))
 
     def refresh_weather(self) -> StoredTable:
         """Report unusable weather responses and upsert the days of the others."""

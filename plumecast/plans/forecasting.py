@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from plumecast.models.forecaster import Forecaster, forecast, inputs_by_feature
 from plumecast.operators.combine import combine_feeds
 from plumecast.operators.features import days_needed, model_inputs
-from plumecast.operators.forecasts import forecast_rows, not_yet_issued, replace_issues, series_left_out
+from plumecast.operators.forecasts import forecast_rows, not_yet_issued, series_left_out
 from plumecast.plans import REFRESH_DAY, REPORT_DAY
-from plumecast.plans.feeds import LiveStores, stored_feeds
+from plumecast.plans.feeds import LiveStores
 from plumecast.plans.training import Workshop, least_squares
 from plumecast.runtime import checkpointed, concurrently, output_folder
-from plumecast.sources import layouts
 from plumecast.sources.exports import write_report
 from plumecast.sources.model_store import ServedModels, read_published
 from plumecast.sources.stored_table import StoredTable
-from plumecast.sources.tables import SCHEMAS, empty_table, has_table, read_table
+from plumecast.sources.stores import Stores
+from plumecast.sources.tables import SCHEMAS, empty_table
+from plumecast.sources.training_input import TrainingInput
 
 
 def _inputs(daily: DataFrame, models: Sequence[Forecaster]) -> DataFrame:
@@ -37,16 +38,10 @@ def _report_left_out(feeds: Sequence[DataFrame], served: DataFrame, output_dir:
     write_report(series_left_out(weather.union(pollution), served), output_dir, name)
 
 
-def _stored_history(spark: SparkSession, data_dir: str, output_dir: str) -> StoredTable:
-    source = (spark, data_dir, "forecast_history")
-    seed = read_table(*source) if has_table(*source) else None
-    return StoredTable(spark, f"{output_dir}/forecasts", layouts.FORECASTS, seed)
-
-
-def _issue(as_of: date, issues: DataFrame, history: StoredTable, feeds: Sequence[DataFrame], output_dir: str) -> None:
-    periods = history.layout.periods_of_days([as_of])
+def _issue(issues: DataFrame, history: StoredTable, feeds: Sequence[DataFrame], output_dir: str) -> None:
+    """A site that issues anything on a day withdraws all that it had issued on that day."""
     steps = [
-        lambda: history.rewrite(periods, lambda stored: replace_issues(stored, issues)),
+        lambda: history.upsert(issues, withdrawn=history.read_matching(issues.select("site_id", "date_predicted"))),
         lambda: _report_left_out(feeds, issues, output_dir, "sites_without_forecast"),
     ]
     concurrently(history.spark, steps)
@@ -70,21 +65,25 @@ def daily_forecast_refresh(
     stores = live.refresh()
     needed = days_needed([model.spec for model in models], as_of)
     inputs = _inputs_on(as_of, [store.read_days(needed) for store in stores], models)
-    history = _stored_history(spark, data_dir, live.output_dir)
+    history = Stores(spark, data_dir, live.output_dir).open("forecasts")
     issues = checkpointed(forecast_rows(forecast(inputs, models)))
-    _issue(as_of, issues, history, [store.read() for store in stores], live.output_dir)
+    _issue(issues, history, [store.read() for store in stores], live.output_dir)
     return history.read()
 
 
 def backfill_forecast_issues(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, served: ServedModels = ServedModels()
 ) -> DataFrame:
-    """Issue the forecasts of every day that the feeds support and the history lacks, and return just those."""
+    """Issue the forecasts of every day that the feeds support and the history lacks, and return just those.
+
+    It goes on from the stores that the daily run keeps in ``output_dir``.
+    """
     models = served.load(spark, data_dir)
-    history = _stored_history(spark, data_dir, output_folder(spark, output_dir))
-    due = not_yet_issued(_inputs(combine_feeds(*stored_feeds(spark, data_dir)), models), history.read())
+    stores = Stores(spark, data_dir, output_folder(spark, output_dir))
+    history = stores.open("forecasts")
+    due = not_yet_issued(_inputs(combine_feeds(*stores.feeds()), models), history.read())
     added = checkpointed(forecast_rows(forecast(due, models)))
-    history.rewrite(added, lambda stored: stored.unionByName(added))
+    history.upsert(added)
     return added
 
 
@@ -92,13 +91,14 @@ def train_publish_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = REPORT_DAY
 ) -> DataFrame:
     """Train the linear models, publish them to the model store, and issue a forecast with what was published."""
-    workshop = Workshop(spark, data_dir, output_dir)
+    stores = Stores(spark, data_dir, output_folder(spark, output_dir))
+    workshop = Workshop.open(spark, data_dir, stores.folder, TrainingInput(stores_dir=stores.folder))
     models = workshop.publish("linear", least_squares)
     if not models:
         return empty_table(spark, SCHEMAS["forecast_history"])
-    feeds = stored_feeds(spark, data_dir)
+    feeds = stores.feeds()
     issues = checkpointed(forecast_rows(forecast(_inputs_on(as_of, feeds, models), models)))
-    _issue(as_of, issues, _stored_history(spark, data_dir, workshop.output_dir), feeds, workshop.output_dir)
+    _issue(issues, stores.open("forecasts"), feeds, stores.folder)
     return issues
 
 
@@ -106,13 +106,15 @@ def serving_frame(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = REPORT_DAY
 ) -> DataFrame:
     """Every value, raw and scaled, that goes into the published models on one day. Reports incomplete sites."""
-    feeds, models = stored_feeds(spark, data_dir), read_published(spark, data_dir)
+    feeds, models = Stores(spark, data_dir, output_dir).feeds(), read_published(spark, data_dir)
     inputs = checkpointed(_inputs_on(as_of, feeds, models))
     _report_left_out(feeds, inputs, output_folder(spark, output_dir), "sites_with_incomplete_input")
     return inputs_by_feature(inputs, models)
 
 
-def score_history(spark: SparkSession, data_dir: str, *, served: ServedModels = ServedModels()) -> DataFrame:
+def score_history(
+    spark: SparkSession, data_dir: str, *, served: ServedModels = ServedModels(), stores_dir: str | None = None
+) -> DataFrame:
     """The forecasts that the served models would have issued on every day of the history."""
     models = served.load(spark, data_dir)
-    return forecast_rows(forecast(_inputs(read_table(spark, data_dir, "daily_history"), models), models))
+    return forecast_rows(forecast(_inputs(Stores(spark, data_dir, stores_dir).read("history"), models), models))

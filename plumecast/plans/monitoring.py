@@ -1,60 +1,85 @@
-"""How good the forecasts are: those issued in production, and the published models on held-out history."""
+"""How good the forecasts are: those issued in production, and the served models on held-out history.
+
+``stores_dir`` is the output folder of the daily run. ``served`` picks saved models in place of the published ones.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plumecast.domain import SITE_SERIES
 from plumecast.models.forecaster import holdout_pairs
 from plumecast.operators import accuracy
 from plumecast.operators.columns import by_pollutant
+from plumecast.operators.combine import combine_feeds
 from plumecast.operators.features import TEST, examples
+from plumecast.operators.filters import trailing_days
 from plumecast.operators.forecasts import at_horizons
-from plumecast.operators.revisions import current_rows
-from plumecast.sources.model_store import read_published
-from plumecast.sources.tables import read_table
+from plumecast.operators.statistics import drift
+from plumecast.plans import REPORT_DAY
+from plumecast.sources.model_store import ServedModels
+from plumecast.sources.stores import Stores
 
 
-def _issued_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    observed = by_pollutant(current_rows(read_table(spark, data_dir, "feed_pollution")))
-    return accuracy.match_actuals(read_table(spark, data_dir, "forecast_history"), observed)
+def _issued_pairs(stores: Stores) -> DataFrame:
+    return accuracy.match_actuals(stores.read("forecasts"), by_pollutant(stores.read("pollution")))
 
 
-def monitor_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_accuracy(spark: SparkSession, data_dir: str, *, stores_dir: str | None = None) -> DataFrame:
     """RMSE and SMAPE of the issued forecasts for each site, pollutant and horizon."""
-    return accuracy.percent_scores(_issued_pairs(spark, data_dir))
+    return accuracy.percent_scores(_issued_pairs(Stores(spark, data_dir, stores_dir)))
 
 
-def monitor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_totals(spark: SparkSession, data_dir: str, *, stores_dir: str | None = None) -> DataFrame:
     """One RMSE and SMAPE of the issued forecasts for each site and pollutant, averaged over the horizons."""
-    return accuracy.mean_over_horizons(monitor_accuracy(spark, data_dir))
+    return accuracy.mean_over_horizons(monitor_accuracy(spark, data_dir, stores_dir=stores_dir)).drop("n_pairs")
 
 
-def forecasts_at_horizon(spark: SparkSession, data_dir: str, *, horizon: int = 1) -> DataFrame:
+def forecasts_at_horizon(
+    spark: SparkSession, data_dir: str, *, horizon: int = 1, stores_dir: str | None = None
+) -> DataFrame:
     """All forecasts that were issued exactly ``horizon`` days before the day they are for."""
-    return at_horizons(read_table(spark, data_dir, "forecast_history"), horizon, horizon)
+    return at_horizons(Stores(spark, data_dir, stores_dir).read("forecasts"), horizon, horizon)
 
 
-def forecasts_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecasts_vs_actuals(spark: SparkSession, data_dir: str, *, stores_dir: str | None = None) -> DataFrame:
     """Each observed day next to the forecasts made for it one, two and three days before."""
-    return accuracy.horizons_side_by_side(_issued_pairs(spark, data_dir))
+    return accuracy.horizons_side_by_side(_issued_pairs(Stores(spark, data_dir, stores_dir)))
 
 
-def forecast_band_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_band_agreement(spark: SparkSession, data_dir: str, *, stores_dir: str | None = None) -> DataFrame:
     """How often the forecast severity band matched the observed one, over all sites."""
-    return accuracy.band_agreement(_issued_pairs(spark, data_dir))
+    return accuracy.band_agreement(_issued_pairs(Stores(spark, data_dir, stores_dir)))
+
+
+def live_input_drift(
+    spark: SparkSession, data_dir: str, *, as_of: date = REPORT_DAY, stores_dir: str | None = None
+) -> DataFrame:
+    """How far each site's last eight days of model input lie from the same month in the history."""
+    stores = Stores(spark, data_dir, stores_dir)
+    live = combine_feeds(*(trailing_days(feed, as_of) for feed in stores.feeds()))
+    return drift(live, stores.read("history").where(F.month("obs_date") == as_of.month))
 
 
-def holdout_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published models' forecasts for each site's test year, next to what happened."""
-    models = read_published(spark, data_dir)
-    test = examples(read_table(spark, data_dir, "daily_history"), [model.spec for model in models], [TEST])
-    return holdout_pairs(test, models)
+def holdout_forecasts(
+    spark: SparkSession, data_dir: str, *, served: ServedModels = ServedModels(), stores_dir: str | None = None
+) -> DataFrame:
+    """The served models' forecasts for each site's test year, next to what happened."""
+    models, history = served.load(spark, data_dir), Stores(spark, data_dir, stores_dir).read("history")
+    return holdout_pairs(examples(history, [model.spec for model in models], [TEST]), models)
 
 
-def holdout_horizon_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """RMSE and SMAPE of the published models on each site's test year, horizon by horizon."""
-    return accuracy.scores(holdout_forecasts(spark, data_dir), [*SITE_SERIES, "horizon"]).drop("n_pairs")
+def holdout_horizon_metrics(
+    spark: SparkSession, data_dir: str, *, served: ServedModels = ServedModels(), stores_dir: str | None = None
+) -> DataFrame:
+    """RMSE and SMAPE of the served models on each site's test year, horizon by horizon."""
+    pairs = holdout_forecasts(spark, data_dir, served=served, stores_dir=stores_dir)
+    return accuracy.scores(pairs, [*SITE_SERIES, "horizon"]).drop("n_pairs")
 
 
-def holdout_overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One headline test score for each published model, over all sites and horizons."""
-    return accuracy.overall_scores(holdout_forecasts(spark, data_dir))
+def holdout_overall_metrics(
+    spark: SparkSession, data_dir: str, *, served: ServedModels = ServedModels(), stores_dir: str | None = None
+) -> DataFrame:
+    """One headline test score for each served model, over all sites and horizons."""
+    return accuracy.overall_scores(holdout_forecasts(spark, data_dir, served=served, stores_dir=stores_dir))

@@ -3,7 +3,11 @@
 from plumecast.plans.common_sql import (
     EXAMPLES,
     FORECASTS,
+    HISTORY,
+    LIVE_DAYS,
     LIVE_POLLUTION,
+    MEASURES,
+    REPORT_DAY,
     RMSE,
     SMAPE,
     band,
@@ -53,3 +57,21 @@ HOLDOUT_OVERALL_METRICS = f"""
         ({each("sqrt(avg((predicted - actual) ^ 2) FILTER (horizon = {0}))", (1, 2, 3), " + ")}) / 3 AS rmse_mean,
         {SMAPE} AS smape
     FROM ({HOLDOUT_FORECASTS}) GROUP BY ALL"""
+
+
+def _by_measure(days: str) -> str:
+    return each(f"SELECT site_id, '{{0}}' AS measure, {{0}}::DOUBLE AS value FROM {days}", MEASURES, " UNION ALL ")
+
+
+LIVE_INPUT_DRIFT = f"""
+    WITH week AS (FROM {LIVE_DAYS} WHERE {REPORT_DAY} - obs_date BETWEEN 0 AND 7),
+    season AS (FROM {HISTORY} WHERE month(obs_date) = month({REPORT_DAY})),
+    usual AS (
+        SELECT site_id, measure, count(value) AS n, avg(value) AS history_mean, stddev_pop(value) AS history_std,
+            min(value) AS lowest, max(value) AS highest
+        FROM ({_by_measure("season")}) GROUP BY ALL)
+    SELECT site_id, measure, count(value) AS n_live, coalesce(n, 0) AS n_history, avg(value) AS live_mean, history_mean,
+        history_std, CASE WHEN lowest < highest THEN (avg(value) - history_mean) / history_std END AS shift,
+        CASE WHEN n > 0 THEN count(*) FILTER (value < lowest OR value > highest) END AS n_outside
+    FROM ({_by_measure("week")}) LEFT JOIN usual USING (site_id, measure)
+    GROUP BY site_id, measure, n, history_mean, history_std, lowest, highest"""

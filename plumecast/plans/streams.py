@@ -4,31 +4,34 @@ Run again with the same ``output_dir``, a job resumes from its checkpoint there.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from plumecast.domain import FEED_MEASURES, SITE_DAY
+from plumecast.domain import FEED_MEASURES, SITE_DAY, STATION_SERIES
 from plumecast.operators import readings
 from plumecast.operators.air_quality import with_status
 from plumecast.operators.columns import by_pollutant
 from plumecast.runtime import output_folder
 from plumecast.sources import layouts
 from plumecast.sources.model_store import ServedModels
-from plumecast.sources.stored_table import AppendLog, Layout, StoredTable
+from plumecast.sources.stored_table import Layout, StoredTable
 from plumecast.sources.tables import read_table, stream_table
 from plumecast.streaming import maintenance
 from plumecast.streaming.forecasts import keep_forecasts
-from plumecast.streaming.windows import settled_service_days
 
 
 @dataclass(frozen=True)
 class Pace:
-    """``files_per_batch`` bounds a batch; ``every_seconds`` keeps a job polling for new files instead of returning."""
+    """``files_per_batch`` bounds a batch; ``every_seconds`` keeps a job polling for new files instead of returning.
+
+    With ``keep_versions``, a run deletes the files that it wrote itself once that many updates have done without them.
+    """
 
     files_per_batch: int | None = None
     every_seconds: int | None = None
+    keep_versions: int | None = None
 
 
 class _Job:
@@ -42,10 +45,7 @@ class _Job:
         return stream_table(self.spark, self.data_dir, table, self.pace.files_per_batch)
 
     def table(self, name: str, layout: Layout) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", layout)
-
-    def log(self, name: str, layout: Layout) -> AppendLog:
-        return AppendLog(self.spark, f"{self.folder}/{name}", layout)
+        return StoredTable(self.spark, f"{self.folder}/{name}", layout, keep_versions=self.pace.keep_versions)
 
     def run(self, writer: DataStreamWriter) -> None:
         maintenance.run(writer, f"{self.folder}/checkpoint", self.pace.every_seconds)
@@ -57,7 +57,7 @@ def stream_weather_upsert(
     """Keep the daily weather table current from a stream of new, late and corrected rows."""
     job = _Job(spark, data_dir, output_dir, "weather", pace)
     weather = job.table("weather", layouts.WEATHER_ARRIVALS)
-    job.run(maintenance.keep_latest(job.stream("feed_weather"), weather, ["arrival_id"]))
+    job.run(maintenance.keep_latest(job.stream("feed_weather"), weather))
     return weather.read().select(*SITE_DAY, "arrival_id", *FEED_MEASURES)
 
 
@@ -68,14 +68,18 @@ def stream_latest_status(
     job = _Job(spark, data_dir, output_dir, "status", pace)
     board = job.table("board", layouts.STATUS_BOARD)
     values = with_status(by_pollutant(job.stream("feed_pollution"), [*SITE_DAY, "arrival_id"]))
-    job.run(maintenance.keep_latest(values, board, ["obs_date", "arrival_id"]))
+    job.run(maintenance.keep_latest(values, board))
     return board.read().drop("arrival_id")
 
 
-def _service_days(job: _Job, layout: Layout, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    means, log = job.table("means", layout), job.log("readings", layouts.ARRIVED_READINGS)
-    job.run(maintenance.keep_service_days(job.stream("hourly_readings"), log, means, summarize))
-    return means.read()
+def _service_days(job: _Job, summarize: Callable[[DataFrame], DataFrame], *more_counts: str) -> DataFrame:
+    by_station, by_site = (
+        job.table(name, replace(layout, schema=", ".join([layout.schema, *more_counts])))
+        for name, layout in {"by_station": layouts.STATION_SERVICE_DAYS, "means": layouts.SERVICE_DAYS}.items()
+    )
+    log = job.table("readings", layouts.ARRIVED_READINGS)
+    job.run(maintenance.keep_service_days(job.stream("hourly_readings"), summarize, log, by_station, by_site))
+    return by_site.read()
 
 
 def stream_window_mean(
@@ -83,7 +87,7 @@ def stream_window_mean(
 ) -> DataFrame:
     """Keep each site's 09:00-to-09:00 means current, however late readings and their corrections come."""
     job = _Job(spark, data_dir, output_dir, "open_days", pace)
-    return _service_days(job, layouts.SERVICE_DAYS, lambda feed: readings.service_days(readings.current_readings(feed)))
+    return _service_days(job, lambda feed: readings.service_days(readings.current_readings(feed), STATION_SERIES))
 
 
 def stream_closed_day_mean(
@@ -91,17 +95,7 @@ def stream_closed_day_mean(
 ) -> DataFrame:
     """Keep 09:00-to-09:00 means that are final a day after the day ends, and count the readings that came later."""
     job = _Job(spark, data_dir, output_dir, "closed_days", pace)
-    return _service_days(job, layouts.CLOSED_SERVICE_DAYS, readings.closed_service_days)
-
-
-def stream_settled_day_mean(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, wait_hours: int = 24, pace: Pace = Pace()
-) -> DataFrame:
-    """Append each 09:00-to-09:00 mean exactly once, when the feed's watermark has passed the end of its day."""
-    job = _Job(spark, data_dir, output_dir, "settled_days", pace)
-    means, path = settled_service_days(job.stream("hourly_readings"), wait_hours), f"{job.folder}/means"
-    job.run(means.writeStream.format("parquet").option("path", path))
-    return spark.read.schema(means.schema).parquet(path)
+    return _service_days(job, lambda feed: readings.closed_service_days(feed, STATION_SERIES), "n_late bigint")
 
 
 def stream_archive_daily_mean(
@@ -109,9 +103,9 @@ def stream_archive_daily_mean(
 ) -> DataFrame:
     """Keep the daily by-station table current as archive files are delivered."""
     job = _Job(spark, data_dir, output_dir, "archive", pace)
-    means, log = job.table("by_station", layouts.STATION_DAYS), job.log("by_file", layouts.FILE_DAYS)
+    means, by_file = job.table("by_station", layouts.STATION_DAYS), job.table("by_file", layouts.FILE_DAYS)
     stations = read_table(spark, data_dir, "stations")
-    job.run(maintenance.keep_station_days(job.stream("station_files"), stations, log, means))
+    job.run(maintenance.keep_station_days(job.stream("station_files"), stations, by_file, means))
     return means.read()
 
 

@@ -2,7 +2,6 @@
 
 from plumecast.plans.common_sql import LIVE_POLLUTION, LIVE_WEATHER, band, by_pollutant, present, status
 from plumecast.plans.feeds_sql import MEASUREMENT_ENTRIES
-from plumecast.plans.readings_sql import POOLED_WINDOW_MEAN
 
 CURRENT_WEATHER = f"SELECT * FROM {LIVE_WEATHER}"
 
@@ -23,11 +22,6 @@ CLOSED_DAY_MEAN = f"""
         count(*) FILTER (is_late) AS n_late
     FROM counted GROUP BY ALL"""
 
-# Holds when the feed arrives in one batch, so that no reading is behind the watermark.
-SETTLED_DAY_MEAN = f"""
-    SELECT * FROM ({POOLED_WINDOW_MEAN})
-    WHERE obs_date + INTERVAL 33 HOUR <= (SELECT max(measured_at) FROM hourly_readings)"""
-
 ANSWERED_READINGS = f"""
     SELECT site_id, station_code, pollutant, measured_at, response_id, concentration
     FROM ({MEASUREMENT_ENTRIES}) WHERE measured_at IS NOT NULL

@@ -1,8 +1,9 @@
 """Tables for people and other tools: headed CSV and operational reports. A rerun replaces the earlier export."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumecast.functions import named
@@ -18,6 +19,25 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     without_nan(rows).write.mode(mode).options(**_CSV_OPTIONS).csv(path)
 
 
+def write_wide_csv(rows: DataFrame, path: str, tables: Sequence[str], label: str, names: str, values: str) -> None:
+    """Write one headed CSV table per value of ``tables``, each with its own columns, in the order of ``label``.
+
+    The array ``names`` is the same in all rows of a table and heads its columns; the array ``values`` holds numbers.
+    """
+
+    def quoted(name: Column) -> Column:
+        enclosed = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(name.rlike('[",]'), enclosed).otherwise(name)
+
+    header = F.concat_ws(",", F.lit(label), F.transform(names, quoted))
+    line = F.concat_ws(",", F.col(label).cast("string"), F.array_join(F.col(values).cast("array<string>"), ",", ""))
+    is_first = F.row_number().over(Window.partitionBy(*tables).orderBy(label)) == 1
+    lines = rows.withColumn("lines", F.when(is_first, F.array(header, line)).otherwise(F.array(line)))
+    # Each line is already CSV, so the writer is told of a separator and a quote that never occur.
+    writer = lines.select(*tables, F.explode("lines")).write.mode("overwrite").partitionBy(*tables)
+    writer.csv(path, sep="\x01", quote="\x02", ignoreTrailingWhiteSpace=False)
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read headed CSV. A header or cell that does not fit the declared schema is an error, not a silent null."""
     reader = spark.read.schema(schema).options(**_CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")

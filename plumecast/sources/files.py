@@ -1,6 +1,5 @@
 """Small files and folder listings on whichever file system Spark is configured to reach."""
 
-import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,11 +32,13 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def last_name(self, suffix: str) -> str | None:
-        """The last of the names in this folder that end in ``suffix``. Unlike ``names``, it fetches only that one."""
-        folder = re.sub(r"([][{}*?\\])", r"\\\1", self._path.toString())
-        matches = self._system.globStatus(self._jvm.org.apache.hadoop.fs.Path(f"{folder}/*{suffix}"))
-        return matches[-1].getPath().getName() if matches else None
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def delete(self) -> None:
+        """Remove a file or folder that the caller has made."""
+        self._system.delete(self._path, True)
 
     def read(self) -> bytes:
         """The content of this file."""

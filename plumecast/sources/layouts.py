@@ -1,6 +1,7 @@
 """The stored tables. Periods are short where updates are frequent and recent, and long for the slow-moving history."""
 
-from plumecast.domain import SITE_DAY, SITE_SERIES, STATION_SERIES
+from plumecast.domain import SITE, SITE_DAY, SITE_SERIES, STATION_SERIES
+from plumecast.sources.measurement_responses import ANSWER_ORDER
 from plumecast.sources.stored_table import Layout
 from plumecast.sources.tables import DAILY_FIELDS, POLLUTION_FIELDS, SCHEMAS, WEATHER_FIELDS
 
@@ -12,31 +13,45 @@ HISTORY = Layout(f"{DAILY_FIELDS}, origin string", SITE_DAY, "obs_date", _YEAR)
 WEATHER = Layout(WEATHER_FIELDS, SITE_DAY, "obs_date", _FOUR_WEEKS)
 POLLUTION = Layout(POLLUTION_FIELDS, SITE_DAY, "obs_date", _FOUR_WEEKS)
 FORECASTS = Layout(
-    SCHEMAS["forecast_history"], (*SITE_SERIES, "date_predicted", "target_date"), "date_predicted", _FOUR_WEEKS
+    SCHEMAS["forecast_history"],
+    (*SITE_SERIES, "date_predicted", "target_date"),
+    "date_predicted",
+    _FOUR_WEEKS,
+    clustered_by=SITE,
 )
 
 # Streams keep each row's arrival id, so that a row that comes late cannot overwrite its own correction.
-WEATHER_ARRIVALS = Layout(SCHEMAS["feed_weather"], SITE_DAY, "obs_date", _WEEK)
-POLLUTION_ARRIVALS = Layout(SCHEMAS["feed_pollution"], SITE_DAY, "obs_date", _WEEK)
+WEATHER_ARRIVALS = Layout(SCHEMAS["feed_weather"], SITE_DAY, "obs_date", _WEEK, ("arrival_id",), SITE)
+POLLUTION_ARRIVALS = Layout(SCHEMAS["feed_pollution"], SITE_DAY, "obs_date", _WEEK, ("arrival_id",), SITE)
 STATUS_BOARD = Layout(
     "site_id bigint, pollutant string, obs_date date, arrival_id bigint, concentration double, status string, "
     "band string",
     SITE_SERIES,
+    newest_by=("obs_date", "arrival_id"),
 )
 
 ANSWERED_READINGS = Layout(
     f"{_STATION_FIELDS}, measured_at timestamp_ntz, response_id bigint, entry_no int, concentration double",
     (*STATION_SERIES, "measured_at"),
     "date(measured_at)",
+    newest_by=ANSWER_ORDER,
+)
+ARRIVED_READINGS = Layout(f"{SCHEMAS['hourly_readings']}, obs_date date", (), "obs_date", clustered_by=STATION_SERIES)
+STATION_SERVICE_DAYS = Layout(
+    f"{_STATION_FIELDS}, {_DAILY_MEAN_FIELDS}", (*STATION_SERIES, "obs_date"), "obs_date", _WEEK, clustered_by=SITE
 )
-ARRIVED_READINGS = Layout(f"{SCHEMAS['hourly_readings']}, obs_date date", ("reading_id",), "obs_date")
 SERVICE_DAYS = Layout(
     f"site_id bigint, pollutant string, {_DAILY_MEAN_FIELDS}", (*SITE_SERIES, "obs_date"), "obs_date", _WEEK
 )
-CLOSED_SERVICE_DAYS = Layout(f"{SERVICE_DAYS.schema}, n_late bigint", SERVICE_DAYS.keys, "obs_date", _WEEK)
 
 STATION_DAYS = Layout(f"{_STATION_FIELDS}, {_DAILY_MEAN_FIELDS}", (*STATION_SERIES, "obs_date"), "obs_date", _QUARTER)
-FILE_DAYS = Layout(f"file_id bigint, {STATION_DAYS.schema}", ("file_id", *STATION_DAYS.keys), "obs_date", _QUARTER)
+FILE_DAYS = Layout(
+    f"file_id bigint, {STATION_DAYS.schema}",
+    ("file_id", *STATION_DAYS.keys),
+    "obs_date",
+    _QUARTER,
+    clustered_by=STATION_SERIES,
+)
 
 DAILY_SCORES = Layout(
     "pollutant string, horizon int, target_date date, n_pairs bigint, rmse double, smape_pct double",

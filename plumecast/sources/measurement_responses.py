@@ -28,18 +28,32 @@ def _framed(body: Column) -> Column:
     return F.from_json(text, f"array<struct<{BODY_SCHEMA}, end_of_body boolean>>", _STRICT_JSON)
 
 
+def _is_string(body: Column) -> Column:
+    """Which ``data`` entries are JSON strings. Read as text, one that spells an object would pass for that object.
+
+    Such a string needs escapes, so only a body with a backslash is looked at again.
+    """
+    entries = F.from_json(body, "data array<variant>", _STRICT_JSON)["data"]
+    return F.when(body.contains("\\"), F.transform(entries, lambda entry: F.schema_of_variant(entry) == "STRING"))
+
+
 def parse_entries(responses: DataFrame) -> DataFrame:
     """Every ``data`` entry as a typed row; a field that is absent or unusable is null.
 
     A response without entries gives a single row without an ``entry_no``. Its ``problem`` is ``failed`` for an HTTP
     error, ``malformed`` for a body that is not a whole JSON object with a ``data`` array, and null for an empty array.
     """
+
+    def unless_string(text: Column, is_string: Column) -> Column:
+        return F.when(~is_string.eqNullSafe(True), text)
+
     succeeded = F.col("http_status").eqNullSafe(200)
     about = ["response_id", *STATION_SERIES, "request_date", "http_status", "problem"]
     return (
         responses.withColumn("items", F.when(succeeded, _framed(F.col("body"))))
         .withColumn("texts", F.expr("if(size(items) = 2 AND get(items, 1).end_of_body, get(items, 0).data, NULL)"))
         .withColumn("problem", F.when(~succeeded, "failed").when(F.col("texts").isNull(), "malformed"))
+        .withColumn("texts", F.zip_with("texts", F.coalesce(_is_string(F.col("body")), F.array()), unless_string))
         .select(*about, F.posexplode_outer("texts").alias("entry_index", "text"))
         .withColumn("entry", F.from_json("text", ENTRY_SCHEMA, _STRICT_JSON))
         .select(

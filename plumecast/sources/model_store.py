@@ -1,15 +1,16 @@
 """Forecasters saved by name as Parquet tables, and the models that are published for serving."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.domain import POLLUTANTS
-from plumecast.models.estimators import Dense, estimator_from_arrays, nest, unnest
+from plumecast.models.estimators import Dense, Estimator, Forest, estimator_from_arrays, nest, unnest
 from plumecast.models.forecaster import Forecaster, SharedScalers
 from plumecast.operators.features import FeatureSpec
 from plumecast.sources.snapshots import Snapshot
@@ -24,16 +25,51 @@ def read_published(spark: SparkSession, data_dir: str, pollutants: Sequence[str]
     if not rows:
         raise LookupError(f"no model is published for {' or '.join(pollutants)}")
     return [
-        Forecaster(
-            FeatureSpec(row.pollutant, days_ahead=len(row.target_mean), inputs=tuple(row.features)),
-            row.model_kind,
-            Dense(tuple((np.array(layer.weights), np.array(layer.bias)) for layer in row.layers)),
-            SharedScalers(*(np.array(row[name]) for name in SharedScalers._fields)),
-        )
+        _forecaster(row, Dense(tuple((np.array(layer.weights), np.array(layer.bias)) for layer in row.layers)))
         for row in sorted(rows, key=lambda row: row.pollutant)
     ]
 
 
+def read_delivered_models(spark: SparkSession, data_dir: str) -> list[Forecaster]:
+    """The published models, and the boosted trees in ``saved_tree_models``, which also has one row per pollutant."""
+    rows = read_table(spark, data_dir, "saved_tree_models").collect()
+    forests = [_forecaster(row, _forest_from_nodes(row.trees, len(row.target_mean))) for row in rows]
+    return read_published(spark, data_dir) + forests
+
+
+def _forecaster(row: Row, estimator: Estimator) -> Forecaster:
+    spec = FeatureSpec(row.pollutant, days_ahead=len(row.target_mean), inputs=tuple(row.features))
+    scalers = SharedScalers(*(np.array(row[name]) for name in SharedScalers._fields))
+    return Forecaster(spec, row.model_kind, estimator, scalers)
+
+
+def _forest_from_nodes(trees: Sequence[Row], n_outputs: int) -> Forest:
+    """Lay out trees that list their nodes, counted from 1, as complete trees of one depth."""
+
+    def walk(tree: dict, node: int = 0, place: int = 0) -> Iterator[tuple[int, int]]:
+        yield node, place
+        if tree["feature_no"][node]:
+            yield from walk(tree, tree["below"][node] - 1, 2 * place + 1)
+            yield from walk(tree, tree["above"][node] - 1, 2 * place + 2)
+
+    by_output = [[tree.asDict() for tree in trees if tree.horizon == output + 1] for output in range(n_outputs)]
+    deepest = max((place for own in by_output for tree in own for _, place in walk(tree)), default=0)
+    n_leaves, shape = 1 << (max(deepest, 1) + 1).bit_length() - 1, (n_outputs, max(map(len, by_output)))
+    feature, threshold = np.zeros((*shape, n_leaves - 1), np.intp), np.full((*shape, n_leaves - 1), np.inf)
+    value = np.zeros((*shape, n_leaves))
+    numbered = (((output, number), tree) for output, own in enumerate(by_output) for number, tree in enumerate(own))
+    for at, tree in numbered:
+        for node, place in walk(tree):
+            if tree["feature_no"][node]:
+                # These trees send a value that equals the threshold to the right, and a ``Forest`` to the left.
+                threshold[at][place] = math.nextafter(tree["threshold"][node], -math.inf)
+                feature[at][place] = tree["feature_no"][node] - 1
+            else:
+                leftmost_leaf = (place + 1 << n_leaves.bit_length() - (place + 1).bit_length()) - n_leaves
+                value[at][leftmost_leaf] = tree["leaf_value"][node]
+    return Forest(np.zeros(n_outputs), feature, threshold, value)
+
+
 @dataclass(frozen=True)
 class ModelStore:
     """A folder of named models. Saving is all or nothing, and the last model saved under a name is the current one."""

@@ -6,7 +6,9 @@ at them. Readers follow the highest number. A run that stops earlier leaves the
 
 import json
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,12 +27,14 @@ class Snapshot:
 
     @classmethod
     def latest(cls, spark: SparkSession, path: str) -> "Snapshot":
-        """The newest published state."""
-        name = Location(spark, f"{path}/snapshots").last_name(".json")
-        if name is None:
-            return cls(spark, path, 0, {})
-        content = json.loads(Location(spark, f"{path}/snapshots/{name}").read())
-        return cls(spark, path, int(name.removesuffix(".json")), content)
+        """The newest published state. Numbers have no gaps, so a few probes find it without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not _file(spark, path, number).exists()
+
+        beyond = next(2**power for power in count() if is_free(2**power))
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+        return cls(spark, path, number, json.loads(_file(spark, path, number).read()) if number else {})
 
     def new_folder(self) -> str:
         """An unused folder for the files of the next state, relative to ``path``."""
@@ -38,5 +42,8 @@ class Snapshot:
 
     def publish_next(self, content: dict[str, Any]) -> None:
         """Publish the state that follows this one. Raises ``FileExistsError`` if another writer already did."""
-        target = Location(self.spark, f"{self.path}/snapshots/{self.number + 1:08d}.json")
-        target.create(json.dumps(content, indent=1, sort_keys=True).encode())
+        _file(self.spark, self.path, self.number + 1).create(json.dumps(content, indent=1, sort_keys=True).encode())
+
+
+def _file(spark: SparkSession, path: str, number: int) -> Location:
+    return Location(spark, f"{path}/snapshots/{number:08d}.json")

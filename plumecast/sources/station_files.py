@@ -14,6 +14,7 @@ from plumecast.domain import POLLUTANTS
 from plumecast.functions import named
 from plumecast.functions.numbers import parse_number
 from plumecast.functions.times import parse_local_time
+from plumecast.operators.combine import for_each_station
 
 FIRST_YEAR = 2011
 
@@ -64,18 +65,27 @@ def accepted_files(files: DataFrame, pollutants: Sequence[str] = POLLUTANTS, fir
     return _with_name_and_header(files, pollutants).where(F.col("file_year") >= first_year)
 
 
-def hourly_cells(files: DataFrame) -> DataFrame:
-    """One row per data line and station column of the accepted ``files``. A blank, junk or absent cell is null."""
-    about = ["file_id", "site_id", "pollutant"]
+def hourly_cells(files: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """One row per data line and station column of the accepted ``files``. A blank, junk or absent cell is null.
+
+    With ``wanted`` stations, each file's header is matched against them first and only those columns are read.
+    """
+    columns = F.transform("stations", lambda code, at: F.struct(at.alias("station_index"), code.alias("station_code")))
+    if wanted is None:
+        files = files.withColumn("columns", columns)
+    else:
+        file = F.struct("file_id", "site_id", F.xxhash64("stations")).alias("file")
+        headers = of_wanted_stations(files.select(file, "site_id", F.inline(columns)), wanted)
+        chosen = headers.groupBy("file").agg(F.collect_set(F.struct("station_index", "station_code")).alias("columns"))
+        files = files.select("*", file).join(chosen, "file")
     lines = (
-        files.select(*about, "stations", F.posexplode(_lines()).alias("line_index", "line"))
+        files.select("file_id", "site_id", "pollutant", "columns", F.posexplode(_lines()).alias("line_index", "line"))
         .where(F.col("line_index") > 0)
         .withColumn("cells", F.split("line", _SEPARATOR))
         .withColumn("local_time", parse_local_time(F.get("cells", _TIME_CELL)))
     )
     # Exploding nothing drops the lines without a time. A filter would be pushed down and split each line again.
-    stations = F.when(F.col("local_time").isNotNull(), F.col("stations"))
-    return lines.select("*", F.posexplode(stations).alias("station_index", "station_code")).select(
+    return lines.select("*", F.inline(F.when(F.col("local_time").isNotNull(), F.col("columns")))).select(
         "file_id",
         (F.col("line_index") + 1).alias("line_no"),
         "station_code",
@@ -141,7 +151,7 @@ def header_mismatches(files: DataFrame, stations: DataFrame) -> DataFrame:
     """
     key = ["site_id", "file_name", "station_code"]
     delivered = files.select(*key[:2], F.explode(F.array_remove("stations", "")).alias("station_code"))
-    wanted = files.select(*key[:2]).distinct().join(stations, "site_id").select(*key)
+    wanted = for_each_station(files.select(*key[:2]).distinct(), stations)
     sides = delivered.withColumn("wanted", F.lit(False)).unionByName(wanted.withColumn("wanted", F.lit(True)))
     return (
         sides.groupBy(*key)

@@ -1,32 +1,47 @@
-"""Parquet tables that are revised in place: an update rewrites only the periods of time that it touches."""
+"""Parquet tables that are revised in place, at a cost that follows the size of the update and not that of the table.
+
+Rows lie in periods of time. An update adds a small *layer* to each period that it touches, and readers take the newest
+row of every key. When a period has many layers the small ones are folded into one, and into the first layer once they
+have grown to half its size.
+"""
 
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumecast.operators.revisions import keep_last, replace_rows
+from plumecast.operators.revisions import keep_last
 from plumecast.sources.files import Location
 from plumecast.sources.snapshots import Snapshot
 from plumecast.sources.tables import empty_table
 
 _EPOCH = date(1970, 1, 1)
 _PERIOD_PREFIX = "period="
+_MAX_LAYERS = 8
+_N_CLUSTERS = 4096
+
+# The folders of each period's layers, oldest first.
+type Layers = dict[date, list[str]]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A stored table's columns, its unique key, and how its rows fall into periods.
+    """A stored table's columns, its unique key, and how its rows are arranged.
 
-    ``dated_by`` is a SQL expression over the key that gives each row's date. Without it the table is a single period.
+    - Without ``keys`` the table is a log that keeps every row.
+    - ``dated_by`` is a SQL expression over the key that gives each row's date. Without it there is a single period.
+    - Of the rows of one key, the last by ``newest_by`` counts, and among equals the one written last.
+    - Files are sorted by a hash of ``clustered_by``, so that a reader can skip the pages of other sites or stations.
     """
 
     schema: str
     keys: tuple[str, ...]
     dated_by: str | None = None
     period_days: int = 1
+    newest_by: tuple[str, ...] = ()
+    clustered_by: tuple[str, ...] = ()
 
     def period(self) -> Column:
         """The first day of each row's period."""
@@ -34,6 +49,10 @@ class Layout:
             return F.lit(_EPOCH)
         return F.expr(f"date_sub({self.dated_by}, pmod(unix_date({self.dated_by}), {self.period_days}))")
 
+    def cluster(self) -> Column:
+        """Each row's cluster within its period."""
+        return F.pmod(F.hash(F.lit(0), *self.clustered_by), F.lit(_N_CLUSTERS))
+
     def within(self, periods: Collection[date]) -> Column:
         """Whether a row lies in one of the periods. The outer date bounds let a file scan skip row groups."""
         if not periods or self.dated_by is None:
@@ -49,22 +68,6 @@ class Layout:
         """The periods that hold these rows. Their number is bounded by the calendar, not by the data."""
         return {row.period for row in rows.select(self.period().alias("period")).distinct().collect()}
 
-    def write(self, rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
-        """Write one folder per period. Rebalancing splits a large period over tasks and merges small ones."""
-        rows = rows.withColumn("period", self.period())
-        if self.dated_by is not None:
-            rows = rows.hint("rebalance", "period")
-        rows.write.mode(mode).partitionBy("period").parquet(path)
-
-    def read(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-        """Read some period folders as one table."""
-        return spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(spark, self.schema)
-
-
-def _periods_in(spark: SparkSession, folder: str) -> list[str]:
-    names = Location(spark, folder).names()
-    return [name.removeprefix(_PERIOD_PREFIX) for name in names if name.startswith(_PERIOD_PREFIX)]
-
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -72,94 +75,147 @@ class StoredTable:
 
     Published files are never changed, so a DataFrame from ``read`` stays valid while the table moves on.
     ``seed`` is the table's content until the first update, which writes it out together with that update.
+    With ``keep_versions``, this object deletes layers that it wrote itself once that many later states lack them.
     """
 
     spark: SparkSession
     path: str
     layout: Layout
     seed: DataFrame | None = None
+    keep_versions: int | None = None
+    _own_layers_last_used: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
         """The current rows of the given periods, or of the whole table."""
-        return self._rows(Snapshot.latest(self.spark, self.path), periods)
+        return self._rows(self._latest(), periods)
 
     def read_days(self, days: Iterable[date]) -> DataFrame:
         """The current rows of the periods that hold these days."""
         return self.read(self.layout.periods_of_days(days))
 
-    def upsert(self, rows: DataFrame) -> set[date]:
-        """Add ``rows``, which hold each key once. Each replaces the stored row of its key whole."""
-        return self.rewrite(rows, lambda stored: replace_rows(stored, rows, self.layout.keys))
+    def read_matching(self, wanted: DataFrame, periods: Collection[date] | None = None) -> DataFrame:
+        """The current rows that agree with a row of ``wanted`` in all its columns.
+
+        Only the clusters of those rows are read, in the given ``periods`` or else in the rows' own.
+        """
+        own_periods = F.collect_set(self.layout.period()) if periods is None else F.lit(None)
+        clusters, own_periods = wanted.agg(F.collect_set(self.layout.cluster()), own_periods).first()
+        rows = self._rows(self._latest(), own_periods if periods is None else periods, clusters)
+        return rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)
+
+    def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> set[date]:
+        """Add ``rows`` without reading the table, and return the periods touched. A row replaces its key's row whole.
 
-    def merge(self, rows: DataFrame, order: Sequence[str]) -> set[date]:
-        """Keep, per key, whichever of the stored and new rows is last by ``order``. Arrival order is irrelevant."""
-        return self.rewrite(rows, lambda stored: keep_last(stored.unionByName(rows), self.layout.keys, order))
+        ``withdrawn`` are stored rows to remove, unless ``rows`` has their key.
+        """
+        snapshot = self._latest()
+        changes = self._as_layer(rows, snapshot.number + 1)
+        if withdrawn is not None:
+            changes = changes.union(self._as_layer(withdrawn, snapshot.number + 1, present=False))
+        if snapshot.number == 0:
+            changes = changes.union(self._as_layer(self._rows(snapshot, None), 0))
+        added = self._write(snapshot, self._newest(changes))
+        layers = _layers_of(snapshot)
+        layers |= {period: layers.get(period, []) + folders for period, folders in added.items()}
+        self._publish(snapshot, self._compacted(snapshot, layers))
+        return set(added)
 
     def rewrite(self, scope: DataFrame | set[date], change: Callable[[DataFrame], DataFrame]) -> set[date]:
         """Replace some periods with ``change(their stored rows)``, and return the periods that were rewritten.
 
         ``scope`` is the periods, or rows that lie in them. ``change`` must not return rows of other periods.
         """
-        snapshot = Snapshot.latest(self.spark, self.path)
-        periods = None
+        snapshot, periods = self._latest(), None
         if snapshot.number > 0:
             periods = scope if isinstance(scope, set) else self.layout.periods_of_rows(scope)
             if not periods:
                 return set()
-        stored = self._rows(snapshot, periods)
-        folder = snapshot.new_folder()
-        self.layout.write(change(stored).to(stored.schema.toNullable()), f"{self.path}/{folder}")
-
-        written = {date.fromisoformat(period) for period in _periods_in(self.spark, f"{self.path}/{folder}")}
-        periods = written if periods is None else periods
-        if not written <= periods:
-            raise ValueError(f"rows outside the periods being rewritten: {sorted(written - periods)}")
-        kept = {period: home for period, home in snapshot.content.items() if date.fromisoformat(period) not in periods}
-        snapshot.publish_next(kept | {period.isoformat(): folder for period in written})
+        written = self._write(snapshot, self._as_layer(change(self._rows(snapshot, periods)), snapshot.number + 1))
+        periods = set(written) if periods is None else periods
+        if not written.keys() <= periods:
+            raise ValueError(f"rows outside the periods being rewritten: {sorted(written.keys() - periods)}")
+        kept = {period: folders for period, folders in _layers_of(snapshot).items() if period not in periods}
+        self._publish(snapshot, kept | written)
         return periods
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current state no longer uses. They can be deleted while no job is running."""
-        current = Snapshot.latest(self.spark, self.path).content
-        folders = [f"data/{name}" for name in Location(self.spark, f"{self.path}/data").names()]
-        return [
-            self._period_path(folder, period)
-            for folder in folders
-            for period in _periods_in(self.spark, f"{self.path}/{folder}")
-            if current.get(period) != folder
-        ]
-
-    def _period_path(self, folder: str, period: str) -> str:
-        return f"{self.path}/{folder}/{_PERIOD_PREFIX}{period}"
-
-    def _rows(self, snapshot: Snapshot, periods: Collection[date] | None) -> DataFrame:
+        current = {folder for folders in _layers_of(self._latest()).values() for folder in folders}
+        updates = (self._layers_in(f"data/{name}") for name in self._at("data").names())
+        return [f"{self.path}/{folder}" for layers in updates for (folder,) in layers.values() if folder not in current]
+
+    def _latest(self) -> Snapshot:
+        return Snapshot.latest(self.spark, self.path)
+
+    def _at(self, folder: str) -> Location:
+        return Location(self.spark, f"{self.path}/{folder}")
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(empty_table(self.spark, self.layout.schema).schema)
+
+    def _as_layer(self, rows: DataFrame, version: int, present: bool = True) -> DataFrame:
+        """Revisions rise with the version. An even one withdraws its key, and yields to a row of the same version."""
+        revision = F.lit(2 * version + present).cast("long").alias("_revision")
+        return self._conformed(rows).select("*", revision, self.layout.cluster().alias("_cluster"))
+
+    def _newest(self, layered: DataFrame) -> DataFrame:
+        keys = self.layout.keys
+        return keep_last(layered, keys, [*self.layout.newest_by, "_revision"]) if keys else layered
+
+    def _scan(self, layers: Iterable[list[str]], clusters: Sequence[int] | None = None) -> DataFrame:
+        schema = f"{self.layout.schema}, _revision bigint, _cluster int"
+        paths = [f"{self.path}/{folder}" for folders in layers for folder in folders]
+        if not paths or clusters == []:
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if clusters is None else rows.where(f"_cluster IN ({', '.join(map(str, clusters))})")
+
+    def _rows(
+        self, snapshot: Snapshot, periods: Collection[date] | None, clusters: Sequence[int] | None = None
+    ) -> DataFrame:
         if snapshot.number == 0 and self.seed is not None:
-            rows = self.seed.to(empty_table(self.spark, self.layout.schema).schema)
+            rows = self._conformed(self.seed)
             return rows if periods is None else rows.where(self.layout.within(periods))
-        paths = [
-            self._period_path(folder, period)
-            for period, folder in snapshot.content.items()
-            if periods is None or date.fromisoformat(period) in periods
-        ]
-        return self.layout.read(self.spark, paths)
-
-
-@dataclass(frozen=True)
-class AppendLog:
-    """A table that only grows, so taking in a batch costs no more than writing it.
-
-    A batch that is replayed after a failure appears twice. Readers reduce the rows to one per key.
-    """
-
-    spark: SparkSession
-    path: str
-    layout: Layout
-
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows to the folders of their periods."""
-        self.layout.write(rows, self.path, mode="append")
-
-    def read(self, periods: Collection[date]) -> DataFrame:
-        """All rows ever appended to the given periods."""
-        held = [period for period in _periods_in(self.spark, self.path) if date.fromisoformat(period) in periods]
-        return self.layout.read(self.spark, [f"{self.path}/{_PERIOD_PREFIX}{period}" for period in held])
+        layers = [folders for period, folders in _layers_of(snapshot).items() if periods is None or period in periods]
+        settled = self._scan((folders for folders in layers if len(folders) == 1), clusters)
+        revised = self._newest(self._scan((folders for folders in layers if len(folders) > 1), clusters))
+        return settled.union(revised).where("_revision % 2 = 1").drop("_revision", "_cluster")
+
+    def _write(self, snapshot: Snapshot, layered: DataFrame) -> Layers:
+        """Write one new layer per period. Rebalancing splits a large period over tasks and merges small ones."""
+        rows, folder = layered.withColumn("period", self.layout.period()), snapshot.new_folder()
+        if self.layout.dated_by is not None:
+            rows = rows.hint("rebalance", "period")
+        rows.sortWithinPartitions("period", "_cluster").write.partitionBy("period").parquet(f"{self.path}/{folder}")
+        written = self._layers_in(folder)
+        self._own_layers_last_used.update((layer, snapshot.number) for (layer,) in written.values())
+        return written
+
+    def _layers_in(self, folder: str) -> Layers:
+        names = [name for name in self._at(folder).names() if name.startswith(_PERIOD_PREFIX)]
+        return {date.fromisoformat(name.removeprefix(_PERIOD_PREFIX)): [f"{folder}/{name}"] for name in names}
+
+    def _compacted(self, snapshot: Snapshot, layers: Layers) -> Layers:
+        def n_to_keep(folders: list[str]) -> int:
+            first, *later = (self._at(folder).size() for folder in folders)
+            return 1 if 2 * sum(later) < first else 0
+
+        kept = {period: n_to_keep(folders) for period, folders in layers.items() if len(folders) > _MAX_LAYERS}
+        if not kept:
+            return layers
+        folded = self._write(snapshot, self._newest(self._scan(layers[period][n:] for period, n in kept.items())))
+        return layers | {period: layers[period][:n] + folded[period] for period, n in kept.items()}
+
+    def _publish(self, snapshot: Snapshot, layers: Layers) -> None:
+        snapshot.publish_next({period.isoformat(): folders for period, folders in layers.items()})
+        version, own = snapshot.number + 1, self._own_layers_last_used
+        own.update((folder, version) for folders in layers.values() for folder in folders if folder in own)
+        patience = max(self.keep_versions or 1, 1)
+        for folder in [folder for folder, last_used in own.items() if version - last_used >= patience]:
+            del own[folder]
+            if self.keep_versions is not None:
+                self._at(folder).delete()
+
+
+def _layers_of(snapshot: Snapshot) -> Layers:
+    return {date.fromisoformat(period): folders for period, folders in snapshot.content.items()}

@@ -15,6 +15,10 @@ from plumecast.sources.files import Location
 POLLUTION_FIELDS = "site_id bigint, obs_date date, no2 double, o3 double"
 WEATHER_FIELDS = "site_id bigint, obs_date date, " + ", ".join(f"{name} double" for name in FEED_MEASURES)
 DAILY_FIELDS = f"{POLLUTION_FIELDS}, " + ", ".join(f"{name} bigint" for name in WEATHER_MEASURES)
+_MODEL_FIELDS = (
+    "pollutant string, model_kind string, features array<string>, feature_mean array<double>, "
+    "feature_scale array<double>, target_mean array<double>, target_scale array<double>"
+)
 
 SCHEMAS = {
     "stations": "station_code string, site_id bigint, station_name string",
@@ -37,10 +41,10 @@ SCHEMAS = {
     "forecast_history": (
         "site_id bigint, pollutant string, date_predicted date, target_date date, prediction_value double"
     ),
-    "published_models": (
-        "pollutant string, model_kind string, features array<string>, "
-        "feature_mean array<double>, feature_scale array<double>, target_mean array<double>, "
-        "target_scale array<double>, layers array<struct<weights: array<array<double>>, bias: array<double>>>"
+    "published_models": f"{_MODEL_FIELDS}, layers array<struct<weights: array<array<double>>, bias: array<double>>>",
+    "saved_tree_models": (
+        f"{_MODEL_FIELDS}, trees array<struct<horizon: int, feature_no: array<int>, threshold: array<double>, "
+        "below: array<int>, above: array<int>, leaf_value: array<double>>>"
     ),
     "training_runs": (
         "run_id bigint, search_id bigint, run_name string, started_at timestamp_ntz, "

@@ -13,7 +13,6 @@ from plumecast.models.forecaster import Forecaster, forecast
 from plumecast.operators.combine import combine_feeds
 from plumecast.operators.features import days_needed, model_inputs
 from plumecast.operators.forecasts import forecast_rows
-from plumecast.operators.revisions import replace_rows
 from plumecast.runtime import concurrently
 from plumecast.sources.stored_table import StoredTable
 from plumecast.streaming.maintenance import on_each_batch
@@ -40,7 +39,7 @@ def keep_forecasts(
         new_weather = rows.where("is_weather").drop("is_weather", *POLLUTANT_MEASURES)
         new_pollution = rows.where("NOT is_weather").drop("is_weather", *FEED_MEASURES)
         updates = [(weather, new_weather), (pollution, new_pollution)]
-        concurrently(history.spark, [partial(store.merge, new, ["arrival_id"]) for store, new in updates])
+        concurrently(history.spark, [partial(store.upsert, new) for store, new in updates])
 
         reach = F.when(F.col("is_weather"), F.lit(weather_reach)).otherwise(F.lit(pollution_reach))
         affected = rows.select(*SITE_DAY, F.explode(reach).alias("days"))
@@ -53,14 +52,11 @@ def keep_forecasts(
 
         needed = {day for issue_day in issue_days for day in days_needed(specs, issue_day)}
         sites = rows.select("site_id").distinct()
-        stored = [store.read_days(needed).join(sites, "site_id", "left_semi") for store in (weather, pollution)]
+        stored = [store.read_matching(sites, store.layout.periods_of_days(needed)) for store in (weather, pollution)]
         inputs = model_inputs(combine_feeds(*stored), specs)
         issues = forecast_rows(forecast(inputs.join(affected, list(SITE_DAY), "left_semi"), models))
-        withdrawn = affected.withColumnRenamed("obs_date", "date_predicted")
-        history.rewrite(
-            history.layout.periods_of_days(issue_days),
-            lambda earlier: replace_rows(earlier, issues, withdrawn.columns, withdrawn),
-        )
+        outdated = affected.withColumnRenamed("obs_date", "date_predicted")
+        history.upsert(issues, withdrawn=history.read_matching(outdated, history.layout.periods_of_days(issue_days)))
 
     both = weather_feed.withColumn("is_weather", F.lit(True)).unionByName(
         pollution_feed.withColumn("is_weather", F.lit(False)), allowMissingColumns=True

@@ -1,6 +1,6 @@
 """Streams that fold their batches into stored tables. Each function returns a writer for ``run`` to start."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +10,11 @@ from plumecast.domain import STATION_SERIES
 from plumecast.functions.times import service_date
 from plumecast.operators.accuracy import match_actuals, percent_scores
 from plumecast.operators.columns import by_pollutant
-from plumecast.operators.readings import station_days
-from plumecast.operators.revisions import replace_rows
+from plumecast.operators.readings import pooled_means, station_days
 from plumecast.runtime import cached
 from plumecast.sources import measurement_responses, station_files
 from plumecast.sources.exports import write_report
-from plumecast.sources.stored_table import AppendLog, StoredTable
+from plumecast.sources.stored_table import StoredTable
 
 
 def run(writer: DataStreamWriter, checkpoint: str, every_seconds: int | None = None) -> None:
@@ -25,7 +24,7 @@ def run(writer: DataStreamWriter, checkpoint: str, every_seconds: int | None = N
 
 
 def on_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-    """Call ``apply(rows, batch_id)`` for every batch, with the rows cached because merges read them more than once."""
+    """Call ``apply(rows, batch_id)`` for every batch, with the rows cached for several uses."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -34,47 +33,50 @@ def on_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], object])
     return stream.writeStream.foreachBatch(handle)
 
 
-def keep_latest(stream: DataFrame, table: StoredTable, order: Sequence[str]) -> DataStreamWriter:
-    """Keep in ``table`` the last row by ``order`` that the stream has brought for each key."""
-    return on_each_batch(stream, lambda rows, _: table.merge(rows, order))
+def keep_latest(stream: DataFrame, table: StoredTable) -> DataStreamWriter:
+    """Keep in ``table`` the newest row that the stream has brought for each key."""
+    return stream.writeStream.foreachBatch(lambda rows, _: table.upsert(rows))
 
 
-def _summarize_touched(
-    rows: DataFrame, log: AppendLog, table: StoredTable, summarize: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Log a batch, then compute again from the log just those rows of ``table`` that the batch bears on."""
-    keys = list(table.layout.keys)
-    log.append(rows)
-    with cached(rows.select(*keys).distinct()) as touched:
-        # Once cached, the size of the touched keys is known. If they are few, Spark broadcasts them and filters the log
-        # first; if not, it aggregates first. Either way, no raw rows are shuffled by a key that may be hot.
-        fresh = summarize(log.read(log.layout.periods_of_rows(touched))).join(touched, keys, "left_semi")
-        table.rewrite(touched, lambda stored: replace_rows(stored, fresh, keys, withdrawn=touched))
+def _store_and_pool(fresh: DataFrame, parts: StoredTable, means: StoredTable) -> None:
+    """Store fresh partial means, and pool anew just those rows of ``means`` that they are a part of."""
+    with cached(fresh):
+        parts.upsert(fresh)
+        touched = fresh.select(*means.layout.keys).distinct()
+        means.upsert(pooled_means(parts.read_matching(touched), means.layout.keys))
 
 
 def keep_service_days(
-    readings: DataFrame, log: AppendLog, table: StoredTable, summarize: Callable[[DataFrame], DataFrame]
+    readings: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    log: StoredTable,
+    by_station: StoredTable,
+    by_site: StoredTable,
 ) -> DataStreamWriter:
-    """Keep one summary per site, pollutant and service day equal to ``summarize`` of all readings so far."""
-    timed = readings.where(F.col("measured_at").isNotNull()).withColumn("obs_date", service_date("measured_at"))
-    return on_each_batch(timed, lambda rows, _: _summarize_touched(rows, log, table, summarize))
+    """Keep each station's service days equal to ``summarize`` of all its readings so far, and pool them per site.
+
+    A batch reads back only the readings of the station-days that it touches. If it is replayed after a failure it is
+    logged twice, so ``summarize`` must count repeated rows once.
+    """
+
+    def apply(rows: DataFrame, _: int) -> None:
+        log.upsert(rows)
+        with cached(rows.select(*by_station.layout.keys).distinct()) as touched:
+            _store_and_pool(summarize(log.read_matching(touched)), by_station, by_site)
 
+    timed = readings.where(F.col("measured_at").isNotNull()).withColumn("obs_date", service_date("measured_at"))
+    return on_each_batch(timed, apply)
 
-def keep_station_days(files: DataFrame, stations: DataFrame, log: AppendLog, table: StoredTable) -> DataStreamWriter:
-    """Keep daily station means over all delivered files. The log holds each file's share of a day, not its lines."""
 
-    def pool(shares: DataFrame) -> DataFrame:
-        once = shares.dropDuplicates(list(log.layout.keys))
-        return once.groupBy(*table.layout.keys).agg(
-            F.sum("n_values").alias("n_values"),
-            F.expr("try_divide(sum(n_values * mean_value), sum(n_values))").alias("mean_value"),
-        )
+def keep_station_days(
+    files: DataFrame, stations: DataFrame, by_file: StoredTable, by_station: StoredTable
+) -> DataStreamWriter:
+    """Keep daily station means over all delivered files. ``by_file`` holds each file's part of a day, not its lines."""
 
     def apply(batch: DataFrame, _: int) -> None:
         cells = station_files.hourly_cells(station_files.accepted_files(batch))
-        shares = station_days(cells, "local_time", ["file_id", *STATION_SERIES])
-        with cached(station_files.of_wanted_stations(shares, stations)) as wanted:
-            _summarize_touched(wanted, log, table, pool)
+        parts = station_days(cells, "local_time", ["file_id", *STATION_SERIES])
+        _store_and_pool(station_files.of_wanted_stations(parts, stations), by_file, by_station)
 
     return files.writeStream.foreachBatch(apply)
 
@@ -84,7 +86,7 @@ def keep_answered_readings(responses: DataFrame, table: StoredTable, output_dir:
 
     def apply(entries: DataFrame, batch_id: int) -> None:
         write_report(measurement_responses.problems(entries), output_dir, f"rejected_responses/batch={batch_id}")
-        table.merge(measurement_responses.timed_readings(entries), measurement_responses.ANSWER_ORDER)
+        table.upsert(measurement_responses.timed_readings(entries))
 
     return on_each_batch(measurement_responses.parse_entries(responses), apply)
 
@@ -95,9 +97,9 @@ def keep_daily_scores(
     """Keep the accuracy of ``forecasts`` per target day, scoring again the periods whose observations changed."""
 
     def apply(rows: DataFrame, _: int) -> None:
-        periods = actuals.merge(rows, ["arrival_id"])
+        periods = actuals.upsert(rows)
         due = forecasts.where(scores.layout.within(periods))
         pairs = match_actuals(due, by_pollutant(actuals.read(periods)))
         scores.rewrite(periods, lambda _: percent_scores(pairs, scores.layout.keys))
 
-    return on_each_batch(pollution, apply)
+    return pollution.writeStream.foreachBatch(apply)

@@ -148,6 +148,7 @@ ODD_ROWS = {
         (4, "NO2", date(2025, 9, 23), date(2025, 9, 27), 5.0),
     ],
     "published_models": [],
+    "saved_tree_models": [],
     "training_runs": [
         (-1, -1, None, LANDED),
         (-2, -1, "all NaN", LANDED, None, [], [nan] * 25, nan),

@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +18,8 @@ from plumecast.sources.tables import SCHEMAS, small_table, table_path, without_n
 
 def sample_dir(name: str) -> str:
     """A folder of sample tables under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
@@ -64,7 +67,11 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     for name in actual.column_names:
         ours, theirs = actual[name], expected[name]
         assert ours.is_null().equals(theirs.is_null()), f"the nulls of {name} differ"
-        if name in doubles:
+        if pa.types.is_list(ours.type) and pa.types.is_floating(ours.type.value_type):
+            assert pc.list_value_length(ours).equals(pc.list_value_length(theirs)), f"the lengths of {name} differ"
+            ours, theirs = pc.list_flatten(ours), pc.list_flatten(theirs)
+            assert ours.is_null().equals(theirs.is_null()), f"the nulls in {name} differ"
+        if pa.types.is_floating(ours.type):
             ours, theirs = (column.cast(pa.float64()).fill_null(0).to_numpy() for column in (ours, theirs))
             np.testing.assert_allclose(ours, theirs, rtol=tolerance, atol=tolerance, equal_nan=False, err_msg=name)
         elif not ours.equals(theirs.cast(ours.type)):

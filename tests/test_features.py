@@ -6,14 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plumecast.domain import MEASURES
+from plumecast.domain import MEASURES, POLLUTANTS
 from plumecast.operators import scaling
 from plumecast.operators.features import TRAIN, FeatureSpec, days_needed, examples, model_inputs, split_summary
-from plumecast.plans.features import SPECS, fit_scalers
+from plumecast.plans.features import fit_scalers
 from plumecast.sources.model_store import read_published
 from plumecast.sources.tables import read_table
 from tests.support import table, tuples
 
+SPECS = [FeatureSpec(pollutant) for pollutant in POLLUTANTS]
 START = date(2019, 1, 1)
 
 
@@ -71,7 +72,7 @@ def test_offsets_follow_the_calendar_through_any_gaps(spark):
 
 
 def test_a_site_needs_at_least_one_train_row(spark):
-    summary = split_summary(history(spark, range(375 + 730), range(375 + 731)), SPECS[:1])
+    summary = split_summary(history(spark, range(375 + 730), range(375 + 731)), [FeatureSpec("NO2")])
     assert tuples(summary, "n_complete", "accepted", "n_train", "test_start") == [
         (730, False, 0, None),
         (731, True, 1, START + timedelta(372 + 366)),
@@ -79,17 +80,19 @@ def test_a_site_needs_at_least_one_train_row(spark):
 
 
 def test_scalers_use_the_population_spread_and_one_for_a_constant(spark):
-    schema = "site_id int, pollutant string, features array<double>, targets array<double>"
-    rows = table(spark, schema, (1, "O3", [1, 0.1], [10]), (1, "O3", [3, 0.1], [20]))
+    schema = "site_id int, pollutant string, split string, features array<double>, targets array<double>"
+    train = [(1, "O3", TRAIN, [1, 0.1], [10]), (1, "O3", TRAIN, [3, 0.1], [20])]
+    rows = table(spark, schema, *train, (1, "O3", "test", [9, 0.1], [0]))
     scalers = scaling.fit_scalers(rows)
     assert tuples(scalers, *scaling.SCALER_COLUMNS) == [([2, 0.1], [1, 1], [15], [5])]
-    assert tuples(scaling.scaled_examples(rows, scalers), "features", "targets") == [([-1, 0], [-1]), ([1, 0], [1])]
+    scaled = tuples(scaling.scaled_examples(rows), "features", "targets")
+    assert scaled == [([-1, 0], [-1]), ([1, 0], [1]), ([7, 0], [-3])]
 
 
 def test_held_out_days_do_not_move_the_scalers(spark):
     spec, rows = FeatureSpec("O3", validation_rows=5, test_rows=5), history(spark, range(400))
     changed = rows.withColumn("o3", F.expr("if(no2 >= 391, -o3, o3)"))
-    before, after = (scaling.fit_scalers(examples(days, [spec], [TRAIN])).collect() for days in (rows, changed))
+    before, after = (scaling.fit_scalers(examples(days, [spec])).collect() for days in (rows, changed))
     assert before == after != []
 
 
@@ -98,6 +101,7 @@ def test_stored_scalers_restore_the_values_they_scaled(spark, small_dir, tmp_pat
     targets = {name for (name,) in tuples(listed.where("kind = 'target'"), "column_name")}
     assert targets == {name for spec in SPECS for name in spec.targets}
     rows = examples(read_table(spark, small_dir, "daily_history"), SPECS[:1]).withColumn("raw", F.col("features"))
-    scaled = scaling.scaled_examples(rows, spark.read.parquet(str(tmp_path / "scalers")))
+    stored = spark.read.parquet(str(tmp_path / "scalers"))
+    scaled = scaling.scaled_examples(rows).drop(*scaling.SCALER_COLUMNS).join(stored, ["site_id", "pollutant"])
     restored, raw = zip(*scaled.select(scaling.unstandardized("features", "feature"), "raw").collect(), strict=True)
     np.testing.assert_allclose(restored, raw, atol=1e-9)

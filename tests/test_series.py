@@ -79,6 +79,14 @@ def test_decomposition_recovers_a_line_and_a_cycle(spark, cycle):
     np.testing.assert_allclose(parts.residual[inner], 0, atol=1e-12)
 
 
+@pytest.mark.parametrize("period", [2, 4, 5])
+def test_an_extreme_value_spoils_only_the_trends_around_it(spark, period):
+    values = [9.97e36 if day == 11 else float(day) for day in range(30)]
+    trend = frame(seasons.decompose(daily(spark, values), period, SITE), "obs_date").trend
+    clear = [day for day in range(period // 2, 30 - period // 2) if abs(day - 11) > period // 2]
+    np.testing.assert_allclose(trend[clear], clear)
+
+
 def test_the_band_matches_a_brute_force_bootstrap(spark, odd_dir):
     key = ["site_id", "pollutant", "cohort", "month_no"]
     bands = frame(exploration.normal_year_confidence_band(spark, odd_dir), *key).set_index(key)

@@ -1,14 +1,16 @@
 """Readers, parsers and exports. The damaged files and bodies here are made up for the tests."""
 
+import json
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import Observation
 
-from plumecast.operators.columns import conform_columns, melt, stations_as_columns
+from plumecast.operators.columns import conform_columns
+from plumecast.operators.combine import stations_side_by_side
 from plumecast.operators.filters import drop_incomplete
 from plumecast.sources import measurement_responses, station_files, weather_responses
-from plumecast.sources.exports import read_csv, write_csv, write_report
+from plumecast.sources.exports import read_csv, write_csv, write_report, write_wide_csv
 from plumecast.sources.weather_archive import clean_weather
 from tests.support import table, tuples
 
@@ -93,11 +95,33 @@ def test_conforming_renames_orders_and_reports_absent_columns(spark):
     assert (conformed.collect(), absent) == ([(1, 5.0, None)], ["wind"])
 
 
-def test_station_columns_melt_back_with_their_gaps(spark):
+def test_each_site_gets_a_csv_table_with_a_column_for_every_listed_station(spark, tmp_path):
     schema = "site_id int, pollutant string, obs_date date, station_code string, mean_value double"
-    days = table(spark, schema, (1, "O3", date(2024, 1, 1), "A", 1.0), (2, "O3", date(2024, 1, 1), "C", 2.0))
-    melted = melt(stations_as_columns(days, ["A", "B"]), ["site_id"], {"A": "A", "B": "B"}, "station", "value")
-    assert tuples(melted) == [(1, "A", 1.0), (1, "B", None)]
+    means = [(1, 2, "a", 1.5), (1, 1, "B", -2.0), (1, 3, "a", None), (2, 1, "C", 3.0)]
+    days = table(spark, schema, *((site, "O3", date(2024, 1, day), code, mean) for site, day, code, mean in means))
+    stations = table(spark, "stations", ("a", 1), ("B", 1), ('x,"y"', 1), ("C", 2))
+    lines = stations_side_by_side(days, stations)
+    write_wide_csv(lines, str(tmp_path), ["site_id", "pollutant"], "obs_date", "station_codes", "station_means")
+    assert [file.read_text() for file in sorted(tmp_path.glob("site_id=*/pollutant=O3/*.csv"))] == [
+        'obs_date,B,a,"x,""y"""\n2024-01-01,-2.0,,\n2024-01-02,,1.5,\n2024-01-03,,,\n',
+        "obs_date,C\n2024-01-01,3.0\n",
+    ]
+
+
+def test_a_station_is_absent_only_if_no_file_of_the_delivery_has_it(spark):
+    contents = [(2024, BOTH_STATIONS), (2024, b";;;;;C;"), (2023, ONLY_SECOND)]
+    files = [(number, 7, f"{year}_O3.csv", content) for number, (year, content) in enumerate(contents)]
+    accepted = station_files.accepted_files(table(spark, "station_files", *files))
+    found = station_files.header_mismatches(accepted, table(spark, "stations", ("A", 8), ("B", 7), ("C", 7)))
+    assert tuples(found) == [(7, "2023_O3.csv", "C", "absent"), (7, "2024_O3.csv", "A", "unwanted")]
+
+
+def test_a_string_that_spells_an_entry_is_not_a_reading(spark):
+    entry = {"station_number": "back\\slash", "value": 5}
+    body = json.dumps({"data": [json.dumps(entry), entry, None, 7]})
+    responses = table(spark, "measurement_responses", (1, 1, "A", "NO2", None, None, 200, body))
+    found = tuples(measurement_responses.parse_entries(responses), "entry_no", "station_number", "concentration")
+    assert found == [(1, None, None), (2, "back\\slash", 5.0), (3, None, None), (4, None, None)]
 
 
 def test_incomplete_rows_are_dropped_and_counted(spark):

@@ -1,12 +1,15 @@
 """Stored tables: upserts, what they rewrite, and what a failure leaves behind."""
 
+from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from plumecast.sources import stored_table
 from plumecast.sources.snapshots import Snapshot
-from plumecast.sources.stored_table import AppendLog, Layout, StoredTable
+from plumecast.sources.stored_table import Layout, StoredTable
 from tests.support import table, tuples
 
 LAYOUT = Layout("obs_date date, version int, value double", ("obs_date",), "obs_date", period_days=7)
@@ -33,14 +36,15 @@ def test_an_upsert_replaces_whole_rows_and_can_be_repeated(store, rows):
         assert tuples(store.read()) == [(JANUARY, 2, 1.0), (JUNE, 1, None), (JULY, 1, 3.0)]
 
 
-def test_a_merge_keeps_the_higher_version_whichever_came_first(store, rows):
-    store.merge(rows((JANUARY, 1, 9.0), (JUNE, 3, None), (JUNE, 3, None)), ["version"])
+def test_the_higher_version_can_win_whichever_came_first(store, rows):
+    store = replace(store, layout=replace(LAYOUT, newest_by=("version",)))
+    store.upsert(rows((JANUARY, 1, 9.0), (JUNE, 3, None), (JUNE, 3, None)))
     assert tuples(store.read()) == [(JANUARY, 2, 1.0), (JUNE, 3, None)]
 
 
 def test_only_touched_periods_are_rewritten_and_earlier_reads_stay_valid(store, rows):
     earlier, january_files = store.read(), store.read_days([JANUARY]).inputFiles()
-    store.upsert(rows((JUNE, 3, 5.0)))
+    store.rewrite(rows((JUNE,)), lambda _: rows((JUNE, 3, 5.0)))
     assert store.read_days([JANUARY]).inputFiles() == january_files
     assert tuples(earlier) == START
     assert [path.rpartition("=")[2] for path in store.superseded_folders()] == ["2024-05-30"]
@@ -95,7 +99,47 @@ def test_the_seed_counts_only_until_the_first_update(spark, tmp_path, rows):
 
 
 def test_a_log_keeps_every_batch_by_period(spark, tmp_path, rows):
-    log = AppendLog(spark, str(tmp_path / "log"), LAYOUT)
-    log.append(rows(*START))
-    log.append(rows(START[1]))
-    assert tuples(log.read(LAYOUT.periods_of_days([JUNE, JULY]))) == [START[1]] * 2
+    log = StoredTable(spark, str(tmp_path), replace(LAYOUT, keys=()))
+    log.upsert(rows(*START))
+    log.upsert(rows(START[1]))
+    assert tuples(log.read_days([JUNE, JULY])) == [START[1]] * 2
+
+
+def test_small_updates_neither_read_nor_rewrite_a_large_period(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "_MAX_LAYERS", 3)
+    layout = Layout("site_id long, value double", ("site_id",), clustered_by=("site_id",))
+    store = StoredTable(spark, str(tmp_path), layout)
+    store.upsert(spark.range(20_000).selectExpr("id AS site_id", "sqrt(id) AS value").coalesce(1))
+    first_layer = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+
+    # The first layer is made unreadable on purpose while the corrections go in.
+    for file, content in first_layer.items():
+        file.write_bytes(bytes(len(content)))
+    store.upsert(table(spark, layout.schema, (1, -1.0)), withdrawn=table(spark, layout.schema, (1,), (2,)))
+    for value in (5.0, 6.0, 7.0):
+        store.upsert(table(spark, layout.schema, (3, value)))
+    for file, content in first_layer.items():
+        file.write_bytes(content)
+
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 20_010
+    assert [len(layers) for layers in Snapshot.latest(spark, str(tmp_path)).content.values()] == [3]
+    matching = store.read_matching(spark.range(5).toDF("site_id"))
+    assert tuples(matching) == [(0, 0.0), (1, -1.0), (3, 7.0), (4, 2.0)]
+    assert "In(_cluster" in matching._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_run_discards_only_superseded_layers_that_it_wrote_itself(store, rows, monkeypatch):
+    monkeypatch.setattr(stored_table, "_MAX_LAYERS", 2)
+    later_run = replace(store, keep_versions=1)
+    for version in range(3, 7):
+        later_run.upsert(rows((JUNE, version, 5.0)))
+    assert tuples(store.read()) == [START[0], (JUNE, 6, 5.0)]
+    (left_by_first_run,) = store.superseded_folders()
+    assert "/data/00000001-" in left_by_first_run
+
+
+def test_the_latest_snapshot_is_found_at_any_number(spark, tmp_path):
+    for number in range(20):
+        snapshot = Snapshot.latest(spark, str(tmp_path))
+        assert (snapshot.number, snapshot.content.get("number", 0)) == (number, number)
+        snapshot.publish_next({"number": number + 1})

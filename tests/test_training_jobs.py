@@ -10,12 +10,12 @@ from plumecast.domain import POLLUTANTS
 from plumecast.models.trees import PRESETS
 from plumecast.operators.features import FeatureSpec
 from plumecast.operators.forecasts import at_horizons
-from plumecast.plans import features_sql, forecasting, forecasting_sql, importance, training, tuning
+from plumecast.plans import features_sql, forecasting, forecasting_sql, importance, monitoring, training, tuning
 from plumecast.sources import layouts
 from plumecast.sources.model_store import ModelStore, ServedModels
 from plumecast.sources.run_log import RunLog
 from plumecast.sources.stored_table import StoredTable
-from tests.support import frame, run_sql
+from tests.support import assert_same_table, frame, run_sql
 
 KEY = ["pollutant", "site_id", "obs_date", "horizon"]
 FEW_TREES = {pollutant: replace(preset, n_trees=30, learning_rate=0.1) for pollutant, preset in PRESETS.items()}
@@ -75,6 +75,17 @@ def test_linear_forecasts_match_numpy_and_are_logged(spark, small_dir, expected,
         assert scores["rmse_day_2"] == pytest.approx(rmse_by_horizon(found)[pollutant, 2])
 
 
+def test_a_saved_model_is_scored_and_explained_by_name(spark, small_dir, expected, tmp_path):
+    trained = training.train_linear(spark, small_dir, str(tmp_path))
+    served = ServedModels(f"{tmp_path}/models", ["linear_NO2", "linear_O3"])
+    assert_same_table(monitoring.holdout_forecasts(spark, small_dir, served=served), trained)
+
+    own, train = expected["O3"], expected["O3"].split("train")
+    exact = train[own.features].abs().mean() * np.abs(own.weights(train)).mean(axis=1)
+    ranking = frame(importance.merged_feature_rankings(spark, small_dir, served=served), "feature")
+    np.testing.assert_allclose(ranking.shapley_score, exact[ranking.feature], atol=1e-9)
+
+
 def test_coefficients_are_ranked_by_size(spark, small_dir, expected):
     ranked = frame(importance.rank_linear_coefficients(spark, small_dir), "pollutant", "feature_rank")
     for pollutant, own in expected.items():
@@ -116,13 +127,13 @@ def test_the_stack_is_built_from_the_models_that_the_other_jobs_saved(spark, sma
     members = {
         "linear": training.train_linear(*job),
         "svr": training.train_linear_svr(*job),
-        "trees": training.train_boosted_trees(*job, presets=FEW_TREES),
-        "network": training.train_neural_net(*job, max_epochs=3),
+        "trees": training.train_boosted_trees(*job),
+        "network": training.train_neural_net(*job),
     }
     stacked = frame(training.train_stacked_ensemble(*job, reuse_saved=True), *KEY)
     for kind, pairs in members.items():
         np.testing.assert_allclose(stacked[f"by_{kind}"], frame(pairs, *KEY).predicted)
-    for kind in ("svr", "trees"):
+    for kind in ("svr", "trees", "network"):
         assert (rmse_by_horizon(stacked, f"by_{kind}") < 1.25 * rmse_by_horizon(stacked, "by_linear")).all()
 
     own, stack = expected["O3"], ModelStore(spark, f"{tmp_path}/models").load("stack_O3").estimator
@@ -137,7 +148,8 @@ def test_the_stack_is_built_from_the_models_that_the_other_jobs_saved(spark, sma
     runs = logged_runs(spark, tmp_path)
     assert set(runs) == {f"{kind}_{pollutant}" for kind in (*members, "stack") for pollutant in POLLUTANTS}
     assert json.loads(runs["svr_O3"].params["converged"]) and runs["svr_O3"].scores["objective_day_1"] > 0
-    assert len(runs["network_NO2"].val_loss) == json.loads(runs["network_NO2"].params["last_epoch"]) == 3
+    best, last, cap = (int(runs["network_NO2"].params[name]) for name in ("best_epoch", "last_epoch", "max_epochs"))
+    assert len(runs["network_NO2"].val_loss) == last == best + 20 < cap == 1000
 
 
 def test_the_network_grid_publishes_its_winner(spark, small_dir, expected, tmp_path):
