@@ -13,6 +13,9 @@ def spark():
         "spark.driver.memory": "6g",
         # Tests run hundreds of tiny queries once each, which the JVM's quick compiler alone serves best.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # They also write thousands of tiny files, each of which would get a checksum file and most a success marker.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with an odd offset and daylight saving, so that any dependence on the session's zone shows.
