@@ -1,7 +1,7 @@
 """Which nodes of a page tree hold the article, given how their texts vary between the pages of the host."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from plumecast.llm.dom import PROSE_TAGS, Tree
@@ -56,22 +56,33 @@ def find_article(tree: Tree, slots: Mapping[int, Slot]) -> Article:
     slots = {node: slot for node, slot in slots.items() if furniture.isdisjoint(tree.lineage(node))}
     if not slots:
         return Article([], False)
-    titles = [node for node in sorted(slots) if tree.tag(node) == "h1"]
-    varying_titles = [node for node in titles if not slots[node].is_template] or titles
-    region = _region(tree, slots, varying_titles)
+    titles = _titles(tree, slots)
+    region = _region(tree, slots, titles)
     inside = [node for node in sorted(slots) if region in tree.lineage(node)]
-    pages_differ = max((slots[node] for node in inside), key=lambda slot: slot.weight).varying_share >= 0.5
+    pages_differ = _mostly_varies(slots[node] for node in inside)
+    prose_containers = {_container(tree, node) for node in inside if not slots[node].is_template}
 
     def is_content(node: int) -> bool:
-        if node in varying_titles:
-            return True
         is_running_text = tree.labels[node] in PROSE_TAGS and _container(tree, node) in prose_containers
-        return not slots[node].is_menu and (is_running_text or not (pages_differ and slots[node].is_template))
+        is_template = pages_differ and slots[node].is_template and not is_running_text
+        return node in titles or not (is_template or slots[node].is_menu)
 
-    prose_containers = {_container(tree, node) for node in inside if not slots[node].is_template}
-    title_above = [] if set(varying_titles) & set(inside) else [node for node in varying_titles if node < region][-1:]
-    own_title_above = [node for node in title_above if not (pages_differ and slots[node].is_template)]
-    return Article([*own_title_above, *filter(is_content, inside)], pages_differ)
+    title_above = [] if set(titles) & set(inside) else [node for node in titles if node < region][-1:]
+    return Article([*title_above, *filter(is_content, inside)], pages_differ)
+
+
+def _mostly_varies(slots: Iterable[Slot]) -> bool:
+    return max(slots, key=lambda slot: slot.weight).varying_share >= 0.5
+
+
+def _titles(tree: Tree, slots: Mapping[int, Slot]) -> list[int]:
+    """The top headings, but for the site's name: one outside any article that stays while the text varies."""
+
+    def is_site_name(node: int) -> bool:
+        in_article = "article" in map(tree.tag, tree.lineage(node))
+        return slots[node].is_template and not in_article and _mostly_varies(slots.values())
+
+    return [node for node in sorted(slots) if tree.tag(node) == "h1" and not is_site_name(node)]
 
 
 def _furniture(tree: Tree, slots: Mapping[int, Slot]) -> set[int]:
@@ -103,7 +114,8 @@ def _region(tree: Tree, slots: Mapping[int, Slot], titles: list[int]) -> int:
         weights[_container(tree, node)] += slot.weight
     titled = {above for title in titles for above in tree.lineage(title)}
     declared = {node for node in titled if tree.tag(node) == "article"}
-    core = max(sorted(weights), key=lambda node: (not declared.isdisjoint(tree.lineage(node)), weights[node]))
+    landmarks = declared or {node for node in range(len(tree.labels)) if tree.tag(node) == "main"}
+    core = max(sorted(weights), key=lambda node: (not landmarks.isdisjoint(tree.lineage(node)), weights[node]))
     lineage = tree.lineage(core)
     articles = {node for node in lineage if tree.tag(node) == "article"}
     for wholes in (declared, articles, titled - {0}):

@@ -8,7 +8,7 @@ from plumecast.llm import jobs
 from plumecast.llm.dom import align, parse_page
 from tests.llm.corpus import prose, sample_rows, write_tables
 
-# Made-up page templates. The last four name none of their parts, so only comparing pages can tell the template.
+# Made-up page templates. The last five name none of their parts, so only comparing pages can tell the template.
 LAYOUTS = {
     "named": (
         "<header><h1>Site</h1></header><nav>{menu}</nav><div class='cookie-notice'>{legal}</div>"
@@ -22,10 +22,12 @@ LAYOUTS = {
     ),
     "opaque": (
         "<div class=xa>{menu}</div>{optional}<div class=xb>{rotating}</div><div class=xc><h1>{title}</h1>"
-        "<div class=xd>{body}<div class=xe>{rotating}</div></div></div><div class=xf><p>{own}</div><div><p>{legal}</div>"
+        "<div class=xd>{body}<div class=xe>{rotating}</div></div></div><div class=xf><p>{own}</div>"
+        "<div><p>{legal}</div>"
     ),
     "bare": "{optional}<div>{menu}</div><div><h1>{title}</h1>{body}</div><div><p>{legal}</div>",
     "flat": "<div>{menu}</div><div>{rotating}</div><h1>{title}</h1>{body}<div>{legal}</div>",
+    "branded": "<div><div><h1>Site</h1></div><div class=x><h2>{title}</h2>{body}</div><div><p>{own}</div></div>",
     "signed": "<div><h1>{title}</h1>{body}<p>Thank you for reading.</p></div>",
 }
 

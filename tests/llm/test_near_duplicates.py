@@ -1,6 +1,5 @@
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
