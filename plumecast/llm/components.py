@@ -9,8 +9,8 @@ from plumecast.llm.frames import stored
 def connected_components(links: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """``(node, component)`` for every node that reaches a smaller one; ``component`` is the smallest that it reaches.
 
-    ``links`` has two integer columns. To extend an earlier result, pass it as ``labels`` with links between its
-    components.
+    ``links`` has two integer columns and is read several times. To extend an earlier result, pass it as ``labels``
+    with links between its components.
 
     Each pass hooks every node to its smallest neighbour and contracts the trees that this makes, which at least halves
     the nodes in two passes. A node's neighbours meet only in a ``min`` and in joins that Spark can split, so a node may
@@ -18,9 +18,10 @@ def connected_components(links: DataFrame, labels: DataFrame | None = None) -> D
     """
     edges = _proper_edges(links)
     while not edges.isEmpty():
-        roots = _roots(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component")))
+        roots = _roots(stored(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("component")), edges))
         labels = roots if labels is None else stored(with_component(labels, "component", roots).union(roots))
-        edges = _proper_edges(with_component(with_component(edges, "high", roots, "high"), "low", roots, "low"))
+        contracted = with_component(with_component(edges, "high", roots, "high"), "low", roots, "low")
+        edges = stored(_proper_edges(contracted), edges)
     return edges.toDF("node", "component").limit(0) if labels is None else labels
 
 
@@ -32,14 +33,13 @@ def with_component(rows: DataFrame, node_column: str, labels: DataFrame, name: s
 
 def _proper_edges(links: DataFrame) -> DataFrame:
     ends = links.select(F.least(*links.columns).alias("low"), F.greatest(*links.columns).alias("high"))
-    return stored(ends.where(F.col("low") < F.col("high")).distinct())
+    return ends.where(F.col("low") < F.col("high"))
 
 
 def _roots(parents: DataFrame) -> DataFrame:
     """Replace each node's parent by the root of its tree, doubling the distance covered at every step."""
-    parents = stored(parents)
     while True:
-        jumped = stored(with_component(parents, "component", parents, "ancestor"))
+        jumped = stored(with_component(parents, "component", parents, "ancestor"), parents)
         if jumped.where(F.col("ancestor") != F.col("component")).isEmpty():
             return parents
         parents = jumped.select("node", F.col("ancestor").alias("component"))

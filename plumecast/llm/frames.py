@@ -1,15 +1,18 @@
 """DataFrame idioms that the corpus operators share."""
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumecast.runtime import checkpointed, output_folder
+from plumecast.sources.files import Location
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_BYTES_PER_FILE = 8 * 2**20
 _HASH_TABLE_BYTES_PER_ROW = 48
 _HASH_RANGE_BITS = 12
 _BITMAP_WORD_OF_NULL = 2**63 - 1
@@ -33,15 +36,23 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return name
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Write ``rows`` to a new Parquet table in the shared folder and read them back.
 
     Like a checkpoint, the table outlives any executor. Unlike one, it can be read by column and tells the optimizer its
     true size, where estimates would grow with every join of a loop.
+
+    ``like`` is a stored table of about the same size or more. The new table gets only as many files as that size or
+    the cluster's cores call for, and not a tiny one for each shuffle partition.
     """
-    folder = output_folder(rows.sparkSession, None)
+    spark = rows.sparkSession
+    if like is not None:
+        folders = {unquote(file).rpartition("/")[0] for file in like.inputFiles()}
+        n_files = sum(Location(spark, folder).size() for folder in folders) // _BYTES_PER_FILE
+        rows = rows.coalesce(max(n_files, spark.sparkContext.defaultParallelism))
+    folder = output_folder(spark, None)
     rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -104,7 +104,8 @@ def near_duplicate_classes(
     sets = stored(
         sketches.where(linkable)
         .groupBy("digest", "half_keys")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("n_copies"))
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("n_copies")),
+        like=sketches,
     )
     entries = sets.select(F.col("first_id").alias("id"), F.explode(banding.table_keys(F.col("half_keys"))).alias("key"))
     labels = _link_buckets(entries, texts, similarity)
@@ -151,23 +152,26 @@ def drop_near_duplicates(
 def _link_buckets(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Component labels from all links between documents that share a key in ``entries``."""
     buckets = stored(
-        entries.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n_members")).where("n_members > 1")
+        entries.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n_members")).where("n_members > 1"),
+        like=entries,
     )
     spokes = stored(
         entries.join(buckets, "key")
         .where(F.col("id") != F.col("hub"))
         .groupBy("id", "hub")
-        .agg((F.max("n_members") > 2).alias("has_company"))
+        .agg((F.max("n_members") > 2).alias("has_company")),
+        like=entries,
     )
-    candidates = stored(with_ids(texts, "id", spokes.select(F.explode(F.array("id", "hub")))).distinct())
-    compared = stored(_compare(spokes, candidates, similarity))
+    candidates = stored(with_ids(texts, "id", spokes.select(F.explode(F.array("id", "hub")))).distinct(), like=entries)
+    compared = stored(_compare(spokes, candidates, similarity), like=candidates)
     labels = connected_components(compared.where("similar").select("id", "hub"))
 
     failed = compared.where(~F.col("similar") & F.col("has_company"))
     failed = with_component(with_component(failed, "id", labels, "id"), "hub", labels, "hub")
     unsettled = failed.where(F.col("id") != F.col("hub")).select(F.explode(F.array("id", "hub")).alias("component"))
-    members = with_component(candidates, "id", labels).join(stored(unsettled.distinct()), "component")
-    return _settle(stored(members.withColumn("member", F.monotonically_increasing_id())), labels, similarity)
+    members = with_component(candidates, "id", labels).join(stored(unsettled.distinct(), like=compared), "component")
+    members = stored(members.withColumn("member", F.xxhash64("id", "text")), like=candidates)
+    return _settle(members, labels, similarity)
 
 
 def _settle(members: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
@@ -189,11 +193,11 @@ def _settle(members: DataFrame, labels: DataFrame, similarity: Similarity) -> Da
             .distinct()
         )
         links = _compare(pairs, members, similarity).where("similar").select("component", "hub_component")
-        labels = connected_components(links, labels)
+        labels = connected_components(stored(links, like=members), labels)
         waiting = groups.where(~F.col("is_hub") & ~F.col("is_last_pass"))
         if waiting.isEmpty():
             break
-        groups = stored(with_component(waiting, "component", labels))
+        groups = stored(with_component(waiting, "component", labels), like=groups)
         n_hubs *= _HUB_GROWTH
     return labels
 
@@ -213,7 +217,8 @@ def _telling_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
     shared = stored(
         postings.groupBy("shingle")
         .agg(F.count("*").alias("n_holders"), (F.min("component") < F.max("component")).alias("crosses"))
-        .where("crosses")
+        .where("crosses"),
+        like=members,
     )
     overlap = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("n_holders"), "shingle")).cast("long")
     room = F.floor(F.col("overlap") * (100 + similarity.percent) / similarity.percent) - F.col("size")
@@ -221,7 +226,8 @@ def _telling_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
         postings.join(shared, "shingle")
         .withColumn("overlap", overlap)
         .where(100 * F.col("overlap") >= similarity.percent * F.col("size"))
-        .select("shingle", "id", "component", "size", room.alias("room"))
+        .select("shingle", "id", "component", "size", room.alias("room")),
+        like=members,
     )
 
 
@@ -233,9 +239,10 @@ def _with_hubs(groups: DataFrame, n_hubs: int) -> DataFrame:
     """
     extremes = groups.groupBy("shingle").agg(F.min("size").alias("least_size"), F.max("room").alias("most_room"))
     viable = stored(
-        groups.join(stored(extremes), "shingle")
+        groups.join(stored(extremes, like=groups), "shingle")
         .where((F.col("least_size") <= F.col("room")) & (F.col("size") <= F.col("most_room")))
-        .select("shingle", "id", "component", "size", "room")
+        .select("shingle", "id", "component", "size", "room"),
+        like=groups,
     )
     tallies = stored(
         viable.groupBy("shingle", "component")
@@ -246,13 +253,14 @@ def _with_hubs(groups: DataFrame, n_hubs: int) -> DataFrame:
             F.max("count").alias("n_largest"),
             (F.sum("count") - F.max("count")).alias("n_strays"),
         )
-        .where("n_strays > 0")
+        .where("n_strays > 0"),
+        like=viable,
     )
     is_stray, is_last_pass = F.col("component") != F.col("largest"), F.col("n_strays") <= n_hubs
     draw = F.xxhash64("id", F.lit(n_hubs)) / 2.0**64 + 0.5
     drawn = draw * F.when(is_stray, F.col("n_strays")).otherwise(F.col("n_largest")) <= n_hubs
     marks = F.when(is_last_pass, is_stray).otherwise(drawn).alias("is_hub"), is_last_pass.alias("is_last_pass")
-    return stored(viable.join(tallies, "shingle").select(*viable.columns, *marks))
+    return stored(viable.join(tallies, "shingle").select(*viable.columns, *marks), like=viable)
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
