@@ -15,8 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumecast.llm.frames import bind, text_or_empty, unused_name
-from plumecast.runtime import checkpointed
+from plumecast.llm.frames import bind, stored, text_or_empty, unused_name
 
 SEED_KINDS = ("email", "ip", "card", "phone")
 DISCOVERED = "identifier"
@@ -99,7 +98,7 @@ def with_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), *, t
     digest, spans = unused_name(docs, "digest"), unused_name(docs, "spans")
     rank = F.array_position(F.lit(list(_FORMATS)), F.col("kind"))
     in_order = F.sort_array(F.collect_list(F.struct(rank, F.struct("kind", "start", "end").alias("span"))))["span"]
-    per_text = checkpointed(found.groupBy(F.col("digest").alias(digest)).agg(in_order.alias(spans)))
+    per_text = stored(found.groupBy(F.col("digest").alias(digest)).agg(in_order.alias(spans)), like=mentions)
     joined = docs.withColumn(digest, _digest(text_or_empty(text_column))).join(per_text, digest, "left")
     return joined.withColumn("spans", F.coalesce(spans, F.array())).drop(digest, spans)
 
@@ -123,7 +122,7 @@ def find_mentions(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
     is_seed, in_text = F.col("kind") != DISCOVERED, Window.partitionBy("digest")
     seed_before = F.max(F.when(is_seed, F.col("end"))).over(in_text.orderBy("start")) > F.col("start")
     seed_after = F.min(F.when(is_seed, F.col("start"))).over(in_text.orderBy(F.desc("start"))) < F.col("end")
-    return checkpointed(
+    return stored(
         placed.withColumn("overlaps_seed", F.coalesce(seed_before | seed_after, F.lit(False)))
         .where(is_seed | ~F.col("overlaps_seed"))
         .select("digest", "kind", "start", "end", "instance", _patterns().alias("patterns"))
@@ -132,20 +131,21 @@ def find_mentions(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
 
 def score_graph(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> tuple[DataFrame, DataFrame]:
     """The trusted patterns and the trusted instances, seeds included, each with its ``confidence``."""
-    edges = checkpointed(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
+    edges = stored(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), like=mentions)
     seeds = mentions.where(F.col("kind") != DISCOVERED).select("instance", F.lit(1.0).alias("confidence"))
-    instances = checkpointed(seeds.distinct())
+    instances = stored(seeds.distinct(), like=mentions)
     patterns = instances.toDF("pattern", "confidence").limit(0)
     for _ in range(bootstrap.iterations):
-        patterns = checkpointed(
+        patterns = stored(
             edges.join(instances, "instance", "left")
             .groupBy("pattern")
             .agg((F.sum("confidence") / (F.count("*") + bootstrap.prior_misses)).alias("confidence"))
-            .where(F.col("confidence") >= bootstrap.min_confidence)
+            .where(F.col("confidence") >= bootstrap.min_confidence),
+            like=edges,
         )
         introduced = edges.join(patterns, "pattern").select("instance", "confidence")
         best = instances.union(introduced).groupBy("instance").agg(F.max("confidence").alias("confidence"))
-        instances = checkpointed(best)
+        instances = stored(best, like=edges)
     return patterns, instances
 
 
