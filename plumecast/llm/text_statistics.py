@@ -11,7 +11,7 @@ REPEAT_WINDOW = 5
 _RATIOS = {
     "symbols_per_word": ("n_symbols", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
-    "non_letter_share": ("n_non_letters", "word_chars"),
+    "unusual_sign_share": ("n_unusual_signs", "word_chars"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "distinct_word_share": ("n_distinct_words", "n_words"),
@@ -24,28 +24,32 @@ def text_counts(text: Column) -> Column:
     """A struct of long counts over a whole text, which must not be null. Words are split at ASCII white space.
 
     - ``n_words``, ``n_distinct_words`` and ``word_chars``, the code points in words;
-    - ``n_symbols`` (any of ``#*$%&|<>``), ``n_capitals`` and ``n_non_letters`` among those code points;
+    - ``n_symbols`` (any of ``#*$%&|<>``), ``n_capitals``, and ``n_unusual_signs``: all but letters, digits, full stops,
+      commas, hyphens and apostrophes;
     - ``n_lines`` that hold a word, and ``n_dup_lines``, those of them that equal an earlier line;
     - ``n_repeat_words``: words inside a five-word window that occurs more than once, its first occurrence included.
     """
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, hashes: Column, lines: Column) -> Column:
         named = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _words_in_repeated_windows(words),
+            "n_repeat_words": F.when(_may_repeat_a_window(hashes), _words_in_repeated_windows(words)).otherwise(0),
             "n_lines": F.size(lines),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_distinct_words": F.size(F.array_distinct(hashes)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]")),
+            "n_unusual_signs": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}\p{N}.,'’-]")),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
-    all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return bind(all_words, lambda words: bind(worded_lines, lambda lines: counts(words, lines)))
+    def from_words(words: Column) -> Column:
+        hashed = F.transform(words, lambda word: F.xxhash64(word))
+        worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+        return bind(hashed, lambda hashes: bind(worded_lines, lambda lines: counts(words, hashes, lines)))
+
+    return bind(F.regexp_extract_all(text, F.lit(WORD), 0), from_words)
 
 
 def text_features() -> dict[str, Column]:
@@ -54,15 +58,26 @@ def text_features() -> dict[str, Column]:
     return {**ratios, "n_words": F.col("n_words").cast("double")}
 
 
+def _may_repeat_a_window(hashes: Column) -> Column:
+    """A cheap test that most texts fail: equal windows have equal hashes, built here from runs of 2, 4 and 5 words."""
+
+    def joined(runs: Column, length: int, following: Column) -> Column:
+        later = F.slice(following, length + 1, F.size(following))
+        return F.zip_with(runs, later, lambda run, next_run: F.shiftleft(run, length).bitwiseXOR(next_run))
+
+    fours = bind(joined(hashes, 1, hashes), lambda twos: joined(twos, 2, twos))
+    n_windows = F.size(hashes) - REPEAT_WINDOW + 1
+    n_distinct = F.size(F.array_distinct(F.slice(joined(fours, 4, hashes), 1, F.greatest(n_windows, F.lit(0)))))
+    return n_distinct < n_windows
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
-        covered = bind(bind(F.sort_array(placed), _starts_of_repeats), _words_covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
-
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    all_windows = F.transform(starts, lambda at: F.concat_ws(" ", *(words[at + k] for k in range(REPEAT_WINDOW))))
-    return F.when(F.size(words) > REPEAT_WINDOW, bind(all_windows, count)).otherwise(0)
+    def window_at(start: Column) -> Column:
+        joined = F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
+        return F.struct(joined.alias("words"), start.alias("start"))
+
+    windows = F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), window_at)
+    return bind(bind(F.sort_array(windows), _starts_of_repeats), _words_covered)
 
 
 def _starts_of_repeats(ordered: Column) -> Column:
