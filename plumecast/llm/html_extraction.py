@@ -18,7 +18,7 @@ from plumecast.llm.dom import Tree, align, parse_page
 from plumecast.llm.frames import broadcast_if_small, stored, text_or_empty
 from plumecast.llm.page_regions import Slot, find_article
 from plumecast.llm.shingles import small_batches
-from plumecast.runtime import checkpointed, ship_library
+from plumecast.runtime import ship_library
 
 # One text among the varying ones of a slot is template if this many pages, and this share of the host's, have it there.
 MIN_CONSTANT_PAGES = 5
@@ -61,25 +61,28 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def induce_wrappers(parsed: DataFrame) -> DataFrame:
     """Per ``layout``: its ``content_nodes``, and the ``constants`` (hashes of texts) to leave out of them."""
-    layouts = checkpointed(parsed.groupBy("host", "layout", "tree").agg(F.count_distinct(_page()).alias("n_pages")))
+    n_pages = F.count_distinct(_page()).alias("n_pages")
+    layouts = stored(parsed.groupBy("host", "layout", "tree").agg(n_pages), like=parsed)
     commonest = F.max_by("tree", F.struct("n_pages", "layout")).alias("model")
-    hosts = checkpointed(layouts.groupBy("host").agg(commonest, F.sum("n_pages").alias("host_pages")))
-    nodes = checkpointed(
+    hosts = stored(layouts.groupBy("host").agg(commonest, F.sum("n_pages").alias("host_pages")), like=layouts)
+    nodes = stored(
         layouts.join(hosts, "host")
         .select("host", "layout", "host_pages", "tree", "model")
         .mapInArrow(_align_batches, "host long, layout long, host_pages long, places array<string>")
         .select("*", F.posexplode("places").alias("node", "place"))
-        .select("layout", "node", F.xxhash64("host", "place").alias("slot"), "host_pages")
+        .select("layout", "node", F.xxhash64("host", "place").alias("slot"), "host_pages"),
+        like=layouts,
     )
-    slots = checkpointed(_slot_statistics(parsed, nodes))
+    slots = stored(_slot_statistics(parsed, nodes), like=nodes)
 
     described = F.collect_list(F.struct("node", "constant_texts", F.struct(*Slot._fields).alias("slot")))
-    return (
+    return stored(
         nodes.join(slots, "slot")
         .groupBy("layout")
         .agg(described.alias("nodes"))
         .join(layouts.select("layout", "tree"), "layout")
-        .mapInArrow(_wrapper_batches, "layout long, content_nodes array<int>, constants array<long>")
+        .mapInArrow(_wrapper_batches, "layout long, content_nodes array<int>, constants array<long>"),
+        like=nodes,
     )
 
 
