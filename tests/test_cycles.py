@@ -22,6 +22,7 @@ from plumecast.plans import (
     selection,
     training,
 )
+from plumecast.sources.exports import read_parquet
 from plumecast.sources.model_store import ModelStore
 from plumecast.sources.run_log import RunLog
 from plumecast.sources.tables import table_path
@@ -59,7 +60,7 @@ def test_the_daily_cycle_reports_from_the_stores_that_it_wrote(spark, odd_dir, t
 
     tomorrow = REFRESH_DAY + timedelta(1)
     issued = tuples(found.where("forecast_1 IS NOT NULL"), "site_id", "pollutant", "forecast_1")
-    timeline = spark.read.parquet(f"{output}/reports/timeline").where(F.col("timeline_date") == tomorrow).dropna()
+    timeline = read_parquet(spark, f"{output}/reports/timeline").where(F.col("timeline_date") == tomorrow).dropna()
     assert issued and tuples(timeline, "site_id", "pollutant", "concentration") == issued
     assert (tomorrow, tomorrow) in tuples(found, "next_weather_date", "next_pollution_date")
     backfilled = forecasting.backfill_forecast_issues(spark, odd_dir, output)
@@ -153,7 +154,7 @@ def test_the_saved_model_that_validates_best_is_chosen(spark, small_dir, tmp_pat
 
     assert found.best_at_site.equals(found.groupby(["pollutant", "site_id"]).val_rmse.rank("dense") == 1)
     assert found.is_chosen.equals(found.groupby("pollutant").overall_val_rmse.rank("dense") == 1)
-    chosen = tuples(spark.read.parquet(f"{tmp_path}/reports/chosen_models"), "model_name")
+    chosen = tuples(read_parquet(spark, f"{tmp_path}/reports/chosen_models"), "model_name")
     assert [name for (name,) in chosen] == list(found[found.is_chosen].model_name.unique()) and len(chosen) == 2
     assert RunLog(spark, f"{tmp_path}/runs").runs().where("scores.smape_day_3 > 0").count() == 4
     with pytest.raises(KeyError, match="unknown"):

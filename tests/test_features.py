@@ -10,6 +10,7 @@ from plumecast.domain import MEASURES, POLLUTANTS
 from plumecast.operators import scaling
 from plumecast.operators.features import TRAIN, FeatureSpec, days_needed, examples, model_inputs, split_summary
 from plumecast.plans.features import fit_scalers
+from plumecast.sources.exports import read_parquet
 from plumecast.sources.model_store import read_published
 from plumecast.sources.tables import read_table
 from tests.support import table, tuples
@@ -101,7 +102,7 @@ def test_stored_scalers_restore_the_values_they_scaled(spark, small_dir, tmp_pat
     targets = {name for (name,) in tuples(listed.where("kind = 'target'"), "column_name")}
     assert targets == {name for spec in SPECS for name in spec.targets}
     rows = examples(read_table(spark, small_dir, "daily_history"), SPECS[:1]).withColumn("raw", F.col("features"))
-    stored = spark.read.parquet(str(tmp_path / "scalers"))
+    stored = read_parquet(spark, str(tmp_path / "scalers"))
     scaled = scaling.scaled_examples(rows).drop(*scaling.SCALER_COLUMNS).join(stored, ["site_id", "pollutant"])
     restored, raw = zip(*scaled.select(scaling.unstandardized("features", "feature"), "raw").collect(), strict=True)
     np.testing.assert_allclose(restored, raw, atol=1e-9)

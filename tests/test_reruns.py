@@ -8,6 +8,7 @@ import pytest
 
 from plumecast.plans import archive, archive_sql, feeds, forecasting, forecasting_sql, tracking, tracking_sql
 from plumecast.sources import layouts
+from plumecast.sources.exports import read_parquet
 from plumecast.sources.model_store import ModelStore, read_published
 from plumecast.sources.run_log import Run, RunLog
 from plumecast.sources.snapshots import Snapshot
@@ -32,7 +33,7 @@ def test_the_daily_run_can_be_finished_after_a_stop_and_repeated(spark, odd_dir,
     expected = run_sql(forecasting_sql.DAILY_FORECAST_REFRESH, odd_dir)
     for _ in range(2):
         assert_same_table(forecasting.daily_forecast_refresh(spark, odd_dir, str(tmp_path)), expected)
-    assert {(1, "NO2"), (3, "O3")} <= set(tuples(spark.read.parquet(f"{tmp_path}/reports/sites_without_forecast")))
+    assert {(1, "NO2"), (3, "O3")} <= set(tuples(read_parquet(spark, f"{tmp_path}/reports/sites_without_forecast")))
 
 
 def test_a_second_backfill_adds_nothing(spark, small_dir, tmp_path):
@@ -61,7 +62,7 @@ def test_ingesting_again_replaces_every_output(spark, odd_dir, tmp_path):
     combined = archive.ingest_archive(spark, odd_dir, str(tmp_path), pollutants=["O3"])
     assert "no2" not in combined.columns
     expected = run_sql(f"FROM ({archive_sql.ARCHIVE_STATION_DAYS}) WHERE pollutant = 'O3'", odd_dir)
-    assert_same_table(spark.read.parquet(f"{tmp_path}/by_station"), expected)
+    assert_same_table(read_parquet(spark, f"{tmp_path}/by_station"), expected)
 
 
 def test_the_run_log_keeps_earlier_runs_and_takes_each_run_once(spark, odd_dir, tmp_path):

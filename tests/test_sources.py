@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Observation
@@ -10,7 +11,15 @@ from plumecast.operators.columns import conform_columns
 from plumecast.operators.combine import stations_side_by_side
 from plumecast.operators.filters import drop_incomplete
 from plumecast.sources import measurement_responses, station_files, weather_responses
-from plumecast.sources.exports import read_csv, write_csv, write_report, write_wide_csv
+from plumecast.sources.exports import (
+    current_export,
+    read_csv,
+    read_parquet,
+    write_csv,
+    write_parquet,
+    write_report,
+    write_wide_csv,
+)
 from plumecast.sources.weather_archive import clean_weather
 from tests.support import table, tuples
 
@@ -89,6 +98,24 @@ def test_csv_keeps_every_digit_and_a_second_export_replaces_the_first(spark, tmp
         read_csv(spark, str(tmp_path / "out"), schema.replace("value", "other")).collect()
 
 
+def test_an_export_is_replaced_whole_or_not_at_all_and_nothing_is_deleted(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not part of the export")
+    first = write_parquet(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="stopped part-way"):
+        write_parquet(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped part-way')) AS id"), str(tmp_path))
+    assert tuples(read_parquet(spark, str(tmp_path))) == [(0,), (1,)]
+
+    write_parquet(first.selectExpr("id + 5 AS id"), str(tmp_path))
+    assert tuples(read_parquet(spark, str(tmp_path))) == [(5,), (6,)]
+    assert tuples(first) == [(0,), (1,)] and (tmp_path / "notes.txt").exists()
+
+
+def test_csv_from_another_tool_is_read_as_a_file_or_a_folder(spark, tmp_path):
+    (tmp_path / "days.csv").write_text("day,value\n2024-01-01,1.5\n")
+    for path in (tmp_path, tmp_path / "days.csv"):
+        assert tuples(read_csv(spark, str(path), "day date, value double")) == [(date(2024, 1, 1), 1.5)]
+
+
 def test_conforming_renames_orders_and_reports_absent_columns(spark):
     rows = table(spark, "extra int, temp int, id int", (0, 5, 1))
     conformed, absent = conform_columns(rows, "id bigint, temp_c double, wind double", {"temp": "temp_c"})
@@ -102,7 +129,8 @@ def test_each_site_gets_a_csv_table_with_a_column_for_every_listed_station(spark
     stations = table(spark, "stations", ("a", 1), ("B", 1), ('x,"y"', 1), ("C", 2))
     lines = stations_side_by_side(days, stations)
     write_wide_csv(lines, str(tmp_path), ["site_id", "pollutant"], "obs_date", "station_codes", "station_means")
-    assert [file.read_text() for file in sorted(tmp_path.glob("site_id=*/pollutant=O3/*.csv"))] == [
+    exported = Path(current_export(spark, str(tmp_path)))
+    assert [file.read_text() for file in sorted(exported.glob("site_id=*/pollutant=O3/*.csv"))] == [
         'obs_date,B,a,"x,""y"""\n2024-01-01,-2.0,,\n2024-01-02,,1.5,\n2024-01-03,,,\n',
         "obs_date,C\n2024-01-01,3.0\n",
     ]
