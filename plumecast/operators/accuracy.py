@@ -50,13 +50,22 @@ def _scorable(pairs: DataFrame) -> DataFrame:
 
 def scores(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the number of pairs with both values, their RMSE and their SMAPE as a fraction."""
-    groups = _scorable(pairs).groupBy(*keys)
-    return groups.agg(F.count("*").alias("n_pairs"), rmse().alias("rmse"), smape().alias("smape"))
+    return scores_of_parts(_scorable(pairs), keys)
+
+
+def scores_of_parts(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``scores`` in which a group without a complete pair keeps a row, so that it can replace a stored one."""
+    n_pairs = F.count(F.col("predicted") - F.col("actual")).alias("n_pairs")
+    return pairs.groupBy(*keys).agg(n_pairs, rmse().alias("rmse"), smape().alias("smape"))
+
+
+def _in_percent(fractions: DataFrame) -> DataFrame:
+    return fractions.withColumn("smape_pct", F.col("smape") * 100).drop("smape")
 
 
 def percent_scores(pairs: DataFrame, keys: Sequence[str] = (*SITE_SERIES, "horizon")) -> DataFrame:
     """``scores`` as monitoring shows them, with SMAPE in percent."""
-    return scores(pairs, keys).withColumn("smape_pct", F.col("smape") * 100).drop("smape")
+    return _in_percent(scores(pairs, keys))
 
 
 def mean_over_horizons(horizon_scores: DataFrame, keys: Sequence[str] = SITE_SERIES) -> DataFrame:
@@ -83,6 +92,12 @@ def pooled_scores(part_scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return part_scores.groupBy(*keys).agg(*named(_pooled()))
 
 
+def pooled_percent_scores(part_scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``percent_scores`` of larger groups, from their ``scores_of_parts``."""
+    groups = part_scores.where(F.col("n_pairs") > 0).groupBy(*keys)
+    return _in_percent(groups.agg(F.sum("n_pairs").alias("n_pairs"), *named(_pooled())))
+
+
 def named_scores(horizons: Sequence[Row]) -> dict[str, float]:
     """A run's scores by name, overall and per horizon, from one row per horizon with equally many pairs."""
     return {

@@ -115,7 +115,8 @@ def stream_measurement_ingest(
     """Stream landed station responses into a table of readings in which the latest answer wins."""
     job = _Job(spark, data_dir, output_dir, "measurements", pace)
     answered = job.table("readings", layouts.ANSWERED_READINGS)
-    job.run(maintenance.keep_answered_readings(job.stream("measurement_responses"), answered, job.folder))
+    rejected = job.table("rejected_responses", layouts.REJECTED_RESPONSES)
+    job.run(maintenance.keep_answered_readings(job.stream("measurement_responses"), answered, rejected))
     return answered.read().drop("entry_no")
 
 
@@ -125,8 +126,9 @@ def stream_monitor_accuracy(
     """Track the accuracy of the issued forecasts day by day, as observations and their corrections stream in."""
     job = _Job(spark, data_dir, output_dir, "accuracy", pace)
     actuals, scores = job.table("actuals", layouts.POLLUTION_ARRIVALS), job.table("scores", layouts.DAILY_SCORES)
+    by_cluster = job.table("by_cluster", layouts.CLUSTER_SCORES)
     forecasts = read_table(spark, data_dir, "forecast_history")
-    job.run(maintenance.keep_daily_scores(job.stream("feed_pollution"), forecasts, actuals, scores))
+    job.run(maintenance.keep_daily_scores(job.stream("feed_pollution"), forecasts, actuals, by_cluster, scores))
     return scores.read()
 
 

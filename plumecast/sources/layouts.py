@@ -36,6 +36,9 @@ ANSWERED_READINGS = Layout(
     "date(measured_at)",
     newest_by=ANSWER_ORDER,
 )
+REJECTED_RESPONSES = Layout(
+    f"response_id bigint, {_STATION_FIELDS}, request_date date, http_status int, problem string", ("response_id",)
+)
 ARRIVED_READINGS = Layout(f"{SCHEMAS['hourly_readings']}, obs_date date", (), "obs_date", clustered_by=STATION_SERIES)
 STATION_SERVICE_DAYS = Layout(
     f"{_STATION_FIELDS}, {_DAILY_MEAN_FIELDS}", (*STATION_SERIES, "obs_date"), "obs_date", _WEEK, clustered_by=SITE
@@ -59,3 +62,9 @@ DAILY_SCORES = Layout(
     "target_date",
     POLLUTION_ARRIVALS.period_days,
 )
+CLUSTER_SCORES = Layout(
+    "site_cluster int, pollutant string, horizon int, target_date date, n_pairs bigint, rmse double, smape double",
+    ("site_cluster", *DAILY_SCORES.keys),
+    "target_date",
+    POLLUTION_ARRIVALS.period_days,
+)

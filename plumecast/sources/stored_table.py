@@ -93,14 +93,15 @@ class StoredTable:
         """The current rows of the periods that hold these days."""
         return self.read(self.layout.periods_of_days(days))
 
-    def read_matching(self, wanted: DataFrame, periods: Collection[date] | None = None) -> DataFrame:
-        """The current rows that agree with a row of ``wanted`` in all its columns.
-
-        Only the clusters of those rows are read, in the given ``periods`` or else in the rows' own.
-        """
+    def read_clusters(self, wanted: DataFrame, periods: Collection[date] | None = None) -> DataFrame:
+        """The current rows of the clusters that ``wanted`` rows fall in, in the given ``periods`` or else their own."""
         own_periods = F.collect_set(self.layout.period()) if periods is None else F.lit(None)
         clusters, own_periods = wanted.agg(F.collect_set(self.layout.cluster()), own_periods).first()
-        rows = self._rows(self._latest(), own_periods if periods is None else periods, clusters)
+        return self._rows(self._latest(), own_periods if periods is None else periods, clusters)
+
+    def read_matching(self, wanted: DataFrame, periods: Collection[date] | None = None) -> DataFrame:
+        """The rows of ``read_clusters`` that agree with a row of ``wanted`` in all its columns."""
+        rows = self.read_clusters(wanted, periods)
         return rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)
 
     def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None) -> set[date]:

@@ -8,12 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from plumecast.domain import STATION_SERIES
 from plumecast.functions.times import service_date
-from plumecast.operators.accuracy import match_actuals, percent_scores
+from plumecast.operators.accuracy import match_actuals, pooled_percent_scores, scores_of_parts
 from plumecast.operators.columns import by_pollutant
 from plumecast.operators.readings import pooled_means, station_days
 from plumecast.runtime import cached
 from plumecast.sources import measurement_responses, station_files
-from plumecast.sources.exports import write_report
 from plumecast.sources.stored_table import StoredTable
 
 
@@ -81,25 +80,31 @@ def keep_station_days(
     return files.writeStream.foreachBatch(apply)
 
 
-def keep_answered_readings(responses: DataFrame, table: StoredTable, output_dir: str) -> DataStreamWriter:
-    """Keep the latest answer for every reading, and set each batch's unusable responses aside in a report."""
+def keep_answered_readings(responses: DataFrame, table: StoredTable, rejected: StoredTable) -> DataStreamWriter:
+    """Keep the latest answer for every reading, and set unusable responses aside in ``rejected``."""
 
-    def apply(entries: DataFrame, batch_id: int) -> None:
-        write_report(measurement_responses.problems(entries), output_dir, f"rejected_responses/batch={batch_id}")
+    def apply(entries: DataFrame, _: int) -> None:
+        rejected.upsert(measurement_responses.problems(entries))
         table.upsert(measurement_responses.timed_readings(entries))
 
     return on_each_batch(measurement_responses.parse_entries(responses), apply)
 
 
 def keep_daily_scores(
-    pollution: DataFrame, forecasts: DataFrame, actuals: StoredTable, scores: StoredTable
+    pollution: DataFrame, forecasts: DataFrame, actuals: StoredTable, by_cluster: StoredTable, scores: StoredTable
 ) -> DataStreamWriter:
-    """Keep the accuracy of ``forecasts`` per target day, scoring again the periods whose observations changed."""
+    """Keep the accuracy of ``forecasts`` per target day over all sites.
+
+    A batch scores again only the clusters of sites that it touches. The totals are pooled from ``by_cluster``, whose
+    rows per day are bounded by the number of clusters, however many sites there are.
+    """
 
     def apply(rows: DataFrame, _: int) -> None:
         periods = actuals.upsert(rows)
         due = forecasts.where(scores.layout.within(periods))
-        pairs = match_actuals(due, by_pollutant(actuals.read(periods)))
-        scores.rewrite(periods, lambda _: percent_scores(pairs, scores.layout.keys))
+        pairs = match_actuals(due, by_pollutant(actuals.read_clusters(rows, periods)))
+        pairs = pairs.withColumn("site_cluster", actuals.layout.cluster())
+        by_cluster.upsert(scores_of_parts(pairs, by_cluster.layout.keys))
+        scores.rewrite(periods, lambda _: pooled_percent_scores(by_cluster.read(periods), scores.layout.keys))
 
-    return pollution.writeStream.foreachBatch(apply)
+    return on_each_batch(pollution, apply)

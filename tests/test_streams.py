@@ -7,9 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from plumecast.plans import archive_sql, forecasting_sql, monitoring_sql, readings_sql, streams, streams_sql
+from plumecast.plans import archive_sql, feeds_sql, forecasting_sql, monitoring_sql, readings_sql, streams, streams_sql
 from plumecast.plans.streams import Pace
+from plumecast.sources import layouts
 from plumecast.sources.snapshots import Snapshot
+from plumecast.sources.stored_table import StoredTable
 from plumecast.sources.tables import SCHEMAS, table_path
 from tests.support import assert_same_table, run_sql, tuples, write_table
 
@@ -68,3 +70,26 @@ def test_corrections_revise_and_withdraw_forecasts_up_to_a_year_later(spark, sma
     after = streams.stream_forecast_refresh(spark, str(data), output)
     assert after.count() < before.count() and not after.exceptAll(before).isEmpty()
     assert_same_table(after, run_sql(forecasting_sql.LIVE_FORECASTS, str(data)))
+
+
+def test_a_correction_is_scored_again_only_in_its_cluster_and_a_blank_withdraws_its_pair(spark, tmp_path):
+    data, output, day = tmp_path / "data", tmp_path / "output", date(2025, 9, 2)
+    issued = [(site, "NO2", date(2025, 9, 1), day, 30.0) for site in range(100)]
+    write_table(data, "forecast_history", [*issued, (7, "O3", date(2025, 9, 1), day, 30.0)])
+    write_table(data, "feed_pollution", [(site, site, day, 30.0, 10.0) for site in range(100)])
+    before = streams.stream_monitor_accuracy(spark, str(data), str(output))
+    assert tuples(before) == [("NO2", 1, day, 100, 0.0, 0.0), ("O3", 1, day, 1, 20.0, 100.0)]
+
+    write_table(data, "feed_pollution", [(100, 7, day, 10.0, None)], "correction")
+    assert tuples(streams.stream_monitor_accuracy(spark, str(data), str(output))) == [("NO2", 1, day, 100, 2.0, 1.0)]
+    (second_layer,) = output.glob("streams/accuracy/by_cluster/data/00000002-*/*/*.parquet")
+    assert sorted(pq.ParquetFile(second_layer).read()["n_pairs"].to_pylist()) == [0, 1]
+
+
+def test_unusable_responses_are_set_aside_once_however_often_they_arrive(spark, odd_dir, tmp_path):
+    for delivery in ("first", "again"):
+        responses = pq.read_table(table_path(odd_dir, "measurement_responses"))
+        write_table(tmp_path, "measurement_responses", responses, delivery)
+    streams.stream_measurement_ingest(spark, str(tmp_path), str(tmp_path), pace=Pace(files_per_batch=1))
+    rejected = StoredTable(spark, f"{tmp_path}/streams/measurements/rejected_responses", layouts.REJECTED_RESPONSES)
+    assert_same_table(rejected.read(), run_sql(feeds_sql.MEASUREMENT_RESPONSE_PROBLEMS, odd_dir))
