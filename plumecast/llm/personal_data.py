@@ -1,14 +1,15 @@
 """Personal data in texts: fixed formats first, then other identifiers by bootstrapping (Brin, 1998; Riloff, 1999).
 
-Email addresses, IP addresses, card numbers and phone numbers are found by format and serve as seeds. The words around
-a mention are its *patterns*, and its text is its *instance*. Patterns and instances form a graph that is scored in
-turns: a pattern by the confidence of the distinct instances it has been seen with, an instance by its best pattern.
-A token that looks like an identifier and that a trusted pattern has introduced is reported wherever it occurs.
+Email addresses, IP addresses, card numbers and phone numbers are found by format and serve as seeds, as do identifiers
+that follow a *cue* such as "passport no". The words around a mention are its *patterns*, and its text is its
+*instance*. Patterns and instances form a graph that is scored in turns: a pattern by the confidence of the distinct
+instances it has been seen with, an instance by its best pattern. A token that looks like an identifier and that a cue
+or a trusted pattern has introduced is reported wherever it occurs.
 
 Everything is DataFrame operations. Equal texts are handled as one, and only mentions are shuffled.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,6 +21,11 @@ from plumecast.llm.frames import bind, stored, text_or_empty, unused_name
 SEED_KINDS = ("email", "ip", "card", "phone")
 DISCOVERED = "identifier"
 
+# Words that announce a credential or a personal number, and the things that are numbered with "number", "no" or "id".
+_CREDENTIALS = ("password", "passwd", "passcode", "secret", "token", "apikey", "api key", "access key", "secret key")
+_NUMBERED = ("account", "customer", "insurance", "passport", "patient", "security", "tax")
+CUES = (*_CREDENTIALS, "iban", "ssn", *(f"{thing} {word}" for thing in _NUMBERED for word in ("number", "no", "id")))
+
 _CONTEXT_CHARS = 64
 _MIN_IDENTIFIER_CHARS = 6
 
@@ -29,12 +35,15 @@ class Bootstrap:
     """A pattern is trusted once the mean confidence of its instances reaches ``min_confidence``.
 
     The mean includes ``prior_misses`` imagined instances of confidence 0, so a pattern needs several to be trusted.
-    Seeds have confidence 1 and discoveries less, which stops the patterns from drifting over the ``iterations``.
+    Seeds of a fixed format have confidence 1, those after one of the ``cues`` (of one or two words) ``cue_confidence``,
+    and discoveries less than what they follow from. That stops the patterns from drifting over the ``iterations``.
     """
 
     iterations: int = 3
     min_confidence: float = 0.75
     prior_misses: int = 2
+    cues: Sequence[str] = CUES
+    cue_confidence: float = 0.9
 
 
 class _Format(NamedTuple):
@@ -132,8 +141,7 @@ def find_mentions(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
 def score_graph(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> tuple[DataFrame, DataFrame]:
     """The trusted patterns and the trusted instances, seeds included, each with its ``confidence``."""
     edges = stored(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), like=mentions)
-    seeds = mentions.where(F.col("kind") != DISCOVERED).select("instance", F.lit(1.0).alias("confidence"))
-    instances = stored(seeds.distinct(), like=mentions)
+    instances = stored(_most_confident(_seeds(mentions, bootstrap)), like=mentions)
     patterns = instances.toDF("pattern", "confidence").limit(0)
     for _ in range(bootstrap.iterations):
         patterns = stored(
@@ -144,11 +152,21 @@ def score_graph(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> tupl
             like=edges,
         )
         introduced = edges.join(patterns, "pattern").select("instance", "confidence")
-        best = instances.union(introduced).groupBy("instance").agg(F.max("confidence").alias("confidence"))
-        instances = stored(best, like=edges)
+        instances = stored(_most_confident(instances.union(introduced)), like=edges)
     return patterns, instances
 
 
+def _seeds(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    cue_patterns = F.lit([f"{cue.lower()} _" for cue in bootstrap.cues]).cast("array<string>")
+    follows_cue = F.arrays_overlap("patterns", cue_patterns)
+    confidence = F.when(F.col("kind") != DISCOVERED, 1.0).when(follows_cue, bootstrap.cue_confidence)
+    return mentions.select("instance", confidence.alias("confidence")).where(F.col("confidence").isNotNull())
+
+
+def _most_confident(instances: DataFrame) -> DataFrame:
+    return instances.groupBy("instance").agg(F.max("confidence").alias("confidence"))
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 

@@ -73,3 +73,14 @@ def test_patterns_discover_identifiers_over_several_iterations(spark):
     patterns, instances = score_graph(find_mentions(docs), Bootstrap(iterations=1))
     assert tuples(patterns, "pattern") == [("contact _",)]
     assert instances.where("confidence < 1").count() == 30
+
+
+def test_identifiers_after_a_cue_are_seeds_that_induce_patterns_of_their_own(spark):
+    texts = [f'{prose(n, 3)} API_KEY = "k{n:07}"\nbearer k{n:07}' for n in range(40)]
+    probes = ["bearer zz99zz99", "Passport no.: X1234567", "a token gesture", "token\n20240101", "page 1234567"]
+    docs = documents(spark, list(enumerate(probes + texts)))
+
+    spans = dict(tuples(with_personal_data(docs).where(f"doc_id < {len(probes)}"), "doc_id", "spans"))
+
+    assert spans == {0: [("identifier", 7, 15)], 1: [("identifier", 14, 22)], 2: [], 3: [], 4: []}
+    assert score_graph(find_mentions(docs), Bootstrap(iterations=1, cues=()))[1].isEmpty()
