@@ -1,7 +1,7 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns they were given. Nulls, repeated rows and empty tables are handled as each operator describes.
+the columns they were given, whatever their names. Texts of any length are read whole, and no rows give no rows.
 
     spark-submit corpus_pipeline.py DATA_DIR SHARDS_DIR
 """
@@ -19,27 +19,42 @@ from plumecast.runtime import open_session, output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the base checks or the rules learned from ``labels``."""
+    """Drop the documents that fail the base checks or the rules learned from ``labels``.
+
+    Null and empty texts fail. Each row is judged on its own text, so repeats and rows without an id need no exception.
+    """
     return drop_poor_documents(docs, learn_quality_rules(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near copies: five-word shingles, and a similarity of 0.8 or more."""
+    """Keep one document of each class of near copies: five-word shingles, and a similarity of 0.8 or more.
+
+    The smallest id stays, once even if its row is repeated. Texts without words and rows without an id match nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of ``benchmark``."""
+    """Drop the documents that hold an item of ``benchmark``.
+
+    Null and empty texts stay. Rows that share an id, null included, stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it: not at all, once or twice."""
+    """Return each document as often as the mix takes it: not at all, once or twice.
+
+    Texts without words are never taken, and null is a source like any other. Repeated rows are taken together.
+    """
     return standard_mix(docs).documents(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``."""
+    """Add each row's ``shard`` and ``slot``, replacing columns of those names.
+
+    The id alone decides the shard. Rows that share an id, null included, each get a slot of their own.
+    """
     return assign_shards(docs, [1] * N_SHARDS)
 
 
