@@ -16,6 +16,7 @@ from plumecast.llm.quality import judge_quality, learn_quality_rules
 from plumecast.llm.sharding import assign_shards, rendezvous_shard
 from plumecast.llm.token_counts import TokenCounter, with_token_counts
 from plumecast.runtime import output_folder
+from plumecast.sources.files import Location
 from plumecast.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -23,11 +24,23 @@ BUDGET_SHARE = 1.5
 N_SHARDS = 40
 
 _RECORD_OVERHEAD_BYTES = 16
+_MIN_TASK_BYTES = 2**20
+_MAX_DEALT_BYTES = 128 * 2**20
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark`` and ``pages``, with all the columns it has."""
-    return spark.read.parquet(table_path(folder, name))
+    """One of ``documents``, ``labels``, ``benchmark`` and ``pages``, with all the columns it has.
+
+    A small file is a single row group, which only one task can read. Work on texts is heavy per row, so a table of too
+    few such files is dealt out over the cores.
+    """
+    rows = spark.read.parquet(table_path(folder, name))
+    files, cores = rows.inputFiles(), spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    size = Location(spark, table_path(folder, name)).size()
+    n_tasks = min(size // _MIN_TASK_BYTES, cores)
+    return rows.repartition(n_tasks) if n_tasks > 2 * len(files) and size <= _MAX_DEALT_BYTES else rows
 
 
 def standard_mix(docs: DataFrame, budget_share: float = BUDGET_SHARE, seed: int = 0) -> mixing.Mix:

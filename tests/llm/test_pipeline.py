@@ -56,6 +56,15 @@ def test_ids_select_the_same_rows_by_broadcast_and_by_shuffle(spark, monkeypatch
     assert (tuples(chosen), tuples(frames.without_ids(rows, "id", listed))) == (ids[::2], ids[1::2])
 
 
+def test_a_table_of_too_few_files_is_dealt_out_with_all_its_rows(spark, small_dir, monkeypatch):
+    as_stored = jobs.read_corpus_table(spark, small_dir, "documents")
+    monkeypatch.setattr(jobs, "_MIN_TASK_BYTES", 1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 5)
+    dealt = jobs.read_corpus_table(spark, small_dir, "documents")
+    assert [rows.rdd.getNumPartitions() for rows in (as_stored, dealt)] == [1, 5]
+    assert tuples(dealt) == tuples(as_stored)
+
+
 def test_settings_are_command_line_options():
     arguments = build_parser(jobs_in(jobs)).parse_args(["near_duplicates", "/data", "--percent", "90"])
     assert (arguments.job, arguments.shingle_words, arguments.percent) == (jobs.near_duplicates, 4, 90)
