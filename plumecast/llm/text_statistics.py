@@ -1,5 +1,8 @@
 """Counts that describe a text, and the ratios that quality rules are written in. All are Spark expressions."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,7 +39,7 @@ def text_counts(text: Column) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(_may_repeat_a_window(hashes), _words_in_repeated_windows(words)).otherwise(0),
+            "n_repeat_words": bind(_window_hashes(hashes), partial(_words_in_repeated_windows, words)),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(hashes)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
@@ -58,35 +61,39 @@ def text_features() -> dict[str, Column]:
     return {**ratios, "n_words": F.col("n_words").cast("double")}
 
 
-def _may_repeat_a_window(hashes: Column) -> Column:
-    """A cheap test that most texts fail: equal windows have equal hashes, built here from runs of 2, 4 and 5 words."""
+def _window_hashes(hashes: Column) -> Column:
+    """A hash of every window in text order, built from the hashes of runs of 1, 2 and 4 words."""
 
     def joined(runs: Column, length: int, following: Column) -> Column:
         later = F.slice(following, length + 1, F.size(following))
         return F.zip_with(runs, later, lambda run, next_run: F.shiftleft(run, length).bitwiseXOR(next_run))
 
     fours = bind(joined(hashes, 1, hashes), lambda twos: joined(twos, 2, twos))
-    n_windows = F.size(hashes) - REPEAT_WINDOW + 1
-    n_distinct = F.size(F.array_distinct(F.slice(joined(fours, 4, hashes), 1, F.greatest(n_windows, F.lit(0)))))
-    return n_distinct < n_windows
+    return F.slice(joined(fours, 4, hashes), 1, F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0)))
+
 
+def _words_in_repeated_windows(words: Column, window_hashes: Column) -> Column:
+    """Most texts repeat no hash. In the others, only the windows with a repeated hash are compared word for word."""
 
-def _words_in_repeated_windows(words: Column) -> Column:
-    def window_at(start: Column) -> Column:
-        joined = F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
-        return F.struct(joined.alias("words"), start.alias("start"))
+    def window_of(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)).alias("words"), start.alias("start"))
 
-    windows = F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), window_at)
-    return bind(bind(F.sort_array(windows), _starts_of_repeats), _words_covered)
+    # Half of the hash and the start share one number, which sorts much faster than a struct.
+    packed = F.transform(window_hashes, lambda hashed, index: F.shiftleft(hashed, 32).bitwiseOR(index + 1))
+    suspects = F.transform(_with_twins(packed, lambda number: F.shiftright(number, 32)), window_of)
+    starts = F.sort_array(_with_twins(suspects, lambda window: window["words"])["start"])
+    repeats_a_hash = F.size(F.array_distinct(window_hashes)) < F.size(window_hashes)
+    return F.when(repeats_a_hash, bind(starts, _words_covered)).otherwise(0)
 
 
-def _starts_of_repeats(ordered: Column) -> Column:
-    """Equal windows are neighbours once they are sorted."""
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, a leading part of them, with another. Sorting makes such items neighbours."""
 
-    def has_twin(window: Column, rank: Column) -> Column:
-        return window["words"].isin(F.get(ordered, rank - 1)["words"], F.get(ordered, rank + 1)["words"])
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, rank: key(item).isin([key(F.get(ordered, rank + to)) for to in (-1, 1)]))
 
-    return F.sort_array(F.filter(ordered, has_twin)["start"])
+    return bind(F.sort_array(items), twins)
 
 
 def _words_covered(starts: Column) -> Column:
