@@ -1,18 +1,16 @@
 """Tables for people and other tools: headed CSV, Parquet and operational reports.
 
-An export is written to a new folder below its path and then published. A rerun thus replaces the earlier export whole
-or not at all, and deletes nothing. ``current_export`` names the folder to read.
+An export is a plain folder of files at the path given. A rerun replaces them, so the folder always holds one copy.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumecast.functions import named
-from plumecast.sources.files import Location
-from plumecast.sources.snapshots import Snapshot
+from plumecast.sources.staging import export_reader, replace_export
 from plumecast.sources.tables import without_nan
 
 log = logging.getLogger(__name__)
@@ -20,20 +18,6 @@ log = logging.getLogger(__name__)
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def current_export(spark: SparkSession, path: str) -> str:
-    """The folder of the export that was last published at ``path``. For files of any other origin, ``path`` itself."""
-    published = Snapshot.latest(spark, path).content if Location(spark, path).is_folder() else {}
-    return f"{path}/{published['folder']}" if published else path
-
-
-def _export(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
-    snapshot = Snapshot.latest(spark, path)
-    folder = snapshot.new_folder()
-    write(f"{path}/{folder}")
-    snapshot.publish_next({"folder": folder})
-    return f"{path}/{folder}"
-
-
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of headed CSV files with ISO dates and empty cells for missing values."""
     return without_nan(rows).write.format("csv").options(**_CSV_OPTIONS)
@@ -41,7 +25,7 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export a table as headed CSV files."""
-    _export(rows.sparkSession, path, csv_writer(rows).save)
+    replace_export(rows.sparkSession, path, csv_writer(rows).save)
 
 
 def write_wide_csv(rows: DataFrame, path: str, tables: Sequence[str], label: str, names: str, values: str) -> None:
@@ -60,30 +44,35 @@ def write_wide_csv(rows: DataFrame, path: str, tables: Sequence[str], label: str
     lines = rows.withColumn("lines", F.when(is_first, F.array(header, line)).otherwise(F.array(line)))
     # Each line is already CSV, so the writer is told of a separator and a quote that never occur.
     writer = lines.select(*tables, F.explode("lines")).write.partitionBy(*tables)
-    _export(rows.sparkSession, path, writer.options(sep="\x01", quote="\x02", ignoreTrailingWhiteSpace=False).csv)
+    writer = writer.options(sep="\x01", quote="\x02", ignoreTrailingWhiteSpace=False)
+    replace_export(rows.sparkSession, path, writer.csv)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read headed CSV. A header or cell that does not fit the declared schema is an error, not a silent null."""
-    reader = spark.read.schema(schema).options(**_CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
-    return without_nan(reader.csv(current_export(spark, path)))
+    reader = export_reader(spark, path).schema(schema).options(**_CSV_OPTIONS, enforceSchema=False, mode="FAILFAST")
+    return without_nan(reader.csv(path))
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Export a table and return it as read from its files, so that later steps do not compute it again."""
-    folder = _export(rows.sparkSession, path, rows.write.parquet)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Export a table and return it as read from its files, so that later steps do not compute it again.
+
+    The result is good until the next export to the same path.
+    """
+    replace_export(rows.sparkSession, path, rows.write.parquet)
+    return export_reader(rows.sparkSession, path).schema(rows.schema).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """The table or report that was last exported to ``path``."""
-    return spark.read.parquet(current_export(spark, path))
+    return export_reader(spark, path).parquet(path)
 
 
 def write_report(rows: DataFrame, output_dir: str, name: str, **totals: Column) -> dict[str, int]:
     """Write ``<output_dir>/reports/<name>``, and log and return its row count and any other ``totals``."""
     observation = Observation()
     observed = rows.observe(observation, *named({"rows": F.count("*"), **totals}))
-    folder = _export(rows.sparkSession, f"{output_dir}/reports/{name}", observed.write.parquet)
+    folder = f"{output_dir}/reports/{name}"
+    replace_export(rows.sparkSession, folder, observed.write.parquet)
     log.info("%s: %s, listed in %s", name, observation.get, folder)
     return observation.get

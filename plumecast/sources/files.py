@@ -1,5 +1,6 @@
 """Small files and folder listings on whichever file system Spark is configured to reach."""
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,25 @@ class Location:
         """The absolute path, with its scheme."""
         return self._system.makeQualified(self._path).toUri().toString()
 
+    @property
+    def path(self) -> str:
+        """The absolute path as Spark's readers and writers take it, without escapes."""
+        return self._system.makeQualified(self._path).toString()
+
+    def child(self, name: str) -> "Location":
+        """An entry of this folder."""
+        return self._moved(self._path.suffix(f"/{name}"))
+
+    def beside(self, label: str) -> "Location":
+        """``_<name>.<label>`` in the same folder as this path. Readers of that folder pass over such names."""
+        absolute = self._system.makeQualified(self._path)
+        return self._moved(self._jvm.org.apache.hadoop.fs.Path(absolute.getParent(), f"_{absolute.getName()}.{label}"))
+
+    def _moved(self, path: object) -> "Location":
+        other = copy.copy(self)
+        other._path = path
+        return other
+
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path)
@@ -40,6 +60,14 @@ class Location:
         """Remove a file or folder that the caller has made."""
         self._system.delete(self._path, True)
 
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. An existing target is refused."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def read(self) -> bytes:
         """The content of this file."""
         stream = self._system.open(self._path)
