@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from plumecast.sources.exports import write_report
 from plumecast.sources.model_store import ServedModels, read_published
 from plumecast.sources.stored_table import StoredTable
 from plumecast.sources.stores import Stores
-from plumecast.sources.tables import SCHEMAS, empty_table
+from plumecast.sources.tables import SCHEMAS, empty_table, has_table, read_table
 from plumecast.sources.training_input import TrainingInput
 
 
@@ -33,16 +34,16 @@ def _inputs_on(as_of: date, feeds: Sequence[DataFrame], models: Sequence[Forecas
     return _inputs(daily, models).where(F.col("obs_date") == as_of)
 
 
-def _report_left_out(feeds: Sequence[DataFrame], served: DataFrame, output_dir: str, name: str) -> None:
-    weather, pollution = (feed.select("site_id") for feed in feeds)
-    write_report(series_left_out(weather.union(pollution), served), output_dir, name)
+def _report_left_out(with_sites: Sequence[DataFrame], served: DataFrame, output_dir: str, name: str) -> None:
+    sites = reduce(DataFrame.union, (rows.select("site_id") for rows in with_sites))
+    write_report(series_left_out(sites, served), output_dir, name)
 
 
-def _issue(issues: DataFrame, history: StoredTable, feeds: Sequence[DataFrame], output_dir: str) -> None:
+def _issue(issues: DataFrame, history: StoredTable, with_sites: Sequence[DataFrame], output_dir: str) -> None:
     """A site that issues anything on a day withdraws all that it had issued on that day."""
     steps = [
         lambda: history.upsert(issues, withdrawn=history.read_matching(issues.select("site_id", "date_predicted"))),
-        lambda: _report_left_out(feeds, issues, output_dir, "sites_without_forecast"),
+        lambda: _report_left_out(with_sites, issues, output_dir, "sites_without_forecast"),
     ]
     concurrently(history.spark, steps)
 
@@ -58,16 +59,18 @@ def daily_forecast_refresh(
     """The daily run: refresh both stores, forecast from them, and return the history with the day's issue replaced.
 
     The stores are ``weather``, ``pollution`` and ``forecasts`` in ``output_dir``. Each step is all or nothing and can
-    be repeated, so a run that stopped anywhere is finished by running it again.
+    be repeated, so a run that stopped anywhere is finished by running it again. Only the periods that the
+    features need are read. A site without a forecast is reported if it has a row in them or is in ``stations``.
     """
     models = served.load(spark, data_dir)
     live = LiveStores(spark, data_dir, output_dir)
     stores = live.refresh()
     needed = days_needed([model.spec for model in models], as_of)
-    inputs = _inputs_on(as_of, [store.read_days(needed) for store in stores], models)
+    feeds = [store.read_days(needed) for store in stores]
     history = Stores(spark, data_dir, live.output_dir).open("forecasts")
-    issues = checkpointed(forecast_rows(forecast(inputs, models)))
-    _issue(issues, history, [store.read() for store in stores], live.output_dir)
+    issues = checkpointed(forecast_rows(forecast(_inputs_on(as_of, feeds, models), models)))
+    listed = [read_table(spark, data_dir, "stations")] if has_table(spark, data_dir, "stations") else []
+    _issue(issues, history, feeds + listed, live.output_dir)
     return history.read()
 
 

@@ -1,15 +1,16 @@
 """Parquet tables that are revised in place, at a cost that follows the size of the update and not that of the table.
 
-Rows lie in periods of time. An update adds a small *layer* to each period that it touches, and readers take the newest
-row of every key. When a period has many layers the small ones are folded into one, and into the first layer once they
-have grown to half its size.
+Rows lie in periods of time. A period is a *base* layer and the small layers that updates have added to it. It is read
+as its base, less the keys of the later layers, plus those layers, so the base is scanned but never shuffled. When a
+period has many layers the small ones are folded into one, and into the base once they have grown to half its size.
 """
 
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.operators.revisions import keep_last
@@ -21,9 +22,18 @@ _EPOCH = date(1970, 1, 1)
 _PERIOD_PREFIX = "period="
 _MAX_LAYERS = 8
 _N_CLUSTERS = 4096
+_MAX_BROADCAST_KEYS = 500_000
 
-# The folders of each period's layers, oldest first.
-type Layers = dict[date, list[str]]
+
+class Layer(NamedTuple):
+    """A folder of one period's rows. ``max_rows`` counts all that its update wrote, to this period and to others."""
+
+    folder: str
+    max_rows: int
+
+
+# Each period's layers, oldest first.
+type Layers = dict[date, list[Layer]]
 
 
 @dataclass(frozen=True)
@@ -117,7 +127,7 @@ class StoredTable:
             changes = changes.union(self._as_layer(self._rows(snapshot, None), 0))
         added = self._write(snapshot, self._newest(changes))
         layers = _layers_of(snapshot)
-        layers |= {period: layers.get(period, []) + folders for period, folders in added.items()}
+        layers |= {period: layers.get(period, []) + own for period, own in added.items()}
         self._publish(snapshot, self._compacted(snapshot, layers))
         return set(added)
 
@@ -135,15 +145,15 @@ class StoredTable:
         periods = set(written) if periods is None else periods
         if not written.keys() <= periods:
             raise ValueError(f"rows outside the periods being rewritten: {sorted(written.keys() - periods)}")
-        kept = {period: folders for period, folders in _layers_of(snapshot).items() if period not in periods}
+        kept = {period: own for period, own in _layers_of(snapshot).items() if period not in periods}
         self._publish(snapshot, kept | written)
         return periods
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current state no longer uses. They can be deleted while no job is running."""
-        current = {folder for folders in _layers_of(self._latest()).values() for folder in folders}
-        updates = (self._layers_in(f"data/{name}") for name in self._at("data").names())
-        return [f"{self.path}/{folder}" for layers in updates for (folder,) in layers.values() if folder not in current]
+        current = _folders(_layers_of(self._latest()))
+        updates = (self._period_folders(f"data/{name}").values() for name in self._at("data").names())
+        return [f"{self.path}/{folder}" for folders in updates for folder in folders if folder not in current]
 
     def _latest(self) -> Snapshot:
         return Snapshot.latest(self.spark, self.path)
@@ -163,9 +173,9 @@ class StoredTable:
         keys = self.layout.keys
         return keep_last(layered, keys, [*self.layout.newest_by, "_revision"]) if keys else layered
 
-    def _scan(self, layers: Iterable[list[str]], clusters: Sequence[int] | None = None) -> DataFrame:
+    def _scan(self, layers: Iterable[list[Layer]], clusters: Sequence[int] | None = None) -> DataFrame:
         schema = f"{self.layout.schema}, _revision bigint, _cluster int"
-        paths = [f"{self.path}/{folder}" for folders in layers for folder in folders]
+        paths = [f"{self.path}/{layer.folder}" for own in layers for layer in own]
         if not paths or clusters == []:
             return empty_table(self.spark, schema)
         rows = self.spark.read.schema(schema).parquet(*paths)
@@ -177,40 +187,57 @@ class StoredTable:
         if snapshot.number == 0 and self.seed is not None:
             rows = self._conformed(self.seed)
             return rows if periods is None else rows.where(self.layout.within(periods))
-        layers = [folders for period, folders in _layers_of(snapshot).items() if periods is None or period in periods]
-        settled = self._scan((folders for folders in layers if len(folders) == 1), clusters)
-        revised = self._newest(self._scan((folders for folders in layers if len(folders) > 1), clusters))
-        return settled.union(revised).where("_revision % 2 = 1").drop("_revision", "_cluster")
+        layers = [own for period, own in _layers_of(snapshot).items() if periods is None or period in periods]
+        patched, rewritten = _by_size_of_changes([own for own in layers if len(own) > 1])
+        rows = self._scan((own for own in layers if len(own) == 1), clusters)
+        if patched:
+            rows = rows.union(self._patched(patched, clusters))
+        if rewritten:
+            rows = rows.union(self._newest(self._scan(rewritten, clusters)))
+        return rows.where("_revision % 2 = 1").drop("_revision", "_cluster")
+
+    def _patched(self, layers: list[list[Layer]], clusters: Sequence[int] | None) -> DataFrame:
+        """The newest rows of periods whose later layers have few enough keys to broadcast."""
+        bases, patches = (self._scan((own[part] for own in layers), clusters) for part in (slice(1), slice(1, None)))
+        if not self.layout.keys:
+            return bases.union(patches)
+        changed = F.broadcast(patches.select(F.struct(*self.layout.keys).alias("_changed")))
+        is_changed = F.struct(*self.layout.keys) == F.col("_changed")
+        if self.layout.newest_by:
+            # A late row may be older than the one in the base.
+            patches = patches.union(bases.join(changed, is_changed, "left_semi"))
+        return bases.join(changed, is_changed, "left_anti").union(self._newest(patches))
 
     def _write(self, snapshot: Snapshot, layered: DataFrame) -> Layers:
         """Write one new layer per period. Rebalancing splits a large period over tasks and merges small ones."""
-        rows, folder = layered.withColumn("period", self.layout.period()), snapshot.new_folder()
+        rows, folder, size = layered.withColumn("period", self.layout.period()), snapshot.new_folder(), Observation()
         if self.layout.dated_by is not None:
             rows = rows.hint("rebalance", "period")
-        rows.sortWithinPartitions("period", "_cluster").write.partitionBy("period").parquet(f"{self.path}/{folder}")
-        written = self._layers_in(folder)
-        self._own_layers_last_used.update((layer, snapshot.number) for (layer,) in written.values())
-        return written
+        rows = rows.observe(size, F.count("*").alias("n_rows")).sortWithinPartitions("period", "_cluster")
+        rows.write.partitionBy("period").parquet(f"{self.path}/{folder}")
+        written = self._period_folders(folder)
+        self._own_layers_last_used.update(dict.fromkeys(written.values(), snapshot.number))
+        return {period: [Layer(own, size.get["n_rows"])] for period, own in written.items()}
 
-    def _layers_in(self, folder: str) -> Layers:
+    def _period_folders(self, folder: str) -> dict[date, str]:
         names = [name for name in self._at(folder).names() if name.startswith(_PERIOD_PREFIX)]
-        return {date.fromisoformat(name.removeprefix(_PERIOD_PREFIX)): [f"{folder}/{name}"] for name in names}
+        return {date.fromisoformat(name.removeprefix(_PERIOD_PREFIX)): f"{folder}/{name}" for name in names}
 
     def _compacted(self, snapshot: Snapshot, layers: Layers) -> Layers:
-        def n_to_keep(folders: list[str]) -> int:
-            first, *later = (self._at(folder).size() for folder in folders)
-            return 1 if 2 * sum(later) < first else 0
+        def n_to_keep(own: list[Layer]) -> int:
+            base, *later = (self._at(layer.folder).size() for layer in own)
+            return 1 if 2 * sum(later) < base else 0
 
-        kept = {period: n_to_keep(folders) for period, folders in layers.items() if len(folders) > _MAX_LAYERS}
+        kept = {period: n_to_keep(own) for period, own in layers.items() if len(own) > _MAX_LAYERS}
         if not kept:
             return layers
         folded = self._write(snapshot, self._newest(self._scan(layers[period][n:] for period, n in kept.items())))
         return layers | {period: layers[period][:n] + folded[period] for period, n in kept.items()}
 
     def _publish(self, snapshot: Snapshot, layers: Layers) -> None:
-        snapshot.publish_next({period.isoformat(): folders for period, folders in layers.items()})
+        snapshot.publish_next({period.isoformat(): own for period, own in layers.items()})
         version, own = snapshot.number + 1, self._own_layers_last_used
-        own.update((folder, version) for folders in layers.values() for folder in folders if folder in own)
+        own.update((folder, version) for folder in _folders(layers) if folder in own)
         patience = max(self.keep_versions or 1, 1)
         for folder in [folder for folder, last_used in own.items() if version - last_used >= patience]:
             del own[folder]
@@ -219,4 +246,21 @@ class StoredTable:
 
 
 def _layers_of(snapshot: Snapshot) -> Layers:
-    return {date.fromisoformat(period): folders for period, folders in snapshot.content.items()}
+    return {date.fromisoformat(period): [Layer(*layer) for layer in own] for period, own in snapshot.content.items()}
+
+
+def _folders(layers: Layers) -> set[str]:
+    return {layer.folder for own in layers.values() for layer in own}
+
+
+def _by_size_of_changes(layers: list[list[Layer]]) -> tuple[list[list[Layer]], list[list[Layer]]]:
+    """The periods whose changes are smaller than their base and fit one broadcast together, and the others."""
+    small, large, room = [], [], _MAX_BROADCAST_KEYS
+    for own in layers:
+        n_changed = sum(layer.max_rows for layer in own[1:])
+        if n_changed < own[0].max_rows and n_changed <= room:
+            small.append(own)
+            room -= n_changed
+        else:
+            large.append(own)
+    return small, large

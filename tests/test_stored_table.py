@@ -128,6 +128,38 @@ def test_small_updates_neither_read_nor_rewrite_a_large_period(spark, tmp_path,
     assert "In(_cluster" in matching._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_below_shuffles(rows):
+    """The folders read by the scans whose rows reach a shuffle, but for those that a semi-join has thinned first."""
+
+    def walk(node, is_shuffled):
+        is_shuffled = (is_shuffled or node.nodeName() == "Exchange") and "LeftSemi" not in node.simpleString(99)
+        if node.nodeName().startswith("Scan parquet") and is_shuffled:
+            yield from node.relation().inputFiles()
+        for at in range(node.children().size()):
+            yield from walk(node.children().apply(at), is_shuffled)
+
+    plan = rows._jdf.queryExecution().executedPlan().initialPlan()
+    return {file.partition("/data/")[2][:8] for file in walk(plan, False)}
+
+
+@pytest.mark.parametrize("newest_by", [(), ("version",)])
+def test_a_correction_does_not_send_the_base_through_a_shuffle(spark, tmp_path, monkeypatch, newest_by):
+    layout = Layout("site_id long, version int, value double", ("site_id",), newest_by=newest_by)
+    store = StoredTable(spark, str(tmp_path), layout)
+    store.upsert(spark.range(1000).selectExpr("nullif(id, 0) AS site_id", "2 AS version", "0d AS value"))
+    store.upsert(table(spark, layout.schema, (None, 3, 1.0), (1, 1, 1.0), (-1, 1, 1.0)))
+    store.upsert(table(spark, layout.schema, (-1, 2, 2.0)), withdrawn=store.read().where("site_id = 2"))
+
+    late_row = (1, 2, 0.0) if newest_by else (1, 1, 1.0)
+    expected = [(None, 3, 1.0), (-1, 2, 2.0), late_row, *((site, 2, 0.0) for site in range(3, 1000))]
+    assert tuples(store.read()) == expected
+    assert scans_below_shuffles(store.read()) == {"00000002", "00000003"}
+
+    monkeypatch.setattr(stored_table, "_MAX_BROADCAST_KEYS", 4)
+    assert tuples(store.read()) == expected
+    assert "Broadcast" not in store.read()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_run_discards_only_superseded_layers_that_it_wrote_itself(store, rows, monkeypatch):
     monkeypatch.setattr(stored_table, "_MAX_LAYERS", 2)
     later_run = replace(store, keep_versions=1)
