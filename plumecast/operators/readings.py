@@ -14,6 +14,9 @@ from plumecast.operators.series import in_date_order
 READING_KEY = (*STATION_SERIES, "measured_at")
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+# In µg/m³: a daily mean beyond the first is a faulty sensor's, and a series that varies less than the second is flat.
+_ORDINARY_LIMIT, _FLAT_SPREAD = 1e4, 1e-4
+
 
 def _count_and_mean() -> list[Column]:
     return [F.count("concentration").alias("n_values"), F.avg("concentration").alias("mean_value")]
@@ -42,26 +45,42 @@ def service_days(readings: DataFrame, keys: Sequence[str] = SITE_SERIES) -> Data
     return readings.groupBy(*keys, service_date("measured_at").alias("obs_date")).agg(*_count_and_mean())
 
 
-def closed_service_days(feed: DataFrame, keys: Sequence[str] = SITE_SERIES, grace_hours: int = 24) -> DataFrame:
-    """Service-day means that are final ``grace_hours`` after the day ends. Later rows are only counted, in ``n_late``.
+def arrivals_by_station_day(feed: DataFrame, *details: str) -> DataFrame:
+    """Each station's distinct ``arrivals`` per pollutant and service day, with any further ``details`` of them.
 
-    Lateness is judged by each row's ``received_at``, so the result does not depend on when the rows are processed.
+    This is a plain aggregate, so a stream can keep it in its state store.
     """
-    closes_at = F.timestamp_add("HOUR", F.lit(grace_hours), service_day_end(service_date("measured_at")))
-    # A late row carries its id in the key, so its copies collapse but it never competes with another row.
-    marked = feed.where(F.col("measured_at").isNotNull()).select(
-        *READING_KEY,
-        F.when(F.col("received_at") >= closes_at, F.col("reading_id")).alias("late_id"),
-        "reading_id",
-        F.when(F.col("received_at") < closes_at, F.col("concentration")).alias("concentration"),
-    )
+    arrival = F.struct("measured_at", "reading_id", "concentration", *details)
+    timed = feed.where(F.col("measured_at").isNotNull())
+    days = timed.groupBy(*STATION_SERIES, service_date("measured_at").alias("obs_date"))
+    return days.agg(F.collect_set(arrival).alias("arrivals"))
+
+
+def means_of_arrivals(days: DataFrame) -> DataFrame:
+    """Replace ``arrivals`` with the number and mean of the values that count: the latest arrival of every instant."""
+    is_latest = "at = 0 OR arrival.measured_at != arrivals[at - 1].measured_at"
+    counted = f"filter(arrivals, (arrival, at) -> ({is_latest}) AND arrival.concentration IS NOT NULL).concentration"
+    total = F.aggregate("arrivals", F.lit(0.0), lambda so_far, value: so_far + value)
+    n_values = F.size("arrivals").cast("bigint")
     return (
-        keep_last(marked, [*READING_KEY, "late_id"], ["reading_id"])
-        .groupBy(*keys, service_date("measured_at").alias("obs_date"))
-        .agg(*_count_and_mean(), F.count("late_id").alias("n_late"))
+        days.withColumn("arrivals", F.sort_array("arrivals", asc=False))
+        .withColumn("arrivals", F.expr(counted))
+        .withColumns({"n_values": n_values, "mean_value": F.try_divide(total, n_values)})
+        .drop("arrivals")
     )
 
 
+def closed_means_of_arrivals(days: DataFrame, grace_hours: int = 24) -> DataFrame:
+    """``means_of_arrivals`` that are final ``grace_hours`` after the day ends. Later rows only count in ``n_late``.
+
+    Lateness is judged by each arrival's ``received_at``, so the result does not depend on when rows are processed.
+    """
+    closes_at = F.timestamp_add("HOUR", F.lit(grace_hours), service_day_end("obs_date"))
+    in_time = F.filter("arrivals", lambda arrival: arrival["received_at"] < closes_at)
+    n_late = (F.size("arrivals") - F.size(in_time)).cast("bigint")
+    return means_of_arrivals(days.withColumns({"arrivals": in_time, "n_late": n_late}))
+
+
 def pooled_means(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Combine rows of ``n_values`` and ``mean_value`` into the mean of all their values. Other counts are added up."""
     counts = [F.sum(name).alias(name) for name in parts.columns if name.startswith("n_")]
@@ -117,6 +136,30 @@ def definition_gap(readings: DataFrame) -> DataFrame:
     )
 
 
+def agreement_with_peers(by_station: DataFrame) -> DataFrame:
+    """How each station's daily means compare with the mean of its site's other stations on the same days.
+
+    The peers' sum is the site's sum less the station's own part, so no station is paired with another. Spikes are
+    summed apart from ordinary values, which they would otherwise round away.
+    """
+    day_key, own = [*SITE_SERIES, "obs_date"], F.col("mean_value")
+    spike = F.when(F.abs(own) > _ORDINARY_LIMIT, own).otherwise(0.0)
+    measured = by_station.where(own.isNotNull())
+    sums = F.count("*").alias("n_stations"), F.sum(own - spike).alias("ordinary"), F.sum(spike).alias("spikes")
+    peers = F.try_divide((F.col("ordinary") - (own - spike)) + (F.col("spikes") - spike), F.col("n_stations") - 1)
+    days = measured.join(measured.groupBy(*day_key).agg(*sums), day_key).select(
+        *STATION_SERIES, F.when(F.col("n_stations") > 1, own).alias("own"), peers.alias("peers")
+    )
+    spreads = F.stddev_pop("own"), F.stddev_pop("peers")
+    correlation = F.try_divide(F.covar_pop("own", "peers"), spreads[0] * spreads[1])
+    return days.groupBy(*STATION_SERIES).agg(
+        F.count("peers").alias("n_days"),
+        F.avg(F.col("own") - F.col("peers")).alias("mean_gap"),
+        rmse("own", "peers").alias("rms_gap"),
+        F.when(F.least(*spreads) >= _FLAT_SPREAD, correlation).alias("correlation"),
+    )
+
+
 def _covered_days(feed: DataFrame) -> DataFrame:
     """Per station and day: how many hours have a value, the first and the last, and the longest gap between them."""
     days = (

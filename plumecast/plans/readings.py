@@ -43,6 +43,14 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.coverage(read_table(spark, data_dir, "hourly_readings"), read_table(spark, data_dir, "stations"))
 
 
+def station_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station's daily means lie from those of the rest of its site, and how closely they follow them.
+
+    A station that stands apart makes the site's average unsound. One without peers has no days and null figures.
+    """
+    return readings.agreement_with_peers(station_daily_mean(spark, data_dir))
+
+
 def concentration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range and approximate median, 95th and 99th percentile of hourly values per site and pollutant."""
     return readings.distribution(_current(spark, data_dir))

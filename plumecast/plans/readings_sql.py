@@ -53,6 +53,20 @@ STATION_COVERAGE = f"""
         sum(seen) / sum(hours) AS coverage, max(hours - seen) AS longest_outage
     FROM runs GROUP BY ALL"""
 
+STATION_AGREEMENT = f"""
+    WITH days AS (SELECT * FROM ({STATION_DAILY_MEAN}) WHERE mean_value IS NOT NULL),
+    compared AS (
+        SELECT *, (
+            SELECT avg(mean_value) FROM days other
+            WHERE other.site_id = days.site_id AND other.pollutant = days.pollutant AND other.obs_date = days.obs_date
+                AND other.station_code != days.station_code) AS peers
+        FROM days)
+    SELECT site_id, station_code, pollutant, count(peers) AS n_days, avg(mean_value - peers) AS mean_gap,
+        sqrt(avg(pow(mean_value - peers, 2))) AS rms_gap,
+        if(least(stddev_pop(mean_value) FILTER (peers IS NOT NULL), stddev_pop(peers)) >= 1e-4,
+            corr(mean_value, peers), NULL) AS correlation
+    FROM compared GROUP BY ALL"""
+
 BASELINE_FORECAST_ACCURACY = f"""
     WITH days AS (SELECT * FROM ({SITE_DAILY_MEAN}) WHERE pollutant IN ('NO2', 'O3') AND mean_value IS NOT NULL),
     forecasts AS (

@@ -3,13 +3,12 @@
 Run again with the same ``output_dir``, a job resumes from its checkpoint there.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from plumecast.domain import FEED_MEASURES, SITE_DAY, STATION_SERIES
+from plumecast.domain import FEED_MEASURES, SITE_DAY
 from plumecast.operators import readings
 from plumecast.operators.air_quality import with_status
 from plumecast.operators.columns import by_pollutant
@@ -72,13 +71,12 @@ def stream_latest_status(
     return board.read().drop("arrival_id")
 
 
-def _service_days(job: _Job, summarize: Callable[[DataFrame], DataFrame], *more_counts: str) -> DataFrame:
+def _service_days(job: _Job, station_means: DataFrame, *more_counts: str) -> DataFrame:
     by_station, by_site = (
         job.table(name, replace(layout, schema=", ".join([layout.schema, *more_counts])))
         for name, layout in {"by_station": layouts.STATION_SERVICE_DAYS, "means": layouts.SERVICE_DAYS}.items()
     )
-    log = job.table("readings", layouts.ARRIVED_READINGS)
-    job.run(maintenance.keep_service_days(job.stream("hourly_readings"), summarize, log, by_station, by_site))
+    job.run(maintenance.keep_service_days(station_means, by_station, by_site))
     return by_site.read()
 
 
@@ -87,7 +85,8 @@ def stream_window_mean(
 ) -> DataFrame:
     """Keep each site's 09:00-to-09:00 means current, however late readings and their corrections come."""
     job = _Job(spark, data_dir, output_dir, "open_days", pace)
-    return _service_days(job, lambda feed: readings.service_days(readings.current_readings(feed), STATION_SERIES))
+    days = readings.arrivals_by_station_day(job.stream("hourly_readings"))
+    return _service_days(job, readings.means_of_arrivals(days))
 
 
 def stream_closed_day_mean(
@@ -95,7 +94,8 @@ def stream_closed_day_mean(
 ) -> DataFrame:
     """Keep 09:00-to-09:00 means that are final a day after the day ends, and count the readings that came later."""
     job = _Job(spark, data_dir, output_dir, "closed_days", pace)
-    return _service_days(job, lambda feed: readings.closed_service_days(feed, STATION_SERIES), "n_late bigint")
+    days = readings.arrivals_by_station_day(job.stream("hourly_readings"), "received_at")
+    return _service_days(job, readings.closed_means_of_arrivals(days), "n_late bigint")
 
 
 def stream_archive_daily_mean(

@@ -39,7 +39,6 @@ ANSWERED_READINGS = Layout(
 REJECTED_RESPONSES = Layout(
     f"response_id bigint, {_STATION_FIELDS}, request_date date, http_status int, problem string", ("response_id",)
 )
-ARRIVED_READINGS = Layout(f"{SCHEMAS['hourly_readings']}, obs_date date", (), "obs_date", clustered_by=STATION_SERIES)
 STATION_SERVICE_DAYS = Layout(
     f"{_STATION_FIELDS}, {_DAILY_MEAN_FIELDS}", (*STATION_SERIES, "obs_date"), "obs_date", _WEEK, clustered_by=SITE
 )

@@ -3,11 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from plumecast.domain import STATION_SERIES
-from plumecast.functions.times import service_date
 from plumecast.operators.accuracy import match_actuals, pooled_percent_scores, scores_of_parts
 from plumecast.operators.columns import by_pollutant
 from plumecast.operators.readings import pooled_means, station_days
@@ -45,26 +43,14 @@ def _store_and_pool(fresh: DataFrame, parts: StoredTable, means: StoredTable) ->
         means.upsert(pooled_means(parts.read_matching(touched), means.layout.keys))
 
 
-def keep_service_days(
-    readings: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
-    log: StoredTable,
-    by_station: StoredTable,
-    by_site: StoredTable,
-) -> DataStreamWriter:
-    """Keep each station's service days equal to ``summarize`` of all its readings so far, and pool them per site.
+def keep_service_days(station_means: DataFrame, by_station: StoredTable, by_site: StoredTable) -> DataStreamWriter:
+    """Keep the service-day means of stations, which come from a streaming aggregate, and pool them per site.
 
-    A batch reads back only the readings of the station-days that it touches. If it is replayed after a failure it is
-    logged twice, so ``summarize`` must count repeated rows once.
+    Spark's state store remembers each station-day's readings, and a batch puts out just the days that it changed.
+    There is no watermark, as no correction is too late. A replayed batch puts out the same rows again.
     """
-
-    def apply(rows: DataFrame, _: int) -> None:
-        log.upsert(rows)
-        with cached(rows.select(*by_station.layout.keys).distinct()) as touched:
-            _store_and_pool(summarize(log.read_matching(touched)), by_station, by_site)
-
-    timed = readings.where(F.col("measured_at").isNotNull()).withColumn("obs_date", service_date("measured_at"))
-    return on_each_batch(timed, apply)
+    changed_days = station_means.writeStream.outputMode("update")
+    return changed_days.foreachBatch(lambda fresh, _: _store_and_pool(fresh, by_station, by_site))
 
 
 def keep_station_days(

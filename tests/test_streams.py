@@ -1,6 +1,6 @@
 """Streams give their batch result for shuffled input in several batches, across a crash and a restart."""
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -86,6 +86,21 @@ def test_a_correction_is_scored_again_only_in_its_cluster_and_a_blank_withdraws_
     assert sorted(pq.ParquetFile(second_layer).read()["n_pairs"].to_pylist()) == [0, 1]
 
 
+def test_a_correction_finds_its_day_in_the_state_store_however_late_it_comes(spark, tmp_path):
+    data, output, noon, later = tmp_path / "data", tmp_path / "output", datetime(2020, 1, 1, 12), datetime(2025, 1, 1)
+    first = [(site, site, "A", "O3", noon, noon, 10.0) for site in range(50)]
+    first += [(50, 7, "B", "O3", noon, noon, 20.0), (51, 7, "A", "O3", later, later, 5.0)]
+    write_table(data, "hourly_readings", first)
+    streams.stream_window_mean(spark, str(data), str(output))
+
+    write_table(data, "hourly_readings", [(52, 7, "A", "O3", noon, later, 40.0), first[7]], "correction")
+    means = streams.stream_window_mean(spark, str(data), str(output))
+    assert tuples(means.where("site_id = 7"), "n_values", "mean_value") == [(1, 5.0), (2, 30.0)]
+    job = output / "streams" / "open_days"
+    assert {entry.name for entry in job.iterdir()} == {"checkpoint", "by_station", "means"}
+    assert [pq.read_metadata(file).num_rows for file in job.glob("*/data/00000002-*/*/*.parquet")] == [1, 1]
+
+
 def test_unusable_responses_are_set_aside_once_however_often_they_arrive(spark, odd_dir, tmp_path):
     for delivery in ("first", "again"):
         responses = pq.read_table(table_path(odd_dir, "measurement_responses"))

@@ -8,6 +8,7 @@ import pytest
 from plumecast.domain import MEASURES
 from plumecast.operators import accuracy, combine, readings
 from plumecast.plans import dashboard, exploration, features, feeds, monitoring, tracking
+from plumecast.plans.readings import station_agreement
 from plumecast.sources.tables import POLLUTION_FIELDS, SCHEMAS, WEATHER_FIELDS
 from tests.support import table, tuples, write_table
 
@@ -147,10 +148,65 @@ def test_a_reading_received_exactly_at_closing_time_is_late(spark):
         *[(2, 1, "A", "O3", measured, closing, 99.0)] * 2,
         (3, 1, "A", "O3", datetime(2025, 7, 1, 9), closing, 20.0),
     ]
-    means = readings.closed_service_days(table(spark, "hourly_readings", *rows))
+    days = readings.arrivals_by_station_day(table(spark, "hourly_readings", *rows), "received_at")
+    columns = ["site_id", "pollutant", "obs_date", "n_values", "mean_value", "n_late"]
+    means = readings.closed_means_of_arrivals(days).select(columns)
     assert tuples(means) == [(1, "O3", date(2025, 7, 1), 1, 10.0, 1), (1, "O3", date(2025, 7, 2), 1, 20.0, 0)]
 
 
+def test_a_station_is_compared_with_the_plain_mean_of_its_peers(tables):
+    values = {(1, "A"): [10, 20, 30], (1, "B"): [20, 10, nan], (1, "C"): [6, 6], (2, "D"): [5]}
+    values |= {(3, "E"): [1e20, 1e20], (3, "F"): [1, 3]}
+    rows = [
+        (site, code, "O3", datetime(2025, 7, day), datetime(2025, 7, 9), float(value))
+        for (site, code), own in values.items()
+        for day, value in enumerate(own, start=1)
+    ]
+    found = station_agreement(*tables(hourly_readings=[(number, *row) for number, row in enumerate(rows)]))
+    assert tuples(found.drop("site_id", "pollutant")) == about(
+        ("A", 2, 4.5, sqrt((9 + 144) / 2), -1.0),
+        ("B", 2, 4.5, sqrt((144 + 9) / 2), -1.0),
+        ("C", 2, -9.0, 9.0, None),
+        ("D", 0, None, None, None),
+        ("E", 2, 1e20, 1e20, None),
+        ("F", 2, -1e20, 1e20, None),
+    )
+
+
+def test_missing_days_scaling_and_correlation_of_a_week_with_holes(tables):
+    days = [(1, 10.0, 8.0), (2, 20.0, 6.0), (5, nan, 7.0), (6, 50.0, 0.0), (7, 30.0, None)]
+    history = tables(daily_history=[(1, sept(day), no2, o3, 4) for day, no2, o3 in days])
+    report = {row[1]: row[2:] for row in tuples(exploration.history_missing_report(*history))}
+    assert report["no2"] == (7, 2, 3, sept(3), sept(5), 3) and report["o3"] == (7, 2, 3, sept(3), sept(7), 2)
+    assert report["wind_speed"] == (7, 2, 2, sept(3), sept(4), 2) and report["humidity"][2:] == (7, sept(1), sept(7), 7)
+
+    scaled = tuples(exploration.minmax_scale(*history), "no2", "o3", "wind_speed", "humidity")
+    assert [row[:2] for row in scaled] == [(None, 0.875), (0.0, 1.0), (0.25, 0.75), (0.5, None), (1.0, 0.0)]
+    assert {row[2:] for row in scaled} == {(0.0, None)}
+
+    cells = {row[1:3]: row[3:] for row in tuples(exploration.correlation_matrix(*history))}
+    assert cells["no2", "o3"] == cells["o3", "no2"] == (3, -1.0) and cells["o3", "o3"] == (4, 1.0)
+    assert cells["no2", "wind_speed"] == (4, None) and cells["no2", "humidity"] == (0, None)
+
+
+def test_a_normal_year_averages_weeks_by_the_month_of_their_sunday(tables):
+    days = {sept(5, 2022): 10, sept(6, 2022): 20, sept(4, 2023): 45, sept(30, 2023): 7, sept(2, 2024): 3}
+    profile = exploration.normal_year_profile(*tables(daily_history=[(1, day, float(n)) for day, n in days.items()]))
+    assert tuples(profile, "cohort", "month_no", "n_weeks", "mean_value") == [
+        ("Current Year", 9, 1, 3.0),
+        ("Normal Year", 9, 2, 30.0),
+        ("Normal Year", 10, 1, 7.0),
+    ]
+
+
+def test_condition_labels_carry_their_units_and_stay_null_without_a_value(tables):
+    today = tables(feed_weather=[(1, 1, sept(23), 12.5, 80.0, None, 18.0)], feed_pollution=[(1, 1, sept(23), 39.6)])
+    labels = dashboard.current_condition_labels(*today)
+    assert tuples(labels, "temperature_c", "humidity_pct", "precipitation_mm", "wind_ms", "no2", "o3") == [
+        ("12 °C", "80 %", None, "5.0 m/s", "40 µg/m³", None)
+    ]
+
+
 def test_which_days_each_join_keeps(spark):
     means = table(spark, "site_id long, pollutant string, obs_date date, mean_value double", (1, "O3", sept(1), 5))
     archive = table(spark, "site_id long, obs_date date, humidity long", (1, sept(2), 80))
