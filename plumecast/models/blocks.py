@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.domain import SITE_DAY
@@ -53,6 +53,11 @@ def as_arrays(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.astype(np.float64, copy=False).ravel())
 
 
+def slices(length: int, size: int) -> list[slice]:
+    """Consecutive pieces of a range, for work that runs faster while its arrays fit the processor's cache."""
+    return [slice(first, first + size) for first in range(0, length, size)]
+
+
 def add(left: Any, right: Any) -> Any:
     """Add two results of the same shape: numbers, arrays, or lists and tuples of them."""
     if not isinstance(left, list | tuple):
@@ -100,6 +105,7 @@ def streamed_blocks(rows: DataFrame) -> RDD[Block]:
 class RandomBlocks:
     """All rows, dealt at random into cached blocks of bounded size. Each block is a fair sample of the whole."""
 
+    spark: SparkSession
     rdd: RDD[Block]
     fold_sizes: dict[int, int]
     n_features: int
@@ -134,6 +140,6 @@ def random_blocks(rows: DataFrame, seed: int = 0, max_rows: int = BLOCK_ROWS) ->
     blocks = _to_blocks(rows.repartition(n_blocks, draw).sortWithinPartitions(draw, *SITE_DAY), _pack_partition)
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        yield RandomBlocks(blocks, fold_sizes, n_features=folds[0][2], n_outputs=folds[0][3])
+        yield RandomBlocks(rows.sparkSession, blocks, fold_sizes, n_features=folds[0][2], n_outputs=folds[0][3])
     finally:
         blocks.unpersist()

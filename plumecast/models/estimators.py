@@ -8,6 +8,8 @@ from typing import Self
 
 import numpy as np
 
+from plumecast.models.blocks import slices
+
 type Arrays = dict[str, np.ndarray]
 
 
@@ -50,29 +52,26 @@ class Dense:
         return cls(tuple((arrays[f"{number}/weights"], arrays[f"{number}/bias"]) for number in numbers))
 
 
-def find_leaves(x: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+def find_leaves(
+    x: np.ndarray, feature: np.ndarray, threshold: np.ndarray, walks: tuple[np.ndarray, np.ndarray] | None = None
+) -> np.ndarray:
     """The leaf that each row reaches in one tree, or in each of a stack of trees.
 
     Trees are complete: node ``i`` sends a row to ``2i + 2`` if its feature exceeds the threshold, else to ``2i + 1``.
-    A node without a split has a threshold that nothing exceeds.
+    A node without a split has a threshold that nothing exceeds. ``walks`` picks pairs of a tree and a row instead.
     """
-    cells, row_starts = x.ravel(), np.arange(len(x)) * x.shape[1]
     *stack, n_nodes = feature.shape
-    roots = n_nodes * np.arange(math.prod(stack)).reshape(*stack, 1)
-    node = roots.repeat(len(x), axis=-1)
+    trees, rows = walks or (np.arange(math.prod(stack)).reshape(*stack, 1), np.arange(len(x)))
+    cells, row_starts, roots = x.ravel(), rows * x.shape[1], trees * n_nodes
+    node, step = roots + np.zeros_like(rows), 1 - roots
     for _ in range(n_nodes.bit_length()):
         goes_right = cells.take(feature.take(node) + row_starts) > threshold.take(node)
         node += node
-        node += 1 - roots
+        node += step
         node += goes_right
     return node - (roots + n_nodes)
 
 
-def _slices(length: int, size: int) -> list[slice]:
-    """Pieces that are small enough for the processor's cache."""
-    return [slice(first, first + size) for first in range(0, length, size)]
-
-
 @dataclass(frozen=True)
 class Forest:
     """Boosted trees: ``base[output]`` plus one leaf ``value`` per tree. Arrays are indexed by output, tree and node."""
@@ -95,7 +94,7 @@ class Forest:
     def predict(self, x: np.ndarray) -> np.ndarray:
         """The outputs for each row of ``x``."""
         outputs = np.tile(self.base, (len(x), 1))
-        for rows, output, trees in product(_slices(len(x), 256), range(len(self.base)), _slices(self.n_trees, 32)):
+        for rows, output, trees in product(slices(len(x), 256), range(len(self.base)), slices(self.n_trees, 32)):
             leaves = find_leaves(x[rows], self.feature[output, trees], self.threshold[output, trees])
             values = self.value[output, trees]
             outputs[rows, output] += values.take(leaves + values.shape[1] * np.arange(len(values))[:, None]).sum(axis=0)

@@ -1,6 +1,8 @@
 """Session set-up and the few services that jobs need from the cluster they run on."""
 
+import gc
 import io
+import os
 import tempfile
 import threading
 import uuid
@@ -9,6 +11,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -28,7 +31,15 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The state of a stream without a watermark only grows, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Over TCP, a short Python task often waits 40 ms for a delayed acknowledgement. Socket files need a short temporary
+# path, which a cluster manager's containers may not have.
+_LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 
 _setup_lock = threading.RLock()
 _contexts_with_library: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -36,10 +47,15 @@ _contexts_with_library: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results do not depend on the tuning: any session will do."""
-    builder = SparkSession.builder.appName("plumecast").config(map={**SESSION_DEFAULTS, **(settings or {})})
+    defaults = SESSION_DEFAULTS | (_LOCAL_DEFAULTS if _is_local(master or "") else {})
+    builder = SparkSession.builder.appName("plumecast").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
@@ -49,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(context.master):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="plumecast-")
         if context.getCheckpointDir() is None:
@@ -86,6 +102,15 @@ def _python_sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, byt
             yield f"{prefix}/{entry.name}", entry.read_bytes()
 
 
+@cache
+def expect_short_tasks() -> None:
+    """Call this in a task to keep the imported modules out of its Python worker's garbage collections.
+
+    Spark runs a full collection after every task, and with pandas and Arrow loaded that outlasts a solver's step.
+    """
+    gc.freeze()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached inside the block. The lineage stays, so lost partitions are recomputed."""

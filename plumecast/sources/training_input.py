@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from plumecast.domain import DAYS_AHEAD
+from plumecast.models.blocks import BLOCK_ROWS
 from plumecast.operators.features import FeatureSpec
 from plumecast.sources.exports import read_csv
 from plumecast.sources.stores import Stores
@@ -13,13 +14,17 @@ from plumecast.sources.tables import DAILY_FIELDS
 
 @dataclass(frozen=True)
 class TrainingInput:
-    """The history is ``daily_history``, the store in ``stores_dir``, or the ``combined_csv`` that ingesting wrote."""
+    """The history is ``daily_history``, the store in ``stores_dir``, or the ``combined_csv`` that ingesting wrote.
+
+    ``block_rows`` bounds the rows that a solver holds as one matrix. It changes tasks and memory, but no model.
+    """
 
     stores_dir: str | None = None
     combined_csv: str | None = None
     lag_days: int = 7
     sma_days: int = 7
     days_ahead: int = DAYS_AHEAD
+    block_rows: int = BLOCK_ROWS
 
     def history(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """One row per site and day."""
