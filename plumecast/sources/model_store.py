@@ -30,11 +30,15 @@ def read_published(spark: SparkSession, data_dir: str, pollutants: Sequence[str]
     ]
 
 
-def read_delivered_models(spark: SparkSession, data_dir: str) -> list[Forecaster]:
-    """The published models, and the boosted trees in ``saved_tree_models``, which also has one row per pollutant."""
+def read_saved_trees(spark: SparkSession, data_dir: str) -> list[Forecaster]:
+    """The boosted trees in ``saved_tree_models``, which has one row per pollutant."""
     rows = read_table(spark, data_dir, "saved_tree_models").collect()
-    forests = [_forecaster(row, _forest_from_nodes(row.trees, len(row.target_mean))) for row in rows]
-    return read_published(spark, data_dir) + forests
+    return [_forecaster(row, _forest_from_nodes(row.trees, len(row.target_mean))) for row in rows]
+
+
+def read_delivered_models(spark: SparkSession, data_dir: str) -> list[Forecaster]:
+    """The published models and the saved trees."""
+    return read_published(spark, data_dir) + read_saved_trees(spark, data_dir)
 
 
 def _forecaster(row: Row, estimator: Estimator) -> Forecaster:

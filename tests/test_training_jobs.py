@@ -15,10 +15,12 @@ from plumecast.sources import layouts
 from plumecast.sources.model_store import ModelStore, ServedModels
 from plumecast.sources.run_log import RunLog
 from plumecast.sources.stored_table import StoredTable
+from plumecast.sources.training_input import TrainingInput
 from tests.support import assert_same_table, frame, run_sql
 
 KEY = ["pollutant", "site_id", "obs_date", "horizon"]
 FEW_TREES = {pollutant: replace(preset, n_trees=30, learning_rate=0.1) for pollutant, preset in PRESETS.items()}
+SEVERAL_BLOCKS = TrainingInput(block_rows=450)
 
 
 class Expected:
@@ -152,8 +154,19 @@ def test_the_stack_is_built_from_the_models_that_the_other_jobs_saved(spark, sma
     assert len(runs["network_NO2"].val_loss) == last == best + 20 < cap == 1000
 
 
+def test_the_stack_and_all_its_members_are_the_same_on_one_block_and_on_several(spark, small_dir):
+    options = {"max_epochs": 3, "presets": {name: replace(preset, n_trees=3) for name, preset in PRESETS.items()}}
+    one, several = (
+        frame(training.train_stacked_ensemble(spark, small_dir, source=source, **options), *KEY)
+        for source in (TrainingInput(), SEVERAL_BLOCKS)
+    )
+    np.testing.assert_array_equal(several.by_trees, one.by_trees)
+    for column in ("by_linear", "by_svr", "by_network", "predicted"):
+        np.testing.assert_allclose(several[column], one[column], atol=0.01 * one.actual.std(), err_msg=column)
+
+
 def test_the_network_grid_publishes_its_winner(spark, small_dir, expected, tmp_path):
-    options = {"layers": ["4", "16,8"], "learning_rates": [1e-6, 3e-3], "max_epochs": 4}
+    options = {"layers": ["4", "16,8"], "learning_rates": [1e-6, 3e-3], "max_epochs": 4, "source": SEVERAL_BLOCKS}
     trials = frame(tuning.tune_neural_net_grid(spark, small_dir, str(tmp_path), **options), "trial")
     assert list(trials.layers) == ["4", "4", "16,8", "16,8"]
     assert set(trials.n_train) == {len(expected["O3"].split("train"))} and set(trials.epochs_run) == {4}
@@ -168,7 +181,7 @@ def test_the_network_grid_publishes_its_winner(spark, small_dir, expected, tmp_p
 
 
 def test_tree_folds_are_contiguous_stretches_with_the_larger_first(spark, small_dir, expected, tmp_path):
-    options = {"n_trees": [3, 6], "learning_rates": [0.05]}
+    options = {"n_trees": [3, 6], "learning_rates": [0.05], "source": SEVERAL_BLOCKS}
     trials = frame(tuning.tune_trees_grid_cv(spark, small_dir, str(tmp_path), **options), "n_trees", "fold")
     site_sizes = expected["NO2"].split("train").value_counts("site_id")
     sizes = [[len(fold) for fold in np.array_split(range(size), 5)] for size in site_sizes]
@@ -179,7 +192,7 @@ def test_tree_folds_are_contiguous_stretches_with_the_larger_first(spark, small_
 
 
 def test_the_adaptive_search_marks_one_best_trial_that_beats_forecasting_zero(spark, small_dir, expected):
-    trials = frame(tuning.tune_trees_adaptive(spark, small_dir, n_trials=28, n_trees=2), "trial")
+    trials = frame(tuning.tune_trees_adaptive(spark, small_dir, n_trials=28, n_trees=2, source=SEVERAL_BLOCKS), "trial")
     validation = expected["NO2"].split("validation")[expected["NO2"].targets].to_numpy()
     assert list(trials.trial) == list(range(1, 29)) and set(trials.n_validation) == {len(validation)}
     assert list(trials[trials.is_best].index) == [trials.val_rmse.idxmin()]
@@ -192,3 +205,4 @@ def test_trees_rely_on_the_pollutant_they_forecast(spark, small_dir):
         own = ranking[ranking.pollutant == pollutant].set_index("feature")
         assert set(own.index) == set(FeatureSpec(pollutant).features) and own.shapley_score.is_monotonic_decreasing
         assert own.loc[pollutant.lower(), ["feature_rank", "permutation_rank"]].max() <= 5
+        assert (own.shapley_error <= 0.05 * own.shapley_score + 0.0051 * own.shapley_score.max()).all()
