@@ -59,6 +59,12 @@ def scores_of_parts(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pairs.groupBy(*keys).agg(n_pairs, rmse().alias("rmse"), smape().alias("smape"))
 
 
+def scores_against_persistence(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of complete pairs, their scores and the RMSE of just repeating the ``same_day`` value."""
+    figures = {"n_test": F.count("*"), "rmse": rmse(), "smape": smape(), "persistence_rmse": rmse("same_day")}
+    return pairs.groupBy(*keys).agg(*named(figures))
+
+
 def _in_percent(fractions: DataFrame) -> DataFrame:
     return fractions.withColumn("smape_pct", F.col("smape") * 100).drop("smape")
 

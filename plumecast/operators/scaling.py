@@ -13,7 +13,7 @@ from plumecast.operators.features import TRAIN, FeatureSpec
 SCALER_COLUMNS = ("feature_mean", "feature_scale", "target_mean", "target_scale")
 
 # A spread this small relative to the mean is rounding noise of a constant column.
-_CONSTANT_SPREAD = 1e-14
+CONSTANT_SPREAD = 1e-14
 
 
 def minmax_scaled(daily: DataFrame, columns: Sequence[str] = MEASURES, keys: Sequence[str] = SITE) -> DataFrame:
@@ -38,7 +38,7 @@ def _with_scaler_columns(summarized: DataFrame, n_features: Column) -> DataFrame
     n_train, means, scales = F.col("n_train"), F.col("_means"), F.col("_scales")
 
     def scale(mean: Column, variance: Column) -> Column:
-        is_constant = variance <= _CONSTANT_SPREAD**2 * F.greatest(mean * mean, F.lit(1.0))
+        is_constant = variance <= CONSTANT_SPREAD**2 * F.greatest(mean * mean, F.lit(1.0))
         return F.when(is_constant, 1.0).otherwise(F.sqrt(variance * (n_train - 1) / n_train))
 
     arrays = {"_means": vector_to_array(F.col("summary.mean")), "_scales": vector_to_array(F.col("summary.variance"))}

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.domain import POLLUTANTS, SITE_SERIES
+from plumecast.models import backtest
 from plumecast.models.forecaster import Forecaster, holdout_pairs
 from plumecast.models.training_set import TrainingSet
 from plumecast.operators import accuracy
-from plumecast.operators.features import TEST, VALIDATION, FeatureSpec, examples
+from plumecast.operators.features import TEST, VALIDATION, FeatureSpec, complete_examples, examples
 from plumecast.plans.training import Workshop, least_squares
 from plumecast.runtime import cached, concurrently, output_folder
 from plumecast.sources.exports import write_parquet
 from plumecast.sources.model_store import ModelStore, read_delivered_models
 from plumecast.sources.run_log import Run, RunLog, utc_now
 from plumecast.sources.stores import Stores
+from plumecast.sources.training_input import TrainingInput
 
 # Lag days, days of the moving mean, and days ahead.
 FEATURE_SETTINGS = ("7,7,3", "3,14,1", "14,28,5")
@@ -62,6 +64,34 @@ def compare_feature_settings(
     return workshop.gather(fit_and_score, schema)
 
 
+def walk_forward_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    source: TrainingInput = TrainingInput(),
+    pollutants: Sequence[str] = POLLUTANTS,
+    min_known_rows: int = backtest.MIN_KNOWN_ROWS,
+) -> DataFrame:
+    """Retrain the linear model every new year, as if live, and score each site's year against repeating today's value.
+
+    A year's model and scalers see only rows whose target days all precede that year. A site takes part once it has
+    ``min_known_rows`` of those, and goes on shaping the model after its own history has ended.
+    """
+    history, folder = source.history(spark, data_dir), output_folder(spark, output_dir)
+
+    def replay(spec: FeatureSpec) -> DataFrame:
+        with cached(backtest.with_years(complete_examples(history, [spec]), spec)) as rows:
+            models = backtest.fit_yearly_models(rows, spec, min_known_rows)
+            forecasts = backtest.forecast_years(rows, spec, models, min_known_rows)
+            pairs = accuracy.pairs_by_horizon(forecasts, keep=["test_year", "n_train", "same_day"])
+            scores = accuracy.scores_against_persistence(pairs, [*SITE_SERIES, "test_year", "horizon", "n_train"])
+            return write_parquet(scores, f"{folder}/reports/backtest_{spec.pollutant}")
+
+    replays = [partial(replay, source.spec(pollutant)) for pollutant in dict.fromkeys(pollutants)]
+    return reduce(DataFrame.union, concurrently(spark, replays))
+
+
 def select_saved_model(
     spark: SparkSession,
     data_dir: str,
