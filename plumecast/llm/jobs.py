@@ -1,14 +1,18 @@
 """Corpus jobs: each applies one operator, with the production settings, to a whole table of a data folder."""
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.llm import mixing, warc
+from plumecast.llm.clustering import ClusterSettings, fit_clusters, with_clusters
+from plumecast.llm.conversation_repair import repair_conversations
 from plumecast.llm.decontamination import Containment, contamination_report, find_leaks
 from plumecast.llm.frames import text_or_empty
 from plumecast.llm.html_extraction import extract_main_text
+from plumecast.llm.language_id import ContextSettings, learn_languages, with_languages
 from plumecast.llm.line_dedup import LineSettings, drop_common_lines
 from plumecast.llm.near_duplicates import Similarity, near_duplicate_classes
 from plumecast.llm.personal_data import SEED_KINDS, Bootstrap, with_personal_data
@@ -16,6 +20,7 @@ from plumecast.llm.quality import judge_quality, learn_quality_rules
 from plumecast.llm.sharding import assign_shards, rendezvous_shard
 from plumecast.llm.token_counts import TokenCounter, with_token_counts
 from plumecast.runtime import output_folder
+from plumecast.sources.exports import write_parquet
 from plumecast.sources.files import Location
 from plumecast.sources.tables import table_path
 
@@ -29,7 +34,7 @@ _MAX_DEALT_BYTES = 128 * 2**20
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark`` and ``pages``, with all the columns it has.
+    """A table of the corpus folder, such as ``documents`` or ``pages``, with all the columns it has.
 
     A small file is a single row group, which only one task can read. Work on texts is heavy per row, so a table of too
     few such files is dealt out over the cores.
@@ -145,3 +150,46 @@ def benchmark_contamination(spark: SparkSession, data_dir: str, containment: Con
     """Tell for every document whether items of ``benchmark`` have leaked into it."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return contamination_report(docs, find_leaks(docs, items, containment))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str, settings: ClusterSettings = ClusterSettings()) -> DataFrame:
+    """Cluster the usable vectors of ``embeddings``, and give each its cluster and its squared distance from there.
+
+    The inertias sum that distance over the cluster and over all, and are null beyond the range of a long.
+    ``centroid_sha256`` is a digest of the centroid's components.
+    """
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    clustering = fit_clusters(vectors, settings)
+
+    def of_cluster(texts: list[str]) -> Column:
+        return F.lit(texts).cast("array<string>")[F.col("cluster")]
+
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
+    return with_clusters(vectors, clustering).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        of_cluster(list(map(str, clustering.inertias))).try_cast("long").alias("cluster_inertia"),
+        F.lit(str(sum(clustering.inertias))).try_cast("long").alias("inertia"),
+        of_cluster(digests).alias("centroid_sha256"),
+    )
+
+
+def language_predictions(
+    spark: SparkSession, data_dir: str, settings: ContextSettings = ContextSettings()
+) -> DataFrame:
+    """Learn the languages from the labels of two thirds of the documents, and predict the language of every one.
+
+    A checksum of the id decides which third is ``held_out``, so that accuracy can be measured on unseen texts.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    predicted = with_languages(docs, learn_languages(docs.where(~held_out), settings))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Repair ``conversations``, export them as ``repaired_conversations``, and report each one's faults and edits."""
+    repair = repair_conversations(read_corpus_table(spark, data_dir, "conversations"))
+    write_parquet(repair.turns(), f"{output_folder(spark, output_dir)}/repaired_conversations")
+    return repair.report()

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.support import table
 
 SCHEMAS = {
-    "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}),
+    "documents": pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string(), "lang": pa.string()}),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
+    "conversations": pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}),
 }
 # Extra columns that are named like the operators' working and result columns.
 CLASHING_NAMES = (
