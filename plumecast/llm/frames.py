@@ -1,6 +1,8 @@
 """DataFrame idioms that the corpus operators share."""
 
 from collections.abc import Callable, Sequence
+from contextvars import ContextVar
+from functools import wraps
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +19,9 @@ _HASH_TABLE_BYTES_PER_ROW = 48
 _HASH_RANGE_BITS = 12
 _BITMAP_WORD_OF_NULL = 2**63 - 1
 
+# The working tables that the running operator has written so far.
+_written_tables: ContextVar[list[Location]] = ContextVar("written_tables")
+
 
 def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
@@ -47,14 +52,41 @@ def stored(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     if like is not None:
-        folders = {unquote(file).rpartition("/")[0] for file in like.inputFiles()}
-        n_files = sum(Location(spark, folder).size() for folder in folders) // _BYTES_PER_FILE
-        rows = rows.coalesce(max(n_files, spark.sparkContext.defaultParallelism))
+        rows = rows.coalesce(n_tasks_for(like, _BYTES_PER_FILE))
     folder = output_folder(spark, None)
     rows.write.parquet(folder, compression="zstd")
+    _written_tables.get([]).append(Location(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def n_tasks_for(table: DataFrame, bytes_per_task: int) -> int:
+    """As many tasks as a stored table's size calls for, and at least one per core."""
+    spark, folders = table.sparkSession, {unquote(file).rpartition("/")[0] for file in table.inputFiles()}
+    size = sum(Location(spark, folder).size() for folder in folders)
+    return max(size // bytes_per_task, spark.sparkContext.defaultParallelism)
+
+
+def releasing_tables[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make an operator delete, as it returns, the tables that this call ``stored`` and its result does not read."""
+
+    @wraps(operator)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        outer = _written_tables.set(written := [])
+        try:
+            result = operator(*arguments, **options)
+        finally:
+            _written_tables.reset(outer)
+        needed = {file.split("/")[-2] for file in result.inputFiles()}
+        for table in written:
+            if table.path.rpartition("/")[2] in needed:
+                _written_tables.get([]).append(table)
+            else:
+                table.delete()
+        return result
+
+    return run
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint one side of a join, measure it, and broadcast it if it is within ``MAX_BROADCAST_BYTES``.
 

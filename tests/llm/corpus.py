@@ -2,12 +2,14 @@
 
 import random
 import re
+import struct
 from collections import defaultdict
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import table
@@ -59,6 +61,14 @@ def brute_force_classes(texts: dict[int, str | None], width: int) -> dict[int, t
     return {doc_id: (len(sets[doc_id]), min(members)) for doc_id, members in classes.items()}
 
 
+def spark_hash(layout: str, *values: int | bytes) -> int:
+    """Spark's ``xxhash64`` of some values, each packed by its part of a ``struct`` layout."""
+    digest = 42
+    for code, value in zip(layout.split(), values, strict=True):
+        digest = xxhash.xxh64_intdigest(struct.pack(f"<{code}", value), digest)
+    return (digest + 2**63) % 2**64 - 2**63
+
+
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return table(spark, "doc_id long, text string, source string", *rows).repartition(3)
 

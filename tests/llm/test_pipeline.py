@@ -5,7 +5,8 @@ import pytest
 import corpus_pipeline
 from plumecast.cli import build_parser, jobs_in
 from plumecast.llm import frames, jobs
-from tests.llm.corpus import ODD_TEXTS, brute_force_classes, physical_plan, prose, sample_rows, write_tables
+from plumecast.sources.files import Location
+from tests.llm.corpus import ODD_TEXTS, SCHEMAS, brute_force_classes, physical_plan, prose, sample_rows, write_tables
 from tests.support import table, tuples
 
 
@@ -43,7 +44,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path)
 
 @pytest.mark.parametrize("job", [*jobs_in(jobs).values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
-    assert job(spark, write_tables(tmp_path, documents=[], labels=[], benchmark=[], pages=[])).collect() == []
+    assert job(spark, write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []))).collect() == []
 
 
 @pytest.mark.parametrize("max_bytes", [0, frames.MAX_BROADCAST_BYTES])
@@ -56,6 +57,20 @@ def test_ids_select_the_same_rows_by_broadcast_and_by_shuffle(spark, monkeypatch
     assert (tuples(chosen), tuples(frames.without_ids(rows, "id", listed))) == (ids[::2], ids[1::2])
 
 
+def test_an_operator_releases_the_tables_that_it_wrote_and_its_result_does_not_read(spark):
+    given, steps = frames.stored(spark.range(3)), []
+
+    @frames.releasing_tables
+    def doubled(rows):
+        steps.append(frames.stored(rows))
+        return frames.stored(steps[-1].selectExpr("2 * id AS id"))
+
+    result = frames.releasing_tables(lambda rows: doubled(doubled(rows)))(given)
+
+    assert (tuples(given), tuples(result)) == ([(0,), (1,), (2,)], [(0,), (4,), (8,)])
+    assert not any(Location(spark, file).exists() for step in steps for file in step.inputFiles())
+
+
 def test_a_table_of_too_few_files_is_dealt_out_with_all_its_rows(spark, small_dir, monkeypatch):
     as_stored = jobs.read_corpus_table(spark, small_dir, "documents")
     monkeypatch.setattr(jobs, "_MIN_TASK_BYTES", 1)
