@@ -1,13 +1,16 @@
-"""A page as a tree of block elements with their texts, and the alignment of two such trees."""
+"""A page as a tree of block elements with their texts."""
 
 import re
 from collections import Counter
-from functools import cache
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
+from functools import cached_property
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 # HTML elements by how they take part in a page's text. Any other element runs on inside its block.
 PROSE_TAGS = frozenset("blockquote dd dl dt figcaption figure h2 h3 h4 h5 h6 li ol p pre ul".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCK_TAGS = PROSE_TAGS | set(
     "address article aside caption center details dialog div fieldset footer form h1 header hgroup legend main menu "
     "nav search section summary table tbody td tfoot th thead tr".split()
@@ -30,12 +33,14 @@ _IMPLIED_ENDS = {
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_MAX_DEPTH = 120
-_MAX_LAYOUT_WIDTH = 32
 
 
-class Tree(NamedTuple):
-    """Nodes in the order they open, node 0 being the body. A label is the tag and the words of role, id and class."""
+@dataclass(frozen=True)
+class Tree:
+    """Nodes in the order they open, node 0 being the body.
+
+    A label is the tag and the names in role, id and class, each as its words joined by hyphens.
+    """
 
     labels: list[str]
     parents: list[int]
@@ -46,12 +51,37 @@ class Tree(NamedTuple):
             found[parent].append(node)
         return found
 
-    def lineage(self, node: int) -> list[int]:
-        """The node and its ancestors, up to the body."""
-        return [node, *self.lineage(self.parents[node])] if node else [0]
+    @cached_property
+    def tags(self) -> list[str]:
+        return [label.partition(" ")[0] for label in self.labels]
+
+    @cached_property
+    def containers(self) -> list[int]:
+        """The nearest layout element at or above each node."""
+        found = []
+        for node, (tag, parent) in enumerate(zip(self.tags, self.parents, strict=True)):
+            found.append(found[parent] if tag in PROSE_TAGS or tag in HEADING_TAGS else node)
+        return found
+
+    def tagged(self, tags: Collection[str]) -> set[int]:
+        return {node for node, tag in enumerate(self.tags) if tag in tags}
+
+    def above(self, nodes: Iterable[int]) -> set[int]:
+        """Some nodes and all their ancestors."""
+        found = set()
+        for node in nodes:
+            while node >= 0 and node not in found:
+                found.add(node)
+                node = self.parents[node]
+        return found
 
-    def tag(self, node: int) -> str:
-        return self.labels[node].partition(" ")[0]
+    def below(self, nodes: Iterable[int]) -> set[int]:
+        """Some nodes and all their descendants."""
+        found = set(nodes)
+        for node, parent in enumerate(self.parents):
+            if parent in found:
+                found.add(node)
+        return found
 
 
 class Block(NamedTuple):
@@ -65,8 +95,8 @@ class Block(NamedTuple):
 def parse_page(html: str) -> tuple[Tree, list[Block]]:
     """The tree of a page and its visible blocks in page order, with references decoded and white space collapsed.
 
-    Like paragraphs and list items of one parent share a node, as do the children of a very wide or deep element, so
-    that pages from one template have nearly the same small tree. No text is lost by this.
+    Like paragraphs and list items of one parent share a node, so that pages from one template have nearly the same
+    small tree. No text is lost by this.
     """
     parser = _PageParser()
     parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
@@ -75,31 +105,9 @@ def parse_page(html: str) -> tuple[Tree, list[Block]]:
     return parser.tree, parser.blocks
 
 
-def align(tree: Tree, model: Tree) -> dict[int, int]:
-    """The nodes of ``tree`` paired with those of ``model`` by simple tree matching (Yang, 1991).
-
-    This is a largest pairing of equally labelled nodes that respects parents and the order of siblings.
-    """
-    children, model_children = tree.children(), model.children()
-
-    @cache
-    def pairs(node: int, model_node: int) -> tuple[tuple[int, int], ...]:
-        above = [()] * (len(model_children[model_node]) + 1)
-        for child in children[node]:
-            row = [()]
-            for column, other in enumerate(model_children[model_node]):
-                paired = above[column] + pairs(child, other) if tree.labels[child] == model.labels[other] else ()
-                row.append(max(above[column + 1], row[column], paired, key=len))
-            above = row
-        return (node, model_node), *above[-1]
-
-    return dict(pairs(0, 0))
-
-
 class _OpenElement(NamedTuple):
     tag: str
     node: int
-    depth: int
     silent: bool
     linked: bool
 
@@ -108,8 +116,8 @@ class _PageParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.tree, self.blocks = Tree(["body"], [-1]), []
-        self._open, self._n_open = [_OpenElement("body", 0, 0, False, False)], Counter()
-        self._node_by_label, self._n_children = {}, Counter()
+        self._open, self._n_open = [_OpenElement("body", 0, False, False)], Counter()
+        self._node_by_label = {}
         self._pieces, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -120,14 +128,13 @@ class _PageParser(HTMLParser):
         if tag in _VOID_TAGS or tag in _FRAME_TAGS:
             return
         self._end_implied_by(tag)
-        _, node, depth, silent, linked = self._open[-1]
+        _, node, silent, linked = self._open[-1]
         attributes = dict(attrs)
         silent = silent or tag in _SILENT_TAGS or _is_hidden(attributes)
         if tag in _BLOCK_TAGS and not silent:
             self.end_block()
-            if depth < _MAX_DEPTH:
-                node, depth = self._child(node, tag, attributes), depth + 1
-        self._open.append(_OpenElement(tag, node, depth, silent, linked or (tag == "a" and "href" in attributes)))
+            node = self._child(node, tag, attributes)
+        self._open.append(_OpenElement(tag, node, silent, linked or (tag == "a" and "href" in attributes)))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -164,12 +171,12 @@ class _PageParser(HTMLParser):
     def _child(self, parent: int, tag: str, attributes: dict[str, str | None]) -> int:
         label = tag
         if attributes:
-            names = " ".join(attributes.get(name) or "" for name in ("role", "itemprop", "id", "class"))
-            label = " ".join([tag, *_NAME_WORD.findall(names)]).lower()
-        is_repeat = tag in PROSE_TAGS or self._n_children[parent] >= _MAX_LAYOUT_WIDTH
-        if not is_repeat or (parent, label) not in self._node_by_label:
+            # The id of a heading is made from its words, and names nothing.
+            naming = ("role", "itemprop", "class") if tag in HEADING_TAGS else ("role", "itemprop", "id", "class")
+            names = " ".join(attributes.get(attribute) or "" for attribute in naming).split()
+            label = " ".join(filter(None, [tag, *("-".join(_NAME_WORD.findall(name)) for name in names)])).lower()
+        if tag not in PROSE_TAGS or (parent, label) not in self._node_by_label:
             self._node_by_label[parent, label] = len(self.tree.labels)
-            self._n_children[parent] += 1
             self.tree.labels.append(label)
             self.tree.parents.append(parent)
         return self._node_by_label[parent, label]

@@ -2,7 +2,7 @@
 
 1. Every page is parsed once into a tree and its text blocks.
 2. Each distinct tree of a host is aligned with the host's most common one. Aligned nodes form a *slot*.
-3. The texts of every slot are counted over all the host's pages: constant ones are template, varying ones content.
+3. The texts of every slot are counted over the host's distinct pages: constant ones are template, varying ones content.
 4. A *wrapper* per tree lists its content nodes and the constant texts inside them, and Spark applies it to the pages.
 
 The pages of a host meet only in aggregates, so a host may be of any size.
@@ -11,13 +11,15 @@ The pages of a host meet only in aggregates, so a host may be of any size.
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.llm.dom import Tree, align, parse_page
-from plumecast.llm.frames import broadcast_if_small, stored, text_or_empty
-from plumecast.llm.page_regions import Slot, find_article
+from plumecast.llm.dom import Tree, parse_page
+from plumecast.llm.frames import broadcast_if_small, releasing_tables, stored, text_or_empty
+from plumecast.llm.page_regions import Slot, find_article, name_factors
 from plumecast.llm.shingles import small_batches
+from plumecast.llm.tree_matching import align
 from plumecast.runtime import ship_library
 
 # One text among the varying ones of a slot is template if this many pages, and this share of the host's, have it there.
@@ -27,25 +29,28 @@ MIN_CONSTANT_SHARE = 0.9
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _TREE_TYPE = pa.struct({"labels": pa.list_(pa.string()), "parents": pa.list_(pa.int32())})
 _BLOCKS_TYPE = pa.list_(pa.struct({"node": pa.int32(), "text": pa.string(), "link_chars": pa.int32()}))
+_PLACES_TYPE = pa.list_(pa.struct({"path": pa.int64(), "factor": pa.float64()}))
+_PLACES_FIELD = "array<struct<path: long, factor: double>>"
 _PARSED_FIELDS = (
     "page_id long, url string, tree struct<labels: array<string>, parents: array<int>>, "
     "blocks array<struct<node: int, text: string, link_chars: int>>"
 )
 
 
+@releasing_tables
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the article ``text`` of every page (``page_id``, ``url``, ``html``).
 
     Blocks are joined by two line feeds. Null html, or a page without an article, gives an empty text. Pages whose url
-    is null or names no host form one host. Repeated rows count once and each get a result. Other columns are ignored,
-    and no rows give no rows.
+    is null or names no host form one host. Pages with the same content count once and each get a result. A page of any
+    length, depth and width is read whole. Other columns are ignored, and no rows give no rows.
     """
     parsed = parse_pages(pages)
     return apply_wrappers(parsed, induce_wrappers(parsed))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Each page's ``tree`` and ``blocks``, with hashes for its ``host`` and its ``layout`` (host and tree).
+    """Each page's ``tree`` and ``blocks``, with hashes for its ``host``, ``layout`` (host and tree) and ``content``.
 
     The result is a Parquet table in the shared folder, so that later passes read only the columns they need.
     """
@@ -55,25 +60,28 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         pages.select(F.col("page_id").cast("long"), "url", html)
         .mapInArrow(_parse_batches, _PARSED_FIELDS)
         .withColumn("host", F.xxhash64(F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1))))
-        .withColumn("layout", F.xxhash64("host", "tree"))
+        .withColumns({"layout": F.xxhash64("host", "tree"), "content": F.xxhash64("tree", "blocks")})
     )
 
 
 def induce_wrappers(parsed: DataFrame) -> DataFrame:
-    """Per ``layout``: its ``content_nodes``, and the ``constants`` (hashes of texts) to leave out of them."""
-    n_pages = F.count_distinct(_page()).alias("n_pages")
+    """Per ``layout``, a rule for each node: null if it is no content, else the hashes of texts to leave out."""
+    n_pages = F.count_distinct("content").alias("n_pages")
     layouts = stored(parsed.groupBy("host", "layout", "tree").agg(n_pages), like=parsed)
     commonest = F.max_by("tree", F.struct("n_pages", "layout")).alias("model")
     hosts = stored(layouts.groupBy("host").agg(commonest, F.sum("n_pages").alias("host_pages")), like=layouts)
     nodes = stored(
         layouts.join(hosts, "host")
         .select("host", "layout", "host_pages", "tree", "model")
-        .mapInArrow(_align_batches, "host long, layout long, host_pages long, places array<string>")
+        .mapInArrow(_align_batches, f"host long, layout long, host_pages long, places {_PLACES_FIELD}")
         .select("*", F.posexplode("places").alias("node", "place"))
-        .select("layout", "node", F.xxhash64("host", "place").alias("slot"), "host_pages"),
+        .select("host", "layout", "node", F.xxhash64("host", "place.path").alias("slot"), "place.factor", "host_pages"),
         like=layouts,
     )
     slots = stored(_slot_statistics(parsed, nodes), like=nodes)
+    richest = stored(slots.groupBy("host").agg(F.max("richness").alias("most")), like=hosts)
+    prominence = F.when((F.col("n_pages") > 1) & (F.col("most") > 0), F.col("richness") / F.col("most"))
+    slots = slots.join(richest, "host").withColumn("prominence", prominence.otherwise(0.0))
 
     described = F.collect_list(F.struct("node", "constant_texts", F.struct(*Slot._fields).alias("slot")))
     return stored(
@@ -81,7 +89,7 @@ def induce_wrappers(parsed: DataFrame) -> DataFrame:
         .groupBy("layout")
         .agg(described.alias("nodes"))
         .join(layouts.select("layout", "tree"), "layout")
-        .mapInArrow(_wrapper_batches, "layout long, content_nodes array<int>, constants array<long>"),
+        .mapInArrow(_wrapper_batches, "layout long, rules array<array<long>>"),
         like=nodes,
     )
 
@@ -90,38 +98,38 @@ def apply_wrappers(parsed: DataFrame, wrappers: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` that each page's wrapper selects."""
 
     def is_content(block: Column) -> Column:
-        is_constant = F.array_contains("constants", F.xxhash64(block["text"]))
-        return F.array_contains("content_nodes", block["node"]) & ~is_constant
+        return ~F.array_contains(F.col("rules")[block["node"]], F.xxhash64(block["text"]))
 
     text = F.array_join(F.filter("blocks", is_content)["text"], "\n\n")
     return parsed.join(broadcast_if_small(wrappers), "layout", "left").select("page_id", "url", text.alias("text"))
 
 
-def _page() -> Column:
-    return F.xxhash64("page_id", "url").alias("page")
-
-
 def _slot_statistics(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Per slot, the fields of ``Slot`` and the hashes of its ``constant_texts``."""
+    """Per slot, the figures behind ``Slot`` and the hashes of its ``constant_texts``."""
     blocks = (
-        parsed.select("layout", _page(), F.inline("blocks"))
+        parsed.select("layout", "content", F.inline("blocks"))
         .withColumns({"text": F.xxhash64("text"), "chars": F.length("text")})
         .join(broadcast_if_small(nodes), ["layout", "node"])
     )
-    n_pages = F.count_distinct("page").alias("n_pages")
+    n_pages = F.count_distinct("content").alias("n_pages")
     presence = blocks.groupBy("slot").agg(n_pages)
-    texts = blocks.groupBy("slot", "host_pages", "text", "chars", "link_chars").agg(n_pages)
+    texts = blocks.groupBy("host", "slot", "factor", "host_pages", "text", "chars", "link_chars").agg(n_pages)
 
     chars, repeats = F.col("chars"), F.col("n_pages")
     is_constant = repeats >= F.greatest(F.lit(MIN_CONSTANT_PAGES), MIN_CONSTANT_SHARE * F.col("host_pages"))
-    totals = texts.groupBy("slot", "host_pages").agg(
+    # An article may be served a few times with other adverts. A larger host can tell more repeats from template.
+    varies = repeats <= F.greatest(F.lit(1), F.floor(F.log2("host_pages")) - 1)
+    totals = texts.groupBy("host", "slot", "factor", "host_pages").agg(
         F.sum(chars * repeats).alias("chars"),
-        F.sum(F.when(repeats == 1, chars).otherwise(0)).alias("varying_chars"),
+        F.sum(F.when(varies, chars).otherwise(0)).alias("varying_chars"),
         F.sum(F.col("link_chars") * repeats).alias("link_chars"),
         F.collect_list(F.when(is_constant, F.col("text"))).alias("constant_texts"),
     )
     return totals.join(presence, "slot").select(
+        "host",
         "slot",
+        "n_pages",
+        (F.col("varying_chars") * F.col("factor")).alias("richness"),
         (F.col("n_pages") / F.col("host_pages")).alias("page_share"),
         (chars / F.col("n_pages")).alias("chars_per_page"),
         (F.col("varying_chars") / chars).alias("varying_share"),
@@ -133,38 +141,32 @@ def _slot_statistics(parsed: DataFrame, nodes: DataFrame) -> DataFrame:
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "html"):
         trees, blocks = zip(*map(parse_page, batch["html"].to_pylist()), strict=True)
-        with_tree = batch.drop_columns("html").append_column("tree", pa.array(trees, _TREE_TYPE))
+        with_tree = batch.drop_columns("html").append_column("tree", pa.array(map(vars, trees), _TREE_TYPE))
         yield with_tree.append_column("blocks", pa.array(blocks, _BLOCKS_TYPE))
 
 
-def _places(tree: Tree, model: Tree) -> list[str]:
+def _places(tree: Tree, model: Tree) -> list[tuple[int, float]]:
     """Name each node by the model's node that it aligns with, or else by its path below the nearest such node."""
     partners, places = align(tree, model), []
-    for node, (label, parent) in enumerate(zip(*tree, strict=True)):
-        places.append(str(partners[node]) if node in partners else f"{places[parent]}/{label}")
-    return places
+    for node, (label, parent) in enumerate(zip(tree.labels, tree.parents, strict=True)):
+        path = f"{partners[node]}" if node in partners else f"{places[parent]}/{label}"
+        places.append(xxhash.xxh3_64_intdigest(path.encode()) >> 1)
+    return list(zip(places, name_factors(tree), strict=True))
 
 
 def _align_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs = zip(batch["tree"], batch["model"], strict=True)
         places = [_places(Tree(**tree.as_py()), Tree(**model.as_py())) for tree, model in pairs]
-        yield batch.drop_columns(["tree", "model"]).append_column("places", pa.array(places, pa.list_(pa.string())))
+        yield batch.drop_columns(["tree", "model"]).append_column("places", pa.array(places, _PLACES_TYPE))
 
 
 def _wrapper_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        content_nodes, constants = [], []
-        for tree, described in zip(batch["tree"], batch["nodes"], strict=True):
-            nodes = {entry["node"]: entry for entry in sorted(described.as_py(), key=lambda entry: entry["node"])}
-            article = find_article(Tree(**tree.as_py()), {node: Slot(**entry["slot"]) for node, entry in nodes.items()})
-            content_nodes.append(article.nodes)
-            constant_texts = [text for node in article.nodes for text in nodes[node]["constant_texts"]]
-            constants.append(constant_texts if article.pages_differ else [])
-        yield pa.record_batch(
-            {
-                "layout": batch["layout"],
-                "content_nodes": pa.array(content_nodes, pa.list_(pa.int32())),
-                "constants": pa.array(constants, pa.list_(pa.int64())),
-            }
-        )
+        rules = []
+        for fields, described in zip(batch["tree"], batch["nodes"], strict=True):
+            tree, nodes = Tree(**fields.as_py()), {entry["node"]: entry for entry in described.as_py()}
+            article = find_article(tree, {node: Slot(**entry["slot"]) for node, entry in nodes.items()})
+            left_out = {node: nodes[node]["constant_texts"] for node in article.may_hold_template}
+            rules.append([left_out.get(at, []) if at in article.nodes else None for at in range(len(tree.labels))])
+        yield pa.record_batch({"layout": batch["layout"], "rules": pa.array(rules, pa.list_(pa.list_(pa.int64())))})

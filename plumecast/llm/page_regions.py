@@ -1,10 +1,14 @@
-"""Which nodes of a page tree hold the article, given how their texts vary between the pages of the host."""
+"""Which nodes of a page tree hold the article, given how their texts vary between the pages of the host.
+
+The alignment picks the *core*: the container with the most varying text. Names only weigh in that choice, and none can
+remove the core or what encloses it. The core is widened to the whole article, and cleaned of what does not belong.
+"""
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from plumecast.llm.dom import PROSE_TAGS, Tree
+from plumecast.llm.dom import HEADING_TAGS, PROSE_TAGS, Tree
 
 # Tags, ARIA roles and customary class and id words of the parts around an article. These often vary from page to page.
 _FURNITURE_WORDS = frozenset(
@@ -12,18 +16,32 @@ _FURNITURE_WORDS = frozenset(
     "consent contentinfo cookie cookies dialog footer form menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies search share sidebar social sponsor sponsored subscribe toolbar".split()
 )
+# Words that say only where a part lies or what it is made of, as in "top-banner" and "comment-list".
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons container entry global inline inner item items left "
+    "links list main page panel post posts primary reader right section site slot stories top unit user widget wrap "
+    "wrapper".split()
+)
 # Words of a page's header, which inside an article name the article's own title block.
 _HEADER_WORDS = frozenset({"header", "masthead"})
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
+# Elements by which a page itself says that its main text lies elsewhere.
+_OUTLYING_TAGS = frozenset({"aside", "dialog", "footer", "menu", "nav"})
+_FURNITURE_WEIGHT = 0.05
 
 
 class Slot(NamedTuple):
-    """What a node and the nodes aligned with it hold, over all pages of a host."""
+    """What a node and the nodes aligned with it hold, over all distinct pages of a host.
+
+    ``prominence`` compares its varying text, weighed by ``name_factors``, with that of the host's richest slot. It is
+    0 for a slot of a single page.
+    """
 
     page_share: float
     chars_per_page: float
     varying_share: float
     link_share: float
+    prominence: float
 
     @property
     def is_template(self) -> bool:
@@ -37,14 +55,14 @@ class Slot(NamedTuple):
     @property
     def weight(self) -> float:
         """Varying text that is not links. Where nothing varies, as between copies, constant text breaks the tie."""
-        return self.chars_per_page * max(1 - self.link_share, 0.01) * (self.varying_share + 0.01)
+        return self.chars_per_page * max(1 - self.link_share, 0.01) * (self.varying_share + 0.001)
 
 
 class Article(NamedTuple):
-    """The nodes with the article's text, and whether the host's pages differ enough for constants to mean template."""
+    """The nodes with the article's text, and those of them in which a text that all pages share is template."""
 
-    nodes: list[int]
-    pages_differ: bool
+    nodes: set[int]
+    may_hold_template: set[int]
 
 
 def find_article(tree: Tree, slots: Mapping[int, Slot]) -> Article:
@@ -52,74 +70,103 @@ def find_article(tree: Tree, slots: Mapping[int, Slot]) -> Article:
 
     ``slots`` describes the nodes that hold text. On a host with one page, or only copies of one, nothing is template.
     """
-    furniture = _furniture(tree, slots)
-    slots = {node: slot for node, slot in slots.items() if furniture.isdisjoint(tree.lineage(node))}
-    if not slots:
-        return Article([], False)
-    titles = _titles(tree, slots)
-    region = _region(tree, slots, titles)
-    inside = [node for node in sorted(slots) if region in tree.lineage(node)]
-    pages_differ = _mostly_varies(slots[node] for node in inside)
-    prose_containers = {_container(tree, node) for node in inside if not slots[node].is_template}
-
-    def is_content(node: int) -> bool:
-        is_running_text = tree.labels[node] in PROSE_TAGS and _container(tree, node) in prose_containers
-        is_template = pages_differ and slots[node].is_template and not is_running_text
-        return node in titles or not (is_template or slots[node].is_menu)
-
-    title_above = [] if set(titles) & set(inside) else [node for node in titles if node < region][-1:]
-    return Article([*title_above, *filter(is_content, inside)], pages_differ)
+    named = _named_as_furniture(tree)
+    core = _core(tree, slots, named)
+    if core is None:
+        return Article(set(), set())
+    furniture = tree.below(named - tree.above([core]))
+    slots = {node: slot for node, slot in slots.items() if node not in furniture}
+    titles = _titles(tree, slots, core)
+    region = _region(tree, core, titles)
+    inside = {node: slots[node] for node in tree.below([region, *_lead_in(tree, region, titles)]) & slots.keys()}
+    pages_differ = _mostly_varies(inside.values())
+
+    varying = [node for node, slot in inside.items() if not (slot.is_menu or (pages_differ and slot.is_template))]
+    prose_containers = {tree.containers[node] for node in varying}
+    tables = (tree.tagged({"table"}) - tree.above([core])) & (tree.above(varying) | tree.below(prose_containers - {0}))
+    # Headings and table cells give an article its structure, whether or not they are constant or linked.
+    headings = {node for node in tree.tagged({*HEADING_TAGS, "dt"}) if tree.containers[node] in prose_containers}
+    cells = {node for node in tree.below(tables) & inside.keys() if not inside[node].is_menu}
+    running_text = {
+        node
+        for node, slot in inside.items()
+        if tree.labels[node] in PROSE_TAGS and tree.containers[node] in prose_containers and not slot.is_menu
+    }
+    structure = ((headings - tree.tagged({"h1"})) | cells | set(titles)) & inside.keys()
+    text = running_text.union(varying) - structure
+    return Article(structure | text, text if pages_differ else set())
+
+
+def name_factors(tree: Tree) -> list[float]:
+    """How much each node's text counts in the choice of the core: less for every furniture name at or above it."""
+    factors, named = [1.0], _named_as_furniture(tree)
+    for node, parent in enumerate(tree.parents[1:], start=1):
+        factors.append(factors[parent] * (_FURNITURE_WEIGHT if node in named else 1))
+    return factors
+
+
+def _named_as_furniture(tree: Tree) -> set[int]:
+    """Nodes with a tag or a whole name that means furniture: ``comment-list`` does, and ``has-sidebar`` does not."""
+
+    def named(words: frozenset[str]) -> set[int]:
+        return {node for node, parts in names if parts & words and parts - _LAYOUT_WORDS <= words}
+
+    names = [(node, set(name.split("-"))) for node, label in enumerate(tree.labels) for name in label.split()]
+    in_article = tree.below(node for node, parts in names if parts & _ARTICLE_WORDS)
+    return named(_FURNITURE_WORDS) | (named(_HEADER_WORDS) - in_article)
+
+
+def _core(tree: Tree, slots: Mapping[int, Slot], named: set[int]) -> int | None:
+    """The container with the most varying text, inside what the page declares as its article or main part if any."""
+    landmarks = tree.tagged({"article"}) & tree.above(tree.tagged({"h1"})) or tree.tagged({"main"})
+    landmarks -= tree.below(tree.tagged({"aside"}))
+    outlying = tree.below(tree.tagged(_OUTLYING_TAGS) - tree.above(landmarks))
+    factors, weights = name_factors(tree), Counter()
+    for node in sorted(slots.keys() - outlying):
+        weights[tree.containers[node]] += factors[node] * slots[node].weight
+    declared = tree.below(landmarks)
+    core = max(weights, key=lambda node: (node in declared, weights[node]), default=None)
+    if core is None:
+        return None
+
+    # A page without an article has only furniture to offer. It shows no title, and the host's text lies elsewhere.
+    suspects = (named - tree.tagged({"form"})) & tree.above([core])
+    has_title = suspects <= tree.above(tree.tagged({"h1", "h2", "article", "main"}))
+    is_prominent = any(slot.prominence > 0.5 for node, slot in slots.items() if tree.containers[node] == core)
+    return core if has_title or is_prominent else None
 
 
 def _mostly_varies(slots: Iterable[Slot]) -> bool:
-    return max(slots, key=lambda slot: slot.weight).varying_share >= 0.5
-
-
-def _titles(tree: Tree, slots: Mapping[int, Slot]) -> list[int]:
-    """The top headings, but for the site's name: one outside any article that stays while the text varies."""
-
-    def is_site_name(node: int) -> bool:
-        in_article = "article" in map(tree.tag, tree.lineage(node))
-        return slots[node].is_template and not in_article and _mostly_varies(slots.values())
-
-    return [node for node in sorted(slots) if tree.tag(node) == "h1" and not is_site_name(node)]
-
-
-def _furniture(tree: Tree, slots: Mapping[int, Slot]) -> set[int]:
-    """Nodes named as furniture, but for wrappers such as ``has-sidebar`` that hold the article as well."""
-    words = [set(label.split()) for label in tree.labels]
-    titled = {above for node in slots if tree.tag(node) == "h1" for above in tree.lineage(node)}
-    prose = [node for node in slots if tree.tag(node) != "h1"]
-    wrappers = titled.intersection(tree.lineage(max(prose, key=lambda node: slots[node].weight, default=0)))
-    for node in range(len(words)):
-        if tree.tag(node) == "main" or (tree.tag(node) == "article" and node in titled):
-            wrappers.update(above for above in tree.lineage(node) if tree.tag(above) != "aside")
-
-    def is_page_header(node: int) -> bool:
-        in_article = any(words[above] & _ARTICLE_WORDS for above in tree.lineage(node))
-        return bool(words[node] & _HEADER_WORDS) and not in_article
-
-    return {node for node in range(len(words)) if words[node] & _FURNITURE_WORDS or is_page_header(node)} - wrappers
+    return max(((slot.weight, slot.varying_share >= 0.5) for slot in slots), default=(0, False))[1]
 
 
-def _container(tree: Tree, node: int) -> int:
-    """The nearest layout element at or above a node."""
-    return next(above for above in tree.lineage(node) if tree.tag(above) not in PROSE_TAGS and tree.tag(above) != "h1")
+def _titles(tree: Tree, slots: Mapping[int, Slot], core: int) -> list[int]:
+    """The top headings but for the site's name, or else the first second-rank heading over the core's text."""
+    constant = {node for node, slot in slots.items() if slot.is_template} if _mostly_varies(slots.values()) else set()
+    site_names = constant - tree.below(tree.tagged({"article"}))
+    if titles := tree.tagged({"h1"}) & (slots.keys() - site_names):
+        return sorted(titles)
+    over_core, subtitles = tree.above([core]), tree.tagged({"h2"}) & (slots.keys() - constant)
+    return sorted(node for node in subtitles if tree.containers[node] in over_core)[:1]
 
 
-def _region(tree: Tree, slots: Mapping[int, Slot], titles: list[int]) -> int:
-    """Start at the container with the most varying text, and widen it to the whole article that it is a part of."""
-    weights = Counter()
-    for node, slot in slots.items():
-        weights[_container(tree, node)] += slot.weight
-    titled = {above for title in titles for above in tree.lineage(title)}
-    declared = {node for node in titled if tree.tag(node) == "article"}
-    landmarks = declared or {node for node in range(len(tree.labels)) if tree.tag(node) == "main"}
-    core = max(sorted(weights), key=lambda node: (not landmarks.isdisjoint(tree.lineage(node)), weights[node]))
-    lineage = tree.lineage(core)
-    articles = {node for node in lineage if tree.tag(node) == "article"}
-    for wholes in (declared, articles, titled - {0}):
-        if enclosing := wholes.intersection(lineage):
+def _region(tree: Tree, core: int, titles: list[int]) -> int:
+    """The whole article that the core is a part of."""
+    lineage, titled, articles = tree.above([core]), tree.above(titles), tree.tagged({"article"})
+    for wholes in (articles & titled, articles, tree.above(tree.tagged({"h1"}) & titled) - {0}):
+        if enclosing := wholes & lineage:
             return max(enclosing)
     n_alike = Counter(zip(tree.parents, tree.labels, strict=True))
-    return next(node for node in lineage if node in titled or n_alike[tree.parents[node], tree.labels[node]] == 1)
+    region = max((titled & lineage) - {0}, default=core)
+    parts = {node for node in lineage - titled if n_alike[tree.parents[node], tree.labels[node]] > 1}
+    while region in parts or tree.tags[region] == "section":
+        region = tree.parents[region]
+    return region
+
+
+def _lead_in(tree: Tree, region: int, titles: list[int]) -> list[int]:
+    """A title that stands before the region in the page's body, and the parts of the body between the two."""
+    if tree.below([region]).intersection(titles) or not (earlier := [node for node in titles if node < region]):
+        return []
+    first, last = (min(tree.above([node]) - {0}) for node in (earlier[-1], region))
+    return [earlier[-1], *(node for node in range(first + 1, last) if tree.parents[node] == 0)]

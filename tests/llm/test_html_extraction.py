@@ -1,11 +1,13 @@
 import html
+import random
 import re
 from collections import Counter
 
 import pytest
 
 from plumecast.llm import jobs
-from plumecast.llm.dom import align, parse_page
+from plumecast.llm.dom import Tree, parse_page
+from plumecast.llm.tree_matching import align
 from tests.llm.corpus import prose, sample_rows, write_tables
 
 # Made-up page templates. The last five name none of their parts, so only comparing pages can tell the template.
@@ -81,6 +83,70 @@ def test_articles_are_extracted(spark, small_dir, tmp_path):
     assert len(found) == len(rows)
 
 
+# Made-up articles in ordinary markup that is easily mistaken for furniture. Fields in braces differ from page to page.
+AROUND = "<div><a href=/>Home</a> <a href=/news>News</a></div>%s<div><p>" + prose("legal", 200) + "</div>"
+FURNITURE = "<div class=sidebar><p>{x}</div><div class=comment-list><p>{y}<p>{z}</div>"
+ORDINARY = {
+    "category": ("<article class='post category-social-media'><h2>{a}</h2><p>{b}<p>{c}</article>" + FURNITURE, "a b c"),
+    "wrapper": ("<div class='content has-sidebar'><h2>{a}</h2><p>{b}<p>{c}</div>" + FURNITURE, "a b c"),
+    "misnamed": ("<div class='wide sidebar'><div><p>{a}<p>{b}<p>{c}</div>" + FURNITURE + "</div>", "a b c"),
+    "ids": (
+        "<article><h1>{a}</h1><p>{b}<section id=related-work><h2 id=search>{c}</h2><p>{d}</section></article>",
+        "a b c d",
+    ),
+    "lead": ("<h1>{a}</h1><div class=lead>{b}</div><div class=text><p>{c}<p>{d}</div>", "a b c d"),
+    "anchor": ("<article><h1>{a}</h1><p>{b}<h2><a href=#x>{c}</a></h2><p>{d}</article>", "a b c d"),
+    "labels": (
+        "<article><h1>{a}</h1><p>{b}<p>{c}<h2>Facts</h2><table><tr><th>Price<td>{d}</table></article>",
+        "a b c Facts Price d",
+    ),
+    "sections": ("<div><h2>{a}</h2><section><h2>{b}</h2><p>{c}<p>{d}</section></div>" + FURNITURE, "a b c d"),
+    "deep": ("<div>" * 1500 + "<div><h1>{a}</h1><p>{b}<p>{c}</div>" + FURNITURE, "a b c"),
+    "wide": ("<article><h1>{a}</h1><p>{b}" + "<div></div>" * 40 + "<div>{c}</div><div>Follow us</div>", "a b c"),
+}
+
+
+def test_ordinary_markup_loses_no_part_of_the_article(spark, tmp_path):
+    def case(host: str, markup: str, blocks: str, seed: int) -> tuple[str, str, str]:
+        fields = {name: prose((host, seed, name), 20) for name in "abcdxyz"}
+        article = "\n\n".join(fields.get(name, name) for name in blocks.split())
+        return f"https://{host}.example/{seed}", AROUND % markup.format(**fields), article
+
+    cases = [case(host, *layout, seed) for host, layout in ORDINARY.items() for seed in range(8)]
+    cases += [case("wrapper", FURNITURE, "", 9), ("https://lonely.example", FURNITURE, "")]
+    for n in range(8):
+        cases.append(case("twice", "<div><p>{a}<p>{b}</div>", "a b", n // 2))
+        cases.append(case("stamped", f"<div><p>{{a}}<p>{{b}}</div><footer>Visitor {n}</footer>", "a b", n // 2))
+
+    found = jobs.main_texts(spark, write_tables(tmp_path, pages=[(n, *own[:2]) for n, own in enumerate(cases)]))
+
+    assert {row.url for row in found.collect() if row.text != cases[row.page_id][2]} == set()
+
+
+def test_alignment_pairs_as_many_nodes_as_the_plain_recursion():
+    def plain_size(tree: Tree, model: Tree, own: list[int], theirs: list[int]) -> int:
+        if not own or not theirs:
+            return 0
+        best = max(plain_size(tree, model, own[1:], theirs), plain_size(tree, model, own, theirs[1:]))
+        if tree.labels[own[0]] != model.labels[theirs[0]]:
+            return best
+        below = plain_size(tree, model, tree.children()[own[0]], model.children()[theirs[0]])
+        return max(best, 1 + below + plain_size(tree, model, own[1:], theirs[1:]))
+
+    draw = random.Random(0)
+    for _ in range(300):
+        tree, model = (
+            Tree(["body", *draw.choices("aab", k=size)], [-1, *(draw.randint(0, n // 2) for n in range(size))])
+            for size in draw.choices(range(14), k=2)
+        )
+        partners = align(tree, model)
+        assert len(partners) == len(set(partners.values())) == plain_size(tree, model, [0], [0])
+        for node, other in partners.items():
+            assert tree.labels[node] == model.labels[other]
+            paired = [partners[child] for child in tree.children()[node] if child in partners]
+            assert paired == [child for child in model.children()[other] if child in partners.values()]
+
+
 @pytest.mark.parametrize(
     ("markup", "texts"),
     [
