@@ -7,14 +7,17 @@ each MinHash value of a leaked item equals that of some stretch with a probabili
 containment, however long the document is and wherever the shingles lie in it. Pairs with enough equal values are then
 verified on the actual shingles of the whole document.
 
-Words are compared in lower case and by their letters and digits only, so quoting or shouting does not hide an item.
+The documents are sketched in one scan, however many items there are. A sieve of the items' values, whose size is
+bounded, holds back nearly all of the documents' values, and the rest are joined with those of the items. A second scan
+fetches the texts of the candidates.
+
+Words are runs of letters and digits in lower case, so quoting, shouting or gluing on a sign does not hide an item.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import groupby
+from functools import cache, cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +25,24 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumecast.llm.frames import hash_range, text_or_empty, with_total_before, without_ids
-from plumecast.llm.shingles import Words, minhashes, places_in_runs, small_batches, sorted_sets
-from plumecast.runtime import checkpointed, ship_library
-from plumecast.sources.tables import empty_table
-
+from plumecast.llm.frames import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    releasing_tables,
+    stored,
+    text_or_empty,
+    without_ids,
+)
+from plumecast.llm.shingles import Words, combine, minhashes, offsets_of, places_in_runs, small_batches, sorted_sets
+from plumecast.llm.sieves import Sieve
+from plumecast.models.blocks import slices
+from plumecast.runtime import ship_library
+
+_SKETCH_FIELDS = "item long, width int, length long, keys array<long>, marks array<long>"
 _LEAK_FIELDS = "doc_id long, item_id long, n_shared long, n_item_shingles long"
 _STRETCH_PER_SHINGLE = 2
 _MIN_EQUAL_VALUES = 3
-_INDEX_BYTES_PER_VALUE = 16
-_SIEVE_BITS = 22
+_STRETCHES_AT_A_TIME = 2**14
 
 
 @dataclass(frozen=True)
@@ -56,28 +67,40 @@ class Containment:
         return count
 
 
+@releasing_tables
 def find_leaks(
-    docs: DataFrame, items: DataFrame, containment: Containment = Containment(), *, block_bytes: int = 32 * 2**20
+    docs: DataFrame, items: DataFrame, containment: Containment = Containment(), sieve_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:
     """``doc_id``, ``item_id``, ``n_shared`` and ``n_item_shingles`` for every item that has leaked into a document.
 
-    Documents (``doc_id``, ``text``) are never shuffled. Items (``item_id``, ``text``) are sent to them in blocks of
-    about ``block_bytes``, counting their index, and each block takes one pass. An item that is shorter than a shingle
-    is found only in a document of just its words. Null and wordless texts match nothing. Rows that share an id, null
-    included, are reported as one by their best match. Other columns are ignored, and an empty table gives no rows.
+    Documents (``doc_id``, ``text``) and items (``item_id``, ``text``) of any length are read whole. An item that is
+    shorter than a shingle is its own shingle, and has leaked wherever its words stand in a row. Null and wordless texts
+    match nothing. Rows that share an id, null included, are reported as one by their best match. Other columns are
+    ignored, and an empty table gives no rows. ``sieve_bytes`` bounds what is broadcast, and changes no result.
     """
-    spark = docs.sparkSession
-    ship_library(spark)
-    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty("text")).alias("text"))
-    blocks = _in_blocks(items, containment, block_bytes)
-    leaks = empty_table(spark, _LEAK_FIELDS)
-    for (number,) in blocks.select("block").distinct().collect():
-        block = spark.sparkContext.broadcast(_ItemIndex(blocks.where(F.col("block") == number).toArrow(), containment))
-        leaks = leaks.union(checkpointed(texts.mapInArrow(partial(_search_batches, block=block), _LEAK_FIELDS)))
-        block.unpersist()
+    ship_library(docs.sparkSession)
+    texts, items = _keyed_texts(docs, "doc_id", "doc"), _keyed_texts(items, "item_id", "item").distinct()
+    sketches = stored(items.mapInArrow(partial(_item_sketches, containment=containment), _SKETCH_FIELDS))
+    # There is one partition for each power of two and for each number of words below a shingle's.
+    partitions = sorted(map(tuple, sketches.select("width", "length").distinct().collect()))
+    sieve = Sieve.of(sketches.select(F.explode(F.concat("keys", "marks"))), sieve_bytes)
+
+    shared = docs.sparkSession.sparkContext.broadcast(sieve)
+    sift = partial(_document_keys, sieve=shared, partitions=partitions, containment=containment)
+    candidates = (
+        texts.select("doc", "text")
+        .mapInArrow(sift, "doc long, key long")
+        .join(sketches.select("item", F.explode("keys").alias("key")).hint("merge"), "key")
+        .groupBy("doc", "item")
+        .count()
+        .where(F.col("count") >= _MIN_EQUAL_VALUES)
+    )
+    sides = texts.join(broadcast_if_small(candidates), "doc").join(items.withColumnRenamed("text", "item_text"), "item")
+    verify = partial(_shared_shingles, width=containment.shingle_words)
+    leaks = sides.mapInArrow(verify, _LEAK_FIELDS).where(f"100 * n_shared >= {containment.percent} * n_item_shingles")
     best = F.max(F.struct(F.col("n_shared") / F.col("n_item_shingles"), "n_shared", "n_item_shingles")).alias("best")
     per_pair = leaks.groupBy("doc_id", "item_id").agg(best)
-    return per_pair.select("doc_id", "item_id", "best.n_shared", "best.n_item_shingles")
+    return stored(per_pair.select("doc_id", "item_id", "best.n_shared", "best.n_item_shingles"))
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -95,91 +118,69 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, containment: Containmen
     return without_ids(docs, "doc_id", find_leaks(docs, items, containment).select("doc_id"))
 
 
-def _in_blocks(items: DataFrame, containment: Containment, block_bytes: int) -> DataFrame:
-    text = F.make_valid_utf8(text_or_empty("text")).alias("text")
-    items = items.select(F.col("item_id").cast("long"), text).distinct()
-    items = items.withColumn("range", hash_range(F.xxhash64("item_id", "text")))
-    size = F.octet_length("text") + _INDEX_BYTES_PER_VALUE * containment.n_minhashes
-    placed = with_total_before(items, "offset", size, ranges="range", order=["item_id", "text"])
-    return checkpointed(placed.select("item_id", "text", F.floor(F.col("offset") / block_bytes).alias("block")))
-
-
-class _SizePartition:
-    """The MinHash values of items of about one size, sorted for lookup behind a sieve on their low bits."""
-
-    def __init__(self, items: np.ndarray, signatures: np.ndarray):
-        order = np.argsort(signatures, axis=None)
-        self._values, self._items = signatures.ravel()[order], items[order % len(items)]
-        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[self._cells(self._values)] = True
+def _keyed_texts(rows: DataFrame, id_column: str, key: str) -> DataFrame:
+    """Ids and texts with a hash of both to join by. A collision would only add a candidate."""
+    texts = rows.select(F.col(id_column).cast("long"), F.make_valid_utf8(text_or_empty("text")).alias("text"))
+    return texts.withColumn(key, F.xxhash64(id_column, "text"))
 
-    @staticmethod
-    def _cells(values: np.ndarray) -> np.ndarray:
-        return values.view(np.int64) & (1 << _SIEVE_BITS) - 1
 
-    def candidates(self, signatures: np.ndarray, documents: np.ndarray) -> np.ndarray:
-        """Pairs of document and item with enough equal values. Each column of ``signatures`` is one stretch."""
-        values = signatures.ravel()
-        passed = np.flatnonzero(self._sieve.take(self._cells(values)))
-        first, last = (np.searchsorted(self._values, values[passed], side) for side in ("left", "right"))
-        items = self._items[np.repeat(first, last - first) + places_in_runs(last - first)]
-        owners = np.repeat(documents[passed % len(documents)], last - first)
-        pairs, n_equal = np.unique(owners << 32 | items, return_counts=True)
-        return np.column_stack(np.divmod(pairs[n_equal >= _MIN_EQUAL_VALUES], 2**32))
+def _in_partition(hashes: np.ndarray, length: int | np.ndarray) -> np.ndarray:
+    """Hashes that are equal only within the partition of one length of stretch."""
+    return combine(hashes, np.asarray(length, np.uint64)).view(np.int64)
 
 
-class _ItemIndex:
-    """A block of items. Only their texts travel; each worker builds the partitions when it first needs them."""
-
-    def __init__(self, items: pa.Table, containment: Containment):
-        self.ids, self._texts = items["item_id"].combine_chunks(), items["text"].combine_chunks()
-        self._containment = containment
-
-    @cached_property
-    def _words(self) -> Words:
-        return Words.of(self._texts, letters_and_digits=True)
-
-    @cached_property
-    def _partitions(self) -> dict[int, _SizePartition]:
-        """The partitions by the length of their stretches, ascending."""
-        hashes, offsets = self._words.shingle_hashes(self._containment.shingle_words)
-        sizes = np.array([len(shingles) for shingles in sorted_sets(hashes, offsets)])
-        items = np.flatnonzero(sizes)
-        signatures = minhashes(hashes, offsets[items], self._containment.n_minhashes)
-        lengths = _STRETCH_PER_SHINGLE << np.log2(sizes[items]).astype(np.int64)
-        return {
-            length: _SizePartition(items[lengths == length], signatures[:, lengths == length])
-            for length in np.unique(lengths).tolist()
-        }
-
-    def search(self, texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
-        """The row, item, shared shingles and item's shingles of every leak in some texts."""
-        words, width = Words.of(texts, letters_and_digits=True), self._containment.shingle_words
-        for row, pairs in groupby(sorted(self._candidates(words)), lambda pair: pair[0]):
-            shingles = words.shingle_set(row, width)
-            for _, item in pairs:
-                wanted = self._words.shingle_set(item, width)
-                if 100 * (n_shared := len(wanted & shingles)) >= self._containment.percent * len(wanted):
-                    yield row, item, n_shared, len(wanted)
-
-    def _candidates(self, words: Words) -> Iterator[list[int]]:
-        hashes, offsets = words.shingle_hashes(self._containment.shingle_words)
-        signatures, shorter_starts = None, None
-        for length, partition in self._partitions.items():
-            n_stretches = -(-np.diff(offsets) // length)
-            documents = np.repeat(np.arange(len(n_stretches)), n_stretches)
-            starts = offsets[documents] + length * places_in_runs(n_stretches)
-            if signatures is None:
-                signatures = minhashes(hashes, starts, self._containment.n_minhashes)
-            else:
-                signatures = np.minimum.reduceat(signatures, np.searchsorted(shorter_starts, starts), axis=1)
-            shorter_starts = starts
-            yield from partition.candidates(signatures, documents).tolist()
-
-
-def _search_batches(batches: Iterator[pa.RecordBatch], block: Broadcast) -> Iterator[pa.RecordBatch]:
-    index = block.value
+def _item_sketches(batches: Iterator[pa.RecordBatch], containment: Containment) -> Iterator[pa.RecordBatch]:
+    """Each item's partition, its MinHash values as ``keys``, and its shingles as ``marks``."""
+    for batch in small_batches(batches, "text"):
+        words = Words.of(batch["text"], letters_and_digits=True)
+        sets = sorted_sets(*words.shingle_hashes(containment.shingle_words))
+        filled, hashes = np.flatnonzero(np.diff(words.offsets)), np.concatenate(sets)
+        sizes = np.fromiter(map(len, sets), np.int64)[filled]
+        lengths = _STRETCH_PER_SHINGLE << np.log2(sizes).astype(np.int64)
+        keys = _in_partition(minhashes(hashes, offsets_of(sizes)[:-1], containment.n_minhashes), lengths)
+        yield pa.record_batch(
+            {
+                "item": batch["item"].take(filled),
+                "width": np.minimum(np.diff(words.offsets)[filled], containment.shingle_words).astype(np.int32),
+                "length": lengths,
+                "keys": pa.ListArray.from_arrays(len(keys) * np.arange(len(filled) + 1), keys.T.ravel()),
+                "marks": pa.ListArray.from_arrays(offsets_of(sizes), hashes.view(np.int64)),
+            }
+        )
+
+
+def _document_keys(
+    batches: Iterator[pa.RecordBatch], sieve: Broadcast, partitions: list[tuple[int, int]], containment: Containment
+) -> Iterator[pa.RecordBatch]:
+    """The MinHash values of stretches that an item may have too. A stretch without any item's shingle has none."""
     for batch in small_batches(batches, "text"):
-        rows, items, n_shared, n_wanted = np.array(list(index.search(batch["text"])), np.int64).reshape(-1, 4).T
-        columns = [batch["doc_id"].take(rows), index.ids.take(items), n_shared, n_wanted]
-        yield pa.record_batch(columns, ["doc_id", "item_id", "n_shared", "n_item_shingles"])
+        words, last_width = Words.of(batch["text"], letters_and_digits=True), None
+        for width, length in partitions:
+            if width != last_width:
+                (hashes, offsets), last_width = words.shingle_hashes(width), width
+                # The shingle of a short item is filled up with zeros.
+                hashes = reduce(combine, np.zeros(containment.shingle_words - width, np.uint64), hashes)
+                marked = sieve.value.passing(hashes)
+                owners = np.searchsorted(offsets, marked, side="right") - 1
+            starts, firsts = np.unique(marked - (marked - offsets[owners]) % length, return_index=True)
+            for part in slices(len(starts), _STRETCHES_AT_A_TIME):
+                rows = owners[firsts[part]]
+                sizes = np.minimum(length, offsets[rows + 1] - starts[part])
+                stretches = hashes[np.repeat(starts[part], sizes) + places_in_runs(sizes)]
+                values = minhashes(stretches, offsets_of(sizes)[:-1], containment.n_minhashes)
+                keys = _in_partition(values, length).ravel()
+                passed = sieve.value.passing(keys)
+                yield pa.record_batch({"doc": batch["doc"].take(rows[passed % len(rows)]), "key": keys[passed]})
+
+
+def _shared_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "text", "item_text"):
+        distinct = pa.concat_arrays([batch["text"], batch["item_text"]]).dictionary_encode()
+        words = Words.of(distinct.dictionary, letters_and_digits=True)
+        shingles, widths = cache(words.shingle_set), np.minimum(np.diff(words.offsets), width).tolist()
+        n_shared, n_wanted = [], []
+        for doc, item in distinct.indices.to_numpy().reshape(2, -1).T.tolist():
+            n_shared.append(len(shingles(item, widths[item]) & shingles(doc, widths[item])))
+            n_wanted.append(len(shingles(item, widths[item])))
+        ids = {name: batch[name] for name in ("doc_id", "item_id")}
+        yield pa.record_batch(ids | {"n_shared": n_shared, "n_item_shingles": n_wanted})

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +13,9 @@ import xxhash
 _SLICE_BYTES = 2**20
 # The odd number nearest to 2**64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+# Scripts that are written without spaces between words.
+_UNSPACED = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}"
+_SIGN = r"[^\pL\pM\pN]"
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], *text_columns: str) -> Iterator[pa.RecordBatch]:
@@ -57,15 +60,19 @@ class Words:
     def of(cls, texts: pa.Array, *, letters_and_digits: bool = False) -> "Words":
         """Split texts at ASCII white space and lower-case A to Z.
 
-        With ``letters_and_digits``, all letters are lower-cased and every other sign is taken out of the words.
+        With ``letters_and_digits``, all letters are lower-cased and every other sign parts words too. In scripts
+        without spaces, every character is then a word.
         """
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         encoded = split.flatten().dictionary_encode()
         vocabulary, numbers = encoded.dictionary, encoded.indices.to_numpy()
+        offsets = offsets_of(split.value_lengths().to_numpy())
         if letters_and_digits:
-            vocabulary = _letters_and_digits(vocabulary)
+            pieces = _split_at_signs(vocabulary)
+            counts = pieces.value_lengths().to_numpy()[numbers]
+            numbers = np.repeat(pieces.offsets.to_numpy()[numbers], counts) + places_in_runs(counts)
+            vocabulary, offsets = pieces.flatten(), offsets_of(counts)[offsets]
         blanks = np.flatnonzero((pc.binary_length(vocabulary).to_numpy() == 0)[numbers])
-        offsets = offsets_of(split.value_lengths().to_numpy())
         words = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return cls(words, np.delete(numbers, blanks), offsets - np.searchsorted(blanks, offsets))
 
@@ -74,12 +81,16 @@ class Words:
         words = self.vocabulary[self.numbers[self.offsets[row] : self.offsets[row + 1]]].tolist()
         return set(zip(*(words[skip:] for skip in range(min(width, len(words)))), strict=False))
 
+    @cached_property
+    def _word_hashes(self) -> np.ndarray:
+        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary), np.uint64, len(self.vocabulary))
+        return hashed[self.numbers]
+
     def shingle_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit hash of every shingle in text order, repeats included, and each text's offsets into them."""
-        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary), np.uint64, len(self.vocabulary))
         n_words = np.diff(self.offsets)
         # Zeros after each text fill up the shingle of a short one.
-        padded = np.insert(hashed[self.numbers], np.repeat(self.offsets[1:], width), 0)
+        padded = np.insert(self._word_hashes, np.repeat(self.offsets[1:], width), 0)
         n_places = max(len(padded) - width, 0)
         state = np.zeros(n_places, np.uint64)
         for skip in range(width):
@@ -89,11 +100,11 @@ class Words:
         return state[np.repeat(firsts, counts) + places_in_runs(counts)], offsets_of(counts)
 
 
-def _letters_and_digits(words: pa.Array) -> pa.Array:
+def _split_at_signs(words: pa.Array) -> pa.ListArray:
     words = pc.utf8_lower(words)
-    with_signs = pc.invert(pc.utf8_is_alnum(words))
-    stripped = pc.replace_substring_regex(words.filter(with_signs), r"[^\pL\pM\pN]+", "")
-    return pc.replace_with_mask(words, with_signs, stripped)
+    is_mixed = pc.or_(pc.invert(pc.utf8_is_alnum(words)), pc.match_substring_regex(words, f"[{_UNSPACED}]"))
+    parted = pc.replace_substring_regex(words.filter(is_mixed), f"{_SIGN}+|([{_UNSPACED}])", r" \1 ")
+    return pc.ascii_split_whitespace(pc.replace_with_mask(words, is_mixed, pc.ascii_trim_whitespace(parted)))
 
 
 def sorted_sets(hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:

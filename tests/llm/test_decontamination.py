@@ -1,17 +1,20 @@
 import re
 
+import pytest
+
 from plumecast.llm import jobs
 from plumecast.llm.decontamination import find_leaks
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, shingles, split_words, words, write_tables
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, shingles, words, write_tables
 from tests.support import table, tuples
 
 
-def loose_shingles(text: str | None) -> set[tuple]:
-    return shingles([word for raw in split_words(text) if (word := re.sub(r"[\W_]", "", raw.lower()))], 5)
+def loose_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\W_]+", (text or "").lower())
 
 
-def test_leaks_equal_brute_force_for_items_of_every_size_in_several_blocks(spark, small_dir):
-    lengths = [3, 5, 6, 9, 14, 19, 20, 35, 36, 54, 104, 900]
+@pytest.mark.parametrize("sieve_bytes", [2**12, 2**25])
+def test_leaks_equal_brute_force_for_items_of_every_size_with_any_sieve(spark, small_dir, sieve_bytes):
+    lengths = [1, 3, 4, 5, 6, 9, 14, 19, 20, 35, 36, 54, 104, 900]
     items = sample_rows(small_dir, "benchmark") + [(100 + n, prose(("item", n), n)) for n in lengths]
     texts = [*ODD_TEXTS, prose(("item", 3), 3)]
     for n in lengths:
@@ -21,14 +24,29 @@ def test_leaks_equal_brute_force_for_items_of_every_size_in_several_blocks(spark
         texts.append(f"{prose(n, 20_000)} “{'!! '.join(item).upper()}”")
     rows = sample_rows(small_dir, "documents") + list(enumerate(texts, 1000))
 
-    leaks = find_leaks(documents(spark, rows), table(spark, "item_id long, text string", *items), block_bytes=40_000)
+    benchmark = table(spark, "item_id long, text string", *items)
+    leaks = find_leaks(documents(spark, rows), benchmark, sieve_bytes=sieve_bytes)
 
-    wanted = [(item_id, loose_shingles(text)) for item_id, text in items]
-    held = ((row[0], loose_shingles(row[1])) for row in rows)
-    pairs = [(doc_id, item_id, len(own & item), len(item)) for doc_id, own in held for item_id, item in wanted]
+    wanted = [(item_id, min(len(own), 5), shingles(own, 5)) for item_id, text in items for own in [loose_words(text)]]
+    held = ((row[0], {width: shingles(loose_words(row[1]), width) for width in (1, 3, 4, 5)}) for row in rows)
+    pairs = [(doc_id, n, len(own[width] & item), len(item)) for doc_id, own in held for n, width, item in wanted]
     assert tuples(leaks) == sorted(pair for pair in pairs if 100 * pair[2] >= 80 * pair[3])
 
 
+def test_verbatim_leaks_are_those_of_a_substring_search(spark):
+    # Made-up test questions, in scripts with and without spaces.
+    items = ["Who wrote the Iliad?", prose("item", 12), "下列哪一项最能说明光合作用在生态系统能量流动中的作用呢？", "ใครเป็นคนเขียนเรื่องนี้"]
+    frames = ["{} {{}} {}", "{} Q:{{}}.Answer:{}", "{}老师今天问我们{{}}大家都没有答对{}", '{}\n"question":"{{}}",{}']
+    texts = [frame.format(prose(1, 200), prose(2, 200)).format(item) for frame in frames for item in items]
+    texts += [f"{prose(3, 50)} {item[: len(item) // 2]}" for item in items]
+
+    benchmark = table(spark, "item_id long, text string", *enumerate(items))
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), benchmark)
+
+    expected = [(n, k) for n, text in enumerate(texts) for k, item in enumerate(items) if item in text]
+    assert tuples(leaks, "doc_id", "item_id") == expected and len(expected) == 16
+
+
 def test_the_report_has_a_row_for_every_row(spark, tmp_path):
     item = prose("item", 20)
     rows = [(1, f"a {item} b"), (1, f"a {item} b"), (2, None), (3, prose(3, 50)), (4, "?!"), (None, item)]
