@@ -7,6 +7,10 @@
 4. A larger bucket whose members end up in several classes may hide links that bypass its hub. ``_settle`` finds these
    exactly.
 
+Texts are fetched only for pairs that their *outlines* allow. An outline is a set's size and the parity of its shingles
+in each of 1,024 cells (Sandes and others, 2020). What two texts share, such as a template, cancels out, and each cell
+that differs proves a shingle that only one of them has.
+
 A link is never made in error. One is missed only if its documents share no table: see ``miss_probability``.
 """
 
@@ -22,11 +26,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumecast.llm.components import connected_components, with_component
-from plumecast.llm.frames import stored, text_or_empty, with_ids, without_ids
+from plumecast.llm.frames import n_tasks_for, releasing_tables, stored, text_or_empty, with_ids, without_ids
 from plumecast.llm.shingles import Words, combine, minhashes, offsets_of, small_batches, sorted_sets
 from plumecast.runtime import ship_library
 
 _HUB_GROWTH = 16
+_PARITY_WORDS = 16
+_MEMBERS_PER_SALT = 1024
+_SKETCH_BYTES_PER_TASK = 2**21
+_SKETCH_FIELDS = "id long, n_shingles long, digest binary, half_keys array<int>, parities array<long>"
 
 
 @dataclass(frozen=True)
@@ -80,6 +88,7 @@ class TensoredBanding:
         return F.array(keys)
 
 
+@releasing_tables
 def near_duplicate_classes(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -92,13 +101,12 @@ def near_duplicate_classes(
 
     Words are split at ASCII white space, with A to Z lower-cased. A text that is null or has no words is linked with
     nothing. Repeated rows each get the same result, and different texts with the same smallest id fall into one class.
-    A row with a null id is linked with nothing, has a null component and is kept. Other columns are ignored, and no
-    rows give no rows.
+    A row with a null id is linked with nothing, has a null component and is kept. Texts of any length are compared
+    whole. Other columns are ignored, and no rows give no rows.
     """
     ship_library(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text"))
-    sketch = partial(_sketch, width=similarity.shingle_words, banding=banding)
-    sketches = stored(texts.mapInArrow(sketch, "id long, n_shingles long, digest binary, half_keys array<int>"))
+    sketches = _sketches(texts, similarity, banding)
 
     linkable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     sets = stored(
@@ -107,8 +115,9 @@ def near_duplicate_classes(
         .agg(F.min("id").alias("first_id"), F.count("*").alias("n_copies")),
         like=sketches,
     )
-    entries = sets.select(F.col("first_id").alias("id"), F.explode(banding.table_keys(F.col("half_keys"))).alias("key"))
-    labels = _link_buckets(entries, texts, similarity)
+    dealt = sets.repartition(n_tasks_for(sets, _SKETCH_BYTES_PER_TASK), "digest").withColumnRenamed("first_id", "id")
+    entries = dealt.select("id", F.explode(banding.table_keys(F.col("half_keys"))).alias("key"))
+    labels = _link_buckets(entries, texts, sketches, similarity)
 
     copies = sets.where(F.col("n_copies") > 1).select("digest", "first_id")
     nodes = sketches.join(copies, "digest", "left").select(
@@ -122,6 +131,7 @@ def near_duplicate_classes(
     )
 
 
+@releasing_tables
 def drop_near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -132,7 +142,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of ``near_duplicate_classes``, with all its columns: the one with the smallest id.
 
-    Of several rows with that id, the one whose text sorts first stays. Rows with a null id all stay.
+    Of several rows with that id, the first by text and then by its other columns stays. Rows with a null id all stay.
     """
     classes = near_duplicate_classes(docs, similarity, banding, id_column=id_column, text_column=text_column)
     surplus = stored(
@@ -145,11 +155,15 @@ def drop_near_duplicates(
     repeated_ids = surplus.where("kept").select(id_column)
     if repeated_ids.isEmpty():
         return single_rows
-    first_row = F.min_by(F.struct("*"), text_or_empty(text_column)).alias("row")
+    first_row = F.min_by(F.struct("*"), F.struct(text_or_empty(text_column), F.to_json(F.struct("*")))).alias("row")
     return single_rows.union(with_ids(docs, id_column, repeated_ids).groupBy(id_column).agg(first_row).select("row.*"))
 
 
-def _link_buckets(entries: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _sketches(texts: DataFrame, similarity: Similarity, banding: TensoredBanding) -> DataFrame:
+    return stored(texts.mapInArrow(partial(_sketch, width=similarity.shingle_words, banding=banding), _SKETCH_FIELDS))
+
+
+def _link_buckets(entries: DataFrame, texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Component labels from all links between documents that share a key in ``entries``."""
     buckets = stored(
         entries.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n_members")).where("n_members > 1"),
@@ -162,37 +176,37 @@ def _link_buckets(entries: DataFrame, texts: DataFrame, similarity: Similarity)
         .agg((F.max("n_members") > 2).alias("has_company")),
         like=entries,
     )
-    candidates = stored(with_ids(texts, "id", spokes.select(F.explode(F.array("id", "hub")))).distinct(), like=entries)
-    compared = stored(_compare(spokes, candidates, similarity), like=candidates)
-    labels = connected_components(compared.where("similar").select("id", "hub"))
-
-    failed = compared.where(~F.col("similar") & F.col("has_company"))
-    failed = with_component(with_component(failed, "id", labels, "id"), "hub", labels, "hub")
-    unsettled = failed.where(F.col("id") != F.col("hub")).select(F.explode(F.array("id", "hub")).alias("component"))
-    members = with_component(candidates, "id", labels).join(stored(unsettled.distinct(), like=compared), "component")
+    involved = spokes.select(F.explode(F.array("id", "hub")))
+    candidates = stored(with_ids(texts, "id", involved).distinct(), like=entries)
+    outline = F.struct("n_shingles", "parities").alias("outline")
+    outlines = stored(sketches.join(candidates, "id", "left_semi").select("id", outline).distinct(), like=entries)
+    hub_outlines = outlines.toDF("hub", "hub_outline")
+    pairs = spokes.join(outlines, "id").join(hub_outlines, "hub").where(_outlines_allow(similarity))
+    pairs = stored(pairs.select("id", "hub"), like=spokes)
+    labels = connected_components(stored(_links(pairs, candidates, similarity), like=candidates))
+
+    apart = with_component(with_component(spokes.where("has_company"), "id", labels, "id"), "hub", labels, "hub")
+    unsettled = apart.where(F.col("id") != F.col("hub")).select(F.explode(F.array("id", "hub")).alias("component"))
+    members = with_component(candidates, "id", labels).join(stored(unsettled.distinct(), like=spokes), "component")
     members = stored(members.withColumn("member", F.xxhash64("id", "text")), like=candidates)
-    return _settle(members, labels, similarity)
+    return _settle(members, outlines, labels, pairs, similarity)
 
 
-def _settle(members: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
+def _settle(
+    members: DataFrame, outlines: DataFrame, labels: DataFrame, compared: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Extend ``labels`` by every link between ``members`` of different components.
 
     Two linked texts meet under one of their telling shingles. In each pass some hubs of every such group are compared
     with its members of other components, and then leave it. Groups that links have joined into one component close;
-    the others take sixteen times as many hubs, until none is left.
+    the others take sixteen times as many hubs, until none is left. No pair is ``compared`` twice.
     """
     groups, n_hubs = _telling_shingles(members, similarity), _HUB_GROWTH
     while not (groups := _with_hubs(groups, n_hubs)).isEmpty():
-        hubs = groups.where("is_hub").select("shingle", F.struct("id", "component", "size", "room").alias("hub"))
-        could_link = (F.col("size") <= F.col("hub.room")) & (F.col("hub.size") <= F.col("room"))
-        once = ~F.col("is_hub") | (F.col("id") > F.col("hub.id"))
-        pairs = (
-            groups.join(hubs, "shingle")
-            .where((F.col("component") != F.col("hub.component")) & could_link & once)
-            .select("id", "component", F.col("hub.id").alias("hub"), F.col("hub.component").alias("hub_component"))
-            .distinct()
-        )
-        links = _compare(pairs, members, similarity).where("similar").select("component", "hub_component")
+        pairs = _pairs_with_hubs(groups.join(outlines, "id"), similarity).join(compared, ["id", "hub"], "left_anti")
+        pairs = stored(pairs, like=members)
+        compared = compared.union(pairs.select("id", "hub"))
+        links = _links(pairs, members, similarity).select("component", "hub_component")
         labels = connected_components(stored(links, like=members), labels)
         waiting = groups.where(~F.col("is_hub") & ~F.col("is_last_pass"))
         if waiting.isEmpty():
@@ -202,6 +216,37 @@ def _settle(members: DataFrame, labels: DataFrame, similarity: Similarity) -> Da
     return labels
 
 
+def _pairs_with_hubs(groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of a member and a hub of its group that may be links, with the smaller id as ``hub``.
+
+    A large group is salted: its members are dealt over many tasks, and each of these gets a copy of its hubs.
+    """
+    fields = [F.col(name).alias(f"hub_{name}") for name in ("id", "component", "size", "room", "outline")]
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_salts") - 1)).alias("salt")
+    hubs = groups.where("is_hub").select("shingle", every_salt, *fields)
+    # The count is explicit, because Spark would size the tasks by the rows that go in and not by the pairs.
+    n_tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = groups.withColumn("salt", F.pmod(F.xxhash64("id"), "n_salts")).repartition(n_tasks, "shingle", "salt")
+    sizes_allow = (F.col("size") <= F.col("hub_room")) & (F.col("hub_size") <= F.col("room"))
+    once = ~F.col("is_hub") | (F.col("id") > F.col("hub_id"))
+    ids = F.greatest("id", "hub_id").alias("id"), F.least("id", "hub_id").alias("hub")
+    return (
+        salted.join(hubs.hint("shuffle_hash"), ["shingle", "salt"])
+        .where((F.col("component") != F.col("hub_component")) & sizes_allow & once & _outlines_allow(similarity))
+        .select(*ids, "component", "hub_component")
+        .dropDuplicates(["id", "hub"])
+    )
+
+
+def _outlines_allow(similarity: Similarity) -> Column:
+    """False only if ``outline`` and ``hub_outline`` prove more differing shingles than a link may have."""
+    one, other = F.col("outline"), F.col("hub_outline")
+    cells = [F.bit_count(one["parities"][at].bitwiseXOR(other["parities"][at])) for at in range(_PARITY_WORDS)]
+    n_differing = F.greatest(sum(cells), F.abs(one["n_shingles"] - other["n_shingles"]))
+    n_together = one["n_shingles"] + other["n_shingles"]
+    return (100 + similarity.percent) * n_differing <= (100 - similarity.percent) * n_together
+
+
 def _telling_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that could be the rarest one that a member shares with a partner in another component.
 
@@ -260,31 +305,44 @@ def _with_hubs(groups: DataFrame, n_hubs: int) -> DataFrame:
     draw = F.xxhash64("id", F.lit(n_hubs)) / 2.0**64 + 0.5
     drawn = draw * F.when(is_stray, F.col("n_strays")).otherwise(F.col("n_largest")) <= n_hubs
     marks = F.when(is_last_pass, is_stray).otherwise(drawn).alias("is_hub"), is_last_pass.alias("is_last_pass")
-    return stored(viable.join(tallies, "shingle").select(*viable.columns, *marks), like=viable)
+    n_salts = F.ceil((F.col("n_largest") + F.col("n_strays")) / _MEMBERS_PER_SALT).alias("n_salts")
+    return stored(viable.join(tallies, "shingle").select(*viable.columns, *marks, n_salts), like=viable)
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``similar`` to pairs of ``id`` and ``hub``."""
+def _links(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of ``id`` and ``hub`` whose full shingle sets are similar."""
     hub_texts = texts.select(F.col("id").alias("hub"), F.col("text").alias("hub_text"))
     sides = pairs.join(texts.select("id", "text"), "id").join(hub_texts, "hub")
     schema = sides.drop("text", "hub_text").withColumn("similar", F.lit(True)).schema
-    return sides.mapInArrow(partial(_compare_batches, similarity=similarity), schema)
+    return sides.mapInArrow(partial(_compare_batches, similarity=similarity), schema).where("similar").drop("similar")
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], width: int, banding: TensoredBanding) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         hashes, offsets = Words.of(batch["text"]).shingle_hashes(width)
         sets, keys = sorted_sets(hashes, offsets), banding.half_keys(hashes, offsets)
+        parities = _parities(sets)
         yield pa.record_batch(
             {
                 "id": batch["id"],
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
                 "half_keys": pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel()),
+                "parities": pa.ListArray.from_arrays(np.arange(len(sets) + 1) * _PARITY_WORDS, parities.view(np.int64)),
             }
         )
 
 
+def _parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For one set after the other, a bit per cell that tells whether an odd number of its hashes fall there."""
+    n_cells = 64 * _PARITY_WORDS
+    first_cells = np.repeat(np.arange(0, len(sets) * n_cells, n_cells), list(map(len, sets)))
+    cells = first_cells + (np.concatenate(sets).view(np.int64) & n_cells - 1)
+    parities = np.zeros(len(sets) * n_cells // 8, np.uint8)
+    np.bitwise_xor.at(parities, cells >> 3, (1 << (cells & 7)).astype(np.uint8))
+    return parities
+
+
 def _with_shingle_hashes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         sets = sorted_sets(*Words.of(batch["text"]).shingle_hashes(width))

@@ -3,9 +3,9 @@ import random
 import pyarrow as pa
 import pytest
 
-from plumecast.llm import jobs
+from plumecast.llm import jobs, near_duplicates
 from plumecast.llm.components import connected_components
-from plumecast.llm.near_duplicates import Similarity, TensoredBanding, _link_buckets
+from plumecast.llm.near_duplicates import Similarity, TensoredBanding, _link_buckets, _sketches, drop_near_duplicates
 from plumecast.llm.shingles import Words, sorted_sets
 from plumecast.runtime import ship_library
 from tests.llm.corpus import ODD_TEXTS, brute_force_classes, prose, sample_rows, shingles, words, write_tables
@@ -49,13 +49,32 @@ def test_links_that_bypass_the_hub_of_a_bucket_are_found(spark):
     rows = table(spark, "id long, text string", *enumerate(texts))
     ship_library(spark)
 
-    labels = _link_buckets(rows.selectExpr("id", "0 AS key"), rows, Similarity(4, 80))
+    sketches = _sketches(rows, Similarity(4, 80), TensoredBanding())
+    labels = _link_buckets(rows.selectExpr("id", "0 AS key"), rows, sketches, Similarity(4, 80))
 
     expected = brute_force_classes(dict(enumerate(texts)), 4)
     assert tuples(labels) == [(n, first) for n, (_, first) in expected.items() if first != n]
     assert 2 < len({first for _, first in expected.values()}) < 100
 
 
+def test_filled_in_forms_equal_brute_force_and_few_of_their_texts_are_compared(spark, monkeypatch):
+    draw, form, compared = random.Random(1), words("form", 300), []
+    texts = [" ".join(w + str(draw.randrange(4)) * (at % 15 == 7) for at, w in enumerate(form)) for _ in range(400)]
+
+    def note_pairs(pairs, *others, links=near_duplicates._links):
+        compared.extend(tuples(pairs, "id", "hub"))
+        return links(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", note_pairs)
+    monkeypatch.setattr(near_duplicates, "_MEMBERS_PER_SALT", 40)
+    rows = [(0, texts[0], "z"), *((n, text, "a") for n, text in enumerate(texts)), (0, texts[0], "y")]
+    kept = drop_near_duplicates(table(spark, "doc_id long, text string, source string", *rows), Similarity(4, 80))
+
+    firsts = sorted({first for _, first in brute_force_classes(dict(enumerate(texts)), 4).values()})
+    assert tuples(kept, "doc_id", "source") == [(n, "a") for n in firsts] and len(firsts) < 380
+    assert len(compared) == len(set(compared)) < len(texts)
+
+
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(3).sample(range(30), 30)
     links = [*zip(path, path[1:], strict=False), *((200, leaf) for leaf in range(100, 200)), (500, 500)]
