@@ -3,10 +3,11 @@
 Email addresses, IP addresses, card numbers and phone numbers are found by format and serve as seeds, as do identifiers
 that follow a *cue* such as "passport no". The words around a mention are its *patterns*, and its text is its
 *instance*. Patterns and instances form a graph that is scored in turns: a pattern by the confidence of the distinct
-instances it has been seen with, an instance by its best pattern. A token that looks like an identifier and that a cue
-or a trusted pattern has introduced is reported wherever it occurs.
+instances it has been seen with, an instance by its best pattern. A pattern is held against all its occurrences, so one
+that mostly stands before plain words is never trusted. A token that looks like an identifier is reported where a cue
+or a trusted pattern introduces it, and everywhere once two independent ones have.
 
-Everything is DataFrame operations. Equal texts are handled as one, and only mentions are shuffled.
+Everything is DataFrame operations. Only mentions and counts of patterns are shuffled.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumecast.llm.frames import bind, stored, text_or_empty, unused_name
+from plumecast.llm.frames import bind, broadcast_if_small, releasing_tables, stored, text_or_empty, unused_name
 
 SEED_KINDS = ("email", "ip", "card", "phone")
 DISCOVERED = "identifier"
@@ -26,17 +27,22 @@ _CREDENTIALS = ("password", "passwd", "passcode", "secret", "token", "apikey", "
 _NUMBERED = ("account", "customer", "insurance", "passport", "patient", "security", "tax")
 CUES = (*_CREDENTIALS, "iban", "ssn", *(f"{thing} {word}" for thing in _NUMBERED for word in ("number", "no", "id")))
 
-_CONTEXT_CHARS = 64
-_MIN_IDENTIFIER_CHARS = 6
+_WORD, _BETWEEN_WORDS = r"[\p{L}\p{N}]++", r"[^\p{L}\p{N}\n]*+"
+# Line breaks, and whatever lies between two spaces and holds one of the characters that mentions need.
+_END_OF_PLAIN_WORDS = r"\n|(?<!\S)[^\s0-9@{marks}]*+[0-9@{marks}]\S*+"
 
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """A pattern is trusted once the mean confidence of its instances reaches ``min_confidence``.
+    """A pattern is trusted once its confidence reaches ``min_confidence``.
+
+    That is the mean confidence of its instances, times the share of its occurrences in which it introduces a mention
+    and not a plain word. The mean includes ``prior_misses`` imagined instances of confidence 0, so a pattern needs
+    several. For a pattern of one word, the instances that follow the same two words count as one in that respect.
 
-    The mean includes ``prior_misses`` imagined instances of confidence 0, so a pattern needs several to be trusted.
     Seeds of a fixed format have confidence 1, those after one of the ``cues`` (of one or two words) ``cue_confidence``,
     and discoveries less than what they follow from. That stops the patterns from drifting over the ``iterations``.
+    An identifier has ``min_identifier_chars`` characters or more, one of them in the class ``identifier_marks``.
     """
 
     iterations: int = 3
@@ -44,6 +50,8 @@ class Bootstrap:
     prior_misses: int = 2
     cues: Sequence[str] = CUES
     cue_confidence: float = 0.9
+    min_identifier_chars: int = 6
+    identifier_marks: str = "0-9"
 
 
 class _Format(NamedTuple):
@@ -82,48 +90,51 @@ _FORMATS = {
     "ip": _Format(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "0-9", _is_ip),
     "card": _Format(r"[0-9](?:[ -]?[0-9])++", "0-9", _is_card),
     "phone": _Format(r"\+[0-9][ ().0-9-]+[0-9]", "+", lambda value: F.length(_digits(value)).between(9, 15)),
-    # Letters and digits with at least one digit, in parts joined by one sign, or by a space between digits.
-    DISCOVERED: _Format(
-        r"(?<![\p{L}\p{N}_./@-])(?=[\p{L}_./@-]*+[0-9])"
-        r"[\p{L}\p{N}]++(?:(?:[_./@-]|(?<=[0-9]) (?=[0-9]))[\p{L}\p{N}]++)*+",
-        "0-9",
-        lambda value: F.length(value) >= _MIN_IDENTIFIER_CHARS,
-    ),
 }
 
 
+def _formats(bootstrap: Bootstrap) -> dict[str, _Format]:
+    """The seeds, and identifiers: letters and digits in parts joined by one sign, or by a space between digits."""
+    needs, inside = bootstrap.identifier_marks, r"[\p{L}\p{N}_./@-]"
+    regex = rf"(?<!{inside})(?={inside}*?[{needs}]){_WORD}(?:(?:[_./@-]|(?<=[0-9]) (?=[0-9])){_WORD})*+"
+    identifier = _Format(regex, needs, lambda value: F.length(value) >= bootstrap.min_identifier_chars)
+    return _FORMATS | {DISCOVERED: identifier}
+
+
+@releasing_tables
 def with_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), *, text_column: str = "text") -> DataFrame:
     """Add ``spans`` to every row: an array of ``kind``, ``start`` and ``end``, ordered by kind and then start.
 
     Offsets count code points from 0, and the end is exclusive. Within a seed kind, matches are leftmost and do not
     overlap, and one that fails its test is dropped without a retry. Discovered spans overlap no seed. A null or empty
-    text has no spans, ids play no part, a column named ``spans`` is replaced, and no rows give no rows.
+    text has no spans, and one of any length is searched whole. Equal texts get equal spans, ids play no part, a column
+    named ``spans`` is replaced, and no rows give no rows.
     """
-    mentions = find_mentions(docs, text_column=text_column)
-    _, instances = score_graph(mentions, bootstrap)
-    discovered = mentions.where(F.col("kind") == DISCOVERED).join(instances.select("instance"), "instance")
-    found = mentions.where(F.col("kind") != DISCOVERED).unionByName(discovered)
+    mentions = find_mentions(docs, bootstrap, text_column=text_column)
+    patterns, _ = score_graph(mentions, weigh_patterns(docs, mentions, bootstrap, text_column=text_column), bootstrap)
+    seeds = mentions.where(F.col("kind") != DISCOVERED)
+    found = seeds.unionByName(_discoveries(mentions.where(F.col("kind") == DISCOVERED), patterns, bootstrap))
 
     digest, spans = unused_name(docs, "digest"), unused_name(docs, "spans")
-    rank = F.array_position(F.lit(list(_FORMATS)), F.col("kind"))
+    rank = F.array_position(F.lit([*SEED_KINDS, DISCOVERED]), F.col("kind"))
     in_order = F.sort_array(F.collect_list(F.struct(rank, F.struct("kind", "start", "end").alias("span"))))["span"]
     per_text = stored(found.groupBy(F.col("digest").alias(digest)).agg(in_order.alias(spans)), like=mentions)
     joined = docs.withColumn(digest, _digest(text_or_empty(text_column))).join(per_text, digest, "left")
     return joined.withColumn("spans", F.coalesce(spans, F.array())).drop(digest, spans)
 
 
-def find_mentions(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
-    """Per distinct text (``digest``), the seeds and the possible identifiers, with ``instance`` and ``patterns``."""
-    text = F.col("text")
+def find_mentions(docs: DataFrame, bootstrap: Bootstrap = Bootstrap(), *, text_column: str = "text") -> DataFrame:
+    """Per distinct text (``digest``, ``n_copies``), seeds and candidates with ``instance`` and ``patterns``."""
+    text, formats = F.col("text"), _formats(bootstrap)
     matches = (
         docs.select(text_or_empty(text_column).alias("text"))
-        .where(text.rlike("[0-9@]"))
+        .where(text.rlike(f"[0-9@{bootstrap.identifier_marks}]"))
         .select(_digest(text).alias("digest"), "text")
-        .select("digest", F.inline(F.concat(*(_matches(text, kind) for kind in _FORMATS))))
-        .distinct()
+        .select("digest", F.inline(F.concat(*(_matches(text, *named) for named in formats.items()))))
     )
+    matches = matches.groupBy(matches.columns).agg(F.count("*").alias("n_copies"))
     is_valid = F.coalesce(
-        *(F.when(F.col("kind") == kind, format_.is_valid(F.col("instance"))) for kind, format_ in _FORMATS.items())
+        *(F.when(F.col("kind") == kind, format_.is_valid(F.col("instance"))) for kind, format_ in formats.items())
     )
     end = F.sum(F.col("gap") + F.length("instance")).over(Window.partitionBy("digest", "kind").orderBy("number"))
     placed = matches.withColumn("end", end).withColumn("start", F.col("end") - F.length("instance")).where(is_valid)
@@ -134,32 +145,81 @@ def find_mentions(docs: DataFrame, *, text_column: str = "text") -> DataFrame:
     return stored(
         placed.withColumn("overlaps_seed", F.coalesce(seed_before | seed_after, F.lit(False)))
         .where(is_seed | ~F.col("overlaps_seed"))
-        .select("digest", "kind", "start", "end", "instance", _patterns().alias("patterns"))
+        .withColumn("patterns", _patterns(F.get("before", 1), F.get("before", 0), F.get("after", 0)))
+        .select("digest", "n_copies", "kind", "start", "end", "instance", "patterns")
+    )
+
+
+def weigh_patterns(
+    docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap = Bootstrap(), *, text_column: str = "text"
+) -> DataFrame:
+    """The ``weight`` of every pattern that could be trusted: its confidence if all its instances were certain."""
+    uses = mentions.select("*", F.posexplode("patterns").alias("form", "pattern")).where(F.col("pattern").isNotNull())
+    witness = F.coalesce(F.when(F.col("form") == 0, F.col("patterns")[1]), "instance")
+    support = F.least(F.count_distinct("instance"), F.count_distinct(witness))
+    figures = (support / (support + bootstrap.prior_misses)).alias("weight"), F.sum("n_copies").alias("n_hits")
+    is_enough = F.col("weight") >= bootstrap.min_confidence
+    promising = stored(uses.groupBy("pattern", _anchor()).agg(*figures).where(is_enough), like=mentions)
+
+    words, at = F.col("words"), F.col("at")
+    stretches = F.split(text_column, _END_OF_PLAIN_WORDS.format(marks=bootstrap.identifier_marks))
+    misses = (
+        docs.select(F.explode(stretches).alias("stretch"))
+        .select(F.explode_outer(F.array(F.regexp_extract_all(F.lower("stretch"), F.lit(_WORD), 0))).alias("words"))
+        .select(words, F.posexplode_outer(words).alias("at", "anchor"))
+        .where(at + 1 < F.size(words))
+        .join(broadcast_if_small(promising.select("anchor").distinct()), "anchor", "left_semi")
+        .select(F.explode(_patterns(F.get(words, at - 1), F.col("anchor"), F.get(words, at + 2))).alias("pattern"))
+        .join(broadcast_if_small(promising.select("pattern")), "pattern", "left_semi")
+        .groupBy("pattern")
+        .count()
     )
+    weight = F.col("weight") * F.col("n_hits") / (F.col("n_hits") + F.coalesce("count", F.lit(0)))
+    weighed = promising.join(misses, "pattern", "left").select("pattern", weight.alias("weight"))
+    return stored(weighed.where(is_enough), like=promising)
 
 
-def score_graph(mentions: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> tuple[DataFrame, DataFrame]:
+def score_graph(
+    mentions: DataFrame, weights: DataFrame, bootstrap: Bootstrap = Bootstrap()
+) -> tuple[DataFrame, DataFrame]:
     """The trusted patterns and the trusted instances, seeds included, each with its ``confidence``."""
-    edges = stored(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct(), like=mentions)
-    instances = stored(_most_confident(_seeds(mentions, bootstrap)), like=mentions)
+    edges = mentions.select("instance", F.explode("patterns").alias("pattern")).join(weights, "pattern").distinct()
+    edges, instances = (stored(rows, like=mentions) for rows in (edges, _most_confident(_seeds(mentions, bootstrap))))
     patterns = instances.toDF("pattern", "confidence").limit(0)
     for _ in range(bootstrap.iterations):
         patterns = stored(
             edges.join(instances, "instance", "left")
             .groupBy("pattern")
-            .agg((F.sum("confidence") / (F.count("*") + bootstrap.prior_misses)).alias("confidence"))
+            .agg((F.sum(F.col("weight") * F.col("confidence")) / F.count("*")).alias("confidence"))
             .where(F.col("confidence") >= bootstrap.min_confidence),
             like=edges,
         )
+        if patterns.isEmpty():
+            break
         introduced = edges.join(patterns, "pattern").select("instance", "confidence")
         instances = stored(_most_confident(instances.union(introduced)), like=edges)
     return patterns, instances
 
 
+def _discoveries(candidates: DataFrame, patterns: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The mentions that a cue or a trusted pattern introduces, and all of an instance that two different words do."""
+    uses = candidates.withColumn("pattern", F.explode("patterns")).join(patterns, "pattern", "left_semi")
+    introduced = stored(uses.drop("pattern").unionByName(candidates.where(_follows_cue(bootstrap))), like=candidates)
+    established = introduced.groupBy("instance").agg(F.count_distinct(_anchor()).alias("n_words")).where("n_words > 1")
+    return introduced.unionByName(candidates.join(established, "instance", "left_semi")).distinct()
+
+
+def _anchor() -> Column:
+    """The word right before a mention."""
+    return F.substring_index(F.col("patterns")[0], " ", 1).alias("anchor")
+
+
+def _follows_cue(bootstrap: Bootstrap) -> Column:
+    return F.arrays_overlap("patterns", F.lit([f"{cue.lower()} _" for cue in bootstrap.cues]).cast("array<string>"))
+
+
 def _seeds(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    cue_patterns = F.lit([f"{cue.lower()} _" for cue in bootstrap.cues]).cast("array<string>")
-    follows_cue = F.arrays_overlap("patterns", cue_patterns)
-    confidence = F.when(F.col("kind") != DISCOVERED, 1.0).when(follows_cue, bootstrap.cue_confidence)
+    confidence = F.when(F.col("kind") != DISCOVERED, 1.0).when(_follows_cue(bootstrap), bootstrap.cue_confidence)
     return mentions.select("instance", confidence.alias("confidence")).where(F.col("confidence").isNotNull())
 
 
@@ -171,9 +231,15 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _matches(text: Column, kind: str) -> Column:
-    """Every match of a format, with the length of the ``gap`` before it and the text on both sides."""
-    regex, needs, _ = _FORMATS[kind]
+def _matches(text: Column, kind: str, format_: _Format) -> Column:
+    """Every match of a format, with the length of the ``gap`` before it and the nearest words on its line."""
+    regex, needs, _ = format_
+
+    def first_words(side: Column, count: int) -> Column:
+        return F.regexp_extract(side, rf"\A(?:{_BETWEEN_WORDS}{_WORD}){{0,{count}}}", 0)
+
+    def listed(words: Column) -> Column:
+        return F.regexp_extract_all(F.lower(words), F.lit(_WORD), 0)
 
     def between(gaps: Column) -> Column:
         return F.transform(
@@ -183,25 +249,15 @@ def _matches(text: Column, kind: str) -> Column:
                 number.alias("number"),
                 instance.alias("instance"),
                 F.length(gaps[number]).alias("gap"),
-                F.right(gaps[number], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[number + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+                F.reverse(listed(F.reverse(first_words(F.reverse(gaps[number]), 2)))).alias("before"),
+                listed(first_words(gaps[number + 1], 1)).alias("after"),
             ),
         )
 
     return F.when(text.rlike(f"[{needs}]"), bind(F.split(text, regex), between)).otherwise(F.array())
 
 
-def _patterns() -> Column:
-    """The word before a mention on its line, the two before it, and the words on both sides; ``_`` is its place."""
-
-    def nearest_words(side: str, line: str) -> Column:
-        return F.regexp_extract_all(F.lower(F.regexp_extract(side, line, 0)), F.lit(r"[\p{L}\p{N}]+"), 0)
-
-    before, after = F.reverse(nearest_words("before", r"[^\n]*\z")), nearest_words("after", r"\A[^\n]*")
-    return F.array_compact(
-        F.array(
-            F.concat(F.get(before, 0), F.lit(" _")),
-            F.concat(F.get(before, 1), F.lit(" "), F.get(before, 0), F.lit(" _")),
-            F.concat(F.get(before, 0), F.lit(" _ "), F.get(after, 0)),
-        )
-    )
+def _patterns(second_last: Column, last: Column, following: Column) -> Column:
+    """The word before a place ``_``, the two before it, and the words on both sides. Each is null if it lacks one."""
+    place = F.concat(last, F.lit(" _"))
+    return F.array(place, F.concat(second_last, F.lit(" "), place), F.concat(place, F.lit(" "), following))

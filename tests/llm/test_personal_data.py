@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+
+import pytest
 
 from plumecast.llm import jobs
-from plumecast.llm.personal_data import Bootstrap, find_mentions, score_graph, with_personal_data
+from plumecast.llm.personal_data import Bootstrap, find_mentions, score_graph, weigh_patterns, with_personal_data
 from tests.llm.corpus import ODD_TEXTS, documents, physical_plan, prose, sample_rows, write_tables
 from tests.support import tuples
 
@@ -65,16 +67,69 @@ def test_patterns_discover_identifiers_over_several_iterations(spark):
     texts += [f"{prose(n, 3)} contact: AB-{n:04}\nmember no. AB-{n:04} " for n in range(30)]
     texts += [f"printed edition 2024-{n:02}" for n in range(30)] + ["edition a@b.example"]
     probes = ["é member no. ZZ/777/1", "see ZZ/777/1", "contact: nobody", "edition 2024-77", "contact: a@b1.example"]
+    probes += ["see AB-0007"]
     docs = documents(spark, list(enumerate(probes + texts)))
 
     spans = dict(tuples(with_personal_data(docs).where(f"doc_id < {len(probes)}"), "doc_id", "spans"))
 
-    assert spans == {0: [("identifier", 13, 21)], 1: [("identifier", 4, 12)], 2: [], 3: [], 4: [("email", 9, 21)]}
-    patterns, instances = score_graph(find_mentions(docs), Bootstrap(iterations=1))
+    assert list(spans.values()) == [[("identifier", 13, 21)], [], [], [], [("email", 9, 21)], [("identifier", 4, 11)]]
+    patterns, instances = scored(docs, Bootstrap(iterations=1))
     assert tuples(patterns, "pattern") == [("contact _",)]
     assert instances.where("confidence < 1").count() == 30
 
 
+def scored(docs, bootstrap):
+    mentions = find_mentions(docs, bootstrap)
+    return score_graph(mentions, weigh_patterns(docs, mentions, bootstrap), bootstrap)
+
+
+def plain_pattern_scores(texts: list[str]) -> dict[str, float]:
+    """For texts of lower-case words and well-separated mentions, with single spaces between them."""
+    instances, witnesses, hits, misses = defaultdict(set), defaultdict(set), Counter(), Counter()
+    for tokens in map(str.split, texts):
+        plain = [None, None, *(token if token.isalpha() else None for token in tokens), None]
+        for token, second_last, last, following in zip(tokens, plain, plain[1:], plain[3:], strict=False):
+            forms = (last, "_"), (second_last, last, "_"), (last, "_", following)
+            for pattern in (" ".join(form) for form in forms if all(form)):
+                (misses if token.isalpha() else hits)[pattern] += 1
+                if not token.isalpha():
+                    instances[pattern].add(token)
+                    witnesses[pattern].add(second_last if pattern == f"{last} _" and second_last else token)
+    confidence = Counter({token: 1.0 for own in instances.values() for token in own if "@" in token})
+    for _ in range(3):
+        scores = {}
+        for pattern, own in instances.items():
+            support, mean = min(len(own), len(witnesses[pattern])), sum(confidence[token] for token in own) / len(own)
+            scores[pattern] = mean * support / (support + 2) * hits[pattern] / (hits[pattern] + misses[pattern])
+        trusted = {pattern: score for pattern, score in scores.items() if score >= 0.75}
+        for pattern, score in trusted.items():
+            confidence |= Counter(dict.fromkeys(instances[pattern], score))
+    return trusted
+
+
+def test_without_cues_planted_identifiers_are_found_and_no_stop_word_is_trusted(spark):
+    planted = [f"reach me hx{n:05}" for n in range(25)] + [f"signed hx{n:05}" for n in range(28)]
+    phrases = planted + [f"reach me u{n}@mail.example" for n in range(600)]
+    phrases += [f"of u{n}@mail.example" for n in range(200)] + [f"of {prose(n, 1)}" for n in range(400)]
+    phrases += [f"a copy for u{n}@mail.example" for n in range(12)] + ["spread of covid-19", "tested for covid-19"]
+    texts = [f"{prose(('a', n), 4)} {phrase} {prose(('b', n), 4)}" for n, phrase in enumerate(phrases)]
+    docs, bootstrap = documents(spark, list(enumerate(texts))), Bootstrap(cues=())
+
+    found = with_personal_data(docs, bootstrap).where("exists(spans, span -> span.kind = 'identifier')")
+
+    assert tuples(found, "doc_id") == [(n,) for n in range(len(planted))]
+    patterns = dict(tuples(scored(docs, bootstrap)[0]))
+    assert patterns == pytest.approx(plain_pattern_scores(texts))
+    assert set(patterns) == {"reach me _", "signed _", "copy for _"}
+
+
+def test_context_is_not_cut_and_the_shape_of_identifiers_is_a_setting(spark):
+    docs = documents(spark, [(0, "password" + " ." * 200 + " k1234567"), (1, "password hunTer"), (2, "password a1b2")])
+    loose = Bootstrap(min_identifier_chars=4, identifier_marks="0-9A-Z")
+    for bootstrap, n_found in [(Bootstrap(), [1, 0, 0]), (loose, [1, 1, 1])]:
+        assert [len(spans) for _, spans in tuples(with_personal_data(docs, bootstrap), "doc_id", "spans")] == n_found
+
+
 def test_identifiers_after_a_cue_are_seeds_that_induce_patterns_of_their_own(spark):
     texts = [f'{prose(n, 3)} API_KEY = "k{n:07}"\nbearer k{n:07}' for n in range(40)]
     probes = ["bearer zz99zz99", "Passport no.: X1234567", "a token gesture", "token\n20240101", "page 1234567"]
@@ -83,4 +138,4 @@ def test_identifiers_after_a_cue_are_seeds_that_induce_patterns_of_their_own(spa
     spans = dict(tuples(with_personal_data(docs).where(f"doc_id < {len(probes)}"), "doc_id", "spans"))
 
     assert spans == {0: [("identifier", 7, 15)], 1: [("identifier", 14, 22)], 2: [], 3: [], 4: []}
-    assert score_graph(find_mentions(docs), Bootstrap(iterations=1, cues=()))[1].isEmpty()
+    assert scored(docs, Bootstrap(iterations=1, cues=()))[1].isEmpty()
