@@ -4,12 +4,14 @@ Each source is a queue of its documents, shuffled anew for every epoch. A docume
 its queue up to and including it, divided by the source's target. All documents are range-sorted by that time and the
 sequence is cut at the budget, so that every stretch of it holds the sources in their target shares.
 
-Documents are taken whole. A source falls short of its target by less than its next document, and the other sources
-fill the room that this leaves.
+Documents are taken whole. Where one that overshoots its source's target would leave the source short by more than a
+tolerance, it is passed over and the queue goes on with those that fit. The other sources fill what room is left, up to
+the same tolerance above their own targets.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,13 +76,16 @@ def repeating_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", weight.alias("weight"))
 
 
-def plan_mix(sizes: DataFrame, weights: DataFrame, budget: float, *, max_epochs: int = 2, seed: int = 0) -> Mix:
+def plan_mix(
+    sizes: DataFrame, weights: DataFrame, budget: float, *, max_epochs: int = 2, tolerance: float = 0.01, seed: int = 0
+) -> Mix:
     """Share ``budget`` among the sources by ``weights`` (``source``, ``weight``) in ``max_epochs`` passes at most.
 
     A target stops at ``max_epochs`` times its source's size, and the excess goes to the other sources by weight. Null
     is a source like any other, and a source without a positive weight gets nothing. Documents of size 0 are never
     taken. Rows that share id and source, nulls included, queue as one and are taken together. Ties go by source.
-    The plan depends only on the rows and the seed, and no rows give an empty plan.
+    A source ends within ``tolerance`` times its target of it, unless none of its other documents fits. The plan depends
+    only on the rows and the seed. Other columns are ignored, and no rows give an empty plan.
     """
     if max_epochs < 1 or budget < 0:
         raise ValueError("max_epochs must be at least 1, and the budget must not be negative")
@@ -90,7 +95,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, budget: float, *, max_epochs:
     targets = broadcast_if_small(_capped_targets(weighted, budget, max_epochs))
 
     order = ["finish_time", "source", "doc_id", "epoch"]
-    timed = with_sorted_ranges(_finish_times(sizes, targets, max_epochs, seed), "range", order)
+    timed = with_sorted_ranges(_finish_times(sizes, targets, max_epochs, tolerance, seed), "range", order)
     placed = with_total_before(timed, "offset", F.col("size"), ranges="range", order=order)
     schedule = placed.where(F.col("offset") + F.col("size") <= budget)
     return Mix(sizes, targets, schedule.select("doc_id", "source", "epoch", "finish_time", "offset"))
@@ -109,24 +114,27 @@ def _capped_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataF
         level = raised
 
 
-def _finish_times(sizes: DataFrame, targets: DataFrame, max_epochs: int, seed: int) -> DataFrame:
-    draw = F.xxhash64(F.lit(seed), "epoch", "doc_id")
+def _finish_times(sizes: DataFrame, targets: DataFrame, max_epochs: int, tolerance: float, seed: int) -> DataFrame:
+    draw, size, served, target = F.xxhash64(F.lit(seed), "epoch", "doc_id"), *map(F.col, ("size", "served", "target"))
     queued = (
-        sizes.where(F.col("size") > 0)
-        .groupBy("doc_id", "source")
-        .agg(F.sum("size").alias("size"))
+        _join_source(sizes.where(size > 0).groupBy("doc_id", "source").agg(F.sum(size).alias("size")), targets)
+        .where(target > 0)
         .withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
-        .withColumns({"draw": draw, "range": hash_range(draw)})
-    )
-    queued = with_total_before(
-        queued, "ahead", F.col("size"), groups=["source", "epoch"], ranges="range", order=["draw", "doc_id"]
-    )
-    served = F.col("epoch") * F.col("source_size") + F.col("ahead") + F.col("size")
-    return (
-        _join_source(queued, targets)
-        .where(F.col("target") > 0)
-        .select("doc_id", "source", "epoch", "size", (served / F.col("target")).alias("finish_time"))
+        .withColumns({"draw": draw, "range": F.struct("epoch", hash_range(draw)), "reached": F.lit(0)})
     )
+    settled, fits, room = [], served <= target, target - F.col("reached")
+    while True:
+        timed = with_total_before(queued, "served", size, groups=["source"], ranges="range", order=["draw", "doc_id"])
+        timed = checkpointed(timed.withColumn("served", F.col("reached") + served + size).drop("reached"))
+        reached = F.coalesce(F.max(F.when(fits, served)), F.min(served - size)).alias("reached")
+        progress = timed.groupBy("source", "target").agg(reached, F.min(F.when(~fits, size)).alias("least_size"))
+        stalled = progress.where((room > tolerance * target) & (F.col("least_size") <= room))
+        if stalled.isEmpty():
+            uses = reduce(DataFrame.unionByName, settled, timed).where(served <= (1 + tolerance) * target)
+            return uses.select("doc_id", "source", "epoch", "size", (served / target).alias("finish_time"))
+        marked = _join_source(timed, broadcast_if_small(stalled.select("source", "reached")))
+        settled.append(marked.where(fits | room.isNull()).drop("reached"))
+        queued = marked.where(~fits & (size <= room)).drop("served")
 
 
 def _document() -> Column:

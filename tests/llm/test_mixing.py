@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from plumecast.llm import jobs, mixing
-from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, write_tables
+from tests.llm.corpus import ODD_TEXTS, documents, prose, spark_hash, split_words, write_tables
 from tests.support import table, tuples
 
 
@@ -43,6 +43,36 @@ def test_every_stretch_of_the_mix_is_fair_whatever_the_partitioning(spark):
     assert "c" not in served and served.total() > 1990
 
 
+def plain_fair_queue(rows: list[tuple], targets: dict[str, float], seed: int) -> list[tuple]:
+    uses = []
+    for source, target in targets.items():
+        own = [(n, size) for n, label, size in rows if label == source]
+        queue, served = sorted((e, spark_hash("i i q", seed, e, n), n, size) for e in (0, 1) for n, size in own), 0
+        while queue:
+            if served + queue[0][3] > target and target - served > 0.01 * target:
+                queue = [entry for entry in queue if served + entry[3] <= target] or queue
+            epoch, _, doc_id, size = queue.pop(0)
+            served += size
+            uses += [(served / target, source, doc_id, epoch, size)] * (served <= 1.01 * target)
+    schedule, offset = [], 0
+    for _, _, doc_id, epoch, size in sorted(uses):
+        schedule += [(offset, doc_id, epoch)] * (offset + size <= sum(targets.values()))
+        offset += size
+    return schedule
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_schedule_equals_a_plain_queue_that_passes_over_a_very_long_text(spark, seed):
+    rows = [(n, "a", 100) for n in range(300)] + [(-1, "a", 40_000), (-2, "a", 54_000)]
+    rows += [(n, "b", 1 + n % 400) for n in range(1000, 1400)]
+    sizes, targets = table(spark, "doc_id long, source string, size long", *rows), {"a": 55_000, "b": 110_000}
+
+    mix = mixing.plan_mix(sizes, table(spark, "source string, weight int", ("a", 1), ("b", 2)), 165_000, seed=seed)
+
+    assert tuples(mix.schedule, "offset", "doc_id", "epoch") == plain_fair_queue(rows, targets, seed)
+    assert dict(tuples(mix.report().groupBy("source").sum("taken"))) == pytest.approx(targets, rel=0.01)
+
+
 def test_odd_and_repeated_rows_each_get_a_result(spark):
     rows = [(n, text, "s") for n, text in enumerate([*ODD_TEXTS, prose(0, 50_000)])]
     rows += [(3, "one", "s"), (None, "no id", None), (None, "no id", None)]
