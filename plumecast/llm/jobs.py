@@ -22,6 +22,7 @@ from plumecast.llm.token_counts import TokenCounter, with_token_counts
 from plumecast.runtime import output_folder
 from plumecast.sources.exports import write_parquet
 from plumecast.sources.files import Location
+from plumecast.sources.staging import replace_export
 from plumecast.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -93,10 +94,16 @@ def source_mix(spark: SparkSession, data_dir: str, budget_share: float = BUDGET_
 def archive_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, captured_at: str = "2025-09-24T00:00:00Z"
 ) -> DataFrame:
-    """Archive the pages, normalise and index the archives, and list every capture as read back through the index."""
-    folder = output_folder(spark, output_dir)
+    """Archive the pages, normalise and index the archives, and list every capture as read back through the index.
+
+    Each state of the table gets a folder of its own in ``output_dir``, so a rerun takes up the work where it stopped.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    checksum = pages.agg(F.sum(F.xxhash64(F.lit(captured_at), "page_id", "url", "html").cast("decimal(20)"))).first()[0]
+    folder = f"{output_folder(spark, output_dir)}/capture-{int(checksum or 0) % 2**64:016x}"
     streams, indexed = f"{folder}/streams", f"{folder}/indexed"
-    warc.write_pages(read_corpus_table(spark, data_dir, "pages"), streams, captured_at)
+    if not Location(spark, streams).exists():
+        replace_export(spark, streams, lambda staged: warc.write_pages(pages, staged, captured_at))
     warc.normalise_archives(spark, streams, indexed)
     return warc.page_captures(warc.read_records(warc.read_index(spark, indexed), indexed))
 

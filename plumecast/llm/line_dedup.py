@@ -186,7 +186,7 @@ class LineIndex:
 
 
 def drop_common_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
-    """Clean documents against an index of themselves; see ``LineIndex.clean``."""
+    """Clean documents, of any length, against an index of themselves; see ``LineIndex.clean``."""
     return LineIndex.empty(docs.sparkSession, settings).insert(docs).clean(docs)
 
 

@@ -62,7 +62,8 @@ def judge_quality(
 
     ``base_failed`` marks texts of fewer than ten words or with over 20 % of their words in repeated windows, whatever
     the rules say. ``rejected_by`` is the first rule that applies, and ``kept`` is true if neither objects. A null text
-    counts as empty and so fails. Each row is judged on its own, whatever its id; other columns are ignored.
+    counts as empty and so fails. Each row is judged on its own, whatever its id. Other columns are ignored, and no
+    rows give no rows.
     """
     judged = _judged(docs.select(id_column, text_column), rules, text_column)
     return judged.select(F.col("row")[id_column].alias(id_column), *judged.columns[1:])

@@ -46,7 +46,7 @@ def assign_shards(
 
     ``key_column`` decides the shard: the id, or something to keep together, such as the text or the host.
     Rows that share an id, null included, each get a slot of their own, and far apart. Columns named like the new ones
-    are replaced, and no rows give no rows.
+    are replaced, the others pass through whatever their length, and no rows give no rows.
     """
     draw, ranges, n_rows = (unused_name(rows, stem) for stem in ("draw", "range", "n_rows"))
     shuffled = F.xxhash64(F.lit("slot"), F.lit(seed), id_column)
@@ -74,7 +74,11 @@ def moved_rows(
 
 
 def write_shards(assigned: DataFrame, folder: str, *, rows_per_file: int = 100_000) -> None:
-    """Write the result of ``assign_shards`` to a new folder as ``shard=S/part=P`` Parquet files in slot order."""
-    parts = assigned.withColumn("part", F.floor(F.col("slot") / rows_per_file))
-    in_order = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
-    in_order.write.partitionBy("shard", "part").parquet(folder)
+    """Write the result of ``assign_shards`` to a new folder as ``shard=S/part=P`` Parquet files in slot order.
+
+    If the rows have a ``part`` column of their own, it stays and the folders are called ``_part=P``.
+    """
+    part = unused_name(assigned, "part") if "part" in map(str.lower, assigned.columns) else "part"
+    parts = assigned.withColumn(part, F.floor(F.col("slot") / rows_per_file))
+    in_order = parts.repartition("shard", part).sortWithinPartitions("shard", part, "slot")
+    in_order.write.partitionBy("shard", part).parquet(folder)

@@ -96,7 +96,10 @@ class TokenCounter:
 
 
 def with_token_counts(docs: DataFrame, counter: TokenCounter, *, text_column: str = "text") -> DataFrame:
-    """Add ``n_tokens`` to every row, replacing a column of that name. A null or empty text has none."""
+    """Add ``n_tokens`` to every row, replacing a column of that name. A null or empty text has none.
+
+    A text of any length is counted whole. Repeated rows each get their count, and no rows give no rows.
+    """
     spark = docs.sparkSession
     ship_library(spark)
     # A Python worker keeps a broadcast value between tasks, and with it the transitions compiled so far.

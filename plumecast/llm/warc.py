@@ -63,7 +63,8 @@ def write_pages(pages: DataFrame, folder: str, captured_at: str, *, min_revisit_
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the smallest id gets a response record and the others
     revisit records that refer to it. Repeats of that row and pages without an id are responses too. Null html is an
-    empty payload, a null url becomes ``about:blank``, and other columns are ignored.
+    empty payload, and a payload of any length is one record. A null url becomes ``about:blank``. Other columns are
+    ignored, and no rows give no records.
     """
     payload = text_or_empty("html")
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))

@@ -1,3 +1,7 @@
+import hashlib
+import random
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
@@ -24,6 +28,25 @@ def test_lines_go_as_sql_says(spark, small_dir, tmp_path):
     assert_same_table(jobs.common_line_removal(spark, data_dir), run_sql(jobs_sql.COMMON_LINE_REMOVAL, data_dir))
 
 
+def test_lines_go_as_plain_counting_says(spark, tmp_path):
+    draw, common = random.Random(0), [prose(n, 20)[: 36 + n % 8] + "é" for n in range(60)]
+    spellings = [str, str, str, lambda line: f" {line}\r", str.title, str.upper]
+    texts = [[draw.choice(spellings)(line) for line in draw.choices(common, k=n % 9)] or [""] for n in range(120)]
+
+    def key(line: str) -> str:
+        return line.encode().strip().lower().decode()
+
+    holders, expected = defaultdict(set), []
+    for n, line in ((n, line) for n, lines in enumerate(texts) for line in lines):
+        holders[key(line)].add(n)
+    keepers = {line: max(own) for line, own in holders.items() if len(line) >= 40 and len(own) >= 5}
+    for n, lines in enumerate(texts):
+        kept = [line for line in lines if keepers.get(key(line), n) == n]
+        expected.append((n, len(lines), len(lines) - len(kept), hashlib.sha256("\n".join(kept).encode()).hexdigest()))
+    data_dir = write_tables(tmp_path, documents=list(enumerate(map("\n".join, texts))))
+    assert tuples(jobs.common_line_removal(spark, data_dir)) == expected and len(keepers) > 10
+
+
 def test_inserting_and_deleting_documents_is_reversible(spark, tmp_path):
     docs = documents(spark, [(1, "menu\none"), (2, "menu\ntwo\nfoot"), (3, "Menu\nfoot"), (4, "foot\nmenu\nmenu")])
     index = LineIndex.empty(spark, LineSettings(min_chars=4, min_docs=3, n_shards=2))

@@ -1,3 +1,4 @@
+import math
 import zlib
 from collections import Counter, defaultdict
 
@@ -6,7 +7,7 @@ import pytest
 
 from plumecast.llm import jobs
 from plumecast.llm.sharding import assign_shards, moved_rows, rendezvous_shard, write_shards
-from tests.llm.corpus import ODD_TEXTS, physical_plan, prose, write_tables
+from tests.llm.corpus import ODD_TEXTS, physical_plan, prose, spark_hash, write_tables
 from tests.support import tuples
 
 
@@ -35,6 +36,26 @@ def test_every_row_gets_a_gapless_slot_and_growth_moves_rows_only_into_the_new_s
     assert "Python" not in physical_plan(result)
 
 
+def test_shards_and_slots_equal_a_plain_rendezvous(spark):
+    weights, by_shard = [1, 0, 2.5, 4], defaultdict(list)
+
+    def bid(key: int, shard: int) -> float:
+        draw = spark_hash("i q", shard, spark_hash("i q", 7, key)) % 2**64
+        return -weights[shard] / math.log(((draw >> 12) + 0.5) / 2**52)
+
+    for key in sorted(range(-500, 500), key=lambda key: spark_hash("4s i q", b"slot", 7, key)):
+        by_shard[max(range(len(weights)), key=lambda shard: bid(key, shard))].append(key)
+    piles = {shard: [key for pile in range(8) for key in keys[pile::8]] for shard, keys in by_shard.items()}
+    expected = sorted((key, shard, slot) for shard, keys in piles.items() for slot, key in enumerate(keys))
+    found = assign_shards(spark.range(-500, 500).toDF("doc_id"), weights, seed=7)
+    assert tuples(found, "doc_id", "shard", "slot") == expected
+
+
+def test_a_column_called_part_is_written_as_it_is(spark, tmp_path):
+    write_shards(assign_shards(spark.range(3).selectExpr("id AS doc_id", "'own' AS Part"), [1]), f"{tmp_path}/shards")
+    assert tuples(spark.read.parquet(f"{tmp_path}/shards"), "doc_id", "Part") == [(n, "own") for n in range(3)]
+
+
 def test_shares_follow_the_weights(spark):
     counts = dict(tuples(spark.range(40_000).groupBy(rendezvous_shard("id", [1, 0, 3, 4])).count()))
     assert counts == pytest.approx({0: 5_000, 2: 15_000, 3: 20_000}, rel=0.04)

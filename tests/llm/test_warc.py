@@ -1,6 +1,8 @@
 import gzip
+import hashlib
 import io
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.errors import PythonException
@@ -26,6 +28,27 @@ def test_pages_come_back_as_sql_says(spark, small_dir, tmp_path):
 
     assert_same_table(found, run_sql(jobs_sql.PAGE_CAPTURES, data_dir))
     assert found.where("record_type = 'revisit'").count() == 7
+    assert Counter(tuples(found)) == Counter(plain_captures(rows))
+
+
+def plain_captures(rows: list[tuple]) -> list[tuple]:
+    captures = []
+    for page_id, _, html in rows:
+        payload = (html or "").encode()
+        earlier = [n for n, _, other in rows if other == html and None not in (n, page_id) and n < page_id]
+        original = min(earlier) if earlier and len(payload) >= 100 else None
+        kind = "response" if original is None else "revisit"
+        captures.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), kind, original))
+    return captures
+
+
+def test_a_rerun_takes_up_its_archives_and_changed_pages_get_new_ones(spark, tmp_path):
+    n_archives = []
+    for run, html in enumerate(["first", "first", "second"]):
+        data_dir = write_tables(tmp_path / str(run), pages=[(1, None, html)])
+        assert tuples(jobs.archive_round_trip(spark, data_dir, f"{tmp_path}/out")) == plain_captures([(1, None, html)])
+        n_archives.append(len(list(tmp_path.glob("out/*/indexed/*.gz"))))
+    assert n_archives[0] == n_archives[1] < n_archives[2]
 
 
 def test_any_framing_becomes_one_member_per_record(spark, tmp_path):
