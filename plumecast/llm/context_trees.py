@@ -12,7 +12,7 @@ import pyarrow as pa
 MAX_ORDER = 6
 
 _N_SYMBOLS = 256
-_BYTES_AT_A_TIME = 2**21
+_BYTES_AT_A_TIME = 2**20
 
 
 class ContextTree:

@@ -13,18 +13,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.llm.context_trees import MAX_ORDER, ContextTree, grams_of
-from plumecast.llm.frames import stored, text_or_empty, unused_name
+from plumecast.llm.frames import stored, text_or_empty, unused_name, with_total_before
 from plumecast.runtime import ship_library
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _N_SYMBOLS = 256
-_MAX_PENDING_GRAMS = 2**21
+_MAX_PENDING_GRAMS = 2**20
 
 
 @dataclass(frozen=True)
@@ -81,21 +81,17 @@ def learn_languages(
         raise ValueError(f"max_grams must be at least {_N_SYMBOLS} for each of the {n_languages} languages")
 
     # A gram is never more frequent than its suffixes, so a least count keeps every tree closed under suffixes.
-    n_as_frequent = F.sum("n_grams").over(Window.partitionBy("language").orderBy(F.desc("count")))
-    least_counts = (
-        counts.groupBy("language", "count")
-        .agg(F.count("*").alias("n_grams"))
-        .withColumn("fits", n_as_frequent <= room)
-        .groupBy("language")
-        .agg(F.min(F.when(F.col("fits"), F.col("count"))).alias("least_count"))
+    by_count = counts.groupBy("language", "count").agg(F.count("*").alias("n_grams"))
+    by_count = by_count.withColumn("magnitude", -F.floor(F.log(16.0, "count")))
+    ranked = with_total_before(
+        by_count, "n_commoner", F.col("n_grams"), groups=["language"], ranges="magnitude", order=[F.desc("count")]
     )
+    fits = F.col("n_commoner") + F.col("n_grams") <= room
+    least_counts = ranked.groupBy("language").agg(F.min(F.when(fits, F.col("count"))).alias("least_count"))
     is_kept = (F.col("count") >= F.col("least_count")) | (F.shiftright("gram", 8) == 1)
-    kept = counts.join(F.broadcast(least_counts), "language").where(is_kept)
-    trees = kept.groupBy("language").agg(F.collect_list(F.struct("gram", "count"))).toArrow()
-    return LanguageModel(
-        settings.order,
-        {name.as_py(): tuple(map(np.array, own.values.flatten())) for name, own in zip(*trees.columns, strict=True)},
-    )
+    kept = counts.join(F.broadcast(least_counts), "language").where(is_kept).select(counts.columns).toArrow()
+    trees = kept.to_pandas(strings_to_categorical=True).groupby("language", observed=True)
+    return LanguageModel(settings.order, {name: (own["gram"].values, own["count"].values) for name, own in trees})
 
 
 def count_grams(docs: DataFrame, order: int, *, text_column: str = "text", label_column: str = "lang") -> DataFrame:
