@@ -37,7 +37,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path)
     assert distinct == Counter({None, *(first for _, first in classes.values())})
     leaked = {row[0] for row in rows if row[1] and any(item in row[1] for _, item in items)}
     assert 1003 in leaked and set(clean) == set(distinct) - leaked
-    assert set(mixed) <= set(clean) and set(mixed.values()) == {1, 2}
+    # The long text lifts the budget so far that every other source is read twice, and is itself beyond its target.
+    assert mixed == Counter(dict.fromkeys(clean.keys() - {1005}, 2))
     assert sharded == mixed and len(set(tuples(docs, "shard", "slot"))) == mixed.total()
     assert set(tuples(docs.where("doc_id IS NOT NULL"), "doc_id", "text", "source")) <= set(rows)
 
