@@ -1,6 +1,8 @@
 """Keeping the live service's daily weather and pollution current: what to fetch, and storing what came back."""
 
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from plumecast.operators.combine import for_each_station, last_year_days, last_y
 from plumecast.operators.revisions import current_rows
 from plumecast.plans import REFRESH_DAY
 from plumecast.runtime import cached, checkpointed, concurrently, output_folder, spread
-from plumecast.sources import measurement_responses, weather_responses
+from plumecast.sources import layouts, measurement_responses, weather_responses
 from plumecast.sources.exports import write_report
 from plumecast.sources.stored_table import StoredTable
 from plumecast.sources.stores import Stores
@@ -83,7 +85,8 @@ def harmonize_weather_units(spark: SparkSession, data_dir: str) -> DataFrame:
 class LiveStores:
     """The daily ``weather`` and ``pollution`` stores in an output folder, and their refresh from landed responses.
 
-    A store starts from its feed table in ``data_dir``, or empty if there is no such table.
+    A store starts from its feed table in ``data_dir``, or empty if there is no such table. Beside each lies a small
+    table of its sites, so that listing them reads none of its periods.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None):
@@ -93,21 +96,34 @@ class LiveStores:
     def refresh_weather(self) -> StoredTable:
         """Report unusable weather responses and upsert the days of the others."""
         with cached(_weather_lines(self.spark, self.data_dir)) as lines:
-            write_report(weather_responses.problems(lines), self.output_dir, "weather_problems")
-            self.weather.upsert(weather_responses.daily_weather(lines))
+            days = weather_responses.daily_weather(lines)
+            self._update(self.weather, days, "weather_problems", weather_responses.problems(lines))
         return self.weather
 
     def refresh_pollution(self) -> StoredTable:
         """Report unusable station responses and upsert the daily means of the others."""
         with cached(_measurement_entries(self.spark, self.data_dir)) as entries:
-            write_report(measurement_responses.problems(entries), self.output_dir, "measurement_problems")
-            self.pollution.upsert(measurement_responses.daily_pollution(entries))
+            days = measurement_responses.daily_pollution(entries)
+            self._update(self.pollution, days, "measurement_problems", measurement_responses.problems(entries))
         return self.pollution
 
     def refresh(self) -> list[StoredTable]:
         """Refresh both stores side by side, and return them: weather, then pollution."""
         return concurrently(self.spark, [self.refresh_weather, self.refresh_pollution])
 
+    def sites(self) -> list[DataFrame]:
+        """The sites that each store has ever held."""
+        return [self._sites_of(store).read() for store in (self.weather, self.pollution)]
+
+    def _sites_of(self, store: StoredTable) -> StoredTable:
+        sites = StoredTable(self.spark, f"{store.path}_sites", layouts.SITES)
+        return sites if sites.exists() else replace(sites, seed=store.read().select("site_id").distinct())
+
+    def _update(self, store: StoredTable, days: DataFrame, report: str, problems: DataFrame) -> None:
+        steps = [partial(table.upsert, days) for table in (store, self._sites_of(store))]
+        with cached(days):
+            concurrently(self.spark, [*steps, partial(write_report, problems, self.output_dir, report)])
+
 
 def refresh_weather_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the landed weather responses into the ``weather`` store, and return what it then holds."""

@@ -19,7 +19,7 @@ from plumecast.sources.exports import write_report
 from plumecast.sources.model_store import ServedModels, read_published
 from plumecast.sources.stored_table import StoredTable
 from plumecast.sources.stores import Stores
-from plumecast.sources.tables import SCHEMAS, empty_table, has_table, read_table
+from plumecast.sources.tables import SCHEMAS, empty_table
 from plumecast.sources.training_input import TrainingInput
 
 
@@ -60,7 +60,7 @@ def daily_forecast_refresh(
 
     The stores are ``weather``, ``pollution`` and ``forecasts`` in ``output_dir``. Each step is all or nothing and can
     be repeated, so a run that stopped anywhere is finished by running it again. Only the periods that the
-    features need are read. A site without a forecast is reported if it has a row in them or is in ``stations``.
+    features need are read.
     """
     models = served.load(spark, data_dir)
     live = LiveStores(spark, data_dir, output_dir)
@@ -69,8 +69,7 @@ def daily_forecast_refresh(
     feeds = [store.read_days(needed) for store in stores]
     history = Stores(spark, data_dir, live.output_dir).open("forecasts")
     issues = checkpointed(forecast_rows(forecast(_inputs_on(as_of, feeds, models), models)))
-    listed = [read_table(spark, data_dir, "stations")] if has_table(spark, data_dir, "stations") else []
-    _issue(issues, history, feeds + listed, live.output_dir)
+    _issue(issues, history, live.sites(), live.output_dir)
     return history.read()
 
 

@@ -12,6 +12,7 @@ _DAILY_MEAN_FIELDS = "obs_date date, n_values bigint, mean_value double"
 HISTORY = Layout(f"{DAILY_FIELDS}, origin string", SITE_DAY, "obs_date", _YEAR)
 WEATHER = Layout(WEATHER_FIELDS, SITE_DAY, "obs_date", _FOUR_WEEKS)
 POLLUTION = Layout(POLLUTION_FIELDS, SITE_DAY, "obs_date", _FOUR_WEEKS)
+SITES = Layout("site_id bigint", SITE)
 FORECASTS = Layout(
     SCHEMAS["forecast_history"],
     (*SITE_SERIES, "date_predicted", "target_date"),

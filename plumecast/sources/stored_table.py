@@ -95,6 +95,10 @@ class StoredTable:
     keep_versions: int | None = None
     _own_layers_last_used: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
+    def exists(self) -> bool:
+        """Whether an update has been published."""
+        return self._latest().number > 0
+
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
         """The current rows of the given periods, or of the whole table."""
         return self._rows(self._latest(), periods)
