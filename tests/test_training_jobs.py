@@ -20,7 +20,7 @@ from tests.support import assert_same_table, frame, run_sql
 
 KEY = ["pollutant", "site_id", "obs_date", "horizon"]
 FEW_TREES = {pollutant: replace(preset, n_trees=30, learning_rate=0.1) for pollutant, preset in PRESETS.items()}
-SEVERAL_BLOCKS = TrainingInput(block_rows=450)
+SEVERAL_BLOCKS = TrainingInput(block_rows=200)
 
 
 class Expected:
