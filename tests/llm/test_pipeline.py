@@ -40,7 +40,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir, tmp_path)
     # The long text lifts the budget so far that every other source is read twice, and is itself beyond its target.
     assert mixed == Counter(dict.fromkeys(clean.keys() - {1005}, 2))
     assert sharded == mixed and len(set(tuples(docs, "shard", "slot"))) == mixed.total()
-    assert set(tuples(docs.where("doc_id IS NOT NULL"), "doc_id", "text", "source")) <= set(rows)
+    assert set(tuples(docs.where("doc_id IS NOT NULL"), "doc_id", "text", "source")) <= {row[:3] for row in rows}
 
 
 @pytest.mark.parametrize("job", [*jobs_in(jobs).values(), corpus_pipeline.run])
