@@ -34,14 +34,17 @@ def _train_summary() -> Column:
 
 
 def _with_scaler_columns(summarized: DataFrame, n_features: Column) -> DataFrame:
-    """Turn ``summary`` into the ``SCALER_COLUMNS`` and ``n_train``. A constant column gets scale 1."""
+    """Turn each non-null ``summary`` into the ``SCALER_COLUMNS`` and ``n_train``. A constant column gets scale 1."""
     n_train, means, scales = F.col("n_train"), F.col("_means"), F.col("_scales")
 
     def scale(mean: Column, variance: Column) -> Column:
         is_constant = variance <= CONSTANT_SPREAD**2 * F.greatest(mean * mean, F.lit(1.0))
         return F.when(is_constant, 1.0).otherwise(F.sqrt(variance * (n_train - 1) / n_train))
 
-    arrays = {"_means": vector_to_array(F.col("summary.mean")), "_scales": vector_to_array(F.col("summary.variance"))}
+    arrays = {
+        name: F.when(F.col("summary").isNotNull(), vector_to_array(F.col("summary")[metric]))
+        for name, metric in {"_means": "mean", "_scales": "variance"}.items()
+    }
     columns = {
         f"{kind}_{name}": F.slice(values, *stretch)
         for kind, stretch in {"feature": (F.lit(1), n_features), "target": (n_features + 1, F.size(means))}.items()
@@ -77,10 +80,15 @@ def unstandardized(values: str, kind: str) -> Column:
 def scaled_examples(examples: DataFrame) -> DataFrame:
     """Standardize one pollutant's examples by each site's train rows, and add the scalers and unscaled ``actuals``.
 
-    The scalers are a window over the site, where the examples already lie, so no feature array is shuffled.
+    The scalers are a window over the site, where the examples already lie, so no feature array is shuffled. They are
+    derived on the site's first row and handed to the others.
     """
-    summarized = examples.withColumn("summary", _train_summary().over(Window.partitionBy(*SITE)))
-    return _with_scaler_columns(summarized, F.size("features")).withColumns(
+    whole_site = Window.partitionBy(*SITE)
+    is_first = F.count("*").over(whole_site.rowsBetween(Window.unboundedPreceding, Window.currentRow)) == 1
+    summary = F.when(is_first, _train_summary().over(whole_site))
+    derived = _with_scaler_columns(examples.withColumn("summary", summary), F.size("features"))
+    shared = {name: F.first(name, ignorenulls=True).over(whole_site) for name in ("n_train", *SCALER_COLUMNS)}
+    return derived.withColumns(shared).withColumns(
         {
             "features": standardized("features", "feature"),
             "targets": standardized("targets", "target"),
