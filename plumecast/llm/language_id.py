@@ -1,66 +1,70 @@
 """Language identification by compression: a text is in the language whose context tree codes it in the fewest bits.
 
 Learning counts the byte grams of all labelled texts. Tasks add up their own grams first, and Spark then sums by
-language and gram, so a language that has most of the texts is spread like any other. Scoring shuffles nothing.
+language and gram, so a language that has most of the texts is spread like any other. The trees stay a table, unpruned.
+
+Scoring codes each distinct gram of the texts once, in the task that holds its branch of the trees. The lengths of the
+frequent grams are broadcast and summed where the texts lie. The rare grams, of which none can be a hot key, get theirs
+by a join. Lengths are summed as integers, so the result does not depend on where that line is drawn.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.llm.context_trees import MAX_ORDER, ContextTree, grams_of
-from plumecast.llm.frames import stored, text_or_empty, unused_name, with_total_before
+from plumecast.llm.frames import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    n_tasks_for,
+    releasing_tables,
+    stored,
+    text_or_empty,
+    unused_name,
+)
+from plumecast.llm.shingles import small_batches
 from plumecast.runtime import ship_library
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 4096
 
 _LETTER = r"\p{L}"
-_N_SYMBOLS = 256
 _MAX_PENDING_GRAMS = 2**20
+_UNITS_PER_BIT = 2**24
+_BYTES_PER_SHARD = 4 * 2**20
+# A branch holds the contexts that end in the same two bytes. Shorter contexts are the trunk, which all branches use.
+_N_BRANCHES = 2**16
+_FIRST_BRANCH_GRAM = 2**24
 
 
 @dataclass(frozen=True)
 class ContextSettings:
-    """Contexts reach ``order`` bytes back. ``max_grams`` bounds the model that is broadcast, at 16 bytes each.
-
-    The languages share that bound equally. One that has more grams keeps its most frequent, and escapes to shorter
-    contexts for the rest. All counts come from all labelled texts.
-    """
+    """Contexts reach ``order`` bytes back. ``broadcast_bytes`` bounds the lengths that are broadcast, not the model."""
 
     order: int = 4
-    max_grams: int = 1_000_000
+    broadcast_bytes: int = MAX_BROADCAST_BYTES
 
     def __post_init__(self) -> None:
         if not 0 <= self.order <= MAX_ORDER:
             raise ValueError(f"order must be from 0 to {MAX_ORDER}")
 
 
+@dataclass(frozen=True)
 class LanguageModel:
-    """The frozen statistics of some languages: for each, its grams and their counts."""
-
-    def __init__(self, order: int, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
-        self.order, self.counts = order, dict(sorted(counts.items()))
-
-    @cached_property
-    def _trees(self) -> list[ContextTree]:
-        return [ContextTree(*own) for own in self.counts.values()]
+    """The frozen statistics of some ``languages``, in order of code point: a stored table like ``count_grams``'s."""
 
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each whole text (row) takes in each language (column)."""
-        bits = np.zeros((len(texts), len(self.counts)))
-        for grams, rows, starts in grams_of(texts, self.order):
-            places, distinct = pd.factorize(grams, sort=True)
-            for column, tree in zip(bits.T, self._trees, strict=True):
-                column[rows] += np.add.reduceat(tree.code_lengths(distinct).take(places), starts)
-        return bits
+    settings: ContextSettings
+    languages: tuple[str, ...]
+    counts: DataFrame
 
 
 def learn_languages(
@@ -72,46 +76,72 @@ def learn_languages(
 ) -> LanguageModel:
     """Build a context tree for every label. Rows without a label or a text teach nothing, and repeated rows all count.
 
-    Other columns are ignored, and no rows give a model without languages.
+    Other columns are ignored, and no rows give a model without languages. More than ``MAX_LANGUAGES`` are an error.
     """
     counts = stored(count_grams(docs, settings.order, text_column=text_column, label_column=label_column))
-    n_languages = counts.select("language").distinct().count()
-    room = settings.max_grams // max(n_languages, 1) - _N_SYMBOLS
-    if room < 0:
-        raise ValueError(f"max_grams must be at least {_N_SYMBOLS} for each of the {n_languages} languages")
-
-    # A gram is never more frequent than its suffixes, so a least count keeps every tree closed under suffixes.
-    by_count = counts.groupBy("language", "count").agg(F.count("*").alias("n_grams"))
-    by_count = by_count.withColumn("magnitude", -F.floor(F.log(16.0, "count")))
-    ranked = with_total_before(
-        by_count, "n_commoner", F.col("n_grams"), groups=["language"], ranges="magnitude", order=[F.desc("count")]
-    )
-    fits = F.col("n_commoner") + F.col("n_grams") <= room
-    least_counts = ranked.groupBy("language").agg(F.min(F.when(fits, F.col("count"))).alias("least_count"))
-    is_kept = (F.col("count") >= F.col("least_count")) | (F.shiftright("gram", 8) == 1)
-    kept = counts.join(F.broadcast(least_counts), "language").where(is_kept).select(counts.columns).toArrow()
-    trees = kept.to_pandas(strings_to_categorical=True).groupby("language", observed=True)
-    return LanguageModel(settings.order, {name: (own["gram"].values, own["count"].values) for name, own in trees})
+    labels = counts.select("language").distinct().take(MAX_LANGUAGES + 1)
+    if len(labels) > MAX_LANGUAGES:
+        raise ValueError(f"{label_column} holds more than {MAX_LANGUAGES} different labels")
+    return LanguageModel(settings, tuple(sorted(row.language for row in labels)), counts)
 
 
 def count_grams(docs: DataFrame, order: int, *, text_column: str = "text", label_column: str = "lang") -> DataFrame:
     """``language``, ``gram`` and ``count`` of every run of 1 to ``order`` + 1 bytes in the labelled texts."""
-    ship_library(docs.sparkSession)
     labelled = docs.where(F.col(label_column).isNotNull()).select(
-        F.col(label_column).cast("string").alias("language"), text_or_empty(text_column).cast("binary").alias("text")
+        F.col(label_column).cast("string").alias("language"), text_or_empty(text_column).alias("text")
     )
-    longest = labelled.mapInArrow(partial(_count_batches, order=order), "language string, gram long, count long")
     leading_ones, gram = [1 << 8 * length for length in range(1, order + 2)], F.col("gram")
     suffixes = F.array([F.when(gram >= one, gram % one + one) for one in leading_ones])
-    total = F.sum("count").alias("count")
     return (
-        longest.groupBy("language", "gram")
-        .agg(total)
+        _longest_grams(labelled, order)
         .withColumn("gram", F.explode(suffixes))
         .where(gram.isNotNull())
         .groupBy("language", "gram")
-        .agg(total)
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+@releasing_tables
+def with_code_lengths(
+    docs: DataFrame, model: LanguageModel, *, text_column: str = "text", bits_column: str = "bits"
+) -> DataFrame:
+    """Add or replace ``bits_column``: the bits that the whole text takes in each language of the model.
+
+    A null or empty text takes none. Equal texts get equal lengths, and no rows give no rows.
+    """
+    if not model.languages:
+        return docs.withColumn(bits_column, F.array().cast("array<double>"))
+    texts, order = docs.select(text_or_empty(text_column).alias("text")), model.settings.order
+    grams = stored(_longest_grams(texts.withColumn("language", F.lit("")), order).drop("language"))
+    lengths = stored(_gram_lengths(grams, model))
+    is_frequent = _is_frequent(grams, model.settings.broadcast_bytes // (8 + 8 * len(model.languages)))
+
+    frequent = lengths.where(is_frequent).select("gram", "units").toArrow()
+    matrix = pc.list_flatten(frequent["units"]).to_numpy().reshape(-1, len(model.languages))
+    # The last place, which a lookup gives to the rare grams, adds nothing.
+    lookup = pd.Index(frequent["gram"].to_numpy()), np.ascontiguousarray(np.pad(matrix, ((0, 1), (0, 0))).T)
+    shared = docs.sparkSession.sparkContext.broadcast(lookup)
+    try:
+        coded = texts.withColumn("digest", _digest("text")).mapInArrow(
+            partial(_sum_frequent, lookup=shared, order=order), "digest binary, units array<long>, rare array<long>"
+        )
+        coded = stored(coded.withColumn("row", F.monotonically_increasing_id()))
+    finally:
+        shared.destroy()
+
+    numbers = range(len(model.languages))
+    of_rare = (
+        coded.select("row", F.explode("rare").alias("gram"))
+        .join(lengths.where(~is_frequent).hint("merge"), "gram")
+        .groupBy("row")
+        .agg(F.array([F.sum(F.col("units")[n]) for n in numbers]).alias("rare_units"))
     )
+    bits = F.array([(F.col("units")[n] + F.zeroifnull(F.col("rare_units")[n])) / _UNITS_PER_BIT for n in numbers])
+    digest, found = unused_name(docs, "digest"), unused_name(docs, f"{bits_column}_of_text")
+    by_text = coded.join(of_rare, "row", "left").select("digest", bits).toDF(digest, found).distinct()
+    # The digest is a column before the join, so that a caller who does not keep the texts never shuffles them.
+    joined = docs.withColumn(digest, _digest(text_column)).join(broadcast_if_small(by_text), digest, "left")
+    return joined.withColumn(bits_column, F.col(found)).drop(digest, found)
 
 
 def with_languages(docs: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
@@ -121,23 +151,83 @@ def with_languages(docs: DataFrame, model: LanguageModel, *, text_column: str =
     by code point. A text of any length is coded whole, and only the text is looked at. If it is null or has no letter,
     or if the model has no languages, the result is ``und`` with score 0 and null bits.
     """
-    ship_library(docs.sparkSession)
-    # A Python worker keeps a broadcast value between tasks, and with it the trees that it has built.
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
-    def identify(texts: pa.Array) -> pa.Array:
-        bits = shared.value.code_lengths(texts)
-        least, languages = bits.min(axis=1), pa.array(shared.value.counts).take(bits.argmin(axis=1))
-        scores, n_bytes = 1 / np.exp2(least[:, None] - bits).sum(axis=1), pc.binary_length(texts).to_numpy()
-        return pa.StructArray.from_arrays([languages, scores, least / np.maximum(n_bytes, 1)], list(undetermined))
-
-    undetermined = {"lang_pred": UNDETERMINED, "score": 0.0, "bits_per_byte": None}
-    text, found = text_or_empty(text_column), unused_name(docs, "language")
-    can_tell = F.lit(bool(model.counts)) & text.rlike(_LETTER)
-    identified = docs.withColumn(found, F.when(can_tell, identify(text.cast("binary"))))
-    columns = {name: F.coalesce(F.col(found)[name], F.lit(otherwise)) for name, otherwise in undetermined.items()}
-    return identified.withColumns(columns).drop(found)
+    text, bits, n_bytes = text_or_empty(text_column), unused_name(docs, "bits"), unused_name(docs, "n_bytes")
+    measured = docs.withColumn(n_bytes, F.when(text.rlike(_LETTER) & bool(model.languages), F.octet_length(text)))
+    can_tell, least = F.col(n_bytes).isNotNull(), F.array_min(bits)
+    best = F.lit(list(model.languages)).cast("array<string>")[F.array_position(bits, least) - 1]
+    odds = F.aggregate(bits, F.lit(0.0), lambda total, own: total + F.pow(2.0, least - own))
+    columns = {
+        "lang_pred": F.when(can_tell, best).otherwise(UNDETERMINED),
+        "score": F.when(can_tell, 1 / odds).otherwise(0.0),
+        "bits_per_byte": least / F.col(n_bytes),
+    }
+    coded = with_code_lengths(measured, model, text_column=text_column, bits_column=bits)
+    return coded.withColumns(columns).drop(bits, n_bytes)
+
+
+def _digest(text_column: str) -> Column:
+    return F.unhex(F.sha2(text_or_empty(text_column), 256))
+
+
+def _longest_grams(labelled: DataFrame, order: int) -> DataFrame:
+    """``language``, ``gram`` and ``count`` of the bytes of some texts, each with all the context it has."""
+    ship_library(labelled.sparkSession)
+    counted = labelled.mapInArrow(partial(_count_batches, order=order), "language string, gram long, count long")
+    return counted.groupBy("language", "gram").agg(F.sum("count").alias("count"))
+
+
+def _is_frequent(grams: DataFrame, room: int) -> Column:
+    """A condition on ``count`` that ``room`` grams meet at most."""
+    magnitude = F.length(F.bin("count"))
+    for level, n_grams in sorted(grams.groupBy(magnitude).count().collect(), reverse=True):
+        if (room := room - n_grams) < 0:
+            return F.col("count") >= 2**level
+    return F.lit(True)
+
+
+def _gram_lengths(grams: DataFrame, model: LanguageModel) -> DataFrame:
+    """A stored table of ``gram`` and ``count``, with the ``units`` that each gram takes in every language.
+
+    Branches are dealt to shards. As a branch lists a gram once, it does not grow with copies or with hot words.
+    """
+    n_shards = min(max(n_tasks_for(table, _BYTES_PER_SHARD) for table in (grams, model.counts)), _N_BRANCHES)
+    shard = F.pmod(F.hash(F.shiftright("gram", 8) % _N_BRANCHES), F.lit(n_shards))
+    every_shard = F.sequence(F.lit(0), F.lit(n_shards - 1))
+    homes = F.when(F.col("gram") < _FIRST_BRANCH_GRAM, every_shard).otherwise(F.array(shard))
+    trees, wanted = model.counts.withColumn("shard", F.explode(homes)), grams.withColumn("shard", shard)
+    code = partial(_code_shard, languages=model.languages)
+    shards = trees.groupBy("shard").cogroup(wanted.groupBy("shard"))
+    return shards.applyInArrow(code, "gram long, count long, units array<long>")
+
+
+def _code_shard(trees: pa.Table, wanted: pa.Table, *, languages: tuple[str, ...]) -> pa.Table:
+    wanted = wanted.select(["gram", "count"]).sort_by("gram")
+    grams, units = wanted["gram"].to_numpy(), np.empty((wanted.num_rows, len(languages)), np.int64)
+    for column, language in zip(units.T, languages, strict=True):
+        own = trees.filter(pc.equal(trees["language"], language))
+        tree = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy())
+        column[:] = np.rint(tree.code_lengths(grams) * _UNITS_PER_BIT)
+    return wanted.append_column("units", _as_lists(units.ravel(), np.full(len(units), len(languages))))
+
+
+def _sum_frequent(batches: Iterator[pa.RecordBatch], lookup: Broadcast, order: int) -> Iterator[pa.RecordBatch]:
+    """For every text, what its frequent grams take in each language, and its rare grams."""
+    frequent, lengths = lookup.value
+    for batch in small_batches(batches, "text"):
+        units, n_rare = np.zeros((len(batch), len(lengths)), np.int64), np.zeros(len(batch), np.int64)
+        rare = [np.empty(0, np.int64)]
+        for grams, rows, starts in grams_of(batch["text"], order):
+            places = frequent.get_indexer(grams)
+            for column, own in zip(units.T, lengths, strict=True):
+                column[rows] += np.add.reduceat(own.take(places), starts)
+            n_rare[rows] += np.add.reduceat(places < 0, starts, dtype=np.int64)
+            rare.append(grams[places < 0])
+        sums = _as_lists(units.ravel(), np.full(len(batch), len(lengths)))
+        yield pa.record_batch({"digest": batch["digest"], "units": sums, "rare": _as_lists(np.concat(rare), n_rare)})
+
+
+def _as_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), values)
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,8 @@ import random
 import re
 import struct
 from collections import defaultdict
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -100,3 +102,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that go through a shuffle of the plan."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan.getvalue(), re.MULTILINE)
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
