@@ -93,37 +93,54 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A larger side is joined by a shuffle. As it comes from a checkpoint, Spark can split that join's hot partitions.
     """
     rows = checkpointed(rows)
+    return F.broadcast(rows) if _fits_broadcast(rows) else rows.hint("merge")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _HASH_TABLE_BYTES_PER_ROW
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows.hint("merge")
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def with_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
     """The rows whose integer id is in the single column of ``ids``. Null is an id like any other."""
-    return _select_by_id(rows, id_column, ids, listed=True)
+    return _select_by_id(rows, id_column, broadcast_if_small(_bitmap(ids)), listed=True)
 
 
 def without_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
     """The rows that ``with_ids`` leaves out."""
-    return _select_by_id(rows, id_column, ids, listed=False)
+    return _select_by_id(rows, id_column, broadcast_if_small(_bitmap(ids)), listed=False)
 
 
-def _select_by_id(rows: DataFrame, id_column: str, ids: DataFrame, listed: bool) -> DataFrame:
-    """Ids are packed 64 to a row, so that tens of millions fit a broadcast and the texts need not be shuffled."""
+def split_by_id(rows: DataFrame, id_column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of ``ids``, and the others, which can then bypass a join on those ids.
 
-    def word_and_bit(name: str) -> tuple[Column, Column]:
-        number = F.col(name).cast("long")
-        word = F.coalesce(F.shiftright(number, 6), F.lit(_BITMAP_WORD_OF_NULL))
-        return word, F.coalesce(number.bitwiseAND(63), F.lit(0)).cast("int")
+    The split never shuffles the rows: if the ids are too many for a broadcast, all rows are in the first part.
+    """
+    bitmap = checkpointed(_bitmap(ids))
+    if not _fits_broadcast(bitmap):
+        return rows, rows.where(F.lit(False))
+    listed, others = (_select_by_id(rows, id_column, F.broadcast(bitmap), listed) for listed in (True, False))
+    return listed, others
 
-    word_name, bits_name = unused_name(rows, "word"), unused_name(rows, "bits")
-    word, bit = word_and_bit(ids.columns[0])
+
+def _bitmap(ids: DataFrame) -> DataFrame:
+    """Ids are packed 64 to a row, so that tens of millions fit a broadcast and the texts need not be shuffled."""
+    word, bit = _word_and_bit(ids.columns[0])
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
-    bitmap = broadcast_if_small(ids.groupBy(word.alias(word_name)).agg(bits.alias(bits_name)))
+    return ids.groupBy(word.alias("word")).agg(bits.alias("bits"))
+
+
+def _word_and_bit(id_column: str) -> tuple[Column, Column]:
+    number = F.col(id_column).cast("long")
+    word = F.coalesce(F.shiftright(number, 6), F.lit(_BITMAP_WORD_OF_NULL))
+    return word, F.coalesce(number.bitwiseAND(63), F.lit(0)).cast("int")
 
-    word, bit = word_and_bit(id_column)
-    found = F.coalesce(F.getbit(bits_name, bit), F.lit(0))
-    return rows.join(bitmap, word == F.col(word_name), "left").where(found == int(listed)).drop(word_name, bits_name)
+
+def _select_by_id(rows: DataFrame, id_column: str, bitmap: DataFrame, listed: bool) -> DataFrame:
+    word_name, bits_name = unused_name(rows, "word"), unused_name(rows, "bits")
+    word, bit = _word_and_bit(id_column)
+    joined = rows.join(bitmap.toDF(word_name, bits_name), word == F.col(word_name), "left")
+    return joined.where(F.coalesce(F.getbit(bits_name, bit), F.lit(0)) == int(listed)).drop(word_name, bits_name)
 
 
 def hash_range(hashed: Column) -> Column:

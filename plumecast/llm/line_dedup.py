@@ -26,7 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumecast.llm.cuckoo import CuckooFilter
-from plumecast.llm.frames import bind, broadcast_if_small, text_or_empty, unused_name, with_ids, without_ids
+from plumecast.llm.frames import (
+    bind,
+    broadcast_if_small,
+    split_by_id,
+    text_or_empty,
+    unused_name,
+    with_ids,
+    without_ids,
+)
 from plumecast.llm.shingles import places_in_runs, small_batches
 from plumecast.runtime import checkpointed, ship_library
 from plumecast.sources.files import Location
@@ -133,7 +141,7 @@ class LineIndex:
         the new ones. The documents need not be in the index, and no rows give no rows.
         """
         version, line_nos = unused_name(docs, "version"), unused_name(docs, "line_nos")
-        drops = (
+        drops = checkpointed(
             self.dropped_lines(docs)
             .groupBy(F.struct("doc_id", "text_hash").alias(version))
             .agg(F.collect_set("line_no").alias(line_nos))
@@ -149,8 +157,9 @@ class LineIndex:
             "n_lines": F.size(F.split(text, "\n")).cast("long"),
             "n_dropped": F.coalesce(F.array_size(line_nos), F.lit(0)).cast("long"),
         }
-        joined = docs.join(checkpointed(drops).hint("shuffle_hash"), F.struct(*_version()) == F.col(version), "left")
-        return joined.withColumns(cleaned).drop(version, line_nos)
+        changing, unchanged = split_by_id(docs, "doc_id", drops.select(f"{version}.doc_id"))
+        joined = changing.join(drops.hint("shuffle_hash"), F.struct(*_version()) == F.col(version), "left")
+        return joined.unionByName(unchanged, allowMissingColumns=True).withColumns(cleaned).drop(version, line_nos)
 
     def _lines(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(*_version(), text_or_empty("text").alias("text"))

@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from plumecast.llm import jobs, jobs_sql
+from plumecast.llm import frames, jobs, jobs_sql
 from plumecast.llm.cuckoo import CuckooFilter
 from plumecast.llm.line_dedup import LineIndex, LineSettings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, run_sql, sample_rows, write_tables
@@ -28,7 +28,9 @@ def test_lines_go_as_sql_says(spark, small_dir, tmp_path):
     assert_same_table(jobs.common_line_removal(spark, data_dir), run_sql(jobs_sql.COMMON_LINE_REMOVAL, data_dir))
 
 
-def test_lines_go_as_plain_counting_says(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [0, frames.MAX_BROADCAST_BYTES])
+def test_lines_go_as_plain_counting_says(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     draw, common = random.Random(0), [prose(n, 20)[: 36 + n % 8] + "é" for n in range(60)]
     spellings = [str, str, str, lambda line: f" {line}\r", str.title, str.upper]
     texts = [[draw.choice(spellings)(line) for line in draw.choices(common, k=n % 9)] or [""] for n in range(120)]
