@@ -19,6 +19,9 @@ from plumecast.sources.stored_table import StoredTable
 from plumecast.sources.tables import DAILY_FIELDS, read_table
 from plumecast.sources.weather_archive import STUDY_END, STUDY_START, clean_weather
 
+# A site with many stations has its wide table written in stretches of days that hold about this many values.
+_CELLS_PER_STRETCH = 10_000_000
+
 
 def _delivered_files(spark: SparkSession, data_dir: str, files_dir: str | None) -> DataFrame:
     if files_dir is None:
@@ -110,7 +113,9 @@ def export_by_station_tables(
     means = _daily_by_station(station_files.accepted_files(_delivered_files(spark, data_dir, files_dir)), stations)
     with cached(means):
         lines = write_parquet(stations_side_by_side(means, stations), f"{output_dir}/station_lines")
-    write_wide_csv(lines, f"{output_dir}/station_tables", SITE_SERIES, "obs_date", "station_codes", "station_means")
+    stretch = F.floor(F.unix_date("obs_date") / (_CELLS_PER_STRETCH / F.size("station_codes")))
+    folder = f"{output_dir}/station_tables"
+    write_wide_csv(lines, folder, SITE_SERIES, "obs_date", "station_codes", "station_means", piece=stretch)
     return lines
 
 

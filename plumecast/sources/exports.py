@@ -28,10 +28,13 @@ def write_csv(rows: DataFrame, path: str) -> None:
     replace_export(rows.sparkSession, path, csv_writer(rows).save)
 
 
-def write_wide_csv(rows: DataFrame, path: str, tables: Sequence[str], label: str, names: str, values: str) -> None:
+def write_wide_csv(
+    rows: DataFrame, path: str, tables: Sequence[str], label: str, names: str, values: str, piece: Column | None = None
+) -> None:
     """Write one headed CSV table per value of ``tables``, each with its own columns, in the order of ``label``.
 
     The array ``names`` is the same in all rows of a table and heads its columns; the array ``values`` holds numbers.
+    ``piece`` cuts a large table into parts that are dealt over the tasks. Each file has the header and is in order.
     """
 
     def quoted(name: Column) -> Column:
@@ -40,8 +43,12 @@ def write_wide_csv(rows: DataFrame, path: str, tables: Sequence[str], label: str
 
     header = F.concat_ws(",", F.lit(label), F.transform(names, quoted))
     line = F.concat_ws(",", F.col(label).cast("string"), F.array_join(F.col(values).cast("array<string>"), ",", ""))
-    is_first = F.row_number().over(Window.partitionBy(*tables).orderBy(label)) == 1
-    lines = rows.withColumn("lines", F.when(is_first, F.array(header, line)).otherwise(F.array(line)))
+    # A task writes one file per table, so rows are sent to their task by its number and headed once there.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash(*tables, F.lit(piece)), F.lit(n_tasks))
+    dealt = rows.withColumn("_task", task).repartitionById(n_tasks, "_task")
+    is_first = F.row_number().over(Window.partitionBy(*tables, "_task").orderBy(label)) == 1
+    lines = dealt.withColumn("lines", F.when(is_first, F.array(header, line)).otherwise(F.array(line)))
     # Each line is already CSV, so the writer is told of a separator and a quote that never occur.
     writer = lines.select(*tables, F.explode("lines")).write.partitionBy(*tables)
     writer = writer.options(sep="\x01", quote="\x02", ignoreTrailingWhiteSpace=False)

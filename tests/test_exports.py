@@ -95,3 +95,16 @@ def test_the_table_of_a_site_that_is_gone_goes_too_and_a_foreign_one_is_never_to
     with pytest.raises(FileExistsError, match="site_id=3"):
         export(3)
     assert csv_rows(tmp_path / "out") == [{"day": "1", "A": "2.0"}]
+
+
+def test_a_large_wide_table_is_shared_by_tasks_and_every_file_has_one_header(spark, tmp_path):
+    rows = [(1, day, ["A", "B"], [float(day), None]) for day in range(300)] + [(2, 1, ["C"], [0.5])]
+    lines = table(spark, "site_id int, day int, names array<string>, means array<double>", *rows).repartition(5)
+
+    write_wide_csv(lines, str(tmp_path / "out"), ["site_id"], "day", "names", "means", (lines.day / 10).cast("int"))
+
+    files = [file.read_text().splitlines() for file in tmp_path.glob("out/site_id=1/*.csv")]
+    assert len(files) > 4 and {header for header, *_ in files} == {"day,A,B"}
+    assert sorted(line for _, *own in files for line in own) == sorted(f"{day},{day}.0," for day in range(300))
+    assert all(own == sorted(own, key=lambda line: int(line.partition(",")[0])) for _, *own in files)
+    assert [file.read_text() for file in tmp_path.glob("out/site_id=2/*.csv")] == ["day,C\n1,0.5\n"]
