@@ -35,12 +35,14 @@ class Mix:
     - ``sizes``: ``doc_id``, ``source`` and ``size`` of every input row;
     - ``targets``: ``source``, ``source_size`` and ``target``;
     - ``schedule``: ``doc_id``, ``source``, ``epoch``, ``finish_time`` and ``offset`` of every use of a document, where
-      ``offset`` is the size of everything before it in the mix.
+      ``offset`` is the size of everything before it in the mix;
+    - ``seed``: what the queues were shuffled by.
     """
 
     sizes: DataFrame
     targets: DataFrame
     schedule: DataFrame
+    seed: int
 
     def report(self) -> DataFrame:
         """Every row of ``sizes`` with its source's size and target, its ``n_copies``, and the size ``taken`` of it."""
@@ -54,11 +56,28 @@ class Mix:
         )
 
     def documents(self, docs: DataFrame, offset_column: str | None = None) -> DataFrame:
-        """The rows of ``docs``, once per use. Name an ``offset_column`` to get the place of each use in the mix."""
-        key, offset = unused_name(docs, "document"), unused_name(docs, "offset")
-        uses = self.schedule.select(_document().alias(key), F.col("offset").alias(offset))
-        mixed = docs.join(uses.hint("shuffle_hash"), _document() == F.col(key))
-        return (mixed.withColumn(offset_column, F.col(offset)) if offset_column else mixed).drop(key, offset)
+        """The rows of ``docs``, which are all or some of those planned, once per use.
+
+        The mix takes each queue up to some place, except for the documents that it passed over. A row can tell its own
+        place, so the texts stay where they are. Name an ``offset_column`` to get the place of each use in the mix,
+        which takes a join of the texts with the whole schedule.
+        """
+        if offset_column:
+            key, offset = unused_name(docs, "document"), unused_name(docs, "offset")
+            uses = self.schedule.select(_document().alias(key), F.col("offset").alias(offset))
+            mixed = docs.join(uses.hint("shuffle_hash"), _document() == F.col(key))
+            return mixed.withColumn(offset_column, F.col(offset)).drop(key, offset)
+
+        end_name, use_name = unused_name(docs, "end"), unused_name(docs, "use")
+        last = F.max(_draw(self.seed, F.col("epoch"))).alias("draw")
+        ends = self.schedule.groupBy("source", "epoch").agg(last)
+        ends, end = broadcast_if_small(ends.select(F.struct("*").alias(end_name))), F.col(end_name)
+        is_reached = F.col("source").eqNullSafe(end["source"]) & (_draw(self.seed, end["epoch"]) <= end["draw"])
+        use = F.struct("doc_id", "source", end["epoch"].alias("epoch"))
+        taken = self.schedule.select(F.struct("doc_id", "source", "epoch").alias(use_name))
+        passed_over = self.sizes.join(ends, is_reached).select(use.alias(use_name)).subtract(taken)
+        reached = docs.join(ends, is_reached)
+        return reached.join(broadcast_if_small(passed_over), use == F.col(use_name), "left_anti").drop(end_name)
 
 
 def document_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
@@ -98,7 +117,7 @@ def plan_mix(
     timed = with_sorted_ranges(_finish_times(sizes, targets, max_epochs, tolerance, seed), "range", order)
     placed = with_total_before(timed, "offset", F.col("size"), ranges="range", order=order)
     schedule = placed.where(F.col("offset") + F.col("size") <= budget)
-    return Mix(sizes, targets, schedule.select("doc_id", "source", "epoch", "finish_time", "offset"))
+    return Mix(sizes, targets, schedule.select("doc_id", "source", "epoch", "finish_time", "offset"), seed)
 
 
 def _capped_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -115,7 +134,7 @@ def _capped_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataF
 
 
 def _finish_times(sizes: DataFrame, targets: DataFrame, max_epochs: int, tolerance: float, seed: int) -> DataFrame:
-    draw, size, served, target = F.xxhash64(F.lit(seed), "epoch", "doc_id"), *map(F.col, ("size", "served", "target"))
+    draw, size, served, target = _draw(seed, F.col("epoch")), *map(F.col, ("size", "served", "target"))
     queued = (
         _join_source(sizes.where(size > 0).groupBy("doc_id", "source").agg(F.sum(size).alias("size")), targets)
         .where(target > 0)
@@ -137,6 +156,11 @@ def _finish_times(sizes: DataFrame, targets: DataFrame, max_epochs: int, toleran
         queued = marked.where(~fits & (size <= room)).drop("served")
 
 
+def _draw(seed: int, epoch: Column) -> Column:
+    """What orders a source's queue in one epoch."""
+    return F.xxhash64(F.lit(seed), epoch, "doc_id")
+
+
 def _document() -> Column:
     """A join key under which nulls are equal."""
     return F.struct("doc_id", "source")

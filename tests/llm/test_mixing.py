@@ -1,9 +1,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from plumecast.llm import jobs, mixing
-from tests.llm.corpus import ODD_TEXTS, documents, prose, spark_hash, split_words, write_tables
+from plumecast.llm import frames, jobs, mixing
+from tests.llm.corpus import ODD_TEXTS, documents, prose, shuffled_columns, spark_hash, split_words, write_tables
 from tests.support import table, tuples
 
 
@@ -73,6 +74,24 @@ def test_the_schedule_equals_a_plain_queue_that_passes_over_a_very_long_text(spa
     assert dict(tuples(mix.report().groupBy("source").sum("taken"))) == pytest.approx(targets, rel=0.01)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, frames.MAX_BROADCAST_BYTES])
+def test_the_mixed_rows_are_those_of_the_schedule(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = [(n, prose(n, 900 if n % 40 == 0 else n % 7), ("a", "b", None)[n % 3]) for n in range(600)]
+    rows += [rows[1], (1, "same id", "a"), (None, "no id", "a"), (None, None, "b"), (700, "no weight", "c")]
+    documents(spark, rows).withColumn("_end", F.lit("own")).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    weights = table(spark, "source string, weight int", ("a", 2), ("b", 1), (None, 9))
+
+    mix = mixing.plan_mix(mixing.document_sizes(docs), weights, 9000, seed=5)
+
+    n_uses, mixed = Counter(map(tuple, mix.schedule.select("doc_id", "source").collect())), mix.documents(docs)
+    expected = Counter((*row, "own") for row in rows for _ in range(n_uses[row[0], row[2]]))
+    assert Counter(map(tuple, mixed.select("doc_id", "text", "source", "_end").collect())) == expected
+    assert mixed.columns == docs.columns and set(n_uses.values()) == {1, 2}
+    assert ("text" in shuffled_columns(mixed)) == (broadcast_bytes == 0)
+
+
 def test_odd_and_repeated_rows_each_get_a_result(spark):
     rows = [(n, text, "s") for n, text in enumerate([*ODD_TEXTS, prose(0, 50_000)])]
     rows += [(3, "one", "s"), (None, "no id", None), (None, "no id", None)]
