@@ -192,7 +192,14 @@ def _as_vectors(
         "CASE pollutant " + " ".join(f"WHEN '{label}' THEN {name}_{label}" for label in vectors) + f" END AS {name}"
         for name in specs[0].vectors(with_targets)
     ]
-    return packed.selectExpr("*", "inline(wanted)").selectExpr(*SITE_DAY, "pollutant", "label", *own_vectors)
+    if len(specs) == 1:
+        # Spark forgets the order of generated rows, and would sort all vectors again for the next window.
+        rows = packed.where(f"label_{specs[0].pollutant} IS NOT NULL").selectExpr(
+            "*", "get(wanted, 0).pollutant AS pollutant", "get(wanted, 0).label AS label"
+        )
+    else:
+        rows = packed.selectExpr("*", "inline(wanted)")
+    return rows.selectExpr(*SITE_DAY, "pollutant", "label", *own_vectors)
 
 
 def model_inputs(daily: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
