@@ -5,28 +5,23 @@ and spread, year by year, and reduces them to QR factors, which merge into one m
 forecasts each year with its model. A task sees one site at a time, which is at most one row per calendar day.
 """
 
-import pickle
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from plumecast.domain import SITE_SERIES
-from plumecast.models.blocks import as_arrays, as_matrix, combine
+from plumecast.models.blocks import as_arrays, combine
 from plumecast.models.estimators import Dense
 from plumecast.models.linear import factor_of, merge_factors, solve_factor
-from plumecast.operators.features import FeatureSpec
+from plumecast.models.site_examples import Site, SiteExamples
 from plumecast.operators.scaling import CONSTANT_SPREAD
-from plumecast.runtime import ship_library
 
 MIN_KNOWN_ROWS = 365
 
 _FORECAST_FIELDS = (
-    "site_id bigint, pollutant string, obs_date date, test_year int, n_train bigint, "
-    "actuals array<double>, outputs array<double>, same_day double"
+    "obs_date date, test_year int, n_train bigint, actuals array<double>, outputs array<double>, same_day double"
 )
 
 
@@ -40,58 +35,50 @@ class _Known(NamedTuple):
     factor: np.ndarray
 
 
-def with_years(examples: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Add the ``test_year`` in which an example is forecast, and the first year in which it is known."""
-    known_from = F.year(F.date_add("obs_date", spec.days_ahead)) + 1
-    return examples.withColumns({"test_year": F.year("obs_date"), "known_from": known_from})
-
-
-def fit_yearly_models(examples: DataFrame, spec: FeatureSpec, min_rows: int = MIN_KNOWN_ROWS) -> dict[int, Dense]:
+def fit_yearly_models(examples: SiteExamples, min_rows: int = MIN_KNOWN_ROWS) -> dict[int, Dense]:
     """For each year with examples, least squares on all sites that have ``min_rows`` known rows, ended ones too."""
-    ship_library(examples.sparkSession)
-    years = sorted(year for (year,) in examples.select("test_year").distinct().collect())
+    sites = examples.rdd()
+    years = sorted(sites.map(lambda site: set(_year(site.day).tolist())).fold(set(), set.union))
 
-    def factors(site: pa.Table) -> pa.Table:
-        by_year = {known.year: known.factor for known in _known_by_year(site, years, min_rows)}
-        return pa.table({"factors": [pickle.dumps(by_year)]})
+    def factors(site: Site) -> dict[int, np.ndarray]:
+        return {known.year: known.factor for known in _known_by_year(site, site.values(), years, min_rows)}
 
     def merge(left: dict[int, np.ndarray], right: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
         return left | right | {year: merge_factors(left[year], right[year]) for year in left.keys() & right.keys()}
 
     if not years:
         return {}
-    per_site = examples.groupBy(*SITE_SERIES).applyInArrow(factors, "factors binary")
-    merged = combine(per_site.rdd.map(lambda row: pickle.loads(row.factors)), merge)
-    return {year: solve_factor(factor, spec.days_ahead) for year, factor in sorted(merged.items())}
+    merged = combine(sites.map(factors), merge)
+    return {year: solve_factor(factor, examples.spec.days_ahead) for year, factor in sorted(merged.items())}
 
 
-def forecast_years(
-    examples: DataFrame, spec: FeatureSpec, models: Mapping[int, Dense], min_rows: int = MIN_KNOWN_ROWS
-) -> DataFrame:
+def forecast_years(examples: SiteExamples, models: Mapping[int, Dense], min_rows: int = MIN_KNOWN_ROWS) -> DataFrame:
     """Each example's ``outputs`` by its year's model in original units, its ``actuals``, and its ``same_day`` value."""
+    spec = examples.spec
     n_features, same_day = len(spec.features), spec.features.index(spec.pollutant.lower())
 
-    def forecast(site: pa.Table) -> pa.Table:
-        values, test_years = _values(site), site["test_year"].to_numpy()
+    def forecast(site: Site) -> dict[str, np.ndarray | pa.Array]:
+        values, test_years = site.values(), _year(site.day)
         n_train, outputs = np.zeros(len(values), np.int64), np.zeros((len(values), spec.days_ahead))
-        for year, n_rows, mean, scale, _ in _known_by_year(site, sorted(models), min_rows):
+        for year, n_rows, mean, scale, _ in _known_by_year(site, values, sorted(models), min_rows):
             due = test_years == year
             scaled = models[year].predict(((values[due] - mean) / scale)[:, :n_features])
             n_train[due], outputs[due] = n_rows, scaled * scale[n_features:] + mean[n_features:]
-        found = {name: site[name] for name in (*SITE_SERIES, "obs_date", "test_year")} | {"n_train": n_train}
-        found |= {"actuals": site["targets"], "outputs": as_arrays(outputs), "same_day": values[:, same_day]}
-        return pa.table(found).filter(n_train > 0)
+        made = n_train > 0
+        found = {"obs_date": site.day, "test_year": test_years, "n_train": n_train, "same_day": values[:, same_day]}
+        arrays = {"actuals": as_arrays(values[made, n_features:]), "outputs": as_arrays(outputs[made])}
+        return {name: column[made] for name, column in found.items()} | arrays
 
-    return examples.groupBy(*SITE_SERIES).applyInArrow(forecast, _FORECAST_FIELDS)
+    return examples.per_site(forecast, _FORECAST_FIELDS)
 
 
-def _values(site: pa.Table) -> np.ndarray:
-    return np.hstack([as_matrix(site[name].combine_chunks()) for name in ("features", "targets")])
+def _year(days: np.ndarray) -> np.ndarray:
+    return days.astype("datetime64[Y]").astype(np.int32) + 1970
 
 
-def _known_by_year(site: pa.Table, years: list[int], min_rows: int) -> Iterator[_Known]:
+def _known_by_year(site: Site, values: np.ndarray, years: list[int], min_rows: int) -> Iterator[_Known]:
     """Each row enters a running factor once. Mean, spread and the factor of the scaled rows all follow from that."""
-    values, known_from = _values(site), site["known_from"].to_numpy()
+    known_from = _year(site.day + site.spec.days_ahead) + 1
     # Measured from a row that is known in every year, a constant column is exactly zero.
     origin = values[known_from.argmin()]
     factor, is_known = np.empty((0, 1 + len(origin))), np.zeros(len(values), bool)

@@ -208,12 +208,6 @@ def model_inputs(daily: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
     return _as_vectors(_with_completeness(daily, specs, with_targets=False), specs, False, labels).drop("label")
 
 
-def complete_examples(daily: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
-    """``model_inputs`` of the days whose ``targets`` are all present too, however short their site's history is."""
-    labels = [f"if(complete_{spec.pollutant}, true, NULL)" for spec in specs]
-    return _as_vectors(_with_completeness(daily, specs, with_targets=True), specs, True, labels).drop("label")
-
-
 def chronological_split(usable: Column, validation_rows: int, test_rows: int, keys: Sequence[str] = SITE) -> Column:
     """Label a series' last usable rows ``test``, those before ``validation`` and the rest ``train``.
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from plumecast.domain import POLLUTANTS, SITE_SERIES
 from plumecast.models import backtest
 from plumecast.models.forecaster import Forecaster, holdout_pairs
+from plumecast.models.site_examples import site_examples
 from plumecast.models.training_set import TrainingSet
 from plumecast.operators import accuracy
-from plumecast.operators.features import TEST, VALIDATION, FeatureSpec, complete_examples, examples
+from plumecast.operators.features import TEST, VALIDATION, FeatureSpec, example_calendar, examples
 from plumecast.plans.training import Workshop, least_squares
 from plumecast.runtime import cached, concurrently, output_folder
 from plumecast.sources.exports import write_parquet
@@ -81,9 +82,9 @@ def walk_forward_backtest(
     history, folder = source.history(spark, data_dir), output_folder(spark, output_dir)
 
     def replay(spec: FeatureSpec) -> DataFrame:
-        with cached(backtest.with_years(complete_examples(history, [spec]), spec)) as rows:
-            models = backtest.fit_yearly_models(rows, spec, min_known_rows)
-            forecasts = backtest.forecast_years(rows, spec, models, min_known_rows)
+        with site_examples(example_calendar(history, spec, hold_out=False), spec) as rows:
+            models = backtest.fit_yearly_models(rows, min_known_rows)
+            forecasts = backtest.forecast_years(rows, models, min_known_rows)
             pairs = accuracy.pairs_by_horizon(forecasts, keep=["test_year", "n_train", "same_day"])
             scores = accuracy.scores_against_persistence(pairs, [*SITE_SERIES, "test_year", "horizon", "n_train"])
             return write_parquet(scores, f"{folder}/reports/backtest_{spec.pollutant}")
