@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plumecast.domain import DAYS_PER_YEAR, SITE_SERIES
 from plumecast.functions.calendar import WEEKDAY_NAMES, week_end
 from plumecast.operators.series import gap_free, in_date_order
-from plumecast.runtime import ship_library
+from plumecast.runtime import ship_library, spread_by
 
 
 def decompose(daily: DataFrame, period: int = DAYS_PER_YEAR, keys: Sequence[str] = SITE_SERIES) -> DataFrame:
@@ -24,7 +24,7 @@ def decompose(daily: DataFrame, period: int = DAYS_PER_YEAR, keys: Sequence[str]
         raise ValueError("period must be at least 2")
     order, whole, reach = in_date_order(keys), Window.partitionBy(*keys), (period - 1) // 2
     series = (
-        gap_free(daily, ["concentration"], keys)
+        gap_free(spread_by(daily, keys), ["concentration"], keys)
         .where(F.col("concentration").isNotNull())
         .select(
             *keys,

@@ -12,6 +12,7 @@ from tests.support import assert_same_table
 # Each job with the table that it reads.
 JOBS = {
     "training_frame_no2": "daily_history",
+    "seasonal_decompose": "daily_history",
 }
 SKETCHED = ("p50", "p95", "p99")
 
