@@ -13,6 +13,7 @@ from tests.support import assert_same_table
 JOBS = {
     "training_frame_no2": "daily_history",
     "seasonal_decompose": "daily_history",
+    "training_frame_o3": "daily_history",
 }
 SKETCHED = ("p50", "p95", "p99")
 
