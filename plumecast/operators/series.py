@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plumecast.domain import SITE
 from plumecast.functions.numbers import truncate
+from plumecast.runtime import spread_by
 
 
 def in_date_order(keys: Sequence[str] = SITE) -> WindowSpec:
@@ -78,7 +79,8 @@ def with_exponential_average(
         means[f"{name}_ema_{span}"] = F.when(present, running(F.col(name) * weight) / running(F.when(present, weight)))
     position = F.row_number().over(in_date_order(keys))
     return (
-        daily.withColumns({"_stretch": F.floor(position / length), "_weight": F.pow(growth, position % length)})
+        spread_by(daily, keys)
+        .withColumns({"_stretch": F.floor(position / length), "_weight": F.pow(growth, position % length)})
         .withColumns(means)
         .transform(forward_filled, list(means), keys)
         .drop("_stretch", "_weight")

@@ -14,6 +14,7 @@ JOBS = {
     "training_frame_no2": "daily_history",
     "seasonal_decompose": "daily_history",
     "training_frame_o3": "daily_history",
+    "exp_moving_average": "daily_history",
 }
 SKETCHED = ("p50", "p95", "p99")
 
