@@ -6,6 +6,7 @@ import pytest
 
 from plumecast import runtime
 from plumecast.cli import jobs
+from plumecast.operators.features import TEST, VALIDATION, FeatureSpec, examples
 from plumecast.sources.tables import read_table
 from tests.support import assert_same_table
 
@@ -44,3 +45,10 @@ def test_feature_vectors_are_never_sorted(spark, small_dir, capsys):
     jobs()["training_frame_no2"](spark, small_dir).explain()
     above_the_lags = capsys.readouterr().out.partition("Window [lag(")[0]
     assert "Window" in above_the_lags and "Sort " not in above_the_lags
+
+
+def test_cached_held_out_examples_keep_their_small_partitions(spark, small_dir, treat_as_large):
+    history = read_table(spark, small_dir, "daily_history")
+    n_tasks = treat_as_large(history)
+    with runtime.cached(examples(history, [FeatureSpec("O3")], [VALIDATION, TEST])) as rows:
+        assert rows.rdd.getNumPartitions() == n_tasks
