@@ -11,6 +11,7 @@ from plumecast.models.estimators import Dense
 # Whether each method lets the changes to a row pile up.
 KEEPS_CHANGES = {
     "permutation": False,
+    "shapley": True,
 }
 
 
