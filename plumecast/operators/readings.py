@@ -10,6 +10,7 @@ from plumecast.functions.errors import rmse
 from plumecast.functions.times import hour_number, service_date, service_day_end
 from plumecast.operators.revisions import keep_last
 from plumecast.operators.series import in_date_order
+from plumecast.runtime import spread_by
 
 READING_KEY = (*STATION_SERIES, "measured_at")
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -23,9 +24,14 @@ def _count_and_mean() -> list[Column]:
 
 
 def current_readings(feed: DataFrame) -> DataFrame:
-    """One reading per station, pollutant and instant: the latest to arrive, even if it blanks the value."""
+    """One reading per station, pollutant and instant: the latest to arrive, even if it blanks the value.
+
+    Nearly every reading is its own key, so a task that reduced a whole split of a large feed would hold all of it. Such
+    a feed is first dealt out by station and day, which also lets daily aggregates shrink it before their shuffle.
+    """
     timed = feed.where(F.col("measured_at").isNotNull()).select(*READING_KEY, "reading_id", "concentration")
-    return keep_last(timed, READING_KEY, ["reading_id"]).drop("reading_id")
+    by_day = spread_by(timed.withColumn("_day", F.col("measured_at").cast("date")), [*STATION_SERIES, "_day"])
+    return keep_last(by_day, [*READING_KEY, "_day"], ["reading_id"]).drop("reading_id", "_day")
 
 
 def station_days(readings: DataFrame, time: str = "measured_at", keys: Sequence[str] = STATION_SERIES) -> DataFrame:

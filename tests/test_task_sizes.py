@@ -16,6 +16,7 @@ JOBS = {
     "seasonal_decompose": "daily_history",
     "training_frame_o3": "daily_history",
     "exp_moving_average": "daily_history",
+    "concentration_percentiles": "hourly_readings",
 }
 SKETCHED = ("p50", "p95", "p99")
 
