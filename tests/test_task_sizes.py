@@ -17,6 +17,7 @@ JOBS = {
     "training_frame_o3": "daily_history",
     "exp_moving_average": "daily_history",
     "concentration_percentiles": "hourly_readings",
+    "pooled_window_mean": "hourly_readings",
 }
 SKETCHED = ("p50", "p95", "p99")
 
