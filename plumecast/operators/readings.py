@@ -101,7 +101,7 @@ def block_means(readings: DataFrame, block_size: int = 24) -> DataFrame:
     station's whole record.
     """
     day_key = [*STATION_SERIES, "obs_date"]
-    dated = readings.withColumn("obs_date", F.col("measured_at").cast("date"))
+    dated = spread_by(readings.withColumn("obs_date", F.col("measured_at").cast("date")), day_key)
     earlier_days = in_date_order(STATION_SERIES).rowsBetween(Window.unboundedPreceding, -1)
     # Both branches share one scan and first shuffle only if the optimizer prunes and filters them alike. Hence the
     # count goes through the value, and the join, in which every row finds its day, is an outer one.

@@ -18,6 +18,7 @@ JOBS = {
     "exp_moving_average": "daily_history",
     "concentration_percentiles": "hourly_readings",
     "pooled_window_mean": "hourly_readings",
+    "block_mean": "hourly_readings",
 }
 SKETCHED = ("p50", "p95", "p99")
 
