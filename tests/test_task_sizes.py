@@ -19,6 +19,7 @@ JOBS = {
     "concentration_percentiles": "hourly_readings",
     "pooled_window_mean": "hourly_readings",
     "block_mean": "hourly_readings",
+    "site_daily_mean": "hourly_readings",
 }
 SKETCHED = ("p50", "p95", "p99")
 
