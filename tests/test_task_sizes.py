@@ -20,6 +20,7 @@ JOBS = {
     "pooled_window_mean": "hourly_readings",
     "block_mean": "hourly_readings",
     "site_daily_mean": "hourly_readings",
+    "station_daily_mean": "hourly_readings",
 }
 SKETCHED = ("p50", "p95", "p99")
 
