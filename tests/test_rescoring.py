@@ -1,12 +1,14 @@
-"""A network is scored again for every feature of every row, so that step must not allocate its layers anew."""
+"""A model is scored again for every feature of every row, so that step must not repeat its work."""
 
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
-from plumecast.models.attribution import rescorer
-from plumecast.models.estimators import Dense
+from plumecast.models import tree_branches
+from plumecast.models.attribution import Precision, rescorer, shapley_values
+from plumecast.models.estimators import Dense, Forest
 
 # Whether each method lets the changes to a row pile up.
 KEEPS_CHANGES = {
@@ -31,3 +33,33 @@ def test_rescoring_a_network_reuses_its_signals(method):
     masks = np.tri(6) if keep else np.eye(6)
     np.testing.assert_allclose(unchanged, model.predict(x), atol=1e-9)
     np.testing.assert_allclose(altered, [model.predict(np.where(mask, other, x)) for mask in masks], atol=1e-9)
+
+
+def random_forest(n_features, depth, rng):
+    shape = (2, 5, 2**depth - 1)
+    thresholds = np.where(rng.random(shape) < 0.15, np.inf, rng.normal(size=shape).round(1))
+    features = rng.integers(0, n_features, shape)
+    return Forest(rng.normal(size=2), features, thresholds, rng.normal(size=(2, 5, 2**depth)))
+
+
+@pytest.fixture
+def descents(monkeypatch):
+    """One entry for every level that some trees are walked down."""
+    calls, descend = [], tree_branches._descend
+    monkeypatch.setattr(tree_branches, "_descend", lambda *arguments: calls.append(1) or descend(*arguments))
+    return calls
+
+
+@pytest.mark.parametrize(("n_features", "keeps_branches"), [(4, True), (300, True), (9, False)])
+def test_one_walk_of_the_trees_serves_all_sampled_orders(monkeypatch, descents, n_features, keeps_branches):
+    rng, own_draws, plain_draws = (np.random.default_rng(0) for _ in range(3))
+    model, x = random_forest(n_features, 6, rng), rng.normal(size=(20, n_features)).round(1)
+    if not keeps_branches:
+        monkeypatch.setattr(tree_branches, "_MAX_KEPT_BRANCHES", 0)
+    game = x, x.mean(axis=0), Precision(of_largest=1, min_orders=5)
+    found = shapley_values(rescorer(model), *game, own_draws)
+    expected = shapley_values(rescorer(SimpleNamespace(predict=model.predict)), *game, plain_draws)
+    for own, plain in zip(found, expected, strict=True):
+        np.testing.assert_allclose(own, plain, atol=1e-12)
+    assert own_draws.random() == plain_draws.random()
+    assert len(descents) == 2 * 6 * (1 if keeps_branches else 2)
