@@ -63,3 +63,13 @@ def test_one_walk_of_the_trees_serves_all_sampled_orders(monkeypatch, descents,
         np.testing.assert_allclose(own, plain, atol=1e-12)
     assert own_draws.random() == plain_draws.random()
     assert len(descents) == 2 * 6 * (1 if keeps_branches else 2)
+
+
+@pytest.mark.parametrize("n_features", [3, 255, 256])
+def test_one_walk_of_the_trees_serves_the_swaps_of_all_features(descents, n_features):
+    rng = np.random.default_rng(1)
+    model, (x, other) = random_forest(n_features, 7, rng), rng.normal(size=(2, 30, n_features)).round(1)
+    features = rng.permutation(n_features)[1:]
+    expected = [model.predict(np.where(mask, other, x)) for mask in (False, *np.eye(n_features)[features])]
+    np.testing.assert_allclose(list(rescorer(model)(x, other, features, False)), expected, atol=1e-12)
+    assert len(descents) == 2 * 7
