@@ -8,7 +8,7 @@ import pytest
 
 from plumecast.models import tree_branches
 from plumecast.models.attribution import Precision, rescorer, shapley_values
-from plumecast.models.estimators import Dense, Forest
+from plumecast.models.estimators import Dense, Forest, find_leaves
 
 # Whether each method lets the changes to a row pile up.
 KEEPS_CHANGES = {
@@ -73,3 +73,12 @@ def test_one_walk_of_the_trees_serves_the_swaps_of_all_features(descents, n_feat
     expected = [model.predict(np.where(mask, other, x)) for mask in (False, *np.eye(n_features)[features])]
     np.testing.assert_allclose(list(rescorer(model)(x, other, features, False)), expected, atol=1e-12)
     assert len(descents) == 2 * 7
+
+
+@pytest.mark.parametrize("depth", [1, 3, 4, 9])
+def test_testing_the_top_levels_on_whole_columns_finds_the_same_leaves(depth):
+    rng = np.random.default_rng(depth)
+    model, x = random_forest(6, depth, rng), rng.normal(size=(200, 6)).round(1)
+    x[0, :3] = np.nan, np.inf, -np.inf
+    trees = model.feature, model.threshold
+    np.testing.assert_array_equal(find_leaves(x, *trees, columns=x.T.copy()), find_leaves(x, *trees))
