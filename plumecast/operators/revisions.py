@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumecast.domain import SITE_DAY
+from plumecast.runtime import spread_by
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,8 +26,11 @@ def current_rows(feed: DataFrame) -> DataFrame:
 
 
 def merge_with_origin(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert, and label each row's ``origin`` as ``kept``, ``replaced`` or ``added``. Both sides hold each key once."""
+    """Upsert, and label each row's ``origin`` as ``kept``, ``replaced`` or ``added``. Both sides hold each key once.
+
+    No task could shrink its own rows, as they all differ in key, so a large table is dealt out before it is held.
+    """
     both = stored.withColumn("_is_new", F.lit(False)).unionByName(incoming.withColumn("_is_new", F.lit(True)))
     values = [F.max_by(name, "_is_new").alias(name) for name in stored.columns if name not in keys]
     origin = F.when(F.bool_and("_is_new"), "added").when(F.bool_or("_is_new"), "replaced").otherwise("kept")
-    return both.groupBy(*keys).agg(*values, origin.alias("origin"))
+    return spread_by(both, keys).groupBy(*keys).agg(*values, origin.alias("origin"))

@@ -6,7 +6,9 @@ import pytest
 
 from plumecast import runtime
 from plumecast.cli import jobs
+from plumecast.domain import SITE_DAY
 from plumecast.operators.features import TEST, VALIDATION, FeatureSpec, examples
+from plumecast.operators.revisions import merge_with_origin
 from plumecast.sources.tables import read_table
 from tests.support import assert_same_table
 
@@ -57,3 +59,15 @@ def test_cached_held_out_examples_keep_their_small_partitions(spark, small_dir,
     n_tasks = treat_as_large(history)
     with runtime.cached(examples(history, [FeatureSpec("O3")], [VALIDATION, TEST])) as rows:
         assert rows.rdd.getNumPartitions() == n_tasks
+
+
+def test_a_large_history_is_dealt_out_before_a_delivery_is_merged_into_it(spark, small_dir, treat_as_large, capsys):
+    history = read_table(spark, small_dir, "daily_history")
+    stored, incoming = history.where("day(obs_date) < 20"), history.where("day(obs_date) > 10")
+    expected = merge_with_origin(stored, incoming, SITE_DAY).toArrow()
+    n_tasks = treat_as_large(stored.union(incoming))
+    found = merge_with_origin(stored, incoming, SITE_DAY)
+    found.explain()
+    _, first_stage = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert f", {n_tasks}), REPARTITION_BY_NUM" in first_stage and "Aggregate" not in first_stage
+    assert_same_table(found, expected)
