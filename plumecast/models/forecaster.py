@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from plumecast.domain import SITE_SERIES
 from plumecast.models.blocks import as_arrays, as_matrix
 from plumecast.models.estimators import Estimator
+from plumecast.models.site_examples import SiteExamples
 from plumecast.operators.accuracy import pairs_by_horizon
 from plumecast.operators.features import FeatureSpec
 from plumecast.operators.scaling import SCALER_COLUMNS, standardized, unstandardized
@@ -109,8 +110,16 @@ def as_model_sees(examples: DataFrame, model: Forecaster) -> DataFrame:
     return rows.withColumns(scaled).drop(*SCALER_COLUMNS)
 
 
-def holdout_pairs(examples: DataFrame, models: Sequence[Forecaster], keep: Sequence[str] = ()) -> DataFrame:
-    """Forecast unscaled examples, and pair each horizon's ``predicted`` value with the ``actual`` one."""
+def holdout_pairs(
+    examples: DataFrame | SiteExamples, models: Sequence[Forecaster], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Forecast unscaled examples, and pair each horizon's ``predicted`` value with the ``actual`` one.
+
+    ``SiteExamples`` are forecast where they lie, and must have the models' spec.
+    """
+    if isinstance(examples, SiteExamples):
+        forecasts = [examples.forecasts(model.estimator.predict, model.scalers) for model in models]
+        return pairs_by_horizon(reduce(DataFrame.union, forecasts), keep)
     inputs = examples.selectExpr(*SITE_SERIES, "obs_date", "features", "targets AS actuals", *keep)
     return pairs_by_horizon(forecast(inputs, models), keep)
 

@@ -40,6 +40,9 @@ _STREAMED_ROWS = 2048
 # A task cuts one block at a time, so it can take many once there are tasks enough to occupy a small cluster.
 _FEW_TASKS, _BLOCKS_PER_TASK = 24, 32
 
+# The ``SCALER_COLUMNS`` of all sites, a table of them by site and pollutant, or none for those of a site's train rows.
+type Scalers = Sequence[np.ndarray] | DataFrame | None
+
 
 class Site(NamedTuple):
     """Examples of one site in date order, as a ``position`` each in a ``calendar`` of one line per source column.
@@ -166,7 +169,20 @@ class SiteExamples:
 
         return (sites if details is None else sites.join(details, list(SITE_SERIES))).mapInArrow(run, schema)
 
-    def forecasts(self, predict: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    def per_scaled_site(self, work: Callable[[Site], Mapping[str, Any]], fields: str, scalers: Scalers) -> DataFrame:
+        """``per_site`` with other scalers in place of each site's own. Sites that a table lacks are left out."""
+
+        def rescaled(site: Site, **own: Sequence[float]) -> Mapping[str, Any]:
+            joined = {name: np.append(own[f"feature_{name}"], own[f"target_{name}"]) for name in ("mean", "scale")}
+            return work(site._replace(**joined))
+
+        if scalers is None:
+            return self.per_site(work, fields)
+        if isinstance(scalers, DataFrame):
+            return self.per_site(rescaled, fields, scalers.select(*SITE_SERIES, *SCALER_COLUMNS))
+        return self.per_site(partial(rescaled, **dict(zip(SCALER_COLUMNS, scalers, strict=True))), fields)
+
+    def forecasts(self, predict: Callable[[np.ndarray], np.ndarray], scalers: Scalers = None) -> DataFrame:
         """Each example's ``split``, its ``actuals``, and as ``outputs`` a scaled model's forecasts in original units.
 
         The features never leave the task that cuts them, which holds those of one site at a time.
@@ -178,7 +194,8 @@ class SiteExamples:
             outputs = predict(x) * site.scale[first_target:] + site.mean[first_target:]
             return site.labels() | {"actuals": as_arrays(values[:, first_target:]), "outputs": as_arrays(outputs)}
 
-        return self.per_site(forecast, "obs_date date, split string, actuals array<double>, outputs array<double>")
+        fields = "obs_date date, split string, actuals array<double>, outputs array<double>"
+        return self.per_scaled_site(forecast, fields, scalers)
 
     def streamed_blocks(self) -> RDD[Block]:
         """The scaled examples as they lie. For a single pass, this avoids a shuffle and a cache."""

@@ -1,7 +1,6 @@
 """Comparing models and feature settings on the held-out years, to decide what to serve."""
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 from plumecast.domain import POLLUTANTS, SITE_SERIES
 from plumecast.models import backtest
 from plumecast.models.forecaster import Forecaster, holdout_pairs
-from plumecast.models.site_examples import site_examples
+from plumecast.models.site_examples import shared_examples, site_examples
 from plumecast.models.training_set import TrainingSet
 from plumecast.operators import accuracy
-from plumecast.operators.features import TEST, VALIDATION, FeatureSpec, example_calendar, examples
+from plumecast.operators.features import TEST, VALIDATION, FeatureSpec, example_calendar
 from plumecast.plans.training import Workshop, least_squares
-from plumecast.runtime import cached, concurrently, output_folder
+from plumecast.runtime import concurrently, output_folder
 from plumecast.sources.exports import write_parquet
 from plumecast.sources.model_store import ModelStore, read_delivered_models
 from plumecast.sources.run_log import Run, RunLog, utc_now
@@ -134,10 +133,10 @@ def select_saved_model(
 
 
 def _holdout_scores(history: DataFrame, models: Mapping[str, Forecaster], path: str) -> DataFrame:
-    """Scores per model, site, split and horizon. Models that read the same features share their examples."""
-    with ExitStack() as caches:
-        specs = {model.spec for model in models.values()}
-        held_out = {spec: caches.enter_context(cached(examples(history, [spec], [VALIDATION, TEST]))) for spec in specs}
+    """Scores per model, site, split and horizon. All models cut their examples from the same stored days."""
+    specs = list(dict.fromkeys(model.spec for model in models.values()))
+    with shared_examples(example_calendar(history, *specs), specs) as stored:
+        held_out = {own.spec: own.of(VALIDATION, TEST) for own in stored}
         pairs = [
             holdout_pairs(held_out[model.spec], [model], keep=["split"]).withColumn("model_name", F.lit(name))
             for name, model in models.items()
