@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from plumecast.domain import DAYS_AHEAD, DAYS_PER_YEAR, MEASURES, POLLUTANT_MEASURES, POLLUTANTS, SITE, SITE_DAY
 from plumecast.functions import named
 from plumecast.functions.calendar import CYCLICAL_FIELDS, cyclical_fields
+from plumecast.operators.bundles import spread_in_bundles
 from plumecast.operators.revisions import keep_last
 from plumecast.operators.series import in_date_order, so_far
 from plumecast.runtime import spread_by
@@ -230,14 +231,14 @@ def _with_splits(daily: DataFrame, specs: Mapping[str, FeatureSpec], hold_out: b
         return chronological_split(usable, spec.validation_rows, spec.test_rows) if hold_out else F.when(usable, TRAIN)
 
     splits = {f"split_{label}": split(F.col(f"complete_{label}"), spec) for label, spec in specs.items()}
-    return _with_completeness(spread_by(daily, SITE), specs, with_targets=True).withColumns(splits)
+    return _with_completeness(daily, specs, with_targets=True).withColumns(splits)
 
 
 def examples(daily: DataFrame, specs: Sequence[FeatureSpec], splits: Collection[str] = SPLITS) -> DataFrame:
     """The complete rows of the chosen splits, per pollutant, with ``features`` and ``targets`` as arrays."""
     chosen = ", ".join(f"'{split}'" for split in splits)
     labels = [f"if(split_{spec.pollutant} IN ({chosen}), split_{spec.pollutant}, NULL)" for spec in specs]
-    calendar = _with_splits(daily, _by_pollutant(specs))
+    calendar = _with_splits(spread_by(daily, SITE), _by_pollutant(specs))
     return _as_vectors(calendar, specs, True, labels).withColumnRenamed("label", "split")
 
 
@@ -250,7 +251,9 @@ def example_calendar(daily: DataFrame, *specs: FeatureSpec, hold_out: bool = Tru
     """
     numbered = {str(number): spec for number, spec in enumerate(specs)}
     columns = [*SITE_DAY, *[f"split_{number}" for number in numbered], *sources_of(specs)]
-    return _with_splits(daily, numbered, hold_out).select(columns)
+    # This shuffle stays on disk for as long as models are trained on the calendar.
+    by_site = spread_in_bundles(daily.select(*SITE_DAY, *MEASURES), SITE)
+    return _with_splits(by_site, numbered, hold_out).select(columns)
 
 
 def sources_of(specs: Iterable[FeatureSpec]) -> list[str]:
@@ -275,7 +278,8 @@ def split_summary(daily: DataFrame, specs: Sequence[FeatureSpec]) -> DataFrame:
         return F.struct(*named(figures | starts))
 
     summaries = F.array(*[summary(spec.pollutant) for spec in specs]).alias("summaries")
-    sites = _with_splits(daily, _by_pollutant(specs)).where("is_stored").groupBy("site_id").agg(summaries)
+    calendar = _with_splits(spread_by(daily, SITE), _by_pollutant(specs))
+    sites = calendar.where("is_stored").groupBy("site_id").agg(summaries)
     return sites.select("site_id", F.inline_outer("summaries"))
 
 

@@ -155,13 +155,18 @@ def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Spark sizes tasks by compressed bytes, up to a fixed number of them, and a chain of sorts holds a task's rows many
     times over. This shuffle takes the place of the one that Spark would add. A small table is left alone.
     """
-    spark, n_tasks = rows.sparkSession, math.ceil(_file_bytes(rows) / TASK_BYTES)
-    if n_tasks <= spark.sparkContext.defaultParallelism:
+    if not is_large(rows):
         return rows
+    spark, n_tasks = rows.sparkSession, math.ceil(_file_bytes(rows) / TASK_BYTES)
     # With fewer tasks than other tables get, a later join on the same keys would shuffle these rows again.
     return rows.repartition(max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether the files behind a table come to more than ``TASK_BYTES`` per core."""
+    return _file_bytes(rows) > TASK_BYTES * rows.sparkSession.sparkContext.defaultParallelism
+
+
 def _file_bytes(rows: DataFrame) -> int:
     """The size of the files behind a table. The estimate for a whole plan will not do: it multiplies at every join."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
