@@ -23,9 +23,12 @@ from plumecast.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _COALESCE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 # How much of a table's files one task sorts or aggregates. In memory, that is some thirty times as much.
 TASK_BYTES = 4 * 2**20
+# How much of them one task scans, where the table compresses that well.
+SPLIT_BYTES = 8 * 2**20
 _UNKNOWN_SIZE = 2**63 - 1
 
 SESSION_DEFAULTS = {
@@ -167,6 +170,22 @@ def is_large(rows: DataFrame) -> bool:
     return _file_bytes(rows) > TASK_BYTES * rows.sparkSession.sparkContext.defaultParallelism
 
 
+def scanning_session(rows: DataFrame) -> SparkSession:
+    """A session with the settings of the table's own, in which its files are scanned with a task per ``SPLIT_BYTES``.
+
+    A task that shuffles into more than 200 partitions holds its whole split, which by default grows to 128 MiB of
+    files. Splits can only be set for a whole session, and the caller's stays as it is.
+    """
+    spark, n_splits = rows.sparkSession, math.ceil(_file_bytes(rows) / SPLIT_BYTES)
+    if n_splits <= int(spark.conf.get(_MIN_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism):
+        return spark
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set(_MIN_SPLITS_SETTING, n_splits)
+    return session
+
+
 def _file_bytes(rows: DataFrame) -> int:
     """The size of the files behind a table. The estimate for a whole plan will not do: it multiplies at every join."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from plumecast.domain import FEED_MEASURES, WEATHER_MEASURES
 from plumecast.functions.numbers import nan_to_null
+from plumecast.runtime import scanning_session
 from plumecast.sources.files import Location
 
 POLLUTION_FIELDS = "site_id bigint, obs_date date, no2 double, o3 double"
@@ -53,6 +54,9 @@ SCHEMAS = {
     ),
 }
 
+# Tables whose rows take only a few bytes each in their files, so that a split of the usual size has too many.
+_DENSE_TABLES = ("daily_history",)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """A table is the Parquet file, or folder of files, called ``<name>.parquet``."""
@@ -66,7 +70,12 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table by its declared schema, with NaN turned into null."""
-    return without_nan(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+    schema, path = SCHEMAS[name], table_path(data_dir, name)
+    rows = spark.read.schema(schema).parquet(path)
+    if name in _DENSE_TABLES and (session := scanning_session(rows)) is not spark:
+        # The union hands the scan back to the caller's session, and the optimizer drops its empty side.
+        rows = empty_table(spark, schema).union(session.read.schema(schema).parquet(path))
+    return without_nan(rows)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from plumecast import runtime
 from plumecast.cli import jobs
 from plumecast.domain import SITE_DAY
 from plumecast.operators.features import TEST, VALIDATION, FeatureSpec, examples
 from plumecast.operators.revisions import merge_with_origin
-from plumecast.sources.tables import read_table
+from plumecast.sources.tables import read_table, table_path
 from tests.support import assert_same_table
 
 # Each job with the table that it reads.
@@ -71,3 +73,21 @@ def test_a_large_history_is_dealt_out_before_a_delivery_is_merged_into_it(spark,
     _, first_stage = capsys.readouterr().out.split("Exchange hashpartitioning")
     assert f", {n_tasks}), REPARTITION_BY_NUM" in first_stage and "Aggregate" not in first_stage
     assert_same_table(found, expected)
+
+
+@pytest.mark.parametrize("name", ["training_frame_o3"])
+def test_a_large_table_is_scanned_in_splits_of_bounded_size(spark, odd_dir, tmp_path, monkeypatch, name):
+    folder, stored = str(tmp_path), pq.read_table(table_path(odd_dir, JOBS[name]))
+    n_splits = 4 * spark.sparkContext.defaultParallelism
+    pq.write_table(stored, table_path(folder, JOBS[name]), row_group_size=len(stored) // (4 * n_splits))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    expected, settings = jobs()[name](session, folder).toArrow(), session.conf.getAll
+
+    size = runtime._file_bytes(read_table(session, folder, JOBS[name]))
+    monkeypatch.setattr(runtime, "SPLIT_BYTES", size / n_splits)
+    splits = read_table(session, folder, JOBS[name]).groupBy(F.spark_partition_id()).count().collect()
+    assert max(split["count"] for split in splits) <= 2 * len(stored) / n_splits
+    found = jobs()[name](session, folder)
+    assert_same_table(found, expected)
+    assert found.sparkSession is session and session.conf.getAll == settings
