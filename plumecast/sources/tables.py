@@ -55,7 +55,7 @@ SCHEMAS = {
 }
 
 # Tables whose rows take only a few bytes each in their files, so that a split of the usual size has too many.
-_DENSE_TABLES = ("daily_history",)
+_DENSE_TABLES = ("daily_history", "hourly_readings")
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -75,7 +75,7 @@ def test_a_large_history_is_dealt_out_before_a_delivery_is_merged_into_it(spark,
     assert_same_table(found, expected)
 
 
-@pytest.mark.parametrize("name", ["training_frame_o3"])
+@pytest.mark.parametrize("name", ["training_frame_o3", "pooled_window_mean"])
 def test_a_large_table_is_scanned_in_splits_of_bounded_size(spark, odd_dir, tmp_path, monkeypatch, name):
     folder, stored = str(tmp_path), pq.read_table(table_path(odd_dir, JOBS[name]))
     n_splits = 4 * spark.sparkContext.defaultParallelism
