@@ -23,15 +23,19 @@ def _count_and_mean() -> list[Column]:
     return [F.count("concentration").alias("n_values"), F.avg("concentration").alias("mean_value")]
 
 
-def current_readings(feed: DataFrame) -> DataFrame:
+def current_readings(feed: DataFrame, *, with_date: bool = False) -> DataFrame:
     """One reading per station, pollutant and instant: the latest to arrive, even if it blanks the value.
 
     Nearly every reading is its own key, so a task that reduced a whole split of a large feed would hold all of it. Such
     a feed is first dealt out by station and day, which also lets daily aggregates shrink it before their shuffle.
+
+    ``with_date`` adds that calendar day as ``obs_date``. Grouping such a feed by station and ``obs_date`` needs no
+    further shuffle, and so stays in tasks of bounded size.
     """
     timed = feed.where(F.col("measured_at").isNotNull()).select(*READING_KEY, "reading_id", "concentration")
-    by_day = spread_by(timed.withColumn("_day", F.col("measured_at").cast("date")), [*STATION_SERIES, "_day"])
-    return keep_last(by_day, [*READING_KEY, "_day"], ["reading_id"]).drop("reading_id", "_day")
+    by_day = spread_by(timed.withColumn("obs_date", F.col("measured_at").cast("date")), [*STATION_SERIES, "obs_date"])
+    current = keep_last(by_day, [*READING_KEY, "obs_date"], ["reading_id"]).drop("reading_id")
+    return current if with_date else current.drop("obs_date")
 
 
 def station_days(readings: DataFrame, time: str = "measured_at", keys: Sequence[str] = STATION_SERIES) -> DataFrame:

@@ -9,13 +9,13 @@ from plumecast.operators.accuracy import percent_scores, trailing_mean_pairs
 from plumecast.sources.tables import read_table
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.current_readings(read_table(spark, data_dir, "hourly_readings"))
+def _current(spark: SparkSession, data_dir: str, *, with_date: bool = False) -> DataFrame:
+    return readings.current_readings(read_table(spark, data_dir, "hourly_readings"), with_date=with_date)
 
 
 def station_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's mean per pollutant and calendar day."""
-    return readings.station_days(_current(spark, data_dir))
+    return readings.station_days(_current(spark, data_dir, with_date=True), "obs_date")
 
 
 def block_mean(spark: SparkSession, data_dir: str, *, block_size: int = 24) -> DataFrame:

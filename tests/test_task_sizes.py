@@ -91,3 +91,11 @@ def test_a_large_table_is_scanned_in_splits_of_bounded_size(spark, odd_dir, tmp_
     found = jobs()[name](session, folder)
     assert_same_table(found, expected)
     assert found.sparkSession is session and session.conf.getAll == settings
+
+
+@pytest.mark.parametrize(("name", "n_shuffles"), [("station_daily_mean", 1)])
+def test_no_step_of_a_daily_mean_has_a_fixed_number_of_tasks(spark, odd_dir, treat_as_large, capsys, name, n_shuffles):
+    n_tasks = treat_as_large(read_table(spark, odd_dir, JOBS[name]))
+    jobs()[name](spark, odd_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count(f", {n_tasks}), REPARTITION_BY_NUM") == n_shuffles
