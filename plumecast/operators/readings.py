@@ -45,9 +45,9 @@ def station_days(readings: DataFrame, time: str = "measured_at", keys: Sequence[
 
 def site_days(by_station: DataFrame) -> DataFrame:
     """The mean of the stations' daily means, so every station weighs the same. Models are trained on this."""
-    return by_station.groupBy(*SITE_SERIES, "obs_date").agg(
-        F.count("mean_value").alias("n_stations"), F.avg("mean_value").alias("mean_value")
-    )
+    day_key = [*SITE_SERIES, "obs_date"]
+    days = spread_by(by_station.select(*day_key, "mean_value"), day_key).groupBy(*day_key)
+    return days.agg(F.count("mean_value").alias("n_stations"), F.avg("mean_value").alias("mean_value"))
 
 
 def service_days(readings: DataFrame, keys: Sequence[str] = SITE_SERIES) -> DataFrame:

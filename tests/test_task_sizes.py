@@ -93,7 +93,7 @@ def test_a_large_table_is_scanned_in_splits_of_bounded_size(spark, odd_dir, tmp_
     assert found.sparkSession is session and session.conf.getAll == settings
 
 
-@pytest.mark.parametrize(("name", "n_shuffles"), [("station_daily_mean", 1)])
+@pytest.mark.parametrize(("name", "n_shuffles"), [("station_daily_mean", 1), ("site_daily_mean", 2)])
 def test_no_step_of_a_daily_mean_has_a_fixed_number_of_tasks(spark, odd_dir, treat_as_large, capsys, name, n_shuffles):
     n_tasks = treat_as_large(read_table(spark, odd_dir, JOBS[name]))
     jobs()[name](spark, odd_dir).explain()
